@@ -1,0 +1,36 @@
+"""Finding the values that dominate a column, in one pass and bounded memory."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A sketch with c counters is off by less than 3 / c of the rows. This many for each value that can
+# be frequent keep the error below a tenth of the threshold. Spark allows a million in all.
+_COUNTERS_PER_VALUE = 40
+_MOST_COUNTERS = 1_000_000
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """The values whose estimated count reaches ``min_share`` of a column's non-null values.
+
+    Gives ``column``, ``value``, ``approx_rows`` and the column's exact ``n_total``. The columns must
+    be of one type. Only a frequent-items sketch per task is shuffled.
+    """
+    most = math.ceil(1.25 / min_share)
+    counters = min(most * _COUNTERS_PER_VALUE, _MOST_COUNTERS)
+    sketches = [
+        F.struct(
+            F.lit(column).alias("column"),
+            F.expr(f"approx_top_k(`{column}`, {most}, {counters})").alias("top"),
+            F.count(column).alias("n_total"),
+        )
+        for column in columns
+    ]
+    return (
+        rows.agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .select("column", F.inline("top").alias("value", "approx_rows"), "n_total")
+        .where(F.col("value").isNotNull() & (F.col("approx_rows") >= min_share * F.col("n_total")))
+    )
