@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.merge import count_copies
 from tallyhouse.sources.scratch import materialize_and_measure
 
 _HASHED_CATEGORIES = 4096
@@ -25,12 +26,17 @@ def predict_chance(
     ``numbers`` must not be null. ``categories`` are hashed, so the model's size is fixed and null or
     unseen values are scored like any other. Examples that show only one outcome, or none, give every
     row their smoothed frequency.
+
+    Equal examples are merged into one with a weight, so with coarse ``numbers`` the many passes of
+    the fit cost the same for any amount of data.
     """
     label = F.col(outcome).cast("double").alias("label")
+    copies = F.col("n_copies")
     examples, counts = materialize_and_measure(
-        examples.select(label, *numbers, *categories), F.array(F.count("*"), F.sum("label"))
+        count_copies(examples.select(label, *numbers, *categories)),
+        F.array(F.sum(copies), F.sum(copies * F.col("label"))),
     )
-    n_examples, n_positive = counts[0], counts[1] or 0
+    n_examples, n_positive = (count or 0 for count in counts)
     if n_positive in (0, n_examples):
         return rows.withColumn("chance", F.lit((n_positive + 1) / (n_examples + 2)))
 
@@ -44,6 +50,6 @@ def predict_chance(
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(frame)
 
     # The penalty weighs as much as a few examples: it steadies a small fit and fades in a large one.
-    regression = LogisticRegression(regParam=10 / n_examples, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(regParam=10 / n_examples, weightCol="n_copies", tol=1e-4)
     scored = regression.fit(vectorized(examples)).transform(vectorized(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("chance"))

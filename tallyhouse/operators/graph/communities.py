@@ -11,7 +11,7 @@ from tallyhouse.sources.scratch import materialize, materialize_and_measure
 def louvain(
     edges: DataFrame,
     resolution: float = 1.0,
-    min_gain: float = 0.01,
+    min_gain: float = 0.02,
     max_passes: int = 8,
     max_levels: int = 6,
 ) -> DataFrame:
@@ -23,28 +23,28 @@ def louvain(
     of the next level. Modularity discounts links that size alone would explain, so a hub does not
     pull everything into one community. A higher ``resolution`` gives smaller communities.
     """
-    links = both_ways(edges.select("source", "target", "weight"))
+    ties = both_ways(edges.select("source", "target", "weight"))
     levels = []
     for level in range(max_levels):
-        links, total_weight = materialize_and_measure(
-            links.groupBy("source", "target").agg(F.sum("weight").alias("weight")), F.sum("weight")
+        ties = materialize(ties.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        degrees, total = materialize_and_measure(
+            ties.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")),
+            F.coalesce(F.sum("degree"), F.lit(1.0)),
         )
-        state = materialize(
-            links.groupBy(F.col("source").alias("node"))
-            .agg(F.sum("weight").cast("double").alias("degree"))
-            .withColumn("label", F.col("node"))
-        )
-        penalty = resolution / (total_weight or 1)
-        for n_passes in range(max_passes):
-            moved = _move_half(state, links, penalty, turn=level * max_passes + n_passes)
+        # Storing a node's links together lets every pass add them up before it shuffles.
+        links = lookup(ties.where(F.col("source") != F.col("target")), degrees, ["source"])
+        links = materialize(links.withColumnRenamed("source", "node").hint("rebalance", "node"))
+        state = degrees.select(F.col("source").alias("node"), "degree", F.col("source").alias("label"))
+        for turn in range(max_passes):
+            moved = _move_half(state, links, resolution / total, level * max_passes + turn)
             state, open_gain = materialize_and_measure(moved, F.sum("gain"))
-            is_settled = 2 * (open_gain or 0.0) <= min_gain * (total_weight or 0)
+            is_settled = turn > 0 and 2 * (open_gain or 0.0) / total < min_gain
             if is_settled:
                 break
         levels.append(state.select("node", "label"))
-        if is_settled and n_passes == 0:
+        if is_settled and turn == 1:
             break
-        links = relabel(links, levels[-1])
+        ties = relabel(ties, levels[-1])
     return name_groups(levels)
 
 
@@ -54,35 +54,24 @@ def _move_half(state: DataFrame, links: DataFrame, penalty: float, turn: int) ->
     If all moved at once, neighbours would keep swapping. The halves take turns and are drawn anew,
     by hash, after both have had one.
     """
-    neighbours = lookup(
-        links.where(F.col("source") != F.col("target")),
-        state.select(F.col("node").alias("target"), "label"),
-        ["target"],
-    )
+    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+    members = lookup(state.select("node", "degree", "label"), volumes, ["label"])
+    neighbours = members.select(F.col("node").alias("target"), "label", "volume")
     options = (
-        neighbours.select(F.col("source").alias("node"), "label", "weight")
-        .unionByName(state.select("node", "label", F.lit(0).alias("weight")))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
+        lookup(links, neighbours, ["target"])
+        .select("node", "degree", "label", "volume", "weight", F.lit(False).alias("stays"))
+        .unionByName(members.withColumns({"weight": F.lit(0), "stays": F.lit(True)}))
+        .groupBy("node", "degree", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
-    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    current = state.select("node", "degree", F.col("label").alias("current"))
 
-    degree, stays = F.col("degree"), F.col("label") == F.col("current")
+    degree, stays = F.col("degree"), F.col("stays")
     others = F.col("volume") - F.when(stays, degree).otherwise(0.0)
     score = F.col("weight") - penalty * degree * others
-    choices = (
-        lookup(lookup(options, volumes, ["label"]), current, ["node"])
-        .groupBy("node", "degree", "current")
-        .agg(
-            F.max(F.struct(score.alias("score"), stays, "label")).alias("best"),
-            F.max(F.when(stays, score)).alias("current_score"),
-        )
-    )
+    # Ties go by a hash of the label, so that the order of the rows does not decide them.
+    best = F.max_by("label", score * (1 + F.hash("label") * 1e-16))
     has_turn = F.pmod(F.xxhash64("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
-    return choices.select(
-        "node",
-        "degree",
-        F.when(has_turn, F.col("best.label")).otherwise(F.col("current")).alias("label"),
-        (F.col("best.score") - F.col("current_score")).alias("gain"),
+    return options.groupBy("node", "degree").agg(
+        F.when(has_turn, best).otherwise(F.max(F.when(stays, F.col("label")))).alias("label"),
+        (F.max(score) - F.max(F.when(stays, score))).alias("gain"),
     )

@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.edges import both_ways, name_groups, relabel
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
+
+_JUMPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node``: ``group_id``, the lowest node connected to it, and ``group_size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each node takes the label of the
-    node with the lowest hash among itself and its neighbours, and nodes with one label become one
-    node. Each pass shrinks the graph by a constant factor on average, so even a long chain needs
-    only a logarithmic number, and later passes are cheap.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): nodes that take the same label
+    become one node, until no edge is left. Each pass shrinks the graph by a constant factor on
+    average, so even a long chain needs only a logarithmic number, and later passes are cheap.
     """
     edges = materialize(edges.select("source", "target"))
     levels = []
     for seed in count():
-        source, target = (F.xxhash64(end, F.lit(seed)) for end in ("source", "target"))
-        lower_end = F.when(target < source, F.col("target")).otherwise(F.col("source"))
-        labels = both_ways(edges).groupBy(F.col("source").alias("node"))
-        levels.append(materialize(labels.agg(F.min_by(lower_end, F.least(source, target)).alias("label"))))
-        contracted = (
+        levels.append(materialize(_nearby_labels(edges, seed)))
+        edges = materialize(
             relabel(edges, levels[-1])
             .where(F.col("source") != F.col("target"))
             .select(
@@ -33,6 +32,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .distinct()
         )
-        edges, n_edges = materialize_and_measure(contracted, F.count("*"))
-        if n_edges == 0:
+        if edges.isEmpty():
             return name_groups(levels)
+
+
+def _nearby_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """Point each node to the lowest hash among itself and its neighbours, and follow a few steps."""
+    source, target = (F.xxhash64(end, F.lit(seed)) for end in ("source", "target"))
+    lower_end = F.when(target < source, F.col("target")).otherwise(F.col("source"))
+    labels = pointers = (
+        both_ways(edges)
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min_by(lower_end, F.least(source, target)).alias("label"))
+    )
+    for _ in range(_JUMPS):
+        jumped = lookup(labels, pointers.toDF("label", "next"), ["label"], null_safe=True)
+        labels = jumped.select("node", F.col("next").alias("label"))
+    return labels

@@ -54,12 +54,13 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``share`` that each ``node`` passes to a ``target``, and a loop without one on each node.
 
     The loops keep nodes that receive nothing, and carry earlier values along without another join.
+    Links to one target are stored together, so that a step can add them up before it shuffles.
     """
     shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
         "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
     )
     loops = nodes.select("node", F.col("node").alias("target"))
-    return shares.unionByName(loops, allowMissingColumns=True)
+    return shares.unionByName(loops, allowMissingColumns=True).hint("rebalance", "target")
 
 
 def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Narrow rows up to this number take a few tens of megabytes as a hash table.
+# This many narrow rows, or bare hashes, take a few tens of megabytes as a broadcast table.
 BROADCAST_ROWS = 500_000
+BROADCAST_HASHES = 2_000_000
 
 
 def lookup(
@@ -37,3 +39,23 @@ def lookup(
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcasting if their counted number allows; else they are shuffled."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
+
+class Sifted(NamedTuple):
+    """Rows that may have one of the wanted keys, and rows that certainly do not."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str]) -> Sifted:
+    """Set aside rows whose keys are not in ``wanted``, as far as that can be done without a shuffle.
+
+    It can when ``wanted`` has been counted and is small enough to broadcast its hashes. Otherwise
+    all rows are candidates, and the exact step that follows in either case does the whole work.
+    """
+    if n_wanted > BROADCAST_HASHES:
+        return Sifted(rows, rows.limit(0))
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    is_wanted = F.xxhash64(*keys) == F.col("_wanted")
+    return Sifted(*(rows.join(hashes, is_wanted, how) for how in ("left_semi", "left_anti")))

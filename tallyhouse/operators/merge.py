@@ -31,11 +31,12 @@ def mark_first_deliveries(
     batch: str = "batch_no",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Add ``is_new``: whether a row's key is neither stored nor in a batch with a lower number.
+    """The distinct incoming rows, with ``n_copies`` and ``is_new``.
 
-    This gives the outcome of merging the batches one after another, in a single pass. All rows that
-    the first batch has for a new key are new. A key with a null is always new, unless
-    ``null_safe``. Every incoming row must have a batch number.
+    A row is new if its key is neither stored nor in a batch with a lower number. That is the outcome
+    of merging the batches one after another, found in a single pass. All rows that the first batch
+    has for a new key are new. A key with a null is always new, unless ``null_safe``. Every incoming
+    row must have a batch number.
     """
     sightings = incoming.select(*key, batch).unionByName(
         stored.select(*key), allowMissingColumns=True
@@ -53,6 +54,6 @@ def mark_first_deliveries(
         .drop("_last")
     )
     wins = ~F.col("_is_stored") & (F.col(batch) == F.col("_first"))
-    return lookup(incoming, contested, key, "left", null_safe).select(
-        *incoming.columns, F.coalesce(wins, F.lit(True)).alias("is_new")
+    return lookup(count_copies(incoming), contested, key, "left", null_safe).select(
+        *incoming.columns, "n_copies", F.coalesce(wins, F.lit(True)).alias("is_new")
     )

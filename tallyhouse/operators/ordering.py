@@ -1,7 +1,7 @@
-"""Neighbours and positions within a key, for keys that are too large for one task.
+"""Neighbours and positions within a key, however large the key is.
 
-A plain window sends all rows of a key to one task. These operators cut each key into consecutive
-pieces, run the window on the pieces, and stitch them together from one summary row per piece.
+A plain window sends all rows of a key to one task. A hot key is instead cut into consecutive pieces;
+the window runs on the pieces, and they are stitched together from one summary row each.
 """
 
 from collections.abc import Sequence
@@ -10,59 +10,86 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_slot
+from tallyhouse.operators.hot_keys import per_key
 from tallyhouse.sources.scratch import materialize
 
 
 def sequence_events(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each event's ``position`` within its key, from 1, and ``next``, the following event.
+    """The distinct events with their ``position`` within the key, from 1, and the ``next`` event.
 
-    ``order`` starts with a time, and ``next`` is a struct of those columns. Events must be distinct
-    and free of nulls. The pieces are hours, which suits keys that have few events per instant.
+    ``order`` starts with a time, and ``next`` is a struct of those columns. Events have no nulls. Hot
+    keys are cut into hours, which suits keys that have few distinct events per instant.
     """
+    return per_key(
+        events,
+        keys,
+        together=lambda rows: _numbered(rows.distinct(), keys, order),
+        spread_out=lambda rows: _numbered_by_hour(rows.distinct(), keys, order),
+    )
+
+
+def _numbered(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return events.withColumns(
+        {
+            "position": F.row_number().over(in_order).cast("long"),
+            "next": F.lead(F.struct(*order)).over(in_order),
+        }
+    )
+
+
+def _numbered_by_hour(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     piece = [*keys, "_hour"]
-    event = F.struct(*order)
     # Both uses of ``by_hour`` share one shuffle as long as the join below adds no null check.
     hour = F.coalesce(time_slot(F.col(order[0]), 60), F.lit(0))
     by_hour = events.withColumn("_hour", hour).repartition(*piece)
-
     hours = Window.partitionBy(*keys).orderBy("_hour")
     seams = (
         by_hour.groupBy(piece)
-        .agg(F.count("*").alias("_size"), F.min(event).alias("_first"))
+        .agg(F.count("*").alias("_size"), F.min(F.struct(*order)).alias("_first"))
         .select(
             *piece,
             (F.sum("_size").over(hours) - F.col("_size")).alias("_before"),
             F.lead("_first").over(hours).alias("_after"),
         )
-        .where((F.col("_before") > 0) | F.col("_after").isNotNull())
     )
-    within_hour = Window.partitionBy(piece).orderBy(*order)
-    return by_hour.join(seams, piece, "left").select(
-        *events.columns,
-        (F.row_number().over(within_hour) + F.coalesce("_before", F.lit(0))).alias("position"),
-        F.coalesce(F.lead(event).over(within_hour), "_after").alias("next"),
+    return (
+        _numbered(by_hour, piece, order)
+        .join(seams, piece, "left")
+        .select(
+            *events.columns,
+            (F.col("_before") + F.col("position")).alias("position"),
+            F.coalesce("next", "_after").alias("next"),
+        )
     )
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of the ``order`` columns of the row before, within the key.
+    """Add ``previous``: a struct of the ``order`` columns of the row before, within the key."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("previous", F.lag(F.struct(*order)).over(in_order))
+
 
-    The pieces are the ranges of a sort of all rows, which Spark balances by sampling, so any number
-    of rows may share a key and an instant. Rows must be distinct in ``keys`` and ``order``.
+def with_previous_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``with_previous`` for hot keys. Rows must be distinct in ``keys`` and ``order``.
+
+    The pieces are the ranges of a sort of all rows, which Spark balances, so any number of rows may
+    share a key and an instant.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # Sampling could draw other ranges next time, and both uses below must see the same ones.
+    # Spark could draw other ranges next time, and both uses below must see the same ones.
     ranged = materialize(ranged)
 
-    key, place = F.struct(*keys), F.struct(*order)
+    key = F.struct(*keys)
     seams = (
         ranged.groupBy("_range")
-        .agg(F.max(F.struct(key.alias("key"), place.alias("place"))).alias("_last"))
+        .agg(F.max(F.struct(key.alias("key"), F.struct(*order).alias("row"))).alias("_last"))
         .select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_before"))
     )
-    previous = F.coalesce(
-        F.lag(place).over(Window.partitionBy(*keys, "_range").orderBy(*order)),
-        F.when(F.col("_before.key") == key, F.col("_before.place")),
-    )
+    across_seam = F.when(F.col("_before.key") == key, F.col("_before.row"))
     # ``seams`` has one row per shuffle partition, whatever the size of the data.
-    return ranged.join(F.broadcast(seams), "_range").select(*rows.columns, previous.alias("previous"))
+    return (
+        with_previous(ranged, [*keys, "_range"], order)
+        .join(F.broadcast(seams), "_range")
+        .select(*rows.columns, F.coalesce("previous", across_seam).alias("previous"))
+    )

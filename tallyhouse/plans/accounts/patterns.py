@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.functions.payments import all_present, is_completed, transaction_day
 from tallyhouse.functions.times import minutes_interval
-from tallyhouse.operators.joins import broadcast_if_few, lookup
-from tallyhouse.operators.ordering import with_previous
+from tallyhouse.operators.hot_keys import per_key
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import with_previous, with_previous_by_range
 from tallyhouse.operators.quantiles import medians
 from tallyhouse.operators.time_windows import trailing_counts
 from tallyhouse.plans.payments import RECEIVER, SENDER, completed
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 _SAME_PAYMENT = [SENDER, RECEIVER, "currency_code", "amount"]
 _WALLET = [SENDER, "currency_code"]
@@ -20,37 +21,44 @@ _WALLET = [SENDER, "currency_code"]
 def double_charges(transactions: DataFrame, within_minutes: int = 1) -> DataFrame:
     """Payments completed again under another operation id soon after the one before.
 
-    Removing exact copies cannot find these. An operation that is done twice counts at its first time.
+    Removing exact copies cannot find these. An operation done twice counts at its first time.
     """
-    payment = ["operation_id", *_SAME_PAYMENT]
-    payments = (
-        transactions.where(is_completed() & all_present(*payment, "transaction_dt"))
-        .groupBy(payment)
-        .agg(F.min("transaction_dt").alias("transaction_dt"))
+    payment, order = ["operation_id", *_SAME_PAYMENT], ["transaction_dt", "operation_id"]
+
+    def payments(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(payment).agg(F.min("transaction_dt").alias("transaction_dt"))
+
+    linked = per_key(
+        transactions.where(is_completed() & all_present(*payment, "transaction_dt")),
+        _SAME_PAYMENT,
+        together=lambda rows: with_previous(payments(rows), _SAME_PAYMENT, order),
+        spread_out=lambda rows: with_previous_by_range(payments(rows), _SAME_PAYMENT, order),
     )
     previous_dt = F.col("previous.transaction_dt")
-    return (
-        with_previous(payments, _SAME_PAYMENT, ["transaction_dt", "operation_id"])
-        .where(F.col("transaction_dt") <= previous_dt + minutes_interval(within_minutes))
-        .select(
-            *payments.columns,
-            F.col("previous.operation_id").alias("previous_operation_id"),
-            previous_dt.alias("previous_dt"),
-        )
+    is_soon_after = F.col("transaction_dt") <= previous_dt + minutes_interval(within_minutes)
+    return linked.where(is_soon_after).select(
+        *payment,
+        "transaction_dt",
+        F.col("previous.operation_id").alias("previous_operation_id"),
+        previous_dt.alias("previous_dt"),
     )
 
 
 def sender_velocity(transactions: DataFrame, minutes: int = 60) -> DataFrame:
     """Each sender's most payments in any sliding window, and when it first got there."""
-    counts = trailing_counts(
-        completed(transactions, "transaction_dt"), [SENDER], "transaction_dt", minutes
-    )
     peak = F.min(F.struct((-F.col("n_trailing")).alias("negated"), "transaction_dt"))
-    return counts.groupBy(SENDER).agg(
-        F.sum("n_rows").alias("n_rows"),
-        (-peak["negated"]).alias("peak_velocity"),
-        peak["transaction_dt"].alias("peak_at"),
-    )
+
+    def peaks(rows: DataFrame) -> DataFrame:
+        counts = trailing_counts(completed(rows), [SENDER], "transaction_dt", minutes)
+        return counts.groupBy(SENDER).agg(
+            F.sum("n_rows").alias("n_rows"),
+            (-peak["negated"]).alias("peak_velocity"),
+            peak["transaction_dt"].alias("peak_at"),
+        )
+
+    # No step needs a whole sender, but for one that is together already none needs a shuffle.
+    timed = transactions.where(is_completed() & all_present("transaction_dt"))
+    return per_key(timed, [SENDER], together=peaks, spread_out=peaks)
 
 
 def recurring_payments(transactions: DataFrame, min_days: int = 4, slack_days: int = 3) -> DataFrame:
@@ -81,30 +89,18 @@ def recurring_payments(transactions: DataFrame, min_days: int = 4, slack_days: i
 
 
 def amount_outliers(
-    transactions: DataFrame,
-    min_rows: int = 10,
-    max_deviations: float = 10,
-    rows_per_task: int = 200_000,
+    transactions: DataFrame, min_rows: int = 10, max_deviations: float = 10
 ) -> DataFrame:
-    """Payments further from their sender's median in that currency than ``max_deviations`` allows.
+    """Payments more than ``max_deviations`` from their sender's median in that currency.
 
-    The unit is the median absolute deviation, and both medians are exact. Groups of up to
-    ``rows_per_task`` rows take one shuffle and a window. Larger ones are never brought together.
+    The unit is the median absolute deviation, and both medians are exact.
     """
-    candidates = transactions.where(is_completed() & all_present("currency_code", "amount"))
-    large, n_large = materialize_and_measure(
-        candidates.groupBy(_WALLET).count().where(F.col("count") > rows_per_task).select(_WALLET),
-        F.count("*"),
+    measured = per_key(
+        transactions.where(is_completed() & all_present("currency_code", "amount")),
+        _WALLET,
+        together=lambda rows: _measure_in_windows(completed(rows)),
+        spread_out=lambda rows: _measure_in_passes(completed(rows)),
     )
-    if n_large == 0:
-        measured = _measure_in_windows(completed(candidates))
-    else:
-        large = broadcast_if_few(large, n_large)
-        measured = _measure_in_windows(
-            completed(lookup(candidates, large, _WALLET, "left_anti"))
-        ).unionByName(
-            _measure_spread_out(completed(lookup(candidates, large, _WALLET, "left_semi")), n_large)
-        )
     unit = F.col("median_deviation")
     return measured.where(
         (F.col("n_rows") >= min_rows) & (unit > 0) & (F.col("deviation") > max_deviations * unit)
@@ -123,12 +119,10 @@ def _measure_in_windows(payments: DataFrame) -> DataFrame:
     return _with_deviation(centred).withColumn("median_deviation", F.median("deviation").over(wallet))
 
 
-def _measure_spread_out(payments: DataFrame, n_wallets: int) -> DataFrame:
-    def attach(rows: DataFrame, per_wallet: DataFrame) -> DataFrame:
-        return lookup(rows, broadcast_if_few(materialize(per_wallet), n_wallets), _WALLET)
-
+def _measure_in_passes(payments: DataFrame) -> DataFrame:
     payments = materialize(payments)
     sizes = payments.groupBy(_WALLET).agg(F.count("*").alias("n_rows"))
     centres = medians(payments, _WALLET, "amount", "median_amount").join(sizes, _WALLET)
-    centred = _with_deviation(attach(payments, centres))
-    return attach(centred, medians(centred, _WALLET, "deviation", "median_deviation"))
+    centred = _with_deviation(lookup(payments, materialize(centres), _WALLET))
+    units = medians(centred, _WALLET, "deviation", "median_deviation")
+    return lookup(centred, materialize(units), _WALLET)

@@ -11,6 +11,7 @@ from tallyhouse.functions.times import days_between, report_day
 from tallyhouse.operators.merge import new_rows
 from tallyhouse.operators.validation import check_rows
 from tallyhouse.plans.metrics.daily import global_metrics, metric_key
+from tallyhouse.plans.staging.accounting import Load
 from tallyhouse.plans.staging.load import load_staging
 from tallyhouse.plans.staging.merges import plan_merge
 from tallyhouse.session import concurrently
@@ -75,16 +76,16 @@ def landing_to_metrics(
     last_run: date | str,
     base: str = BASE_CURRENCY,
     rates_landing: Landing | None = None,
-) -> DataFrame:
-    """Load staging, then backfill the metrics from it; return the load's account of its files.
+) -> list[Load]:
+    """Load staging, then backfill the metrics from it; return the two loads.
 
     Stored metrics are never recomputed, so they wait until both loads have succeeded.
     """
-    account = load_staging(landing, staging, rates_landing)
+    loads = load_staging(landing, staging, rates_landing)
     days = days_between(report_day(first_run), report_day(last_run))
     transactions = staging.transactions.read_days(days)
     backfill_metrics(transactions, staging.rates.read(), mart, first_run, last_run, base)
-    return account
+    return loads
 
 
 def restate_metrics(

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import BASE_CURRENCY
-from tallyhouse.functions.payments import all_present, is_completed, transaction_day
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.payments import RECEIVER, SENDER, completed
 from tallyhouse.plans.rates.routes import conversion_steps
@@ -41,27 +40,28 @@ def account_days(transactions: DataFrame, rates: DataFrame, base: str = BASE_CUR
         .agg(F.median("step_rate").alias("rate"))
     )
     rate = F.when(F.col("currency_code") == base, 1.0).otherwise(F.col("rate"))
-    entries = lookup(completed(transactions, "transaction_dt"), usual_rates, ["currency_code"], "left")
-    entries = entries.select(
-        *_ACCOUNT_DAY,
-        F.abs(F.col("amount") * rate).alias("amount_total"),
-        F.lit(1).alias("n_payments"),
-    )
-    for column, plural in (("country", "countries"), (RECEIVER, "receivers")):
-        days_seen = F.count("*").over(Window.partitionBy(SENDER, column))
-        visits = (
-            transactions.where(is_completed() & all_present(column, "transaction_dt"))
-            .select(SENDER, transaction_day(), column)
-            .distinct()
-            .select(
-                *_ACCOUNT_DAY,
-                F.lit(1).alias(f"n_{plural}"),
-                (days_seen == 1).cast("int").alias(f"n_unfamiliar_{plural}"),
-            )
+    payments = lookup(completed(transactions, "transaction_dt"), usual_rates, ["currency_code"], "left")
+    moved = F.abs(F.col("amount") * rate).alias("moved")
+    described = payments.select(*_ACCOUNT_DAY, "country", RECEIVER, moved)
+
+    # Every payment is counted once under its country and once under its receiver.
+    places = described.groupingSets(
+        [[*_ACCOUNT_DAY, "country"], [*_ACCOUNT_DAY, RECEIVER]], *_ACCOUNT_DAY, "country", RECEIVER
+    ).agg(F.sum("moved").alias("moved"), F.count("*").alias("n_payments"))
+    n_days = F.count("*").over(Window.partitionBy(SENDER, "country", RECEIVER))
+    is_unfamiliar = F.col("n_days") == 1
+    return (
+        places.withColumn("n_days", n_days)
+        .groupBy(_ACCOUNT_DAY)
+        .agg(
+            F.coalesce(F.sum("moved") / 2, F.lit(0.0)).alias("amount_total"),
+            (F.sum("n_payments") / 2).cast("long").alias("n_payments"),
+            F.count("country").alias("n_countries"),
+            F.count(F.when(is_unfamiliar, F.col("country"))).alias("n_unfamiliar_countries"),
+            F.count(RECEIVER).alias("n_receivers"),
+            F.count(F.when(is_unfamiliar, F.col(RECEIVER))).alias("n_unfamiliar_receivers"),
         )
-        entries = entries.unionByName(visits, allowMissingColumns=True)
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES)
-    return entries.groupBy(_ACCOUNT_DAY).agg(*totals)
+    )
 
 
 def score_account_days(days: DataFrame) -> DataFrame:

@@ -14,9 +14,12 @@ from tallyhouse.plans.payments import RECEIVER, SENDER
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
-_CATEGORIES = ["currency_code", "country", "transaction_type"]
+_CATEGORIES = ["country", "transaction_type"]
 _NIGHT_ENDS_AT = 6
 
+# Log sizes are told apart to this step, about 28%, which leaves few distinct examples to fit.
+_SIZE_STEP = 0.25
+
 
 def predict_blocked_payments(transactions: DataFrame, cutoff: date | str) -> DataFrame:
     """Learn from the payments decided before ``cutoff`` and give those from then on ``p_blocked``.
@@ -65,7 +68,7 @@ def _currency_habits(payments: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     """Numeric features, 0 where what they need is missing."""
-    size = _log_size() - F.col("usual_size")
+    size = F.rint((_log_size() - F.col("usual_size")) / _SIZE_STEP) * _SIZE_STEP
     # A sender without a history is taken to live where the currency is mostly used.
     home = F.coalesce("home_country", "currency_country")
     features = {

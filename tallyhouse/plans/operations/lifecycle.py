@@ -39,7 +39,7 @@ def _event_sequence(transactions: DataFrame) -> DataFrame:
     events = status_rows(transactions).select(
         "operation_id", "transaction_dt", status_rank(F.col("status")).alias("rank")
     )
-    return sequence_events(events.distinct(), ["operation_id"], ["transaction_dt", "rank"])
+    return sequence_events(events, ["operation_id"], ["transaction_dt", "rank"])
 
 
 def operation_status_history(transactions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.payments import (
 )
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.merge import count_copies
-from tallyhouse.operators.validation import repeated_keys
+from tallyhouse.operators.validation import possibly_repeated, repeated_keys
 from tallyhouse.plans.metrics.daily import quoted_days
 from tallyhouse.plans.payments import CURRENCY_DAY
 
@@ -26,8 +26,9 @@ def audit_transaction_keys(transactions: DataFrame) -> DataFrame:
     reload that is not null-safe.
     """
     names = {"n_values": "n_amounts", "min_value": "min_amount", "max_value": "max_amount"}
+    suspects = possibly_repeated(transactions, TRANSACTIONS.key)
     return (
-        repeated_keys(transactions, TRANSACTIONS.key, "amount")
+        repeated_keys(suspects, TRANSACTIONS.key, "amount")
         .withColumnsRenamed(names)
         .withColumn("has_null_key", ~all_present(*TRANSACTIONS.key))
     )

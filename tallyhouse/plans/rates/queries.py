@@ -1,13 +1,10 @@
 """The rate reports of a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.declarations import RATES
 from tallyhouse.plans.rates import audits, exposure, routes
-from tallyhouse.plans.staging.load import typed_rows
+from tallyhouse.plans.staging.load import delivered_rates
 from tallyhouse.sources import dataset
-from tallyhouse.sources.landing import RATES_FILE
 
 
 def audit_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +29,7 @@ def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the revised rates in the delivered file would do to the totals."""
-    lines = dataset.data_lines(dataset.rate_lines(spark, data_dir))
-    delivered = typed_rows(lines.where(F.col("source_file") == RATES_FILE), RATES)
+    delivered = delivered_rates(dataset.data_lines(dataset.rate_lines(spark, data_dir)))
     return exposure.rate_correction_impact(*dataset.staged(spark, data_dir), delivered)
 
 

@@ -5,14 +5,14 @@ import re
 from collections.abc import Iterable, Mapping
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import RATES, TRANSACTIONS, Declaration
-from tallyhouse.operators.merge import count_copies, mark_first_deliveries
+from tallyhouse.operators.merge import count_copies
 from tallyhouse.operators.validation import parse_lines
-from tallyhouse.plans.staging.merges import merge_batches
+from tallyhouse.plans.staging.accounting import HELD_BACK, IGNORED, LOADED, Files, Load
+from tallyhouse.plans.staging.merges import merge_batches, merge_rates
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import BATCH_FILE, RATES_FILE, Landing, batch_file, batch_number
 from tallyhouse.sources.scratch import materialize
@@ -21,13 +21,6 @@ from tallyhouse.sources.warehouse import Staging
 
 log = logging.getLogger(__name__)
 
-LOADED = "loaded"
-HELD_BACK = "held_back"
-IGNORED = "ignored"
-
-_STATES = [LOADED, HELD_BACK, IGNORED]
-_OUTCOMES = ["n_rejected", "n_repeated", "n_known", "n_inserted"]
-
 
 def triage_batches(names: Iterable[str]) -> dict[str, str]:
     """Decide what happens to each file, by its name.
@@ -49,6 +42,11 @@ def typed_rows(lines: DataFrame, declaration: Declaration) -> DataFrame:
     return accepted(parse_lines(lines, declaration)).select("source_file", *declaration.columns)
 
 
+def delivered_rates(lines: DataFrame) -> DataFrame:
+    """The quotes in the loadable lines of the rates file."""
+    return typed_rows(lines.where(F.col("source_file") == RATES_FILE), RATES).drop("source_file")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
@@ -59,11 +57,10 @@ def quarantine(parsed: DataFrame, rejects: Table) -> None:
     rejects.insert_new(count_copies(bad), ["source_file", "raw_line"])
 
 
-def parse_scan(landing: Landing, scanned: DataFrame, declaration: Declaration) -> DataFrame:
-    """Parse scanned files once for all that follows. Only bad lines keep their text."""
-    parsed = parse_lines(scanned, declaration)
+def parse_once(lines: DataFrame, declaration: Declaration, spark: SparkSession) -> DataFrame:
+    """Parse lines into scratch space for all that follows. Only bad lines keep their text."""
     bad_line = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    return landing.data_lines(materialize(parsed.withColumn("raw_line", bad_line), landing.spark))
+    return materialize(parse_lines(lines, declaration).withColumn("raw_line", bad_line), spark)
 
 
 def stage_transactions(
@@ -76,7 +73,7 @@ def stage_transactions(
         lambda: merge_batches(batches, staging.transactions, null_safe, write_id),
         lambda: quarantine(parsed, staging.transaction_rejects),
     )
-    return merged
+    return merged.withColumn("source_file", batch_file(F.col("batch_no")))
 
 
 def load_transactions(
@@ -84,54 +81,40 @@ def load_transactions(
     staging: Staging,
     null_safe: bool = False,
     deliveries: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Load the numbered transaction files and return an account of every file.
+) -> Load:
+    """Load the numbered transaction files, or those of them that are among ``deliveries``.
 
-    Bad lines go to the reject table, equal rows of one file count once, and a row is inserted if its
-    key is neither staged nor in an earlier file. Running the load again inserts only the rows with a
-    null in their key, and not even those if ``null_safe``. ``deliveries`` narrows the load to some
-    of the landing folder's.
+    Bad lines go to the reject table, equal rows of one file count once, and a row is inserted if
+    its key is neither staged nor in an earlier file. Running the load again inserts only the rows
+    with a null in their key, and not even those if ``null_safe``.
     """
     deliveries = landing.deliveries() if deliveries is None else deliveries
-    states = triage_batches(deliveries)
-    if held_back := [name for name, state in states.items() if state == HELD_BACK]:
+    files = Files(landing, deliveries, triage_batches(deliveries))
+    if held_back := files.names(HELD_BACK):
         log.warning("held back behind a missing batch: %s", ", ".join(held_back))
-    scanned = landing.scan(deliveries[name] for name, state in states.items() if state == LOADED)
-    parsed = parse_scan(landing, scanned, TRANSACTIONS)
-    merged = stage_transactions(parsed, staging, null_safe)
-    merged = merged.withColumn("source_file", batch_file(F.col("batch_no")))
-    return _account(landing, deliveries, states, TRANSACTIONS, parsed, merged)
+    parsed = parse_once(files.lines(LOADED), TRANSACTIONS, staging.spark)
+    return Load(TRANSACTIONS.name, files, parsed, stage_transactions(parsed, staging, null_safe))
 
 
 def load_rates(
     landing: Landing, staging: Staging, deliveries: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Load the rates file and return an account of every file.
+) -> Load:
+    """Load the rates file, if it is among the deliveries.
 
     Only new pair-days are inserted, so a revised rate is ignored and a second run changes nothing.
     """
     deliveries = landing.deliveries() if deliveries is None else deliveries
     states = {name: LOADED if name == RATES_FILE else IGNORED for name in deliveries}
-    if RATES_FILE not in deliveries:
+    files = Files(landing, deliveries, states)
+    if not files.names(LOADED):
         log.warning("%s has no %s", landing.folder, RATES_FILE)
-    scanned = landing.scan(deliveries[name] for name, state in states.items() if state == LOADED)
-    parsed = parse_scan(landing, scanned, RATES)
+    parsed = parse_once(files.lines(LOADED), RATES, staging.spark)
     merged, _ = concurrently(
         staging.spark,
         lambda: merge_rates(accepted(parsed), staging.rates),
         lambda: quarantine(parsed, staging.rate_rejects),
     )
-    merged = merged.withColumn("source_file", F.lit(RATES_FILE))
-    return _account(landing, deliveries, states, RATES, parsed, merged)
-
-
-def merge_rates(rates: DataFrame, table: Table) -> DataFrame:
-    """Insert the quotes for new pair-days; return the distinct quotes with ``is_new``."""
-    table.recover()
-    one_batch = count_copies(rates.select(RATES.columns)).withColumn("batch_no", F.lit(1))
-    planned = materialize(mark_first_deliveries(one_batch, table.read(), RATES.key))
-    table.append(planned.where("is_new"))
-    return planned
+    return Load(RATES.name, files, parsed, merged.withColumn("source_file", F.lit(RATES_FILE)))
 
 
 def load_staging(
@@ -139,11 +122,10 @@ def load_staging(
     staging: Staging,
     rates_landing: Landing | None = None,
     null_safe: bool = False,
-) -> DataFrame:
-    """The daily staging job: both loads, side by side, and an account of every line of every file.
+) -> list[Load]:
+    """The daily staging job: both loads, side by side. One goes through even if the other fails.
 
     The rates file is looked for beside the transaction files unless it has its own landing folder.
-    One load goes through even if the other fails.
     """
     transaction_files = landing.deliveries()
     if rates_landing is None:
@@ -151,59 +133,8 @@ def load_staging(
         rate_files = {RATES_FILE: rates_path} if rates_path else {}
     else:
         rate_files = rates_landing.deliveries()
-    transactions, rates = concurrently(
+    return concurrently(
         staging.spark,
         lambda: load_transactions(landing, staging, null_safe, transaction_files),
         lambda: load_rates(rates_landing or landing, staging, rate_files),
     )
-    return transactions.unionByName(rates)
-
-
-def _account(
-    landing: Landing,
-    deliveries: Mapping[str, str],
-    states: Mapping[str, str],
-    declaration: Declaration,
-    parsed: DataFrame,
-    merged: DataFrame,
-) -> DataFrame:
-    """Per file: its state, its data lines, and how many were rejected, repeated, known, inserted."""
-    unloaded = landing.lines(deliveries[name] for name, state in states.items() if state != LOADED)
-    one_line = F.lit(1).alias("data_lines")
-    is_new = F.col("is_new")
-    entries = [
-        unloaded.select("source_file", one_line),
-        parsed.select(
-            "source_file", one_line, F.col("reason").isNotNull().cast("int").alias("n_rejected")
-        ),
-        merged.select(
-            "source_file",
-            (F.col("n_copies") - 1).alias("n_repeated"),
-            (~is_new).cast("int").alias("n_known"),
-            is_new.cast("int").alias("n_inserted"),
-        ),
-    ]
-    ledger = _file_states(landing.spark, states)
-    for entry in entries:
-        ledger = ledger.unionByName(entry, allowMissingColumns=True)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["data_lines", *_OUTCOMES]]
-    return (
-        ledger.groupBy("source_file")
-        .agg(F.max("state_no").alias("state_no"), *totals)
-        .select(
-            F.lit(declaration.name).alias("target_table"),
-            "source_file",
-            F.get(F.lit(_STATES), "state_no").alias("file_state"),
-            "data_lines",
-            *_OUTCOMES,
-        )
-    )
-
-
-def _file_states(spark: SparkSession, states: Mapping[str, str]) -> DataFrame:
-    """The state of each file as its position in ``_STATES``, which aggregates without a sort."""
-    columns = {
-        "source_file": pa.array(list(states), pa.string()),
-        "state_no": pa.array(map(_STATES.index, states.values()), pa.int32()),
-    }
-    return spark.createDataFrame(pa.table(columns))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.declarations import TRANSACTIONS
+from tallyhouse.declarations import RATES, TRANSACTIONS
 from tallyhouse.functions.payments import all_present
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.merge import count_copies, mark_first_deliveries
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import DailyTable
+from tallyhouse.sources.tables import DailyTable, Table
 
 KEY = TRANSACTIONS.key
 BATCH_COLUMNS = ["batch_no", *TRANSACTIONS.columns]
@@ -20,8 +20,8 @@ def plan_merge(batches: DataFrame, table: DailyTable, null_safe: bool = False) -
     The time is part of the key, so only the stored days that the batches touch are read.
     """
     rows = batches.select(BATCH_COLUMNS)
-    stored = table.read_days(table.days_of(rows))
-    return materialize(mark_first_deliveries(count_copies(rows), stored, KEY, null_safe=null_safe))
+    stored = table.read_matching(rows, KEY)
+    return materialize(mark_first_deliveries(rows, stored, KEY, null_safe=null_safe))
 
 
 def merge_batches(
@@ -38,6 +38,15 @@ def merge_batches(
     return planned
 
 
+def merge_rates(rates: DataFrame, table: Table) -> DataFrame:
+    """Insert the quotes for new pair-days; return the distinct quotes, marked as by ``plan_merge``."""
+    table.recover()
+    one_batch = rates.select(*RATES.columns, F.lit(1).alias("batch_no"))
+    planned = materialize(mark_first_deliveries(one_batch, table.read(), RATES.key))
+    table.append(planned.where("is_new"))
+    return planned
+
+
 def classify_incoming_rows(batches: DataFrame, staged: DataFrame) -> DataFrame:
     """Compare each distinct incoming row with staging, without changing anything.
 
@@ -45,9 +54,10 @@ def classify_incoming_rows(batches: DataFrame, staged: DataFrame) -> DataFrame:
     insert-only merge would ignore). ``n_staged`` and ``staged_amount`` are the number of staged rows
     with the key and their greatest amount.
     """
-    incoming = batches.select(BATCH_COLUMNS).distinct()
-    wanted = batches.select(*KEY).where(all_present(*KEY)).distinct()
-    matches = materialize(count_copies(lookup(staged.select(*KEY, "amount"), wanted, KEY, "semi")))
+    incoming = materialize(batches.select(BATCH_COLUMNS).distinct())
+    candidates = sift(staged.select(*KEY, "amount"), incoming, incoming.count(), KEY).candidates
+    matches = lookup(candidates, incoming.select(*KEY).distinct(), KEY, "left_semi")
+    matches = materialize(count_copies(matches))
     per_key = matches.groupBy(*KEY).agg(
         F.sum("n_copies").alias("n_staged"), F.max("amount").alias("staged_amount")
     )
@@ -83,22 +93,27 @@ class CorrectedTransactions:
         )
         self.table = DailyTable(spark, path, schema)
 
-    def upsert_staged(self, staged: DataFrame) -> None:
-        """Take in the rows of staging, which count as older than every batch."""
-        self.upsert_batches(staged.withColumn("batch_no", F.lit(None).cast("long")))
+    def start_from(self, staged: DataFrame) -> None:
+        """Begin anew from the rows of staging, which count as older than every batch."""
+        per_key = staged.groupBy(*KEY).agg(F.max("amount").alias("amount"))
+        self.table.replace(
+            per_key.withColumns(
+                {
+                    "batch_no": F.lit(None).cast("long"),
+                    "was_staged": F.lit(True),
+                    "staged_amount": F.col("amount"),
+                }
+            )
+        )
 
-    def upsert_batches(self, batches: DataFrame) -> None:
+    def upsert(self, batches: DataFrame) -> None:
         """Take in numbered batches, rewriting only the days that they touch."""
         self.table.recover()
         days = self.table.days_of(batches)
-        is_staged = F.col("batch_no").isNull()
-        offered = batches.select(
-            *BATCH_COLUMNS,
-            is_staged.alias("was_staged"),
-            F.when(is_staged, F.col("amount")).alias("staged_amount"),
-        )
+        stored = sift(self.table.read_days(days), batches, sum(days.values()), KEY)
         merged = (
-            offered.unionByName(self.table.read_days(days).select(offered.columns))
+            batches.select(*BATCH_COLUMNS, F.lit(False).alias("was_staged"))
+            .unionByName(stored.candidates, allowMissingColumns=True)
             .groupBy(*KEY)
             .agg(
                 # Null sorts first: staging loses to any batch, and no amount to any amount.
@@ -106,8 +121,9 @@ class CorrectedTransactions:
                 F.bool_or("was_staged").alias("was_staged"),
                 F.max("staged_amount").alias("staged_amount"),
             )
+            .select(*KEY, "latest.*", "was_staged", "staged_amount")
         )
-        self.table.replace_days(merged.select("*", "latest.*"), days)
+        self.table.replace_days(merged.unionByName(stored.others.select(merged.columns)), days)
 
     def read(self) -> DataFrame:
         """The corrected rows, each 'inserted', 'updated' or 'kept' in comparison with staging."""

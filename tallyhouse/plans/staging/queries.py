@@ -10,6 +10,7 @@ from tallyhouse.operators.merge import count_copies, new_rows
 from tallyhouse.operators.validation import Checked, check_rows, parse_lines
 from tallyhouse.plans.metrics.daily import global_metrics
 from tallyhouse.plans.staging import inference, layouts, load, merges
+from tallyhouse.plans.staging.accounting import account_for
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS
 from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_files, dataset
@@ -40,7 +41,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of every file that the daily staging job gives."""
     sandbox = Sandbox(spark, data_dir)
     landing, rates_landing = sandbox.restore_all()
-    return load.load_staging(landing, sandbox.staging, rates_landing)
+    return account_for(load.load_staging(landing, sandbox.staging, rates_landing))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +144,9 @@ def merge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered quotes that a merge into the staged rates inserts."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore_rates()
-    delivered = load.typed_rows(dataset.data_lines(dataset.rate_lines(spark, data_dir)), RATES)
-    return load.merge_rates(delivered, sandbox.staging.rates).where("is_new").select(RATES.columns)
+    delivered = load.delivered_rates(dataset.data_lines(dataset.rate_lines(spark, data_dir)))
+    merged = merges.merge_rates(delivered, sandbox.staging.rates)
+    return merged.where("is_new").select(RATES.columns)
 
 
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +174,8 @@ def merge_batches_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected copy of staging after the batches have been applied."""
     corrected = merges.CorrectedTransactions(spark, scratch_folder(spark))
-    corrected.upsert_staged(dataset.transactions(spark, data_dir))
-    corrected.upsert_batches(dataset.batches(spark, data_dir))
+    corrected.start_from(dataset.transactions(spark, data_dir))
+    corrected.upsert(dataset.batches(spark, data_dir))
     return corrected.read()
 
 

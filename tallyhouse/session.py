@@ -33,6 +33,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.shuffle.partitions": str(cores),
             # Listing a local disk is quicker than starting a job that lists it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # The default page grows with the heap, and every small task would clear 64 MB of it.
+            "spark.buffer.pageSize": "4m",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }

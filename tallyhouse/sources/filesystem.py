@@ -1,7 +1,10 @@
 """Listing and renaming on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable
+from functools import cache
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +13,20 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+@cache
+def _java_helpers(jvm: JVMView) -> tuple[Callable, Callable, Callable]:
+    return (
+        jvm.org.apache.hadoop.fs.Path,
+        jvm.org.apache.hadoop.fs.FileUtil.stat2Paths,
+        jvm.scala.Predef.genericWrapArray,
+    )
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path, self._paths_of, self._as_sequence = _java_helpers(spark._jvm)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self.hadoop = self.path(location).getFileSystem(settings)
 
@@ -27,7 +39,10 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """What ``folder`` holds, without the names that Spark's readers skip as hidden."""
-        found = (entry.getPath().getName() for entry in self.hadoop.listStatus(self.path(folder)))
+        # Fetching the listing as one string saves several calls into the JVM for each entry.
+        paths = self._paths_of(self.hadoop.listStatus(self.path(folder)))
+        listing = self._as_sequence(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:

@@ -21,7 +21,6 @@ RATES_FILE = "currencies_history.csv"
 BATCH_FILE = r"transactions_batch_([1-9][0-9]*)\.csv"
 
 _PARTITION_PREFIX = "source_file="
-_SCANNED = "part string, position bigint, raw_line string"
 
 # A file that cannot be read fails the job, whatever the session's defaults say.
 _READ_OPTIONS = {
@@ -43,7 +42,8 @@ def batch_file(batch_no: Column) -> Column:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 class Landing:
@@ -63,66 +63,53 @@ class Landing:
         return paths
 
     def lines(self, paths: Iterable[str] | None = None) -> DataFrame:
-        """``source_file`` and ``raw_line`` of every data line, in these deliveries or in all."""
-        return self.data_lines(self.scan([self.folder] if paths is None else paths))
-
-    def scan(self, paths: Iterable[str]) -> DataFrame:
-        """Every line of the deliveries, headers included, with what ``data_lines`` needs.
+        """``source_file`` and ``raw_line`` of every data line, in these deliveries or in all.
 
         Large files are split over tasks.
         """
-        patterns = [literal_path(path) for path in paths]
+        patterns = [literal_path(path) for path in ([self.folder] if paths is None else paths)]
         if not patterns:
-            return empty_frame(self.spark, StructType.fromDDL(_SCANNED))
-        return self.number(_located(self.spark.read.options(**_READ_OPTIONS).text(patterns)))
+            return empty_frame(self.spark, StructType.fromDDL("source_file string, raw_line string"))
+        return data_lines(self._located(self.spark.read.options(**_READ_OPTIONS).text(patterns)))
 
     def watch(self) -> DataFrame:
-        """A stream of the lines of files named like a batch; ``number`` takes its micro-batches."""
+        """A stream of the files named like a batch; ``data_lines`` takes its micro-batches."""
         names = f"{{,{_PARTITION_PREFIX}}}transactions_batch_[1-9]*.csv"
         # By default Spark overlooks a file that is stamped a week older than the newest.
         reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
-        return _located(reader.text(f"{literal_path(self.folder)}/{names}"))
-
-    @staticmethod
-    def number(located: DataFrame) -> DataFrame:
-        """Give rising positions to the lines of each file's first split, to find its header."""
-        line = F.col("value")
-        return located.select(
-            "part",
-            F.when(F.col("opens_part"), F.monotonically_increasing_id()).alias("position"),
-            F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1))
-            .otherwise(line)
-            .alias("raw_line"),
-        )
-
-    def data_lines(self, scanned: DataFrame) -> DataFrame:
-        """Drop headers and empty lines from a scan and name each line's ``source_file``.
-
-        A header is the first line of a file, whatever it says. This passes over ``scanned`` twice,
-        so a job that stores its parsed lines anyway applies it to those.
-        """
-        parts = scanned.groupBy("part").agg(F.min("position").alias("header_position"))
-        parts = parts.withColumn("source_file", self.source_file(F.col("part")))
-        is_header = F.col("position").eqNullSafe(F.col("header_position"))
-        # One short row per file: less than the listing that Spark holds to plan the scan.
-        return (
-            scanned.join(F.broadcast(parts), "part")
-            .where(~is_header & ~F.col("raw_line").eqNullSafe(""))
-            .drop("part", "position", "header_position")
+        return self._located(reader.text(f"{literal_path(self.folder)}/{names}"))
+
+    def _located(self, text: DataFrame) -> DataFrame:
+        """Add each line's delivery, its physical file, and whether it is in that file's first split."""
+        uri = F.col("_metadata.file_path")
+        depth = self._files.depth(self.folder)
+        up_to_entry = F.when(uri.contains("://"), F.substring_index(uri, "/", depth + 4)).otherwise(
+            F.substring_index(uri, "/", depth + 2)
         )
-
-    def source_file(self, file_uri: Column) -> Column:
-        """Name of the delivery that a physical file belongs to."""
-        path = F.regexp_replace(file_uri, r"\A[^/]*(?://[^/]*)?/", "")
-        entry = _percent_decoded(F.split(path, "/")[self._files.depth(self.folder)])
+        entry = F.col("entry")
         escaped = F.substr(entry, F.lit(len(_PARTITION_PREFIX) + 1))
-        is_partition = entry.startswith(_PARTITION_PREFIX)
-        return F.when(is_partition, _percent_decoded(escaped)).otherwise(entry)
-
-
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
-        "value",
-        F.col("_metadata.file_path").alias("part"),
-        (F.col("_metadata.file_block_start") == 0).alias("opens_part"),
+        name = F.when(entry.startswith(_PARTITION_PREFIX), _percent_decoded(escaped)).otherwise(entry)
+        return text.select(
+            "value",
+            _percent_decoded(F.substring_index(up_to_entry, "/", -1)).alias("entry"),
+            uri.alias("part"),
+            (F.col("_metadata.file_block_start") == 0).alias("opens_part"),
+        ).withColumn("source_file", name)
+
+
+def data_lines(located: DataFrame) -> DataFrame:
+    """Drop the empty lines of a scan, and the first line of each file whatever it says.
+
+    Spark's CSV reader could skip headers in a single pass, but it also swallows lines of blanks,
+    which have to be accounted for. So a pass that parses nothing first finds where each file begins.
+    """
+    numbered = located.withColumn("position", F.monotonically_increasing_id())
+    headers = numbered.where("opens_part").groupBy("part").agg(F.min("position").alias("position"))
+    line = F.col("value")
+    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # One number per file is far less than the listing that Spark holds to plan the scan.
+    return (
+        numbered.join(F.broadcast(headers.select("position")), "position", "left_anti")
+        .select("source_file", without_ending.alias("raw_line"))
+        .where(F.col("raw_line") != "")
     )

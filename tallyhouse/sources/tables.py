@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.merge import new_rows
 from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.publishing import PublishedFolder
@@ -96,15 +97,21 @@ class DailyTable(Table):
         values = (name.partition("=")[2] for name in self.folder.names())
         return [None if value == _NULL_PARTITION else value for value in values]
 
-    def days_of(self, rows: DataFrame) -> list[str | None]:
-        """The days that ``rows`` belong to. The calendar bounds their number."""
-        return [day for (day,) in rows.select(self._day().cast("string")).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> dict[str | None, int]:
+        """The days that ``rows`` belong to, which the calendar bounds, and how many each has."""
+        per_day = rows.groupBy(self._day().alias("day")).count()
+        return dict(per_day.select(F.col("day").cast("string"), "count").collect())
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of these days. No other day's files are read or even listed."""
         names = sorted(set(self._names(days)).intersection(self.folder.names()))
         return self._scan([f"{self.folder.path}/{name}" for name in names])
 
+    def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that could share a key with ``rows``. The key must fix the day."""
+        days = self.days_of(rows)
+        return sift(self.read_days(days), rows, sum(days.values()), key).candidates
+
     def replace_days(self, rows: DataFrame, days: Days, write_id: str | None = None) -> None:
         """Make ``rows`` the whole of these days and leave the other days' files alone."""
         self._write(rows, self._names(days), write_id)
@@ -112,13 +119,14 @@ class DailyTable(Table):
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """As for any table, but reading only the days of ``rows``. The key must fix the day."""
         self.recover()
-        self.append(new_rows(rows, self.read_days(self.days_of(rows)), key, null_safe=True))
+        self.append(new_rows(rows, self.read_matching(rows, key), key, null_safe=True))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """As for any table, but rewriting only the days of ``rows``. The key must fix the day."""
         self.recover()
         days = self.days_of(rows)
-        kept = new_rows(self.read_days(days), rows, key, null_safe=True).drop(self.day_column)
+        stored = sift(self.read_days(days).drop(self.day_column), rows, sum(days.values()), key)
+        kept = stored.others.unionByName(new_rows(stored.candidates, rows, key, null_safe=True))
         self.replace_days(kept.unionByName(rows), days)
 
     def _day(self) -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
-from tallyhouse.plans.staging.load import parse_scan, stage_transactions
-from tallyhouse.sources.landing import Landing, batch_number
+from tallyhouse.plans.staging.load import parse_once, stage_transactions
+from tallyhouse.sources.landing import Landing, batch_number, data_lines
 from tallyhouse.sources.warehouse import Staging
 from tallyhouse.streaming.runner import run_available
 
@@ -20,8 +20,8 @@ def ingest_new_files(landing: Landing, staging: Staging, checkpoint: str) -> Non
     """
 
     def take_in(lines: DataFrame, write_id: str) -> None:
-        parsed = parse_scan(landing, landing.number(lines), TRANSACTIONS)
-        numbered = parsed.where(batch_number(F.col("source_file")).isNotNull())
-        stage_transactions(numbered, staging, write_id=write_id)
+        numbered = data_lines(lines).where(batch_number(F.col("source_file")).isNotNull())
+        parsed = parse_once(numbered, TRANSACTIONS, staging.spark)
+        stage_transactions(parsed, staging, write_id=write_id)
 
     run_available(landing.watch(), checkpoint, take_in)

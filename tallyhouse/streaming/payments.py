@@ -15,6 +15,7 @@ from tallyhouse.functions.payments import (
     transaction_day,
 )
 from tallyhouse.functions.times import minutes_interval
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.merge import new_rows
 from tallyhouse.operators.time_windows import merge_sessions
 from tallyhouse.plans.metrics import daily
@@ -48,10 +49,9 @@ class FirstSightJob(FeedJob):
     def update(self, batch: DataFrame, write_id: str) -> None:
         self.seen.recover()
         days = self.seen.days_of(batch)
-        known = self.seen.read_days(days)
-        fresh = materialize(
-            new_rows(batch.distinct(), known, TRANSACTIONS.columns, null_safe=True), self.spark
-        )
+        known = sift(self.seen.read_days(days), batch, sum(days.values()), TRANSACTIONS.columns)
+        unseen = new_rows(batch.distinct(), known.candidates, TRANSACTIONS.columns, null_safe=True)
+        fresh = materialize(unseen, self.spark)
         # Rows are marked as seen last, so a stop before that finds the same ones fresh again.
         self.add(fresh, days, write_id)
         self.seen.append(fresh, write_id)
@@ -77,7 +77,7 @@ class DailyMetrics(FirstSightJob):
         self.metrics.recover()
         payments = self.seen.read_days(days).unionByName(fresh.select("*", transaction_day()))
         totals = daily.over_senders(daily.sender_totals(payments, CURRENCY_DAY), CURRENCY_DAY)
-        other_days = self.metrics.read().where(~F.col("date_update").cast("string").isin(days))
+        other_days = self.metrics.read().where(~F.col("date_update").cast("string").isin(list(days)))
         updated = daily.as_metrics(totals, self.rates, self.base)
         self.metrics.replace(other_days.unionByName(updated), write_id)
 
