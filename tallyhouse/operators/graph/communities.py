@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.edges import both_ways, name_groups, relabel
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 
@@ -25,30 +25,39 @@ def louvain(
     """
     ties = both_ways(edges.select("source", "target", "weight"))
     levels = []
-    for level in range(max_levels):
+    for _ in range(max_levels):
         ties = materialize(ties.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        degrees, total = materialize_and_measure(
-            ties.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")),
-            F.coalesce(F.sum("degree"), F.lit(1.0)),
-        )
-        # Storing a node's links together lets every pass add them up before it shuffles.
-        links = lookup(ties.where(F.col("source") != F.col("target")), degrees, ["source"])
-        links = materialize(links.withColumnRenamed("source", "node").hint("rebalance", "node"))
-        state = degrees.select(F.col("source").alias("node"), "degree", F.col("source").alias("label"))
-        for turn in range(max_passes):
-            moved = _move_half(state, links, resolution / total, level * max_passes + turn)
-            state, open_gain = materialize_and_measure(moved, F.sum("gain"))
-            is_settled = turn > 0 and 2 * (open_gain or 0.0) / total < min_gain
-            if is_settled:
-                break
-        levels.append(state.select("node", "label"))
-        if is_settled and turn == 1:
+        labels, n_passes = _move_until_settled(ties, resolution, min_gain, max_passes)
+        levels.append(labels)
+        if n_passes <= 2:
             break
-        ties = relabel(ties, levels[-1])
+        ties = relabel(ties, labels)
     return name_groups(levels)
 
 
-def _move_half(state: DataFrame, links: DataFrame, penalty: float, turn: int) -> DataFrame:
+def _move_until_settled(
+    ties: DataFrame, resolution: float, min_gain: float, max_passes: int
+) -> tuple[DataFrame, int]:
+    """One level's labels and its number of passes: at least two, so that every node has a turn."""
+    degrees, (n_nodes, total_degree) = materialize_and_measure(
+        ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")),
+        F.array(F.count("*"), F.coalesce(F.sum("degree"), F.lit(1))),
+    )
+    links = ties.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
+    # Storing a node's links together lets every pass add them up before it shuffles.
+    links = materialize(lookup(links, degrees, ["node"]).hint("rebalance", "node"))
+    state = degrees.withColumn("label", F.col("node"))
+    for turn in range(max_passes):
+        moved = _move_half(state, n_nodes, links, resolution / total_degree, turn)
+        state, open_gain = materialize_and_measure(moved, F.sum("gain") * 2 / total_degree)
+        if turn > 0 and (open_gain or 0.0) < min_gain:
+            break
+    return state.select("node", "label"), turn + 1
+
+
+def _move_half(
+    state: DataFrame, n_nodes: int, links: DataFrame, penalty: float, turn: int
+) -> DataFrame:
     """Let half of the nodes take their best label, and give each node's possible ``gain``.
 
     If all moved at once, neighbours would keep swapping. The halves take turns and are drawn anew,
@@ -58,7 +67,7 @@ def _move_half(state: DataFrame, links: DataFrame, penalty: float, turn: int) ->
     members = lookup(state.select("node", "degree", "label"), volumes, ["label"])
     neighbours = members.select(F.col("node").alias("target"), "label", "volume")
     options = (
-        lookup(links, neighbours, ["target"])
+        lookup(links, broadcast_if_few(neighbours, n_nodes), ["target"])
         .select("node", "degree", "label", "volume", "weight", F.lit(False).alias("stays"))
         .unionByName(members.withColumns({"weight": F.lit(0), "stays": F.lit(True)}))
         .groupBy("node", "degree", "label", "volume")
@@ -66,7 +75,7 @@ def _move_half(state: DataFrame, links: DataFrame, penalty: float, turn: int) ->
     )
 
     degree, stays = F.col("degree"), F.col("stays")
-    others = F.col("volume") - F.when(stays, degree).otherwise(0.0)
+    others = F.col("volume") - F.when(stays, degree).otherwise(0)
     score = F.col("weight") - penalty * degree * others
     # Ties go by a hash of the label, so that the order of the rows does not decide them.
     best = F.max_by("label", score * (1 + F.hash("label") * 1e-16))

@@ -1,28 +1,30 @@
 """Connected components."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.edges import both_ways, name_groups, relabel
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.graph.edges import name_groups, relabel
 from tallyhouse.sources.scratch import materialize
 
-_JUMPS = 2
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_size: int = 2_000_000) -> DataFrame:
     """Per ``node``: ``group_id``, the lowest node connected to it, and ``group_size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): nodes that take the same label
-    become one node, until no edge is left. Each pass shrinks the graph by a constant factor on
-    average, so even a long chain needs only a logarithmic number, and later passes are cheap.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes as its label the
+    nearby node with the lowest hash, and nodes with one label become one, until no edge is left.
+    Each pass shrinks the graph by a constant factor on average, so even a long chain needs only a
+    logarithmic number. "Nearby" is anything connected within a block of about ``block_size`` edges,
+    which is all that a task holds at a time.
     """
     edges = materialize(edges.select("source", "target"))
     levels = []
     for seed in count():
-        levels.append(materialize(_nearby_labels(edges, seed)))
+        levels.append(materialize(_nearby_labels(edges, seed, block_size)))
         edges = materialize(
             relabel(edges, levels[-1])
             .where(F.col("source") != F.col("target"))
@@ -36,16 +38,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return name_groups(levels)
 
 
-def _nearby_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node to the lowest hash among itself and its neighbours, and follow a few steps."""
-    source, target = (F.xxhash64(end, F.lit(seed)) for end in ("source", "target"))
-    lower_end = F.when(target < source, F.col("target")).otherwise(F.col("source"))
-    labels = pointers = (
-        both_ways(edges)
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.min_by(lower_end, F.least(source, target)).alias("label"))
+def _nearby_labels(edges: DataFrame, seed: int, block_size: int) -> DataFrame:
+    # Nested functions travel to the executors by value, so those need not have this package.
+    def roots_of(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        source, target, *hashes = (ends.to_numpy() for ends in pa.Table.from_batches(block).columns)
+        # Hashes of bigints never collide, so sorting them numbers the nodes by rising hash.
+        _, first, numbers = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        nodes = np.concatenate([source, target])[first]
+        ends, root = numbers.reshape(2, -1), np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            ends = root[ends]
+        return pa.record_batch({"node": nodes, "label": nodes[root]})
+
+    def roots_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= block_size:
+                yield roots_of(block)
+                block = []
+        if block:
+            yield roots_of(block)
+
+    hashes = [F.xxhash64(F.lit(seed), name) for name in ("source", "target")]
+    return (
+        edges.select("source", "target", *hashes)
+        .mapInArrow(roots_by_block, "node bigint, label bigint")
+        .groupBy("node")
+        .agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
     )
-    for _ in range(_JUMPS):
-        jumped = lookup(labels, pointers.toDF("label", "next"), ["label"], null_safe=True)
-        labels = jumped.select("node", F.col("next").alias("label"))
-    return labels

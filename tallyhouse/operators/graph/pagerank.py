@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_PASS = 5
@@ -27,10 +27,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     edges = materialize(edges.select("source", "target", "weight"))
     none = F.col("weight") * 0
     ends = F.stack(F.lit(2), "source", "weight", none, "target", none, "weight")
-    nodes = materialize(
+    nodes, n_nodes = materialize_and_measure(
         edges.select(ends.alias("node", "weight_out", "weight_in"))
         .groupBy("node")
-        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
+        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in")),
+        F.count("*"),
     )
     links = materialize(_links(edges, nodes))
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
@@ -38,7 +39,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     state = nodes.select("node", F.lit(1.0).alias("x0"))
     for n_passes in count(1):
         for _ in range(_STEPS_PER_PASS):
-            state = _step(state, links, damping)
+            state = _step(broadcast_if_few(state, n_nodes), links, damping)
         iterates = [F.col(name) for name in state.columns[1:]]
         state, progress = materialize_and_measure(state, _progress(iterates))
         if (progress["last_change"] or 0.0) <= allowed_change:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # This many narrow rows, or bare hashes, take a few tens of megabytes as a broadcast table.
-BROADCAST_ROWS = 500_000
-BROADCAST_HASHES = 2_000_000
+_BROADCAST_ROWS = 500_000
+_BROADCAST_HASHES = 2_000_000
 
 
 def lookup(
@@ -36,9 +36,15 @@ def lookup(
     return left.join(right, F.expr(condition), how).drop("_hash", *renamed.values())
 
 
+def _may_broadcast(rows: DataFrame, n_rows: int, limit: int) -> bool:
+    """Within the limit, and in a session that has not turned broadcast joins off."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return n_rows <= limit and not threshold.startswith("-")
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcasting if their counted number allows; else they are shuffled."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _may_broadcast(rows, n_rows, _BROADCAST_ROWS) else rows
 
 
 class Sifted(NamedTuple):
@@ -54,7 +60,7 @@ def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str])
     It can when ``wanted`` has been counted and is small enough to broadcast its hashes. Otherwise
     all rows are candidates, and the exact step that follows in either case does the whole work.
     """
-    if n_wanted > BROADCAST_HASHES:
+    if not _may_broadcast(wanted, n_wanted, _BROADCAST_HASHES):
         return Sifted(rows, rows.limit(0))
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     is_wanted = F.xxhash64(*keys) == F.col("_wanted")

@@ -170,3 +170,7 @@ CURRENCY_DAY_AVG_PER_ACCOUNT = f"""
 CURRENCY_DAY_ACCOUNTS = f"""
     SELECT date_update, currency_from, cnt_accounts_make_transactions FROM {metrics()}
 """
+
+# These reach the same metrics by other roads.
+PROJECT_METRICS_COLUMNS = GLOBAL_METRICS
+SINK_CSV = GLOBAL_METRICS

@@ -9,6 +9,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.metrics import daily
 from tallyhouse.plans.payments import CURRENCY_DAY
 from tallyhouse.plans.rates.quotes import daily_rates, with_latest_quote
+from tallyhouse.sources.scratch import materialize
 
 
 def metrics_carried_rates(
@@ -54,7 +55,7 @@ def metrics_net_of_reversals(
 
     A reversed payment stays on the day on which it was made.
     """
-    reversals = (
+    reversals = materialize(
         transactions.where(has_status(REVERSED) & all_present("operation_id"))
         .groupBy("operation_id")
         .agg(F.max("transaction_dt").alias("reversed_at"))

@@ -26,12 +26,16 @@ _PRIOR_DAYS = 3
 # a change of a few percent.
 _MIN_SPREAD = 0.25
 
+# Doing less than usual is less of a risk than doing more, and counts this much.
+_QUIET_WEIGHT = 0.5
+
 
 def account_days(transactions: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Per sender and day: the money moved, the payments, and the countries and receivers involved.
 
     A country or receiver is unfamiliar if the sender has it on no other day. Amounts are converted at
-    each currency's median rate, so that a wrong or missing quote is not blamed on an account.
+    each currency's median rate, so that a wrong or missing quote is not blamed on an account. The
+    total is null if the day has no amount that can be converted.
     """
     usual_rates = (
         conversion_steps(rates)
@@ -54,7 +58,7 @@ def account_days(transactions: DataFrame, rates: DataFrame, base: str = BASE_CUR
         places.withColumn("n_days", n_days)
         .groupBy(_ACCOUNT_DAY)
         .agg(
-            F.coalesce(F.sum("moved") / 2, F.lit(0.0)).alias("amount_total"),
+            F.nullifzero(F.sum("moved") / 2).alias("amount_total"),
             (F.sum("n_payments") / 2).cast("long").alias("n_payments"),
             F.count("country").alias("n_countries"),
             F.count(F.when(is_unfamiliar, F.col("country"))).alias("n_unfamiliar_countries"),
@@ -73,7 +77,7 @@ def score_account_days(days: DataFrame) -> DataFrame:
     """
     moments = (F.array(F.avg(F.log1p(name)), F.var_pop(F.log1p(name))) for name in _MEASURES)
     days, population = materialize_and_measure(days, F.array(*moments))
-    departures = days.withColumns(
+    departures = _with_other_days(days).withColumns(
         {
             f"_{name}": _departure(name, mean or 0.0, variance or 0.0)
             for name, (mean, variance) in zip(_MEASURES, population)
@@ -96,20 +100,33 @@ def most_unusual(scored: DataFrame, places: int = 100) -> DataFrame:
     return scored.orderBy(order).limit(places).select(rank, "*")
 
 
+def _with_other_days(days: DataFrame) -> DataFrame:
+    """Add the number of the sender's other days, which the calendar bounds, and their log sums."""
+
+    def over_others(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy(SENDER)) - value
+
+    sums = {}
+    for measure in _MEASURES:
+        value = F.log1p(measure)
+        sums[f"_days_{measure}"] = over_others(value.isNotNull().cast("int"))
+        sums[f"_total_{measure}"] = over_others(value)
+        sums[f"_squares_{measure}"] = over_others(value * value)
+    return days.withColumns(sums)
+
+
 def _departure(measure: str, prior_mean: float, prior_variance: float) -> Column:
-    """One measure against the sender's other days, of which the calendar allows only so many."""
-    history = Window.partitionBy(SENDER)
-    value = F.log1p(measure)
-    n_others = F.count("*").over(history) - 1
-    total = F.sum(value).over(history) - value
-    squares = F.sum(value * value).over(history) - value * value
+    """One measure against the sender's other days, steadied by what all senders do."""
+    value, n_others = F.log1p(measure), F.col(f"_days_{measure}")
+    total, squares = F.col(f"_total_{measure}"), F.col(f"_squares_{measure}")
     scatter = F.greatest(squares - F.try_divide(total * total, n_others), F.lit(0.0))
 
     mean = (total + prior_mean) / (n_others + 1)
     variance = (scatter + _PRIOR_DAYS * prior_variance) / (n_others + _PRIOR_DAYS)
     spread = F.sqrt(variance * (1 + 1 / (n_others + 1)) + _MIN_SPREAD**2)
+    z_score = (value - mean) / spread
     return F.struct(
-        (F.abs(value - mean) / spread).alias("distance"),
+        F.greatest(z_score, -_QUIET_WEIGHT * z_score, F.lit(0.0)).alias("distance"),
         F.lit(measure).alias("measure"),
         F.expm1(mean).alias("usual"),
     )

@@ -33,14 +33,14 @@ def segment_accounts(transactions: DataFrame, n_segments: int = 5, seed: int = 0
         ),
         F.array(*map(F.stddev_pop, _FEATURES)),
     )
-    if not any(spreads):
+    # Many senders have the same features, so each distinct point is clustered once, with a weight.
+    points, n_points = materialize_and_measure(count_copies(senders.select(_FEATURES)), F.count("*"))
+    if n_points < 2:
         return senders.withColumn("segment", F.lit(0))
-    scaled = (F.col(name) * (1 / spread if spread else 0.0) for name, spread in zip(_FEATURES, spreads))
+    scaled = (F.col(name) / spread for name, spread in zip(_FEATURES, spreads) if spread)
     point = array_to_vector(F.array(*scaled))
-
-    # Many senders have the same features, so each distinct point is clustered once, with a weight.
-    points = materialize(count_copies(senders.select(_FEATURES))).withColumn("features", point)
-    model = KMeans(k=n_segments, seed=seed, weightCol="n_copies", maxIter=60, tol=1e-3).fit(points)
+    k_means = KMeans(k=min(n_segments, n_points), seed=seed, weightCol="n_copies", maxIter=60)
+    model = k_means.setTol(1e-3).fit(points.withColumn("features", point))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(senders.withColumn("features", point)).select(

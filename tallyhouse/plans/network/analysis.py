@@ -75,7 +75,7 @@ def trace_reversed_funds(transactions: DataFrame) -> DataFrame:
     A payment is disputed if its operation was reversed, and tainted if it is disputed or its sender
     had received a tainted payment by then.
     """
-    reversed_operations = (
+    reversed_operations = materialize(
         transactions.where(has_status(REVERSED) & all_present("operation_id"))
         .select("operation_id", F.lit(True).alias("is_disputed"))
         .distinct()

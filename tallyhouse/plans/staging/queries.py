@@ -216,13 +216,13 @@ def store_bucketed_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _store_bucketed(global_metrics(staged, rates), METRICS),
     )
     same_files = spark.read.schema(TRANSACTIONS.schema).parquet(location)
-    return layouts.bucketed_sender_summary(spark.table(table), same_files, _n_buckets(spark))
+    return layouts.bucketed_sender_summary(table, same_files, _n_buckets(spark))
 
 
 def sink_bucketed_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged transactions as read back from a table bucketed and sorted by sender."""
     table, _ = _store_bucketed(dataset.transactions(spark, data_dir), TRANSACTIONS)
-    return spark.table(table)
+    return table
 
 
 def _checked_batches(spark: SparkSession, data_dir: str) -> Checked:
@@ -240,7 +240,11 @@ def _n_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _store_bucketed(rows: DataFrame, declaration: Declaration) -> tuple[str, str]:
+def _store_bucketed(rows: DataFrame, declaration: Declaration) -> tuple[DataFrame, str]:
+    """The stored table and its location. It lies in scratch space, so its name is not kept."""
     spark = rows.sparkSession
-    table = f"{declaration.name}_{uuid.uuid4().hex}"
-    return table, store_bucketed(rows, declaration, scratch_folder(spark), table, _n_buckets(spark))
+    name = f"{declaration.name}_{uuid.uuid4().hex}"
+    location = store_bucketed(rows, declaration, scratch_folder(spark), name, _n_buckets(spark))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table, location

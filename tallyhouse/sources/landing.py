@@ -56,6 +56,8 @@ class Landing:
 
     def deliveries(self) -> dict[str, str]:
         """The path of every delivery, by name."""
+        if not self._files.exists(self.folder):
+            raise FileNotFoundError(f"there is no landing folder {self.folder}")
         paths = {}
         for entry in self._files.names(self.folder):
             escaped = entry.removeprefix(_PARTITION_PREFIX)

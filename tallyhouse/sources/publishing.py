@@ -32,13 +32,16 @@ class PublishedFolder:
         self._writes = f"{self.path}/_writes"
         self._pending = f"{self._writes}/pending.json"
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
     def names(self) -> list[str]:
         """The published files and sub-folders; none if the folder does not exist yet."""
         if self._files.exists(self._pending):
             raise UnfinishedWriteError(
                 f"{self.path} is being written, or its last write stopped; rerun the writing job"
             )
-        return self._files.names(self.path) if self._files.exists(self.path) else []
+        return self._files.names(self.path) if self.exists() else []
 
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id has been published."""

@@ -1,6 +1,6 @@
 """The two layers of the warehouse and the tables in each."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.declarations import METRICS, RATES, TRANSACTIONS
 from tallyhouse.sources.tables import DailyTable, Table
@@ -23,6 +23,12 @@ class Staging:
         self.rates = Table(spark, rates, RATES.schema)
         self.rate_rejects = Table(spark, f"{rates}_rejects", REJECTED_LINES)
 
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """Transactions and rates. A folder that was never loaded is taken for a mistyped path."""
+        if not self.transactions.folder.exists():
+            raise FileNotFoundError(f"nothing has been loaded into {self.transactions.folder.path}")
+        return self.transactions.read(), self.rates.read()
+
 
 class Mart:
     """The daily metrics, the metric rows that broke their declaration, and the CSV exports.

@@ -1,5 +1,6 @@
 """Reading a feed of transaction batches, and running a job on it exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -11,6 +12,7 @@ from tallyhouse.sources.scratch import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,13 +51,15 @@ def run_available(
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start with any state on disk rather than on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        # A query copies the session's settings as it starts, so the session can have its own back.
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
 
 
 class FeedJob(ABC):

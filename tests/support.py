@@ -1,9 +1,11 @@
 """Building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.declarations import RATES, TRANSACTIONS
+from tallyhouse.sources.filesystem import FileSystem
 
 TABLES = [
     "stg_transactions",
@@ -105,3 +108,35 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path):
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def land(folder: Path, name: str, lines: Iterable[str], ending: str = "\n") -> None:
+    """Deliver a file with a header and these lines."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes("".join(line + ending for line in ["header", *lines]).encode())
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping(at_move: int = 1, into: str = "") -> Iterator[None]:
+    """Fail at the given rename among those whose target contains ``into``, and at all after it."""
+    real_move, moves = FileSystem.move, []
+
+    def move(files: FileSystem, source: str, target: str) -> None:
+        if into in target:
+            moves.append(target)
+        if len(moves) >= at_move:
+            raise Stop(f"stopped before {target}")
+        real_move(files, source, target)
+
+    with mock.patch.object(FileSystem, "move", move):
+        yield
