@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.declarations import BASE_CURRENCY, TRANSACTIONS
+from tallyhouse.functions.times import days_between
 from tallyhouse.operators.validation import require_schema
 from tallyhouse.plans.metrics import jobs
 from tallyhouse.plans.staging import load
@@ -94,6 +95,12 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return jobs.restate_metrics(batches, staging, mart, options.base)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """gather the small files that late rows have left in some days of staging"""
+    days = days_between(options.first_day, options.last_day)
+    Staging(spark, options.staging).transactions.compact(days)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """export the staged transactions as CSV"""
     transactions, _ = Staging(spark, options.staging).read()
@@ -134,13 +141,17 @@ def _parser() -> argparse.ArgumentParser:
     metrics = command(_metrics, "staging", "mart")
     daily = command(_daily, "landing", "staging", "mart")
     restate = command(_restate, "batches", "staging", "mart")
+    compact = command(_compact, "staging")
+    for end in ("--first-day", "--last-day"):
+        compact.add_argument(end, required=True, type=date.fromisoformat)
     command(_export, "staging", "folder")
     stream = command(_stream, "feed", "folder")
     stream.add_argument("job", choices=["daily-metrics", *_FEED_JOBS])
     stream.add_argument("--rates", metavar="URI", help="table of rates, for daily-metrics")
     stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
     query = command(_query, "data")
-    query.add_argument("name", choices=sorted(dataset_queries()), metavar="NAME", help="%(choices)s")
+    names = sorted(dataset_queries())
+    query.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
 
     for dated in (metrics, daily):
         dated.add_argument("--run-date", required=True, type=date.fromisoformat)

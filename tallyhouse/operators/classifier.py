@@ -23,9 +23,9 @@ def predict_chance(
 ) -> DataFrame:
     """Fit a logistic regression to ``examples`` and add its ``chance`` of ``outcome`` to ``rows``.
 
-    ``numbers`` must not be null. ``categories`` are hashed, so the model's size is fixed and null or
-    unseen values are scored like any other. Examples that show only one outcome, or none, give every
-    row their smoothed frequency.
+    ``numbers`` must not be null. ``categories`` are hashed, so the model's size is fixed and null
+    or unseen values are scored like any other. Examples that show only one outcome, or none, give
+    every row their smoothed frequency.
 
     Equal examples are merged into one with a weight, so with coarse ``numbers`` the many passes of
     the fit cost the same for any amount of data.
@@ -49,7 +49,7 @@ def predict_chance(
             frame, inputs = hasher.transform(frame), [*inputs, "hashed"]
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(frame)
 
-    # The penalty weighs as much as a few examples: it steadies a small fit and fades in a large one.
+    # The penalty weighs like a few examples: it steadies a small fit and fades in a large one.
     regression = LogisticRegression(regParam=10 / n_examples, weightCol="n_copies", tol=1e-4)
     scored = regression.fit(vectorized(examples)).transform(vectorized(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("chance"))

@@ -15,8 +15,8 @@ _MOST_COUNTERS = 1_000_000
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values whose estimated count reaches ``min_share`` of a column's non-null values.
 
-    Gives ``column``, ``value``, ``approx_rows`` and the column's exact ``n_total``. The columns must
-    be of one type. Only a frequent-items sketch per task is shuffled.
+    Gives ``column``, ``value``, ``approx_rows`` and the column's exact ``n_total``. The columns
+    must be of one type. Only a frequent-items sketch per task is shuffled.
     """
     most = math.ceil(1.25 / min_share)
     counters = min(most * _COUNTERS_PER_VALUE, _MOST_COUNTERS)

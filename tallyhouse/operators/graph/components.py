@@ -43,7 +43,8 @@ def _nearby_labels(edges: DataFrame, seed: int, block_size: int) -> DataFrame:
     def roots_of(block: list[pa.RecordBatch]) -> pa.RecordBatch:
         source, target, *hashes = (ends.to_numpy() for ends in pa.Table.from_batches(block).columns)
         # Hashes of bigints never collide, so sorting them numbers the nodes by rising hash.
-        _, first, numbers = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        hashes = np.concatenate(hashes)
+        _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
         nodes = np.concatenate([source, target])[first]
         ends, root = numbers.reshape(2, -1), np.arange(len(nodes))
         while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -30,7 +30,7 @@ def compose(levels: list[DataFrame]) -> DataFrame:
     """
     resolved = levels[-1].select("node", "label", F.lit(len(levels) - 1).alias("level"))
     for level in reversed(range(len(levels) - 1)):
-        above = resolved.select(F.col("node").alias("label"), F.col("label").alias("above"), "level")
+        above = resolved.toDF("label", "above", "level")
         resolved = lookup(levels[level], above, ["label"], "left").select(
             "node",
             F.coalesce("above", "label").alias("label"),

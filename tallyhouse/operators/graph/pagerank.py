@@ -20,9 +20,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     ``edges`` carry a positive ``weight``. Nodes without outgoing edges share their score equally.
     That share only scales the solution of ``x = (1 - damping) + damping * inflow(x)``, so this
-    system is solved instead and normalized at the end. Once a step changes no x by more than
-    ``e * (1 - damping)``, every x is within a fraction e of its true value; the iteration runs until
-    that puts every score within ``tolerance``.
+    system is solved instead and normalized at the end. Once a step changes no x by more than ``e *
+    (1 - damping)``, every x is within a fraction e of its true value; the iteration runs until that
+    puts every score within ``tolerance``.
     """
     edges = materialize(edges.select("source", "target", "weight"))
     none = F.col("weight") * 0

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.joins import sift
 from tallyhouse.sources.scratch import materialize
 
 # A key with about this many rows is hot, unless the session sets another number.
@@ -22,18 +22,16 @@ Plan = Callable[[DataFrame], DataFrame]
 def per_key(rows: DataFrame, keys: Sequence[str], together: Plan, spread_out: Plan) -> DataFrame:
     """Compute something for every key, in the cheaper of two ways that its size allows.
 
-    ``together`` gets the ordinary keys, already partitioned by key, so that all its steps share that
-    one shuffle. ``spread_out`` gets the hot keys and must never bring one into a single task. The two
-    must give the same result: every row goes to exactly one of them, and the sample that finds the
-    hot keys only decides which.
+    ``together`` gets the ordinary keys, already partitioned by key, so that all its steps share
+    that one shuffle. ``spread_out`` gets the hot keys and must never bring one into a single task.
+    The two must give the same result: every row goes to exactly one of them, and the sample that
+    finds the hot keys only decides which.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / limit)
-    key_hash = F.xxhash64(*keys)
-    sightings = rows.sample(fraction, seed=0).groupBy(key_hash.alias("_hot")).count()
-    hot = materialize(sightings.where(F.col("count") >= limit * fraction).select("_hot"))
-    if hot.isEmpty():
+    sightings = rows.sample(fraction, seed=0).groupBy(*keys).count()
+    hot_keys = materialize(sightings.where(F.col("count") >= limit * fraction))
+    if hot_keys.isEmpty():
         return together(rows.repartition(*keys))
-    hot, is_hot = broadcast_if_few(hot, hot.count()), key_hash == F.col("_hot")
-    ordinary = together(rows.join(hot, is_hot, "left_anti").repartition(*keys))
-    return ordinary.unionByName(spread_out(rows.join(hot, is_hot, "left_semi")))
+    hot, ordinary = sift(rows, hot_keys, hot_keys.count(), keys)
+    return together(ordinary.repartition(*keys)).unionByName(spread_out(hot))

@@ -55,7 +55,7 @@ class Sifted(NamedTuple):
 
 
 def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str]) -> Sifted:
-    """Set aside rows whose keys are not in ``wanted``, as far as that can be done without a shuffle.
+    """Set aside rows whose keys are not in ``wanted``, as far as that takes no shuffle.
 
     It can when ``wanted`` has been counted and is small enough to broadcast its hashes. Otherwise
     all rows are candidates, and the exact step that follows in either case does the whole work.

@@ -33,10 +33,10 @@ def mark_first_deliveries(
 ) -> DataFrame:
     """The distinct incoming rows, with ``n_copies`` and ``is_new``.
 
-    A row is new if its key is neither stored nor in a batch with a lower number. That is the outcome
-    of merging the batches one after another, found in a single pass. All rows that the first batch
-    has for a new key are new. A key with a null is always new, unless ``null_safe``. Every incoming
-    row must have a batch number.
+    A row is new if its key is neither stored nor in a batch with a lower number. That is the
+    outcome of merging the batches one after another, found in a single pass. All rows that the
+    first batch has for a new key are new. A key with a null is always new, unless ``null_safe``.
+    Every incoming row must have a batch number.
     """
     sightings = incoming.select(*key, batch).unionByName(
         stored.select(*key), allowMissingColumns=True

@@ -1,7 +1,7 @@
 """Neighbours and positions within a key, however large the key is.
 
-A plain window sends all rows of a key to one task. A hot key is instead cut into consecutive pieces;
-the window runs on the pieces, and they are stitched together from one summary row each.
+A plain window sends all rows of a key to one task. A hot key is instead cut into consecutive
+pieces; the window runs on the pieces, and they are stitched together from one summary row each.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ from tallyhouse.sources.scratch import materialize
 def sequence_events(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The distinct events with their ``position`` within the key, from 1, and the ``next`` event.
 
-    ``order`` starts with a time, and ``next`` is a struct of those columns. Events have no nulls. Hot
-    keys are cut into hours, which suits keys that have few distinct events per instant.
+    ``order`` starts with a time, and ``next`` is a struct of those columns. Events have no nulls.
+    Hot keys are cut into hours, which suits keys that have few distinct events per instant.
     """
     return per_key(
         events,

@@ -23,9 +23,10 @@ def values_at(
 ) -> DataFrame:
     """Per group, one column for each position: the value that stands there in ascending order.
 
-    Nothing is sorted whole. A first pass counts the values in bands a thousandth of their size wide,
-    which tells the band that each position falls into. A second pass counts the distinct values of
-    just those bands. Both are combined before they are shuffled. Rows with a null are left out.
+    Nothing is sorted whole. A first pass counts the values in bands a thousandth of their size
+    wide, which tells the band that each position falls into. A second pass counts the distinct
+    values of just those bands. Both are combined before they are shuffled. Rows with a null are
+    left out.
     """
     number = F.col(value)
     band = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * 1000)

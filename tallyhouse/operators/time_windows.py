@@ -1,7 +1,8 @@
 """Sliding windows and sessions over a key's timeline, without a range join.
 
 Whatever lies within one window length of a row is in the row's own time slot or in the one beside
-it. So each row goes to two slots, a task sees one slot of one key at a time, and the work is linear.
+it. So each row goes to two slots, a task sees one slot of one key at a time, and the work is
+linear.
 """
 
 from collections.abc import Sequence
@@ -20,10 +21,8 @@ def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, minutes: in
     instants = rows.groupBy(*keys, time).agg(F.count("*").alias("n_rows"))
     n_rows, none = F.col("n_rows"), F.lit(0).cast("long")
     expiry = F.col(time) + minutes_interval(minutes)
-    changes = instants.select(
-        *keys,
-        F.stack(F.lit(2), time, n_rows, none, expiry, none, n_rows).alias(time, "n_rows", "_expired"),
-    )
+    entry_and_exit = F.stack(F.lit(2), time, n_rows, none, expiry, none, n_rows)
+    changes = instants.select(*keys, entry_and_exit.alias(time, "n_rows", "_expired"))
     # The window at the start of a slot holds exactly the rows that expire during the slot.
     slot = Window.partitionBy(*keys, "_slot").orderBy(time)
     whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -36,7 +35,11 @@ def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, minutes: in
 
 
 def first_match_within(
-    starts: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str], minutes: int
+    starts: DataFrame,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    minutes: int,
 ) -> DataFrame:
     """Give each start the first candidate of its key from its own time to ``minutes`` later.
 
@@ -47,7 +50,10 @@ def first_match_within(
     time = order[0]
     slot = time_slot(F.col(time), minutes)
     timeline = candidates.select(
-        *keys, time, F.explode(F.array(slot, slot - 1)).alias("_slot"), F.struct(*order).alias("_offer")
+        *keys,
+        time,
+        F.explode(F.array(slot, slot - 1)).alias("_slot"),
+        F.struct(*order).alias("_offer"),
     ).unionByName(starts.select(*keys, time, slot.alias("_slot")), allowMissingColumns=True)
     from_here_on = Window.partitionBy(*keys, "_slot").orderBy(F.desc(time))
     is_in_time = F.col("match")[time] <= F.col(time) + minutes_interval(minutes)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StringType
 from tallyhouse.declarations import Declaration, Field
 from tallyhouse.functions.csv_fields import field_text, split_fields, strict_cast
 from tallyhouse.operators.merge import count_copies
-from tallyhouse.sources.scratch import materialize
 
 
 class SchemaMismatchError(ValueError):
@@ -106,13 +105,6 @@ def parse_lines(lines: DataFrame, declaration: Declaration) -> DataFrame:
     return cast.select(*lines.columns, F.inline(F.array(F.struct(*values, reason.alias("reason")))))
 
 
-def possibly_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once and hardly any others, found from hashes alone."""
-    hashed = rows.withColumn("_key", F.xxhash64(*key))
-    repeated = materialize(hashed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
-    return hashed.join(repeated, "_key", "left_semi").drop("_key")
-
-
 def repeated_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The keys that occur more than once; null equals null.
 

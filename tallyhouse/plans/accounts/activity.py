@@ -28,7 +28,7 @@ def rolling_active_accounts(transactions: DataFrame) -> DataFrame:
         transactions.where(is_completed() & all_present("currency_code", "transaction_dt"))
         .select("currency_code", SENDER, transaction_day())
         .distinct()
-        .select(*CURRENCY_DAY, pause.alias("pause"), F.lag(day).over(history).isNull().alias("is_new"))
+        .withColumns({"pause": pause, "is_new": F.lag(day).over(history).isNull()})
         .groupBy(*CURRENCY_DAY, "pause", "is_new")
         .agg(F.count("*").alias("senders"))
     )
@@ -46,7 +46,10 @@ def rolling_active_accounts(transactions: DataFrame) -> DataFrame:
     return (
         changes.groupBy(CURRENCY_DAY)
         .agg(
-            *((senders(span == 0) - senders(span == days)).alias(name) for name, days in _SPANS.items()),
+            *(
+                (senders(span == 0) - senders(span == days)).alias(name)
+                for name, days in _SPANS.items()
+            ),
             senders((span == 0) & F.col("is_new")).alias("new_accounts"),
         )
         .select(

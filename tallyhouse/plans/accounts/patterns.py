@@ -61,7 +61,9 @@ def sender_velocity(transactions: DataFrame, minutes: int = 60) -> DataFrame:
     return per_key(timed, [SENDER], together=peaks, spread_out=peaks)
 
 
-def recurring_payments(transactions: DataFrame, min_days: int = 4, slack_days: int = 3) -> DataFrame:
+def recurring_payments(
+    transactions: DataFrame, min_days: int = 4, slack_days: int = 3
+) -> DataFrame:
     """Standing payments: one amount to one receiver at a steady interval, and when the next is due.
 
     The interval is steady if its longest and shortest gaps differ by at most ``slack_days``.
@@ -116,7 +118,8 @@ def _measure_in_windows(payments: DataFrame) -> DataFrame:
     centred = payments.withColumns(
         {"n_rows": F.count("*").over(wallet), "median_amount": F.median("amount").over(wallet)}
     )
-    return _with_deviation(centred).withColumn("median_deviation", F.median("deviation").over(wallet))
+    unit = F.median("deviation").over(wallet)
+    return _with_deviation(centred).withColumn("median_deviation", unit)
 
 
 def _measure_in_passes(payments: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ DOUBLE_CHARGES = f"""
     FROM (
         SELECT operation_id, {_SAME_PAYMENT}, min(transaction_dt) AS transaction_dt
         FROM {COMPLETED}
-        WHERE {_IS_WHOLE} AND operation_id IS NOT NULL AND account_number_to IS NOT NULL GROUP BY ALL
+        WHERE {_IS_WHOLE} AND operation_id IS NOT NULL AND account_number_to IS NOT NULL
+        GROUP BY ALL
     )
     WINDOW alike AS (PARTITION BY {_SAME_PAYMENT} ORDER BY transaction_dt, operation_id)
     QUALIFY transaction_dt <= previous_dt + INTERVAL 60 SECONDS
@@ -111,7 +112,8 @@ AMOUNT_OUTLIERS = f"""
     SELECT {COLUMNS}, median_amount,
         median(abs(amount - median_amount)) OVER wallet AS median_deviation
     FROM (
-        SELECT *, median(amount) OVER (PARTITION BY account_number_from, currency_code) AS median_amount
+        SELECT *,
+            median(amount) OVER (PARTITION BY account_number_from, currency_code) AS median_amount
         FROM {COMPLETED} WHERE currency_code IS NOT NULL AND amount IS NOT NULL
     )
     WINDOW wallet AS (PARTITION BY account_number_from, currency_code)

@@ -18,10 +18,11 @@ _QUANTILE_ACCURACY = 4000
 
 
 class SenderSketches:
-    """A stored HyperLogLog sketch of the paying accounts of each day and currency, about 16 kB each."""
+    """Stored HyperLogLog sketches of the senders of each day and currency, at most 16 kB each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "currency_code string, transaction_date date, senders binary")
+        schema = "currency_code string, transaction_date date, senders binary"
+        self.table = Table(spark, path, schema)
 
     def add(self, transactions: DataFrame) -> None:
         """Take in more transactions. Late rows and rows that were added before do no harm."""
@@ -35,7 +36,7 @@ class SenderSketches:
         self.table.replace(together.agg(F.hll_union_agg("senders").alias("senders")))
 
     def active_accounts(self) -> DataFrame:
-        """Distinct senders by day, week, month and all time, per currency and (as null) over all."""
+        """Senders by day, week, month and all time, per currency and (as null) over all."""
         day = F.col("transaction_date")
         periods = F.create_map(
             *(F.lit("day"), day),

@@ -35,7 +35,8 @@ def effective_rates(rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     rate only on the days on which it is quoted against something.
     """
     day = F.col("date_update").alias("transaction_date")
-    return rates.where(converts_to(base)).select("currency_code", day, effective_rate(base)).distinct()
+    usable = rates.where(converts_to(base))
+    return usable.select("currency_code", day, effective_rate(base)).distinct()
 
 
 def quoted_days(rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
@@ -132,7 +133,8 @@ def account_day_totals(
 ) -> DataFrame:
     """Per currency, day and sender: the total in ``base`` and the number of payments."""
     totals = sender_totals(convertible(transactions), CURRENCY_DAY)
-    converted = apply_factors(lookup(totals, rate_factors(effective_rates(rates, base)), CURRENCY_DAY))
+    factors = rate_factors(effective_rates(rates, base))
+    converted = apply_factors(lookup(totals, factors, CURRENCY_DAY))
     count = F.col("cnt_transactions").alias("cnt_transactions_per_acc")
     return converted.select(*CURRENCY_DAY, SENDER, "amount_total", count)
 
@@ -144,7 +146,7 @@ def global_metrics(
     last_day: date | str | None = None,
     base: str = BASE_CURRENCY,
 ) -> DataFrame:
-    """Per day and currency: the total in ``base``, the payments, their mean per sender, the senders.
+    """Per day and currency: the total in ``base``, payments, payments per sender, and senders.
 
     Nothing is rounded and refunds net off. Only rows with an operation id are counted, but a row
     without one still adds its amount and its sender.

@@ -21,15 +21,15 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Mart, Staging
 
 
-def store_metrics(metrics: DataFrame, mart: Mart) -> None:
-    """Insert the rows whose day and currency are new, as the mart's next load.
+def store_metrics(metrics: DataFrame, mart: Mart, load_no: int | None = None) -> None:
+    """Insert the rows whose day and currency are new, as ``load_no`` or else as the next load.
 
     Stored rows keep their first values. Rows that break the table's declaration go to its rejects.
     ``metrics`` is read more than once, so it should be materialized.
     """
     mart.metrics.recover()
     passing = _set_bad_rows_aside(metrics, mart)
-    mart.metrics.insert_new(_as_next_load(passing, mart), METRICS.key)
+    mart.metrics.insert_new(_numbered(passing, mart, load_no), METRICS.key)
 
 
 def backfill_metrics(
@@ -120,7 +120,7 @@ def restate_metrics(
         .join(old, list(METRICS.key), "left")
     )
     passing = _set_bad_rows_aside(restated.select(METRICS.columns), mart)
-    mart.metrics.upsert(_as_next_load(passing, mart), METRICS.key)
+    mart.metrics.upsert(_numbered(passing, mart), METRICS.key)
     table.append(inserted)
     return restated
 
@@ -132,6 +132,6 @@ def _set_bad_rows_aside(metrics: DataFrame, mart: Mart) -> DataFrame:
     return passing
 
 
-def _as_next_load(metrics: DataFrame, mart: Mart) -> DataFrame:
+def _numbered(metrics: DataFrame, mart: Mart, load_no: int | None = None) -> DataFrame:
     latest = mart.metrics.read().select(F.max("load_no")).scalar()
-    return metrics.withColumn("load_no", F.coalesce(latest, F.lit(0)) + 1)
+    return metrics.withColumn("load_no", F.coalesce(F.lit(load_no), latest + 1, F.lit(1)))

@@ -74,11 +74,11 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         load_rates(sandbox.land_rate_files(), staging)
 
     def first_load() -> None:
-        jobs.store_metrics(materialize(global_metrics(spark, data_dir)), mart)
+        jobs.store_metrics(materialize(global_metrics(spark, data_dir)), mart, load_no=1)
 
     concurrently(spark, deliver_transactions, deliver_rates, first_load)
     latest = daily.global_metrics(staging.transactions.read(), staging.rates.read())
-    jobs.store_metrics(materialize(latest), mart)
+    jobs.store_metrics(materialize(latest), mart, load_no=2)
     return mart.metrics.read()
 
 

@@ -48,11 +48,13 @@ METRICS_CARRIED_RATES = f"""
         GROUP BY ALL
         UNION SELECT currency_code, transaction_date, 1 FROM {COMPLETED} WHERE currency_code = '430'
     )
-    SELECT transaction_date AS date_update, currency_code AS currency_from, {FOUR_METRICS}, rate_date
+    SELECT transaction_date AS date_update, currency_code AS currency_from, {FOUR_METRICS},
+        rate_date
     FROM (
         SELECT t.*, rate_date, amount * rate AS amount_base
         FROM {COMPLETED} t
-        ASOF JOIN quotes q ON q.currency_code = t.currency_code AND t.transaction_date >= q.rate_date
+        ASOF JOIN quotes q
+            ON q.currency_code = t.currency_code AND t.transaction_date >= q.rate_date
     )
     GROUP BY ALL
 """
@@ -138,7 +140,8 @@ PREVIOUS_DAY = """
 JOIN_DAILY_RATE = f"""
     SELECT t.*, currency_code_with, currency_with_div
     FROM ({TIMESTAMP_TO_DAY}) t
-    JOIN currencies_history r ON r.currency_code = t.currency_code AND date_update = transaction_date
+    JOIN currencies_history r
+        ON r.currency_code = t.currency_code AND date_update = transaction_date
 """
 
 FILTER_BASE_QUOTE = f"FROM ({JOIN_DAILY_RATE}) WHERE '430' IN (currency_code, currency_code_with)"

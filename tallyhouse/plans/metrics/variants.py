@@ -22,7 +22,8 @@ def metrics_carried_rates(
     totals = with_latest_quote(daily.currency_day_totals(transactions), daily_rates(rates, base))
     is_base = F.col("currency_code") == base
     rate = F.when(is_base, 1.0).otherwise(F.col("quote.rate"))
-    rate_date = F.when(is_base, F.col("transaction_date")).otherwise(F.col("quote.transaction_date"))
+    day = F.col("transaction_date")
+    rate_date = F.when(is_base, day).otherwise(F.col("quote.transaction_date"))
     return (
         totals.where(rate.isNotNull())
         .withColumn("amount_total", F.col("amount_total") * rate)
@@ -31,7 +32,7 @@ def metrics_carried_rates(
 
 
 def metrics_every_base(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """The metrics for every currency that anything is quoted to, from one pass over the payments."""
+    """The metrics in every currency that anything is quoted to, in one pass over the payments."""
     code, to_code = F.col("currency_code"), F.col("currency_code_with")
     day = F.col("date_update").alias("transaction_date")
     bases = rates.select(to_code.alias("base_currency")).distinct()

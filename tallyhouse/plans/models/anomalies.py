@@ -33,9 +33,9 @@ _QUIET_WEIGHT = 0.5
 def account_days(transactions: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Per sender and day: the money moved, the payments, and the countries and receivers involved.
 
-    A country or receiver is unfamiliar if the sender has it on no other day. Amounts are converted at
-    each currency's median rate, so that a wrong or missing quote is not blamed on an account. The
-    total is null if the day has no amount that can be converted.
+    A country or receiver is unfamiliar if the sender has it on no other day. Amounts are converted
+    at each currency's median rate, so that a wrong or missing quote is not blamed on an account.
+    The total is null if the day has no amount that can be converted.
     """
     usual_rates = (
         conversion_steps(rates)
@@ -44,7 +44,8 @@ def account_days(transactions: DataFrame, rates: DataFrame, base: str = BASE_CUR
         .agg(F.median("step_rate").alias("rate"))
     )
     rate = F.when(F.col("currency_code") == base, 1.0).otherwise(F.col("rate"))
-    payments = lookup(completed(transactions, "transaction_dt"), usual_rates, ["currency_code"], "left")
+    timed = completed(transactions, "transaction_dt")
+    payments = lookup(timed, usual_rates, ["currency_code"], "left")
     moved = F.abs(F.col("amount") * rate).alias("moved")
     described = payments.select(*_ACCOUNT_DAY, "country", RECEIVER, moved)
 
@@ -72,8 +73,8 @@ def score_account_days(days: DataFrame) -> DataFrame:
     """Add to ``account_days`` a ``score`` for how far each is from the sender's other days.
 
     Each measure is compared, on a log scale, with its mean and spread over the other days, so a day
-    cannot mask itself. The score is the length of the vector of these z-scores. ``main_reason`` names
-    the measure that is furthest out, and ``usual_value`` is what it normally is.
+    cannot mask itself. The score is the length of the vector of these z-scores. ``main_reason``
+    names the measure that is furthest out, and ``usual_value`` is what it normally is.
     """
     moments = (F.array(F.avg(F.log1p(name)), F.var_pop(F.log1p(name))) for name in _MEASURES)
     days, population = materialize_and_measure(days, F.array(*moments))

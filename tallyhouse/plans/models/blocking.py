@@ -42,7 +42,8 @@ def predict_blocked_payments(transactions: DataFrame, cutoff: date | str) -> Dat
     features = _features()
 
     def described(payments: DataFrame) -> DataFrame:
-        known = lookup(lookup(payments, homes, [SENDER], "left"), currencies, ["currency_code"], "left")
+        with_home = lookup(payments, homes, [SENDER], "left")
+        known = lookup(with_home, currencies, ["currency_code"], "left")
         return known.withColumns(features)
 
     examples = described(past).withColumn("is_blocked", has_status(BLOCKED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import as_date
-from tallyhouse.plans.payments import CURRENCY_DAY, completed, on_days
+from tallyhouse.plans.payments import completed, on_days
 from tallyhouse.sources.scratch import materialize_and_measure
 
 # A week counts this much of the week after it.
@@ -24,11 +24,11 @@ def forecast_daily_counts(transactions: DataFrame, first_day: date | str) -> Dat
     same weekday over four weeks, and the count that came about.
     """
     first_day = as_date(first_day)
-    payments = completed(on_days(transactions, None, first_day + timedelta(days=6)), "currency_code")
+    last_day = first_day + timedelta(days=6)
+    payments = completed(on_days(transactions, None, last_day), "currency_code")
     offset = F.datediff("transaction_date", F.lit(first_day))
     counts, first_offset = materialize_and_measure(
-        payments.groupBy(CURRENCY_DAY).count().select("currency_code", offset.alias("offset"), "count"),
-        F.min("offset"),
+        payments.groupBy("currency_code", offset.alias("offset")).count(), F.min("offset")
     )
 
     # Empty days of the coming week make sure that every known currency gets all seven.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import count_copies
 from tallyhouse.plans.payments import SENDER, completed
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize_and_measure
 
 _SHARES = {
     "card_share": "card_payment",
@@ -34,7 +34,8 @@ def segment_accounts(transactions: DataFrame, n_segments: int = 5, seed: int = 0
         F.array(*map(F.stddev_pop, _FEATURES)),
     )
     # Many senders have the same features, so each distinct point is clustered once, with a weight.
-    points, n_points = materialize_and_measure(count_copies(senders.select(_FEATURES)), F.count("*"))
+    points = count_copies(senders.select(_FEATURES))
+    points, n_points = materialize_and_measure(points, F.count("*"))
     if n_points < 2:
         return senders.withColumn("segment", F.lit(0))
     scaled = (F.col(name) / spread for name, spread in zip(_FEATURES, spreads) if spread)

@@ -81,8 +81,9 @@ def trace_reversed_funds(transactions: DataFrame) -> DataFrame:
         .distinct()
     )
     moving_money = between_customers(transactions).where(F.col("amount") > 0)
+    timed = done_rows(moving_money, "transaction_dt")
     payments = materialize(
-        lookup(done_rows(moving_money, "transaction_dt"), reversed_operations, ["operation_id"], "left")
+        lookup(timed, reversed_operations, ["operation_id"], "left")
         .withColumnsRenamed({**_ENDS, "transaction_dt": "time"})
         .select("source", "target", "time", "is_disputed")
     )

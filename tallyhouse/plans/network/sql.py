@@ -3,7 +3,8 @@
 from tallyhouse.plans.sql import COMPLETED
 
 _PAYMENTS = f"""(
-    SELECT *, account_number_from AS a, account_number_to AS b FROM {COMPLETED} WHERE b > 0 AND a <> b
+    SELECT *, account_number_from AS a, account_number_to AS b
+    FROM {COMPLETED} WHERE b > 0 AND a <> b
 )"""
 
 ACCOUNT_COMPONENTS = f"""

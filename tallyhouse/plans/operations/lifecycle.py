@@ -110,8 +110,9 @@ def operation_spans(
     if n_unclear == 0:
         return clear
     unclear = spans.select(F.col("unclear_id").alias("operation_id"), opened_at).dropna()
+    closings = status_rows(transactions, closing)
     resolved = (
-        lookup(status_rows(transactions, closing), broadcast_if_few(unclear, n_unclear), ["operation_id"])
+        lookup(closings, broadcast_if_few(unclear, n_unclear), ["operation_id"])
         .where(time >= opened_at)
         .groupBy("operation_id", "opened_at")
         .agg(F.min(time).alias("closed_at"))
@@ -120,7 +121,7 @@ def operation_spans(
 
 
 def settlement_times(transactions: DataFrame) -> DataFrame:
-    """Per day of queueing: how many operations got done, and exact percentiles of their duration."""
+    """Per day of queueing: how many operations got done, and exact percentiles of the wait."""
     durations = operation_spans(transactions, [QUEUED], [DONE]).select(
         F.col("opened_at").cast("date").alias("queued_date"),
         (epoch_micros(F.col("closed_at")) - epoch_micros(F.col("opened_at"))).alias("micros"),
@@ -139,7 +140,7 @@ def settlement_times(transactions: DataFrame) -> DataFrame:
 
 
 def open_operations_backlog(transactions: DataFrame) -> DataFrame:
-    """For every day: operations opened, closed and still open at its end, and the oldest of those."""
+    """For every day: operations opened, closed and still open at its end, and the oldest open."""
     spans = operation_spans(transactions, [QUEUED, PROCESSING], [DONE, BLOCKED, REVERSED])
     opens = F.col("opens")
     moments = F.stack(F.lit(2), "opened_at", F.lit(True), "closed_at", F.lit(False))
@@ -168,7 +169,8 @@ def open_operations_backlog(transactions: DataFrame) -> DataFrame:
     is_eventful = F.col("report_date") == day
     return standing.withColumn("report_date", F.explode(F.sequence(day, "quiet_until"))).select(
         "report_date",
-        *(F.when(is_eventful, F.col(name)).otherwise(0).alias(name) for name in ("n_opened", "n_closed")),
+        F.when(is_eventful, F.col("n_opened")).otherwise(0).alias("n_opened"),
+        F.when(is_eventful, F.col("n_closed")).otherwise(0).alias("n_closed"),
         "n_open",
         "oldest_open_at",
     )

@@ -32,7 +32,8 @@ STATUS_TRANSITIONS = f"""
         avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
     FROM (
         SELECT status AS from_status, lead(status) OVER in_order AS to_status,
-            (epoch_us(lead(transaction_dt) OVER in_order) - epoch_us(transaction_dt)) / 1e6 AS seconds
+            (epoch_us(lead(transaction_dt) OVER in_order) - epoch_us(transaction_dt)) / 1e6
+                AS seconds
         FROM {events()} {_IN_ORDER}
     )
     GROUP BY from_status, to_status
@@ -46,7 +47,8 @@ SETTLEMENT_TIMES = f"""
         sorted[n_settled] AS max_micros
     FROM (
         SELECT opened_at::DATE AS queued_date, count(*) AS n_queued, count(closed_at) AS n_settled,
-            list_sort(list(epoch_us(closed_at) - epoch_us(opened_at)), 'ASC', 'NULLS LAST') AS sorted
+            list_sort(list(epoch_us(closed_at) - epoch_us(opened_at)), 'ASC', 'NULLS LAST')
+                AS sorted
         FROM {_spans("'queued'", "'done'")} GROUP BY ALL
     )
 """

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
-from tallyhouse.functions.payments import DONE, all_present, has_status, is_customer, transaction_day
+from tallyhouse.functions.payments import (
+    DONE,
+    all_present,
+    has_status,
+    is_customer,
+    transaction_day,
+)
 from tallyhouse.functions.times import as_date
 from tallyhouse.operators.joins import lookup
 

@@ -1,5 +1,7 @@
 """Reports that explain surprises in the metrics: repeats, lateness, nulls and dropped rows."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
@@ -13,8 +15,9 @@ from tallyhouse.functions.payments import (
     transaction_day,
 )
 from tallyhouse.functions.times import epoch_micros
+from tallyhouse.operators.hot_keys import per_key
 from tallyhouse.operators.merge import count_copies
-from tallyhouse.operators.validation import possibly_repeated, repeated_keys
+from tallyhouse.operators.validation import repeated_keys
 from tallyhouse.plans.metrics.daily import quoted_days
 from tallyhouse.plans.payments import CURRENCY_DAY
 
@@ -26,12 +29,10 @@ def audit_transaction_keys(transactions: DataFrame) -> DataFrame:
     reload that is not null-safe.
     """
     names = {"n_values": "n_amounts", "min_value": "min_amount", "max_value": "max_amount"}
-    suspects = possibly_repeated(transactions, TRANSACTIONS.key)
-    return (
-        repeated_keys(suspects, TRANSACTIONS.key, "amount")
-        .withColumnsRenamed(names)
-        .withColumn("has_null_key", ~all_present(*TRANSACTIONS.key))
-    )
+    key = TRANSACTIONS.key
+    find = partial(repeated_keys, key=key, value="amount")
+    repeated = per_key(transactions, key, together=find, spread_out=find)
+    return repeated.withColumnsRenamed(names).withColumn("has_null_key", ~all_present(*key))
 
 
 def late_arrivals(batches: DataFrame) -> DataFrame:
@@ -68,11 +69,10 @@ def _cell(field: Field) -> Column:
 
 
 def profile_transactions(transactions: DataFrame) -> DataFrame:
-    """Per day and column: nulls, exact distinct values, the top value's count and the longest text."""
+    """Per day and column: nulls, exact distinct values, the top value's count, the longest text."""
     cells = F.posexplode(F.array(*map(_cell, TRANSACTIONS.fields))).alias("position", "cell")
-    frequencies = count_copies(
-        transactions.select(transaction_day(), cells).select("transaction_date", "position", "cell.*")
-    )
+    unpivoted = transactions.select(transaction_day(), cells)
+    frequencies = count_copies(unpivoted.select("transaction_date", "position", "cell.*"))
     is_null = F.col("text").isNull() & F.col("number").isNull()
     copies = F.col("n_copies")
     figures = {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.quality import audits
+from tallyhouse.plans.quality import audits, consistency
 from tallyhouse.sources import dataset
 
 
@@ -24,3 +24,13 @@ def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_metrics_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why staged rows do or do not reach the metrics."""
     return audits.reconcile_metrics_inputs(*dataset.staged(spark, data_dir))
+
+
+def audit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes and labels that look like a more common one written differently."""
+    return consistency.audit_spellings(dataset.transactions(spark, data_dir))
+
+
+def audit_operation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations whose rows contradict each other."""
+    return consistency.audit_operation_conflicts(dataset.transactions(spark, data_dir))

@@ -17,7 +17,8 @@ LATE_ARRIVALS = """
         count(*) FILTER (status = 'done' AND account_number_from > 0) AS n_completed
     FROM (
         SELECT *, (
-            SELECT max(transaction_dt)::DATE FROM transaction_batches e WHERE e.batch_no < b.batch_no
+            SELECT max(transaction_dt)::DATE
+            FROM transaction_batches e WHERE e.batch_no < b.batch_no
         ) AS frontier
         FROM transaction_batches b
     )
@@ -56,9 +57,38 @@ RECONCILE_METRICS_INPUTS = f"""
                 WHEN q.currency_code IS NULL THEN 'no rate'
                 ELSE 'counted'
             END AS fate
-        FROM (SELECT *, row_number() OVER (PARTITION BY {COLUMNS}) AS copy_no FROM stg_transactions) t
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY {COLUMNS}) AS copy_no FROM stg_transactions
+        ) t
         LEFT JOIN {QUOTED_DAYS} q
             ON q.currency_code = t.currency_code AND q.transaction_date = t.transaction_dt::DATE
     )
     GROUP BY ALL
 """
+
+AUDIT_SPELLINGS = r"""
+    SELECT *, first_value(spelling) OVER alike AS usual_spelling,
+        first_value(n_rows) OVER alike AS n_usual_rows
+    FROM (
+        SELECT column_name, spelling, count(*) AS n_rows
+        FROM stg_transactions
+        UNPIVOT (spelling FOR column_name IN (currency_code, country, status, transaction_type))
+        GROUP BY ALL
+    )
+    WINDOW alike AS (
+        PARTITION BY column_name,
+            regexp_replace(translate(lower(spelling), ' _', ''), '^0*(\d+)(\.0+)?$', '\1')
+        ORDER BY n_rows DESC, spelling DESC
+    )
+    QUALIFY spelling <> usual_spelling
+"""
+
+AUDIT_OPERATION_CONFLICTS = """
+    SELECT operation_id, count(*) AS n_rows,
+        count(DISTINCT account_number_from) > 1 AS senders_differ,
+        count(DISTINCT account_number_to) > 1 AS receivers_differ,
+        count(DISTINCT amount) > 1 AS amounts_differ,
+        count(DISTINCT transaction_dt) FILTER (status = 'done') > 1 AS done_twice
+    FROM stg_transactions WHERE operation_id IS NOT NULL GROUP BY operation_id
+    HAVING senders_differ OR receivers_differ OR amounts_differ OR done_twice
+"""

@@ -18,7 +18,7 @@ def repeated_rate_keys(rates: DataFrame) -> DataFrame:
 def audit_rate_keys(
     transactions: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY
 ) -> DataFrame:
-    """``repeated_rate_keys`` with the number of payments that each makes the metrics count again."""
+    """``repeated_rate_keys``, with the number of payments that each makes count more than once."""
     repeated = repeated_rate_keys(rates)
     dated = repeated.withColumn("transaction_date", F.col("date_update"))
     overcounts = (

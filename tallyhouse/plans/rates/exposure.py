@@ -59,13 +59,9 @@ def rate_correction_impact(
     The load only inserts, so it ignores such revisions; this prices them and changes nothing.
     """
     stored_rate, delivered_rate = F.col("stored_rate"), F.col("delivered_rate")
-    revised = (
-        daily_rates(rates, base)
-        .withColumnRenamed("rate", "stored_rate")
-        .join(daily_rates(delivered, base).withColumnRenamed("rate", "delivered_rate"), CURRENCY_DAY)
-        .where(stored_rate != delivered_rate)
-    )
-    revised = materialize(revised)
+    older = daily_rates(rates, base).withColumnRenamed("rate", "stored_rate")
+    newer = daily_rates(delivered, base).withColumnRenamed("rate", "delivered_rate")
+    revised = materialize(older.join(newer, CURRENCY_DAY).where(stored_rate != delivered_rate))
     totals = (
         completed_on(transactions, revised)
         .groupBy(CURRENCY_DAY)

@@ -13,7 +13,8 @@ from tallyhouse.sources.scratch import materialize, materialize_and_measure
 def conversion_steps(rates: DataFrame) -> DataFrame:
     """Per day, the ``step_rate`` from ``currency_code`` to ``next_code``.
 
-    It is the greatest usable direct quote or, failing that, the inverse of the greatest opposite one.
+    It is the greatest usable direct quote or, failing that, the inverse of the greatest opposite
+    one.
     """
     code, to_code, quote = map(F.col, ("currency_code", "currency_code_with", "currency_with_div"))
     none = F.lit(None).cast("double")
@@ -30,7 +31,7 @@ def conversion_steps(rates: DataFrame) -> DataFrame:
 
 
 def routes_to_base(rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
-    """Per day and other currency: the ``codes`` along its best route to ``base`` and their ``rate``.
+    """Per day and other currency: the ``codes`` on its best route to ``base``, and their ``rate``.
 
     The best route has the fewest steps, then the smallest codes. A breadth-first search from the
     base finds them for all days at once, one step further in each pass.

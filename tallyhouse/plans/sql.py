@@ -37,9 +37,11 @@ def converted(transactions: str = "stg_transactions", rates: str = "currencies_h
     return f"""(
         SELECT *, amount * currency_with_div AS amount_base
         FROM (
-            SELECT DISTINCT t.*, if(t.currency_code = '430', 1, r.currency_with_div) AS currency_with_div
+            SELECT DISTINCT t.*,
+                if(t.currency_code = '430', 1, r.currency_with_div) AS currency_with_div
             FROM {completed(transactions)} t
-            JOIN {rates} r ON r.currency_code = t.currency_code AND r.date_update = t.transaction_date
+            JOIN {rates} r
+                ON r.currency_code = t.currency_code AND r.date_update = t.transaction_date
             WHERE '430' IN (r.currency_code, r.currency_code_with)
         )
     )"""

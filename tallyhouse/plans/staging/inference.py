@@ -27,14 +27,9 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     which trusting inference would not give the declared type, such as codes that look numeric.
     """
     fields = TRANSACTIONS.file_fields
-    values = (
-        split_lines(lines, TRANSACTIONS)
-        .select(
-            "source_file",
-            F.posexplode(
-                F.when(F.col("has_all_fields"), F.array(*(field.name for field in fields)))
-            ).alias("position", "text"),
-        )
+    texts = F.when(F.col("has_all_fields"), F.array(*(field.name for field in fields)))
+    values = split_lines(lines, TRANSACTIONS).select(
+        "source_file", F.posexplode(texts).alias("position", "text")
     )
     text = F.col("text")
     fits = _fits(text)

@@ -31,4 +31,5 @@ def bucketed_sender_summary(
     hot = [row["value"] for row in busiest.collect()]
     sender = F.col(SENDER)
     ordinary = sender_summary(bucketed.where(sender.isNotNull() & ~sender.isin(hot)))
-    return ordinary.unionByName(sender_summary(same_files.where(sender.isNull() | sender.isin(hot))))
+    spread_out = sender_summary(same_files.where(sender.isNull() | sender.isin(hot)))
+    return ordinary.unionByName(spread_out)

@@ -54,7 +54,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def quarantine(parsed: DataFrame, rejects: Table) -> None:
     """Add the lines that cannot be loaded to a reject table, each file and line once."""
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "raw_line", "reason")
-    rejects.insert_new(count_copies(bad), ["source_file", "raw_line"])
+    same_files = None
+    if rejects.folder.exists():
+        names = [name for (name,) in bad.select("source_file").distinct().collect()]
+        same_files = F.col("source_file").isin(names)
+    rejects.insert_new(count_copies(bad), ["source_file", "raw_line"], among=same_files)
 
 
 def parse_once(lines: DataFrame, declaration: Declaration, spark: SparkSession) -> DataFrame:

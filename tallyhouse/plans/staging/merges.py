@@ -38,8 +38,13 @@ def merge_batches(
     return planned
 
 
+def merge_delivery(transactions: DataFrame, table: DailyTable, batch_no: int = 1) -> DataFrame:
+    """``merge_batches`` for rows that came as one delivery, so none is earlier than another."""
+    return merge_batches(transactions.withColumn("batch_no", F.lit(batch_no)), table)
+
+
 def merge_rates(rates: DataFrame, table: Table) -> DataFrame:
-    """Insert the quotes for new pair-days; return the distinct quotes, marked as by ``plan_merge``."""
+    """Insert the quotes for new pair-days; return all quotes, marked as by ``plan_merge``."""
     table.recover()
     one_batch = rates.select(*RATES.columns, F.lit(1).alias("batch_no"))
     planned = materialize(mark_first_deliveries(one_batch, table.read(), RATES.key))
@@ -51,13 +56,13 @@ def classify_incoming_rows(batches: DataFrame, staged: DataFrame) -> DataFrame:
     """Compare each distinct incoming row with staging, without changing anything.
 
     The outcome is 'null_key', 'new', 'same' (a replay) or 'changed' (a correction, which an
-    insert-only merge would ignore). ``n_staged`` and ``staged_amount`` are the number of staged rows
-    with the key and their greatest amount.
+    insert-only merge would ignore). ``n_staged`` and ``staged_amount`` are the number of staged
+    rows with the key and their greatest amount.
     """
     incoming = materialize(batches.select(BATCH_COLUMNS).distinct())
     candidates = sift(staged.select(*KEY, "amount"), incoming, incoming.count(), KEY).candidates
-    matches = lookup(candidates, incoming.select(*KEY).distinct(), KEY, "left_semi")
-    matches = materialize(count_copies(matches))
+    keys = incoming.select(*KEY).distinct()
+    matches = materialize(lookup(count_copies(candidates), keys, KEY, "left_semi"))
     per_key = matches.groupBy(*KEY).agg(
         F.sum("n_copies").alias("n_staged"), F.max("amount").alias("staged_amount")
     )

@@ -152,7 +152,7 @@ def merge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged transactions after all batches have been merged as a single delivery."""
     table = _staged_transactions(spark, data_dir)
-    merges.merge_batches(dataset.batches(spark, data_dir).withColumn("batch_no", F.lit(1)), table)
+    merges.merge_delivery(dataset.batches(spark, data_dir), table)
     return table.read().select(TRANSACTIONS.columns)
 
 

@@ -19,7 +19,7 @@ def _fields(lines: str, n_fields: int) -> str:
 
 
 def _typed(text: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def _integer(text: str) -> str:
@@ -148,7 +148,9 @@ def _account(table: str, files: str, parsed: str, columns: str, new_rows: str) -
                 count(DISTINCT ({columns})) FILTER (reason IS NULL) AS n_distinct
             FROM {parsed} GROUP BY ALL
         ) USING (source_file)
-        LEFT JOIN (SELECT source_file, count(*) AS n_new FROM {new_rows} GROUP BY ALL) USING (source_file)
+        LEFT JOIN (
+            SELECT source_file, count(*) AS n_new FROM {new_rows} GROUP BY ALL
+        ) USING (source_file)
     """
 
 
@@ -220,7 +222,8 @@ INFER_FILE_SCHEMAS = rf"""
             count(x) AS n_values,
             count(*) - count(x) AS n_empty
         FROM (
-            SELECT source_file, unnest(string_split('{COLUMNS}', ', ')) AS column_name, unnest(f) AS x
+            SELECT source_file, unnest(string_split('{COLUMNS}', ', ')) AS column_name,
+                unnest(f) AS x
             FROM {_fields("transaction_lines", 9)} WHERE f IS NOT NULL
         )
         GROUP BY source_file, column_name
@@ -293,7 +296,9 @@ EXPORT_TRANSACTIONS_CSV = """
     FROM stg_transactions
 """
 
-STORE_TRANSACTIONS_BY_DAY = "SELECT *, transaction_dt::DATE AS transaction_date FROM stg_transactions"
+STORE_TRANSACTIONS_BY_DAY = """
+    SELECT *, transaction_dt::DATE AS transaction_date FROM stg_transactions
+"""
 
 SINK_PARTITIONED_BY_DAY = """
     SELECT transaction_dt::DATE AS transaction_date, count(*) AS n_rows,

@@ -1,5 +1,6 @@
 """CSV exports, and reading CSV files that need no checking."""
 
+import fnmatch
 from collections.abc import Sequence
 from datetime import date
 
@@ -40,7 +41,7 @@ def export_table(rows: DataFrame, declaration: Declaration, folder: str) -> None
     """
     export = PublishedFolder(rows.sparkSession, folder)
     export.recover()
-    earlier = [name for name in export.names() if name.startswith("part-") and name.endswith(".csv")]
+    earlier = fnmatch.filter(export.names(), "part-*.csv")
     with export.draft(replacing=earlier) as draft:
         writer = rows.select(declaration.columns).write
         writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
@@ -65,9 +66,8 @@ def export_days(
     names = {day: f"{declaration.name}_{day}.csv" for day in days}
     with PublishedFolder(spark, folder).draft(replacing=names.values()) as draft:
         by_day = rows.select(*declaration.columns, F.col(day_column).alias("day"))
-        by_day.repartition("day").write.options(**_DIALECT, maxRecordsPerFile=0).partitionBy(
-            "day"
-        ).csv(f"{draft}/_days")
+        writer = by_day.repartition("day").write.options(**_DIALECT, maxRecordsPerFile=0)
+        writer.partitionBy("day").csv(f"{draft}/_days")
         written = files.names(f"{draft}/_days")
         for day, name in names.items():
             if f"day={day}" in written:

@@ -21,6 +21,7 @@ RATES_FILE = "currencies_history.csv"
 BATCH_FILE = r"transactions_batch_([1-9][0-9]*)\.csv"
 
 _PARTITION_PREFIX = "source_file="
+_LINES = "source_file string, raw_line string"
 
 # A file that cannot be read fails the job, whatever the session's defaults say.
 _READ_OPTIONS = {
@@ -71,7 +72,7 @@ class Landing:
         """
         patterns = [literal_path(path) for path in ([self.folder] if paths is None else paths)]
         if not patterns:
-            return empty_frame(self.spark, StructType.fromDDL("source_file string, raw_line string"))
+            return empty_frame(self.spark, StructType.fromDDL(_LINES))
         return data_lines(self._located(self.spark.read.options(**_READ_OPTIONS).text(patterns)))
 
     def watch(self) -> DataFrame:
@@ -82,7 +83,7 @@ class Landing:
         return self._located(reader.text(f"{literal_path(self.folder)}/{names}"))
 
     def _located(self, text: DataFrame) -> DataFrame:
-        """Add each line's delivery, its physical file, and whether it is in that file's first split."""
+        """Add each line's delivery and physical file, and whether it is in the first split."""
         uri = F.col("_metadata.file_path")
         depth = self._files.depth(self.folder)
         up_to_entry = F.when(uri.contains("://"), F.substring_index(uri, "/", depth + 4)).otherwise(
@@ -90,7 +91,8 @@ class Landing:
         )
         entry = F.col("entry")
         escaped = F.substr(entry, F.lit(len(_PARTITION_PREFIX) + 1))
-        name = F.when(entry.startswith(_PARTITION_PREFIX), _percent_decoded(escaped)).otherwise(entry)
+        is_partition = entry.startswith(_PARTITION_PREFIX)
+        name = F.when(is_partition, _percent_decoded(escaped)).otherwise(entry)
         return text.select(
             "value",
             _percent_decoded(F.substring_index(up_to_entry, "/", -1)).alias("entry"),
@@ -103,7 +105,8 @@ def data_lines(located: DataFrame) -> DataFrame:
     """Drop the empty lines of a scan, and the first line of each file whatever it says.
 
     Spark's CSV reader could skip headers in a single pass, but it also swallows lines of blanks,
-    which have to be accounted for. So a pass that parses nothing first finds where each file begins.
+    which have to be accounted for. So a pass that parses nothing first finds where each file
+    begins.
     """
     numbered = located.withColumn("position", F.monotonically_increasing_id())
     headers = numbered.where("opens_part").groupBy("part").agg(F.min("position").alias("position"))

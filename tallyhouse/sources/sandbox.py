@@ -14,18 +14,24 @@ from tallyhouse.sources.warehouse import Mart, Staging
 def unpack_files(
     lines: DataFrame, folder: str, declaration: Declaration, lines_per_part: int = 1_000_000
 ) -> Landing:
-    """Turn archived lines back into a landing folder, every data line unchanged.
+    """Turn archived lines back into a landing folder, every line unchanged.
 
-    A long file comes back as several parts, each under a header, so no task writes all of it.
+    A long file comes back as several parts, so that no task writes all of it. Like any physical
+    file, each further part opens with a header.
     """
+    is_header = F.col("line_no") == 1
     parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    header = ",".join(field.name for field in declaration.file_fields)
-    headers = parted.select("source_file", "part").distinct().withColumn("raw_line", F.lit(header))
+    names = ",".join(field.name for field in declaration.file_fields)
+    further_headers = (
+        parted.groupBy("source_file", "part")
+        .agg(F.bool_or(is_header).alias("has_header"))
+        .where(~F.col("has_header"))
+        .select("source_file", "part", F.lit(1).alias("line_no"), F.lit(names).alias("raw_line"))
+    )
     (
-        parted.where(F.col("line_no") != 1)
-        .unionByName(headers, allowMissingColumns=True)
+        parted.unionByName(further_headers)
         .repartition("source_file", "part")
-        .sortWithinPartitions("source_file", "part", F.col("line_no").asc_nulls_first())
+        .sortWithinPartitions("source_file", "part", ~is_header, "line_no")
         .drop("line_no")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("source_file", "part")

@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    """Make a folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
     scope = _current_scope.get()
     folder = f"{scope or shared_folder(spark).rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
     files = FileSystem(spark, folder)

@@ -50,10 +50,14 @@ class Table:
         self.recover()
         self._write(rows, self.folder.names(), write_id)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet; null equals null."""
+    def insert_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
+        """Append the rows whose key is not stored yet; null equals null.
+
+        ``among`` is a condition that every stored match is known to meet, which narrows the scan.
+        """
         self.recover()
-        self.append(new_rows(rows, self.read(), key, null_safe=True))
+        stored = self.read() if among is None else self.read().where(among)
+        self.append(new_rows(rows, stored, key, null_safe=True))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same key. This rewrites the whole table."""
@@ -116,10 +120,10 @@ class DailyTable(Table):
         """Make ``rows`` the whole of these days and leave the other days' files alone."""
         self._write(rows, self._names(days), write_id)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """As for any table, but reading only the days of ``rows``. The key must fix the day."""
+    def compact(self, days: Days) -> None:
+        """Rewrite these days in few files; late rows leave many small ones."""
         self.recover()
-        self.append(new_rows(rows, self.read_matching(rows, key), key, null_safe=True))
+        self.replace_days(self.read_days(days), days)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """As for any table, but rewriting only the days of ``rows``. The key must fix the day."""

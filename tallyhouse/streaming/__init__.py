@@ -2,6 +2,6 @@
 
 No row is ever too late here, so there is no watermark after which Spark could forget anything.
 Where a job needs to remember rows, it keeps them in a table by day and looks only at the days that
-a micro-batch touches; the rest of the history costs neither memory nor time. Each run takes what has
-arrived and stops, and any run can be interrupted and started again.
+a micro-batch touches; the rest of the history costs neither memory nor time. Each run takes what
+has arrived and stops, and any run can be interrupted and started again.
 """

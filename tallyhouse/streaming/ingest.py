@@ -15,8 +15,8 @@ def ingest_new_files(landing: Landing, staging: Staging, checkpoint: str) -> Non
 
     Lines are checked and merged as by the daily load, but a file is never read again and a missing
     number holds nothing back. Among the files of one run the lower number wins a key; between runs
-    the earlier run does. Staging itself is the memory of keys, so no row is too late. A delivery must
-    appear under its name only once it is complete.
+    the earlier run does. Staging itself is the memory of keys, so no row is too late. A delivery
+    must appear under its name only once it is complete.
     """
 
     def take_in(lines: DataFrame, write_id: str) -> None:

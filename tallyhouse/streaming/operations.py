@@ -20,6 +20,8 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import DailyTable
 from tallyhouse.streaming.runner import FeedJob
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class OperationState(FeedJob):
     """Every operation's current status: that of its latest event, not of the last to arrive.
@@ -35,7 +37,21 @@ class OperationState(FeedJob):
             "operation_id string, current_status string, status_dt timestamp_ntz, "
             "first_dt timestamp_ntz, was_blocked boolean, filed_at timestamp_ntz"
         )
-        self.operations = DailyTable(spark, f"{folder}/operations", schema, "filed_at", "filed_date")
+        path = f"{folder}/operations"
+        self.operations = DailyTable(spark, path, schema, "filed_at", "filed_date")
+
+    def settings(self) -> dict[str, str]:
+        # No operation is ever forgotten, so the state belongs on disk rather than on the heap.
+        settings = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        # Every micro-batch opens every store, so one per core is best. The first run fixes their
+        # number for good, though, and a cluster that grows on demand starts with next to no cores.
+        if self.spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
 
     def select(self, feed: DataFrame) -> DataFrame:
         latest = F.max(F.struct("transaction_dt", status_rank(F.col("status")).alias("rank")))
@@ -78,7 +94,8 @@ class SettlementTimeouts(FeedJob):
         self.settlements = DailyTable(
             spark,
             f"{folder}/settlements",
-            "operation_id string, queued_at timestamp_ntz, outcome string, outcome_at timestamp_ntz",
+            "operation_id string, queued_at timestamp_ntz, "
+            "outcome string, outcome_at timestamp_ntz",
             "queued_at",
             "queued_date",
         )
@@ -105,7 +122,8 @@ class SettlementTimeouts(FeedJob):
             .distinct()
         )
         known_outcomes = self.outcomes.read_days(outcome_days).select(events.columns)
-        settled = self._settle(queued, of_these_operations(known_outcomes).unionByName(new_outcomes))
+        outcomes = of_these_operations(known_outcomes).unionByName(new_outcomes)
+        settled = self._settle(queued, outcomes)
         updated = of_these_operations(stored, "left_anti").unionByName(settled)
         concurrently(
             self.spark,

@@ -33,7 +33,9 @@ class DistinctTransactions(FeedJob):
         self.rows = DailyTable(spark, f"{folder}/transactions", TRANSACTIONS.schema)
 
     def update(self, batch: DataFrame, write_id: str) -> None:
-        self.rows.insert_new(batch.distinct(), TRANSACTIONS.columns)
+        self.rows.recover()
+        known = self.rows.read_matching(batch, TRANSACTIONS.columns)
+        self.rows.append(new_rows(batch.distinct(), known, TRANSACTIONS.columns, null_safe=True))
 
     def result(self) -> DataFrame:
         return self.rows.read().select(TRANSACTIONS.columns)
@@ -64,7 +66,9 @@ class FirstSightJob(FeedJob):
 class DailyMetrics(FirstSightJob):
     """The daily metrics, with every day that a micro-batch touches brought up to date."""
 
-    def __init__(self, spark: SparkSession, folder: str, rates: DataFrame, base: str = BASE_CURRENCY):
+    def __init__(
+        self, spark: SparkSession, folder: str, rates: DataFrame, base: str = BASE_CURRENCY
+    ):
         super().__init__(spark, folder)
         self.rates = rates
         self.base = base
@@ -77,7 +81,8 @@ class DailyMetrics(FirstSightJob):
         self.metrics.recover()
         payments = self.seen.read_days(days).unionByName(fresh.select("*", transaction_day()))
         totals = daily.over_senders(daily.sender_totals(payments, CURRENCY_DAY), CURRENCY_DAY)
-        other_days = self.metrics.read().where(~F.col("date_update").cast("string").isin(list(days)))
+        is_touched = F.col("date_update").cast("string").isin(list(days))
+        other_days = self.metrics.read().where(~is_touched)
         updated = daily.as_metrics(totals, self.rates, self.base)
         self.metrics.replace(other_days.unionByName(updated), write_id)
 
@@ -122,7 +127,10 @@ class SenderSessions(FirstSightJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        schema = f"{SENDER} bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_rows bigint"
+        schema = (
+            f"{SENDER} bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+            "n_rows bigint"
+        )
         self.sessions = DailyTable(spark, f"{folder}/sessions", schema, "session_end", "end_date")
 
     def select(self, feed: DataFrame) -> DataFrame:

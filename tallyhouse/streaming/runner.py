@@ -2,16 +2,14 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.sources.scratch import scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
 
@@ -27,12 +25,16 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 
 
 def run_available(
-    stream: DataFrame, checkpoint: str, update: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    checkpoint: str,
+    update: Callable[[DataFrame, str], None],
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass all that has arrived since the last run to ``update``, then stop.
 
     With each micro-batch comes an id for its writes. A micro-batch that was cut short comes again
-    with the same rows and the same id, so a table that has taken its write skips it.
+    with the same rows and the same id, so a table that has taken its write skips it. ``settings``
+    apply to this query wherever the session has not made a choice of its own.
     """
     spark = stream.sparkSession
 
@@ -42,24 +44,25 @@ def run_available(
             update(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    query = _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A query copies the session's settings as it starts, so the session can have its own back.
+    with _STARTING, _defaults(spark, settings or {}):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with any state on disk rather than on the heap, unless the session has chosen."""
-    with _STARTING:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # A query copies the session's settings as it starts, so the session can have its own back.
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
 
 
 class FeedJob(ABC):
@@ -71,7 +74,11 @@ class FeedJob(ABC):
 
     def run(self, feed: DataFrame) -> None:
         """Bring the result up to date with ``feed``."""
-        run_available(self.select(feed), f"{self.folder}/checkpoint", self.update)
+        run_available(self.select(feed), f"{self.folder}/checkpoint", self.update, self.settings())
+
+    def settings(self) -> dict[str, str]:
+        """Spark settings that suit the job better than Spark's defaults."""
+        return {}
 
     def select(self, feed: DataFrame) -> DataFrame:
         """The stream that ``update`` is given, micro-batch by micro-batch."""

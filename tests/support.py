@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -105,9 +106,19 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path):
     """The same column names, types and rows as DuckDB gives for ``sql`` on the dataset."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
+    columns = [[f"{f.name} {f.type}" for f in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.column_names if name not in floats]
+    order = [(name, "ascending") for name in exact + floats]
+    actual, expected = (table.cast(expected.schema).sort_by(order) for table in (actual, expected))
+    if not actual.select(exact).equals(expected.select(exact)):
+        assert_same_rows(rows_of(actual), rows_of(expected))
+    for name in floats:
+        assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
 
 
 def final_plan(result: DataFrame) -> str:

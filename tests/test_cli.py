@@ -33,7 +33,8 @@ def test_a_day_in_the_life(spark, run, tmp_path, capsys):
     run("restate --batches /late --staging /stg --mart /mart --base 450 --output /changes")
     assert stored("changes") == [(day, "410", 100.0, 2, 2.0, 1, 50.0, 1, 1)]
 
-    run("stream daily-metrics --feed /late --folder /job --rates /stg/currencies_history --base 450")
+    rates = "--rates /stg/currencies_history --base 450"
+    run(f"stream daily-metrics --feed /late --folder /job {rates}")
     assert stored("job/metrics") == [(day, "410", 50.0, 1, 1.0, 1)]
 
     run("export --staging /stg --folder /csv")

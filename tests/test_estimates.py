@@ -92,7 +92,8 @@ def test_amount_quantiles(spark, data_dir):
     for currency, kind, size, *quantiles in estimates:
         amounts, slack = groups[currency, kind], 0.001 * size + 1
         for level, amount in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect.bisect_left(amounts, amount) + 1, bisect.bisect_right(amounts, amount)
+            first = bisect.bisect_left(amounts, amount) + 1
+            last = bisect.bisect_right(amounts, amount)
             assert first <= last and first - slack <= level * size <= last + slack
 
 
@@ -103,7 +104,7 @@ def test_heavy_accounts(spark, data_dir):
         exact = Counter(dict(rows_of(run_sql(counts, data_dir))))
         total = exact.total()
         listed = {row[1]: row[2:] for row in estimates if row[0] == side}
-        assert {account for account, count in exact.items() if count >= 0.005 * total} <= set(listed)
+        assert {account for account in exact if exact[account] >= 0.005 * total} <= set(listed)
         for account, (estimate, n_total) in listed.items():
             assert n_total == total and exact[account] >= 0.004 * total
             assert abs(estimate - exact[account]) <= 0.001 * total
@@ -132,7 +133,8 @@ def test_audit_sample(spark, data_dir):
         assert row[9:] == (size, size / min(size, 20))
         if size > 20:
             is_early.append(place < size / 2)
-    assert abs(sum(is_early) - len(is_early) / 2) <= 0.03 * len(is_early) + 2 * math.sqrt(len(is_early))
+    n_drawn = len(is_early)
+    assert abs(sum(is_early) - n_drawn / 2) <= 0.03 * n_drawn + 2 * math.sqrt(n_drawn)
 
     shuffled = dataset.transactions(spark, data_dir).repartition(5)
     assert_same_rows(sampling.audit_sample(shuffled), sample)

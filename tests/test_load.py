@@ -68,7 +68,8 @@ def test_every_line_is_accounted_for_and_a_rerun_adds_only_null_keys(
     land(folder, batch(3), [])
     land(folder, batch(5), [line(id="late")])
     land(folder, "readme.txt", ["x", " "])
-    land(folder, RATES_FILE, ["410,430,2022-10-01,0.5", "410,430,2022-10-01,.50", ",430,2022-10-01,1"])
+    quotes = ["410,430,2022-10-01,0.5", "410,430,2022-10-01,.50", ",430,2022-10-01,1"]
+    land(folder, RATES_FILE, quotes)
 
     assert_same_rows(
         account_for(load.load_staging(landing, staging)),

@@ -25,7 +25,8 @@ FORECAST_FACTS = f"""
 
 BLOCKING_FACTS = """
     SELECT DISTINCT * FROM stg_transactions
-    WHERE status IN ('done', 'blocked') AND account_number_from > 0 AND transaction_dt >= '2022-10-24'
+    WHERE status IN ('done', 'blocked') AND account_number_from > 0
+        AND transaction_dt >= '2022-10-24'
 """
 
 CHURN_FACTS = f"""
@@ -149,7 +150,8 @@ def test_planted_unusual_days_come_first(spark):
     rows += [on_day(20, sender=3, currency="410", amount=300_000)]
     rows += [on_day(20, sender=1, amount=10**7, receiver=50)]
     rows += [on_day(20, sender=2, amount=5, receiver=100 + n) for n in range(40)]
-    rows += [payment(sender=4, at=None), on_day(3, sender=4, amount=None, receiver=None, country=None)]
+    rows += [payment(sender=4, at=None)]
+    rows += [on_day(25, sender=4, amount=None, receiver=None, country=None)]
     quotes = rates(spark, [("430", "410", 1000.0, date(2022, 1, 1))])
 
     days = anomalies.account_days(transactions(spark, rows), quotes)

@@ -27,7 +27,8 @@ def test_components_of_long_chains_that_no_task_sees_whole(spark, configure):
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *groups[2:]]
     rng.shuffle(edges)
 
-    found = connected_components(frame(spark, edges, "source bigint, target bigint"), block_size=100)
+    graph = frame(spark, edges, "source bigint, target bigint")
+    found = connected_components(graph, block_size=100)
     assert_same_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 
 

@@ -36,7 +36,8 @@ def publish(folder: PublishedFolder, files: dict[str, str], replacing=()) -> Non
 
 def contents(folder: PublishedFolder) -> dict[str, str]:
     paths = [path for path in Path(folder.path).rglob("*") if "_writes" not in path.parts]
-    return {str(path.relative_to(folder.path)): path.read_text() for path in paths if path.is_file()}
+    files = filter(Path.is_file, paths)
+    return {str(path.relative_to(folder.path)): path.read_text() for path in files}
 
 
 def test_a_write_that_stops_at_any_step_happens_wholly_or_not_at_all(spark, tmp_path):
@@ -111,6 +112,16 @@ def test_a_write_with_an_id_happens_once(spark, table):
     assert table.read().count() == 6
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
+    for _ in range(3):
+        table.append(transactions(spark, DAYS))
+
+    table.compact(["2022-10-01", None])
+
+    assert len(table.read().inputFiles()) == 1 + 3 + 1
+    assert_same_rows(table.read().select(TRANSACTIONS.columns), DAYS * 3)
+
+
 def test_an_export_loses_nothing_and_replaces_only_the_last_one(spark, tmp_path):
     texts = ["a,b", '"q"', " x ", "  ", "#c", "a\\", '\\"', "a\rb", "a\nb", "a\r\nb", "\n", "\0"]
     texts += ["NA", "null", "008", "é", "e\u0301", "\ufeff"]
@@ -119,7 +130,8 @@ def test_an_export_loses_nothing_and_replaces_only_the_last_one(spark, tmp_path)
     (tmp_path / "notes.txt").write_text("not part of the export")
 
     csv_files.export_table(transactions(spark, [payment()]), TRANSACTIONS, str(tmp_path))
-    csv_files.export_table(transactions(spark, [*rows, payment(id="")]), TRANSACTIONS, str(tmp_path))
+    exported = transactions(spark, [*rows, payment(id="")])
+    csv_files.export_table(exported, TRANSACTIONS, str(tmp_path))
 
     read_back = csv_files.read_export(spark, TRANSACTIONS, str(tmp_path))
     assert_same_rows(read_back, [*rows, payment(id=None)])
@@ -139,7 +151,8 @@ def test_an_unknown_file_is_read_with_inferred_types(spark, tmp_path):
 def test_a_bucketed_table_keeps_senders_together_and_sorted(spark, tmp_path):
     rows = rough_payments(300, seed=1)
     for _ in range(2):
-        location = store_bucketed(transactions(spark, rows), TRANSACTIONS, str(tmp_path), "spread", 4)
+        stored = transactions(spark, rows)
+        location = store_bucketed(stored, TRANSACTIONS, str(tmp_path), "spread", 4)
 
     files = Path(location).glob("*.parquet")
     senders = [pq.read_table(file)["account_number_from"].drop_null().to_pylist() for file in files]

@@ -59,12 +59,14 @@ def test_bytes_that_are_not_utf_8_are_malformed(spark):
 
 
 def test_typed_rates_need_every_column(spark):
-    good, empty, long = ("410", "430", 0.0, DAY), ("x" * 201, "430", None, None), ("x" * 201, "8", 1.0, DAY)
+    good = ("410", "430", 0.0, DAY)
+    empty, long = ("x" * 201, "430", None, None), ("x" * 201, "8", 1.0, DAY)
     passing, failing = check_rows(rates(spark, [good, empty, long, long]), RATES)
 
     assert_same_rows(passing, [good])
     assert_same_rows(
-        failing, [(*empty, "null:currency_with_div", 3), *[(*long, "too_long:currency_code", 1)] * 2]
+        failing,
+        [(*empty, "null:currency_with_div", 3), *[(*long, "too_long:currency_code", 1)] * 2],
     )
 
 
