@@ -1,5 +1,10 @@
 """Reachability along edges that each exist at one moment."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,31 +12,59 @@ from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.sources.scratch import materialize_and_measure
 
 
-def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, seeds: DataFrame, sweep_every: int = 16) -> DataFrame:
     """Per reachable ``node``: ``reached_at``, the earliest time at which anything can be there.
 
     ``seeds`` has the same two columns. An edge can be taken if its source has been reached by its
-    ``time``. Each pass follows only the edges of nodes whose time has just improved, and keeps the
-    best per target before shuffling. It takes one pass per edge of the longest fastest path.
-    ``edges`` is read in every pass, so it should be materialized.
+    ``time``. A pass follows one edge from each node whose time has just improved, until none does.
+    That is cheap but would crawl along a long chain, so every ``sweep_every`` passes one follows
+    whole chains instead. ``edges`` is read in every pass, so it should be materialized.
     """
     state = seeds.groupBy("node").agg(
         F.min("reached_at").alias("reached_at"), F.lit(True).alias("improved")
     )
-    while True:
-        state, n_improved = materialize_and_measure(state, F.count(F.when(F.col("improved"), 1)))
+    for n_passes in count(1):
+        state, n_improved = materialize_and_measure(state, F.count_if("improved"))
         if n_improved == 0:
             return state.drop("improved")
         frontier = state.where("improved").select(F.col("node").alias("source"), "reached_at")
-        offers = (
-            lookup(edges, broadcast_if_few(frontier, n_improved), ["source"])
-            .where(F.col("time") >= F.col("reached_at"))
-            .select(F.col("target").alias("node"), F.col("time").alias("offer"))
+        marked = lookup(edges, broadcast_if_few(frontier, n_improved), ["source"], "left").select(
+            "source", "target", "time", (F.col("reached_at") <= F.col("time")).alias("is_open")
         )
+        taken = _follow_chains(marked) if n_passes % sweep_every == 0 else marked.where("is_open")
+        offers = taken.select(F.col("target").alias("node"), "time")
         known = F.min("reached_at")
-        best = F.least(known, F.min("offer"))
+        best = F.least(known, F.min("time"))
         state = (
             state.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
             .agg(best.alias("reached_at"), (~best.eqNullSafe(known)).alias("improved"))
         )
+
+
+def _follow_chains(edges: DataFrame) -> DataFrame:
+    """In each task's stretch of time: the first edge into every node that open edges lead to."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Edges wait for the rest of their instant, since their source may yet be reached in it.
+        reached, waiting, now = set(), defaultdict(list), None
+        for batch in batches:
+            taken = []
+            for edge in batch.to_pylist():
+                if edge["time"] != now:
+                    now = edge["time"]
+                    waiting.clear()
+                if not (edge["is_open"] or edge["source"] in reached):
+                    waiting[edge["source"]].append(edge)
+                    continue
+                ready = [edge]
+                while ready:
+                    step = ready.pop()
+                    if step["target"] not in reached:
+                        reached.add(step["target"])
+                        taken.append(step)
+                        ready += waiting.pop(step["target"], [])
+            yield pa.RecordBatch.from_pylist(taken, batch.schema)
+
+    stretches = edges.distinct().repartitionByRange("time", "source", "target")
+    return stretches.sortWithinPartitions("time").mapInArrow(sweep, edges.schema)

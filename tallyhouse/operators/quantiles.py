@@ -5,9 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import count_copies
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 # Turns the size of a group into a position in it, counted from 1.
 Position = Callable[[Column], Column]
@@ -21,7 +21,7 @@ def percentile_position(percent: int) -> Position:
 def values_at(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
 ) -> DataFrame:
-    """Per group, one column for each position: the value that stands there in ascending order.
+    """Per group: ``n_values``, and for each position the value there in ascending order.
 
     Nothing is sorted whole. A first pass counts the values in bands a thousandth of their size
     wide, which tells the band that each position falls into. A second pass counts the distinct
@@ -34,15 +34,14 @@ def values_at(
 
     bands = Window.partitionBy(*keys).orderBy("_band")
     in_band = F.col("n_copies")
-    wanted = F.array(*(position(F.col("_size")).cast("long") for position in positions.values()))
-    targets, n_targets = materialize_and_measure(
+    wanted = F.array(*(position(F.col("n_values")).cast("long") for position in positions.values()))
+    targets = materialize(
         count_copies(banded.drop(value))
         .withColumn("_before", F.sum(in_band).over(bands) - in_band)
-        .withColumn("_size", F.sum(in_band).over(Window.partitionBy(*keys)))
+        .withColumn("n_values", F.sum(in_band).over(Window.partitionBy(*keys)))
         .withColumn("_offsets", F.transform(wanted, lambda position: position - F.col("_before")))
         .where(F.exists("_offsets", lambda offset: offset.between(1, in_band)))
-        .select(*keys, "_band", "_offsets"),
-        F.count("*"),
+        .select(*keys, "_band", "_offsets", "n_values")
     )
 
     last = F.sum("n_copies").over(Window.partitionBy(*keys, "_band").orderBy(value))
@@ -52,15 +51,15 @@ def values_at(
         for index, name in enumerate(positions)
     ]
     return (
-        count_copies(lookup(banded, broadcast_if_few(targets, n_targets), [*keys, "_band"]))
+        count_copies(lookup(banded, targets, [*keys, "_band"]))
         .withColumn("_last", last)
-        .groupBy(*keys)
+        .groupBy(*keys, "n_values")
         .agg(*found)
     )
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the exact median as ``name``: the middle value, or the mean of the middle two."""
+    """Per group: ``n_values``, and as ``name`` the middle value or the mean of the middle two."""
     middle = {"_low": percentile_position(50), "_high": lambda size: F.floor(size / 2) + 1}
     mean = F.col("_low") / 2 + F.col("_high") / 2
-    return values_at(rows, keys, value, middle).select(*keys, mean.alias(name))
+    return values_at(rows, keys, value, middle).select(*keys, "n_values", mean.alias(name))

@@ -80,6 +80,7 @@ def retention_cohorts(transactions: DataFrame) -> DataFrame:
     )
     size = F.col("by_age")[0]
     n_active = F.coalesce(F.try_element_at("by_age", "weeks_since"), F.lit(0))
+    # Every cohort runs up to the last week of any. That window passes over one row per cohort.
     return (
         cohorts.withColumn("week", F.max(week).over(Window.partitionBy()))
         .withColumn("weeks_since", F.explode(F.sequence(F.lit(0), age)))

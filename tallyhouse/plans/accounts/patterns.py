@@ -105,7 +105,7 @@ def amount_outliers(
     )
     unit = F.col("median_deviation")
     return measured.where(
-        (F.col("n_rows") >= min_rows) & (unit > 0) & (F.col("deviation") > max_deviations * unit)
+        (F.col("n_values") >= min_rows) & (unit > 0) & (F.col("deviation") > max_deviations * unit)
     ).select(*TRANSACTIONS.columns, "median_amount", "median_deviation")
 
 
@@ -116,7 +116,7 @@ def _with_deviation(payments: DataFrame) -> DataFrame:
 def _measure_in_windows(payments: DataFrame) -> DataFrame:
     wallet = Window.partitionBy(_WALLET)
     centred = payments.withColumns(
-        {"n_rows": F.count("*").over(wallet), "median_amount": F.median("amount").over(wallet)}
+        {"n_values": F.count("*").over(wallet), "median_amount": F.median("amount").over(wallet)}
     )
     unit = F.median("deviation").over(wallet)
     return _with_deviation(centred).withColumn("median_deviation", unit)
@@ -124,8 +124,7 @@ def _measure_in_windows(payments: DataFrame) -> DataFrame:
 
 def _measure_in_passes(payments: DataFrame) -> DataFrame:
     payments = materialize(payments)
-    sizes = payments.groupBy(_WALLET).agg(F.count("*").alias("n_rows"))
-    centres = medians(payments, _WALLET, "amount", "median_amount").join(sizes, _WALLET)
-    centred = _with_deviation(lookup(payments, materialize(centres), _WALLET))
-    units = medians(centred, _WALLET, "deviation", "median_deviation")
-    return lookup(centred, materialize(units), _WALLET)
+    centres = materialize(medians(payments, _WALLET, "amount", "median_amount"))
+    centred = _with_deviation(lookup(payments, centres, _WALLET))
+    units = materialize(medians(centred, _WALLET, "deviation", "median_deviation"))
+    return lookup(centred, units.drop("n_values"), _WALLET)

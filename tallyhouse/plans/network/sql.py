@@ -7,6 +7,10 @@ _PAYMENTS = f"""(
     FROM {COMPLETED} WHERE b > 0 AND a <> b
 )"""
 
+WEIGHTED_LINKS = f"""
+    SELECT a AS source, b AS target, count(*) AS weight FROM {_PAYMENTS} GROUP BY ALL
+"""
+
 ACCOUNT_COMPONENTS = f"""
     WITH RECURSIVE links AS (SELECT a, b FROM {_PAYMENTS} UNION SELECT b, a FROM {_PAYMENTS}),
     lowest (account_number, component_id) USING KEY (account_number) AS (

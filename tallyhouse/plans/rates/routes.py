@@ -7,7 +7,7 @@ from tallyhouse.declarations import BASE_CURRENCY
 from tallyhouse.functions.csv_fields import is_finite
 from tallyhouse.plans.metrics.daily import convertible
 from tallyhouse.plans.payments import CURRENCY_DAY
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 
 def conversion_steps(rates: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def routes_to_base(rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
             F.array_prepend("codes", code).alias("codes"),
             (F.col("step_rate") * F.col("rate")).alias("rate"),
         )
-        reached = (
+        frontier = materialize(
             steps.join(
                 frontier.withColumnRenamed("currency_code", "next_code"),
                 ["transaction_date", "next_code"],
@@ -56,8 +56,7 @@ def routes_to_base(rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
             .agg(F.min(longer).alias("best"))
             .select(*CURRENCY_DAY, "best.*")
         )
-        frontier, n_reached = materialize_and_measure(reached, F.count("*"))
-        if n_reached == 0:
+        if frontier.isEmpty():
             return routes
         routes = routes.unionByName(frontier)
 

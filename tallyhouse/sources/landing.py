@@ -57,8 +57,7 @@ class Landing:
 
     def deliveries(self) -> dict[str, str]:
         """The path of every delivery, by name."""
-        if not self._files.exists(self.folder):
-            raise FileNotFoundError(f"there is no landing folder {self.folder}")
+        self._require_folder()
         paths = {}
         for entry in self._files.names(self.folder):
             escaped = entry.removeprefix(_PARTITION_PREFIX)
@@ -77,11 +76,16 @@ class Landing:
 
     def watch(self) -> DataFrame:
         """A stream of the files named like a batch; ``data_lines`` takes its micro-batches."""
+        self._require_folder()
         names = f"{{,{_PARTITION_PREFIX}}}transactions_batch_[1-9]*.csv"
         # By default Spark overlooks a file that is stamped a week older than the newest.
         reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
         return self._located(reader.text(f"{literal_path(self.folder)}/{names}"))
 
+    def _require_folder(self) -> None:
+        if not self._files.exists(self.folder):
+            raise FileNotFoundError(f"there is no landing folder {self.folder}")
+
     def _located(self, text: DataFrame) -> DataFrame:
         """Add each line's delivery and physical file, and whether it is in the first split."""
         uri = F.col("_metadata.file_path")

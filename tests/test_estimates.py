@@ -1,20 +1,16 @@
 """Sketches and samples against exact answers."""
 
 import bisect
-import itertools
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.estimates import queries, sampling, sketches
+from tallyhouse.plans.estimates import queries, sampling, sketches, sql
 from tallyhouse.sources import dataset
 from tests.support import assert_same_rows, rows_of, run_sql
 
-DONE_ROWS = "FROM stg_transactions WHERE status = 'done' AND account_number_from > 0"
-
 
 @pytest.fixture(params=["sample_dir", "rough_dir", "empty_dir"])
 def data_dir(request):
@@ -38,18 +34,11 @@ def is_close(estimate: int, exact: int, scale: int) -> bool:
 
 
 def test_active_accounts(spark, data_dir):
-    senders = defaultdict(set)
-    columns = "SELECT account_number_from, currency_code, transaction_dt::DATE"
-    for sender, currency, day in rows_of(run_sql(f"{columns} {DONE_ROWS}", data_dir)):
-        if currency is not None and day is not None:
-            monday = day - timedelta(days=day.weekday())
-            periods = {"day": day, "week": monday, "month": day.replace(day=1), "all": None}
-            for period, code in itertools.product(periods.items(), (currency, None)):
-                senders[*period, code].add(sender)
-
+    exact = {row[:3]: row[3] for row in rows_of(run_sql(sql.EXACT_ACTIVE_ACCOUNTS, data_dir))}
     estimates = rows_of(queries.approx_active_accounts(spark, data_dir))
-    assert_same_rows([row[:3] for row in estimates], senders)
-    assert all(is_close(row[3], n := len(senders[row[:3]]), n) for row in estimates)
+
+    assert_same_rows([row[:3] for row in estimates], exact)
+    assert all(is_close(row[3], exact[row[:3]], exact[row[:3]]) for row in estimates)
 
 
 def test_stored_sketches_take_late_and_repeated_rows(spark, crowd, tmp_path):
@@ -63,18 +52,13 @@ def test_stored_sketches_take_late_and_repeated_rows(spark, crowd, tmp_path):
 
 
 def test_currency_overlap(spark, data_dir):
-    senders = defaultdict(set)
-    columns = "SELECT currency_code, account_number_from"
-    for currency, sender in rows_of(run_sql(f"{columns} {DONE_ROWS}", data_dir)):
-        senders[currency].add(sender)
-    senders.pop(None, None)
-
+    exact = {row[:2]: row[2:] for row in rows_of(run_sql(sql.EXACT_CURRENCY_OVERLAP, data_dir))}
     estimates = rows_of(queries.approx_currency_overlap(spark, data_dir))
-    assert_same_rows([row[:2] for row in estimates], itertools.combinations(sorted(senders), 2))
+
+    assert_same_rows([row[:2] for row in estimates], exact)
     for first, second, either, both in estimates:
-        exact_either = len(senders[first] | senders[second])
-        assert is_close(either, exact_either, exact_either)
-        assert is_close(both, len(senders[first] & senders[second]), exact_either)
+        n_either, n_both = exact[first, second]
+        assert is_close(either, n_either, n_either) and is_close(both, n_both, n_either)
 
 
 def test_currency_overlap_beyond_the_size_of_a_sketch(crowd):
@@ -83,9 +67,7 @@ def test_currency_overlap_beyond_the_size_of_a_sketch(crowd):
 
 
 def test_amount_quantiles(spark, data_dir):
-    columns = "SELECT currency_code, transaction_type, list(amount ORDER BY amount)"
-    exact = run_sql(f"{columns} {DONE_ROWS} AND amount IS NOT NULL GROUP BY ALL", data_dir)
-    groups = {row[:2]: row[2] for row in rows_of(exact)}
+    groups = {row[:2]: row[2] for row in rows_of(run_sql(sql.SORTED_AMOUNTS, data_dir))}
 
     estimates = rows_of(queries.approx_amount_quantiles(spark, data_dir))
     assert_same_rows([row[:3] for row in estimates], [(*key, len(v)) for key, v in groups.items()])
@@ -98,16 +80,14 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_heavy_accounts(spark, data_dir):
-    estimates = rows_of(queries.approx_heavy_accounts(spark, data_dir))
-    for side, column in (("sender", "account_number_from"), ("receiver", "account_number_to")):
-        counts = f"SELECT {column}, count({column}) FROM stg_transactions GROUP BY ALL"
-        exact = Counter(dict(rows_of(run_sql(counts, data_dir))))
-        total = exact.total()
-        listed = {row[1]: row[2:] for row in estimates if row[0] == side}
-        assert {account for account in exact if exact[account] >= 0.005 * total} <= set(listed)
-        for account, (estimate, n_total) in listed.items():
-            assert n_total == total and exact[account] >= 0.004 * total
-            assert abs(estimate - exact[account]) <= 0.001 * total
+    exact = {row[:2]: row[2:] for row in rows_of(run_sql(sql.ROWS_PER_ACCOUNT, data_dir))}
+    listed = {row[:2]: row[2:] for row in rows_of(queries.approx_heavy_accounts(spark, data_dir))}
+
+    assert {key for key, (count, total) in exact.items() if count >= 0.005 * total} <= set(listed)
+    for key, (estimate, n_total) in listed.items():
+        count, total = exact[key]
+        assert n_total == total and count >= 0.004 * total
+        assert abs(estimate - count) <= 0.001 * total
 
 
 def test_heavy_accounts_beyond_the_size_of_a_sketch(crowd):
@@ -119,9 +99,8 @@ def test_heavy_accounts_beyond_the_size_of_a_sketch(crowd):
 
 def test_audit_sample(spark, data_dir):
     strata = defaultdict(list)
-    for row in rows_of(run_sql(f"SELECT DISTINCT * {DONE_ROWS} ORDER BY transaction_dt", data_dir)):
-        if row[3] is not None and row[8] is not None:
-            strata[row[3], row[8].date()].append(row)
+    for row in rows_of(run_sql(sql.SAMPLED_POPULATION, data_dir)):
+        strata[row[3], row[8].date()].append(row)
 
     sample = rows_of(queries.audit_sample(spark, data_dir))
     drawn = Counter((row[3], row[8].date()) for row in set(sample))

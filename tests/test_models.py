@@ -8,43 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
-from tallyhouse.plans.models import anomalies, blocking, churn, forecast, queries, segments
-from tallyhouse.plans.sql import COMPLETED
+from tallyhouse.plans.models import anomalies, blocking, churn, forecast, queries, segments, sql
 from tallyhouse.session import concurrently
 from tallyhouse.sources import dataset
 from tests.support import assert_matches_sql, payment, rates, rows_of, transactions
 
-FORECAST_FACTS = f"""
-    SELECT currency_code, forecast_date,
-        count(*) FILTER (forecast_date - transaction_date IN (7, 14, 21, 28)) / 4 AS baseline_count,
-        count(*) FILTER (forecast_date = transaction_date) AS actual_count
-    FROM (SELECT *, DATE '2022-10-31' + unnest(range(7))::INTEGER AS forecast_date FROM {COMPLETED})
-    WHERE currency_code IS NOT NULL
-    GROUP BY currency_code, forecast_date HAVING min(transaction_date) < '2022-10-31'
-"""
-
-BLOCKING_FACTS = """
-    SELECT DISTINCT * FROM stg_transactions
-    WHERE status IN ('done', 'blocked') AND account_number_from > 0
-        AND transaction_dt >= '2022-10-24'
-"""
-
-CHURN_FACTS = f"""
-    SELECT account_number_from, count(*) FILTER (days_ago > 0) AS n_rows,
-        min(days_ago) FILTER (days_ago > 0)::INTEGER AS days_idle,
-        count(*) FILTER (transaction_date BETWEEN '2022-10-24' AND '2022-11-06') = 0 AS churned
-    FROM (SELECT *, DATE '2022-10-24' - transaction_date AS days_ago FROM {COMPLETED})
-    GROUP BY ALL HAVING n_rows > 0
-"""
-
-SEGMENT_FACTS = f"""
-    SELECT account_number_from, ln(count(*)) AS log_rows,
-        count(*) FILTER (transaction_type = 'card_payment') / count(*) AS card_share,
-        count(*) FILTER (transaction_type = 'transfer') / count(*) AS transfer_share,
-        count(*) FILTER (transaction_type = 'cash_withdrawal') / count(*) AS cash_share
-    FROM {COMPLETED} GROUP BY ALL
-"""
-
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     n_yes, n_no = outcomes.sum(), (~outcomes).sum()
@@ -54,10 +22,10 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 @pytest.mark.parametrize(
     ("query", "facts", "estimate", "highest"),
     [
-        (queries.forecast_daily_counts, FORECAST_FACTS, "forecast_count", 1e9),
-        (queries.predict_blocked_payments, BLOCKING_FACTS, "p_blocked", 1),
-        (queries.predict_account_churn, CHURN_FACTS, "p_churn", 1),
-        (queries.segment_accounts, SEGMENT_FACTS, "segment", 4),
+        (queries.forecast_daily_counts, sql.FORECAST_FACTS, "forecast_count", 1e9),
+        (queries.predict_blocked_payments, sql.BLOCKING_FACTS, "p_blocked", 1),
+        (queries.predict_account_churn, sql.CHURN_FACTS, "p_churn", 1),
+        (queries.segment_accounts, sql.SEGMENT_FACTS, "segment", 4),
     ],
     ids=["forecast", "blocking", "churn", "segments"],
 )

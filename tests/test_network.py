@@ -3,20 +3,17 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tallyhouse.operators.graph.components import connected_components
+from tallyhouse.operators.graph.reachability import earliest_arrivals
 from tallyhouse.plans.network import analysis, queries
+from tallyhouse.plans.network.sql import WEIGHTED_LINKS
 from tests.support import assert_same_rows, frame, payment, rows_of, run_sql, transactions
 
-LINKS = """
-    SELECT account_number_from AS a, account_number_to AS b, count(*)
-    FROM (SELECT DISTINCT * FROM stg_transactions)
-    WHERE status = 'done' AND a > 0 AND b > 0 AND a <> b GROUP BY ALL
-"""
-
 
 def test_components_of_long_chains_that_no_task_sees_whole(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
@@ -39,7 +36,7 @@ def test_rank_is_within_a_thousandth_of_the_exact_solution(spark, request, data)
 
     size, position = len(accounts), {account: n for n, account in enumerate(accounts)}
     paid = np.zeros((size, size))
-    for sender, receiver, count in rows_of(run_sql(LINKS, data_dir)):
+    for sender, receiver, count in rows_of(run_sql(WEIGHTED_LINKS, data_dir)):
         paid[position[sender], position[receiver]] = count
     assert (tuple(paid.sum(axis=1)), tuple(paid.sum(axis=0))) == (n_sent, n_received)
     paid[paid.sum(axis=1) == 0] = 1
@@ -67,6 +64,26 @@ def test_tainted_money_only_moves_forward_in_time(spark):
     )
 
 
+def test_a_chain_of_a_thousand_hops_is_followed_in_a_few_passes(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 3,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+        }
+    )
+    chain = random.Random(0).sample(range(10**6), 1001)
+    times = [datetime(2022, 10, 1) + timedelta(seconds=hop // 7) for hop in range(1000)]
+    onward = list(zip(chain, chain[1:], times))
+    too_early = [(node, -node - 1, at - timedelta(seconds=1)) for _, node, at in onward]
+    edges = frame(spark, onward + too_early, "source bigint, target bigint, time timestamp_ntz")
+    start = (chain[0], times[0])
+
+    seeds = frame(spark, [start], "node bigint, reached_at timestamp_ntz")
+    arrivals = earliest_arrivals(edges, seeds, sweep_every=2)
+    assert_same_rows(arrivals, [start, *zip(chain[1:], times)])
+
+
 def test_planted_circles_are_found_despite_a_merchant_that_all_pay(spark):
     circles = [range(start, start + 8) for start in range(10, 70, 10)]
     links = [pair for circle in circles for pair in itertools.combinations(circle, 2)]
@@ -88,7 +105,7 @@ def test_communities_of_the_sample_keep_most_payments_inside(spark, sample_dir):
     found = {row[0]: row for row in rows_of(queries.account_communities(spark, sample_dir))}
     community = {account: row[1] for account, row in found.items()}
     degree, inside, volume = Counter(), Counter(), Counter()
-    for sender, receiver, count in rows_of(run_sql(LINKS, sample_dir)):
+    for sender, receiver, count in rows_of(run_sql(WEIGHTED_LINKS, sample_dir)):
         for account in (sender, receiver):
             degree[account] += count
             volume[community[account]] += count

@@ -1,5 +1,6 @@
 """The general operators against plain Python, on inputs with one dominant key."""
 
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -111,13 +112,13 @@ def test_exact_quantiles(spark):
     assert_same_rows(
         found,
         [
-            (key, *(sorted(values)[-(-len(values) * p // 100) - 1] for p in percents))
-            for key, values in groups.items()
+            (key, len(own), *(sorted(own)[math.ceil(len(own) * p / 100) - 1] for p in percents))
+            for key, own in groups.items()
         ],
     )
     assert_same_rows(
         medians(rows, ["key"], "value", "median"),
-        [(key, float(statistics.median(values))) for key, values in groups.items()],
+        [(key, len(own), float(statistics.median(own))) for key, own in groups.items()],
     )
 
 
