@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# This many narrow rows, or bare hashes, take a few tens of megabytes as a broadcast table.
-_BROADCAST_ROWS = 500_000
-_BROADCAST_HASHES = 2_000_000
+# This many narrow rows take about a hundred megabytes as a broadcast table.
+_BROADCAST_ROWS = 1_000_000
+
+# A Bloom filter of this many 64-bit words lets through 3% of the strangers when it holds eight
+# million keys, and half of them when it holds the most that it is used for.
+_FILTER_WORDS = 2**20
+_FILTER_KEYS = 32_000_000
 
 
 def lookup(
@@ -28,12 +32,26 @@ def lookup(
 
     The columns of ``rows`` keep their order and are followed by the others of ``per_key``.
     """
-    renamed = {name: f"_matched_{name}" for name in ["_hash", *keys]}
-    left = rows.withColumn("_hash", F.xxhash64(*keys))
-    right = per_key.withColumn("_hash", F.xxhash64(*keys)).withColumnsRenamed(renamed)
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items())
-    return left.join(right, F.expr(condition), how).drop("_hash", *renamed.values())
+    is_one_number = _check_key_types(rows, per_key, keys) == ["bigint"]
+
+    def join_keys(names: Iterable[str]) -> list[str]:
+        quoted = [f"`{name}`" for name in names]
+        # Inverting the bits serves as well, and keeps Spark's fast path for a single number.
+        return [f"~{quoted[0]}"] if is_one_number else [f"xxhash64({', '.join(quoted)})", *quoted]
+
+    renamed = {key: f"_matched_{key}" for key in keys}
+    equals = " <=> " if null_safe else " = "
+    condition = " AND ".join(map(equals.join, zip(join_keys(keys), join_keys(renamed.values()))))
+    joined = rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
+
+
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The types of the keys. They must agree, since equal values of two types hash differently."""
+    types, other_types = ([dict(side.dtypes)[key] for key in keys] for side in (left, right))
+    if types != other_types:
+        raise TypeError(f"the types of {list(keys)} differ: {types} and {other_types}")
+    return types
 
 
 def _may_broadcast(rows: DataFrame, n_rows: int, limit: int) -> bool:
@@ -57,11 +75,20 @@ class Sifted(NamedTuple):
 def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str]) -> Sifted:
     """Set aside rows whose keys are not in ``wanted``, as far as that takes no shuffle.
 
-    It can when ``wanted`` has been counted and is small enough to broadcast its hashes. Otherwise
-    all rows are candidates, and the exact step that follows in either case does the whole work.
+    This is done with a broadcast Bloom filter of fixed size. If ``wanted`` has too many rows for
+    it, all rows are candidates, and the exact step that follows in either case does the whole work.
+    Rows with equal keys always end on the same side.
     """
-    if not _may_broadcast(wanted, n_wanted, _BROADCAST_HASHES):
+    _check_key_types(rows, wanted, keys)
+    if not _may_broadcast(wanted, n_wanted, _FILTER_KEYS):
         return Sifted(rows, rows.limit(0))
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    is_wanted = F.xxhash64(*keys) == F.col("_wanted")
-    return Sifted(*(rows.join(hashes, is_wanted, how) for how in ("left_semi", "left_anti")))
+    word = F.col("_hash").bitwiseAND(_FILTER_WORDS - 1)
+    # A shift uses only the lowest six bits of its count, so this sets three bits from the hash.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >>> {n}))" for n in (40, 48, 56)))
+    hashed, wanted = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, wanted))
+    words = wanted.select(word.alias("_word"), bits.alias("_bits"))
+    if n_wanted > _FILTER_WORDS:
+        words = words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    sides = (hashed.join(F.broadcast(words), may_match, how) for how in ("left_semi", "left_anti"))
+    return Sifted(*(side.drop("_hash") for side in sides))

@@ -117,14 +117,16 @@ def operation_spans(
         .groupBy("operation_id", "opened_at")
         .agg(F.min(time).alias("closed_at"))
     )
-    return clear.unionByName(materialize(resolved.drop("operation_id")))
+    return clear.unionByName(resolved.drop("operation_id"))
 
 
 def settlement_times(transactions: DataFrame) -> DataFrame:
     """Per day of queueing: how many operations got done, and exact percentiles of the wait."""
-    durations = operation_spans(transactions, [QUEUED], [DONE]).select(
-        F.col("opened_at").cast("date").alias("queued_date"),
-        (epoch_micros(F.col("closed_at")) - epoch_micros(F.col("opened_at"))).alias("micros"),
+    durations = materialize(
+        operation_spans(transactions, [QUEUED], [DONE]).select(
+            F.col("opened_at").cast("date").alias("queued_date"),
+            (epoch_micros(F.col("closed_at")) - epoch_micros(F.col("opened_at"))).alias("micros"),
+        )
     )
     positions = {f"p{percent}_micros": percentile_position(percent) for percent in (50, 95, 99)}
     return (

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Skew is judged by compressed size, which understates it: the rows of one key are much alike.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A join whose smaller side turns out to fit in memory, partition by partition, skips the sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterations and micro-batches repeat more stages than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

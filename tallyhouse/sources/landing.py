@@ -43,8 +43,16 @@ def batch_file(batch_no: Column) -> Column:
 
 
 def _percent_decoded(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _located(text: DataFrame) -> DataFrame:
+    """Add each line's physical file, and whether the line is in that file's first split."""
+    return text.select(
+        "value",
+        F.col("_metadata.file_path").alias("part"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_part"),
+    )
 
 
 class Landing:
@@ -72,7 +80,7 @@ class Landing:
         patterns = [literal_path(path) for path in ([self.folder] if paths is None else paths)]
         if not patterns:
             return empty_frame(self.spark, StructType.fromDDL(_LINES))
-        return data_lines(self._located(self.spark.read.options(**_READ_OPTIONS).text(patterns)))
+        return self.data_lines(_located(self.spark.read.options(**_READ_OPTIONS).text(patterns)))
 
     def watch(self) -> DataFrame:
         """A stream of the files named like a batch; ``data_lines`` takes its micro-batches."""
@@ -80,45 +88,39 @@ class Landing:
         names = f"{{,{_PARTITION_PREFIX}}}transactions_batch_[1-9]*.csv"
         # By default Spark overlooks a file that is stamped a week older than the newest.
         reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
-        return self._located(reader.text(f"{literal_path(self.folder)}/{names}"))
+        return _located(reader.text(f"{literal_path(self.folder)}/{names}"))
 
-    def _require_folder(self) -> None:
-        if not self._files.exists(self.folder):
-            raise FileNotFoundError(f"there is no landing folder {self.folder}")
+    def data_lines(self, located: DataFrame) -> DataFrame:
+        """Drop the empty lines of a scan, and the first line of each file whatever it says.
 
-    def _located(self, text: DataFrame) -> DataFrame:
-        """Add each line's delivery and physical file, and whether it is in the first split."""
-        uri = F.col("_metadata.file_path")
-        depth = self._files.depth(self.folder)
-        up_to_entry = F.when(uri.contains("://"), F.substring_index(uri, "/", depth + 4)).otherwise(
-            F.substring_index(uri, "/", depth + 2)
+        Spark's CSV reader could skip headers in a single pass, but it also swallows lines of
+        blanks, which have to be accounted for. So a pass that parses nothing first finds where each
+        file begins.
+        """
+        numbered = located.withColumn("position", F.monotonically_increasing_id())
+        parts = (
+            numbered.where("opens_part")
+            .groupBy("part")
+            .agg(F.min("position").alias("header_position"))
+            .withColumn("source_file", self._delivery_name(F.col("part")))
         )
-        entry = F.col("entry")
+        line = F.col("value")
+        raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        # One short row per file is less than the listing that Spark holds to plan the scan.
+        return (
+            numbered.join(F.broadcast(parts), "part")
+            .where(F.col("position") != F.col("header_position"))
+            .select("source_file", raw_line.alias("raw_line"))
+            .where(F.col("raw_line") != "")
+        )
+
+    def _delivery_name(self, file_uri: Column) -> Column:
+        path = F.regexp_replace(file_uri, r"\A[^/]*(?://[^/]*)?/", "")
+        entry = _percent_decoded(F.split(path, "/")[self._files.depth(self.folder)])
         escaped = F.substr(entry, F.lit(len(_PARTITION_PREFIX) + 1))
         is_partition = entry.startswith(_PARTITION_PREFIX)
-        name = F.when(is_partition, _percent_decoded(escaped)).otherwise(entry)
-        return text.select(
-            "value",
-            _percent_decoded(F.substring_index(up_to_entry, "/", -1)).alias("entry"),
-            uri.alias("part"),
-            (F.col("_metadata.file_block_start") == 0).alias("opens_part"),
-        ).withColumn("source_file", name)
-
-
-def data_lines(located: DataFrame) -> DataFrame:
-    """Drop the empty lines of a scan, and the first line of each file whatever it says.
-
-    Spark's CSV reader could skip headers in a single pass, but it also swallows lines of blanks,
-    which have to be accounted for. So a pass that parses nothing first finds where each file
-    begins.
-    """
-    numbered = located.withColumn("position", F.monotonically_increasing_id())
-    headers = numbered.where("opens_part").groupBy("part").agg(F.min("position").alias("position"))
-    line = F.col("value")
-    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    # One number per file is far less than the listing that Spark holds to plan the scan.
-    return (
-        numbered.join(F.broadcast(headers.select("position")), "position", "left_anti")
-        .select("source_file", without_ending.alias("raw_line"))
-        .where(F.col("raw_line") != "")
-    )
+        return F.when(is_partition, _percent_decoded(escaped)).otherwise(entry)
+
+    def _require_folder(self) -> None:
+        if not self._files.exists(self.folder):
+            raise FileNotFoundError(f"there is no landing folder {self.folder}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.plans.staging.load import parse_once, stage_transactions
-from tallyhouse.sources.landing import Landing, batch_number, data_lines
+from tallyhouse.sources.landing import Landing, batch_number
 from tallyhouse.sources.warehouse import Staging
 from tallyhouse.streaming.runner import run_available
 
@@ -20,7 +20,7 @@ def ingest_new_files(landing: Landing, staging: Staging, checkpoint: str) -> Non
     """
 
     def take_in(lines: DataFrame, write_id: str) -> None:
-        numbered = data_lines(lines).where(batch_number(F.col("source_file")).isNotNull())
+        numbered = landing.data_lines(lines).where(batch_number(F.col("source_file")).isNotNull())
         parsed = parse_once(numbered, TRANSACTIONS, staging.spark)
         stage_transactions(parsed, staging, write_id=write_id)
 

@@ -73,6 +73,24 @@ def test_nothing_is_broadcast_beyond_the_limits(spark, configure):
         assert (candidates.count(), others.count()) == ((5, 95) if is_broadcast else (100, 0))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    wide, narrow = spark.range(3), spark.range(3).selectExpr("int(id) AS id")
+    with pytest.raises(TypeError):
+        joins.lookup(wide, narrow, ["id"])
+    with pytest.raises(TypeError):
+        joins.sift(wide, narrow, 3, ["id"])
+
+
+def test_a_crowded_filter_loses_no_match(spark):
+    n_wanted = 4_000_000
+    rows = spark.range(n_wanted - 50_000, n_wanted + 50_000)
+    candidates, others = joins.sift(rows, spark.range(n_wanted), n_wanted, ["id"])
+
+    assert 50_000 <= candidates.count() < 51_000
+    assert candidates.count() + others.count() == 100_000
+    assert others.where(F.col("id") < n_wanted).isEmpty()
+
+
 def test_every_row_goes_to_exactly_one_plan(spark, configure):
     configure({HOT_KEY_SETTING: 1000})
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
