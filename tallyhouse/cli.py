@@ -59,11 +59,12 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """load the landing folder into staging and account for every line"""
     landing, staging = Landing(spark, options.landing), Staging(spark, options.staging)
+    if options.only is None:
+        return account_for(load.load_staging(landing, staging, null_safe=options.null_safe))
+    transaction_files, rate_files = load.split_deliveries(landing)
     if options.only == "rates":
-        return load.load_rates(landing, staging).account()
-    if options.only == "transactions":
-        return load.load_transactions(landing, staging, options.null_safe).account()
-    return account_for(load.load_staging(landing, staging, null_safe=options.null_safe))
+        return load.load_rates(landing, staging, rate_files).account()
+    return load.load_transactions(landing, staging, options.null_safe, transaction_files).account()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:

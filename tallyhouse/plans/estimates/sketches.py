@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import all_present, is_completed, transaction_day
 from tallyhouse.functions.times import month_start, week_start
-from tallyhouse.operators.frequencies import frequent_values
+from tallyhouse.operators.sketching import Summary, frequent_values, summarize
 from tallyhouse.plans.payments import CURRENCY_DAY, RECEIVER, SENDER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
@@ -13,8 +13,8 @@ from tallyhouse.sources.tables import Table
 # Sketches keep 2**14 entries, for a standard error of 0.8%.
 _LOG_ENTRIES = 14
 
-# Quantiles are off by at most one position in this many rows.
-_QUANTILE_ACCURACY = 4000
+# With this size a KLL sketch misplaces a quantile by 0.02% of the rows once in a hundred times.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 class SenderSketches:
@@ -27,11 +27,10 @@ class SenderSketches:
     def add(self, transactions: DataFrame) -> None:
         """Take in more transactions. Late rows and rows that were added before do no harm."""
         self.table.recover()
-        sketches = (
-            transactions.where(is_completed() & all_present("currency_code", "transaction_dt"))
-            .groupBy("currency_code", transaction_day())
-            .agg(F.hll_sketch_agg(SENDER, _LOG_ENTRIES).alias("senders"))
-        )
+        counts = is_completed() & all_present("currency_code", "transaction_dt")
+        dated = transactions.where(counts).select(SENDER, "currency_code", transaction_day())
+        senders = Summary(F.hll_sketch_agg(SENDER, _LOG_ENTRIES), F.hll_union_agg)
+        sketches = summarize(dated, CURRENCY_DAY, {"senders": senders})
         together = sketches.unionByName(self.table.read()).groupBy(CURRENCY_DAY)
         self.table.replace(together.agg(F.hll_union_agg("senders").alias("senders")))
 
@@ -64,11 +63,13 @@ def currency_overlap(transactions: DataFrame) -> DataFrame:
     Payments are reduced to one theta sketch per currency first, so the pairs are formed among a few
     sketches and never among a sender's rows.
     """
+    payments = transactions.where(is_completed() & all_present("currency_code"))
+    senders = Summary(
+        F.theta_sketch_agg(SENDER, _LOG_ENTRIES), lambda name: F.theta_union_agg(name, _LOG_ENTRIES)
+    )
+    place = F.row_number().over(Window.orderBy("currency_code"))
     sketches = materialize(
-        transactions.where(is_completed() & all_present("currency_code"))
-        .groupBy("currency_code")
-        .agg(F.theta_sketch_agg(SENDER, _LOG_ENTRIES).alias("senders"))
-        .withColumn("place", F.row_number().over(Window.orderBy("currency_code")))
+        summarize(payments, ["currency_code"], {"senders": senders}).withColumn("place", place)
     )
     first = sketches.toDF("currency_a", "senders_a", "place")
     second = (
@@ -88,16 +89,20 @@ def currency_overlap(transactions: DataFrame) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of completed amounts, per currency and type."""
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("amount", list(levels.values()), _QUANTILE_ACCURACY)
-    return (
-        transactions.where(is_completed() & all_present("amount"))
-        .groupBy("currency_code", "transaction_type")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(quantiles[index].alias(name) for index, name in enumerate(levels)),
-        )
-    )
+    groups = ["currency_code", "transaction_type"]
+    summaries = {
+        "n_rows": Summary(F.count("*"), F.sum),
+        "amounts": Summary(
+            F.kll_sketch_agg_bigint("amount", _QUANTILE_SKETCH_SIZE),
+            lambda name: F.kll_merge_agg_bigint(name, _QUANTILE_SKETCH_SIZE),
+        ),
+    }
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("amounts", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
+    payments = transactions.where(is_completed() & all_present("amount"))
+    return summarize(payments, groups, summaries).select(*groups, "n_rows", *quantiles)
 
 
 def heavy_accounts(transactions: DataFrame, share: float = 0.005) -> DataFrame:

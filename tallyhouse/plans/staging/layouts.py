@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frequencies import frequent_values
+from tallyhouse.operators.sketching import frequent_values
 from tallyhouse.plans.payments import SENDER
 
 

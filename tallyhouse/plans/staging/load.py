@@ -22,6 +22,13 @@ from tallyhouse.sources.warehouse import Staging
 log = logging.getLogger(__name__)
 
 
+def split_deliveries(landing: Landing) -> tuple[dict[str, str], dict[str, str]]:
+    """Share one landing folder between the loads: all but the rates file, and the rates file."""
+    others = landing.deliveries()
+    rates = {RATES_FILE: others.pop(RATES_FILE)} if RATES_FILE in others else {}
+    return others, rates
+
+
 def triage_batches(names: Iterable[str]) -> dict[str, str]:
     """Decide what happens to each file, by its name.
 
@@ -37,6 +44,12 @@ def triage_batches(names: Iterable[str]) -> dict[str, str]:
     }
 
 
+def batch_lines(lines: DataFrame) -> DataFrame:
+    """The lines of numbered transaction files, each with its ``batch_no``."""
+    numbered = lines.select(batch_number(F.col("source_file")).alias("batch_no"), "*")
+    return numbered.where(F.col("batch_no").isNotNull())
+
+
 def typed_rows(lines: DataFrame, declaration: Declaration) -> DataFrame:
     """``source_file`` and the declared columns of every loadable line."""
     return accepted(parse_lines(lines, declaration)).select("source_file", *declaration.columns)
@@ -70,11 +83,10 @@ def parse_once(lines: DataFrame, declaration: Declaration, spark: SparkSession)
 def stage_transactions(
     parsed: DataFrame, staging: Staging, null_safe: bool = False, write_id: str | None = None
 ) -> DataFrame:
-    """Send the parsed lines of numbered batches to staging or to its rejects; return the merge."""
-    batches = accepted(parsed).withColumn("batch_no", batch_number(F.col("source_file")))
+    """Send parsed ``batch_lines`` to staging or to its rejects; return the merge."""
     merged, _ = concurrently(
         staging.spark,
-        lambda: merge_batches(batches, staging.transactions, null_safe, write_id),
+        lambda: merge_batches(accepted(parsed), staging.transactions, null_safe, write_id),
         lambda: quarantine(parsed, staging.transaction_rejects),
     )
     return merged.withColumn("source_file", batch_file(F.col("batch_no")))
@@ -96,7 +108,7 @@ def load_transactions(
     files = Files(landing, deliveries, triage_batches(deliveries))
     if held_back := files.names(HELD_BACK):
         log.warning("held back behind a missing batch: %s", ", ".join(held_back))
-    parsed = parse_once(files.lines(LOADED), TRANSACTIONS, staging.spark)
+    parsed = parse_once(batch_lines(files.lines(LOADED)), TRANSACTIONS, staging.spark)
     return Load(TRANSACTIONS.name, files, parsed, stage_transactions(parsed, staging, null_safe))
 
 
@@ -131,12 +143,10 @@ def load_staging(
 
     The rates file is looked for beside the transaction files unless it has its own landing folder.
     """
-    transaction_files = landing.deliveries()
     if rates_landing is None:
-        rates_path = transaction_files.pop(RATES_FILE, None)
-        rate_files = {RATES_FILE: rates_path} if rates_path else {}
+        transaction_files, rate_files = split_deliveries(landing)
     else:
-        rate_files = rates_landing.deliveries()
+        transaction_files, rate_files = landing.deliveries(), rates_landing.deliveries()
     return concurrently(
         staging.spark,
         lambda: load_transactions(landing, staging, null_safe, transaction_files),

@@ -128,7 +128,7 @@ class CorrectedTransactions:
             )
             .select(*KEY, "latest.*", "was_staged", "staged_amount")
         )
-        self.table.replace_days(merged.unionByName(stored.others.select(merged.columns)), days)
+        self.table.replace_days(merged, days, kept=stored.others)
 
     def read(self) -> DataFrame:
         """The corrected rows, each 'inserted', 'updated' or 'kept' in comparison with staging."""

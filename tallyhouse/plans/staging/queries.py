@@ -10,12 +10,11 @@ from tallyhouse.operators.merge import count_copies, new_rows
 from tallyhouse.operators.validation import Checked, check_rows, parse_lines
 from tallyhouse.plans.metrics.daily import global_metrics
 from tallyhouse.plans.staging import inference, layouts, load, merges
-from tallyhouse.plans.staging.accounting import account_for
+from tallyhouse.plans.staging.accounting import LOADED, Files, account_for
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS
 from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_files, dataset
 from tallyhouse.sources.buckets import store_bucketed
-from tallyhouse.sources.landing import batch_number
 from tallyhouse.sources.sandbox import Sandbox
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import DailyTable
@@ -54,9 +53,7 @@ def scan_numbered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Sandbox(spark, data_dir).land_transaction_files()
     paths = landing.deliveries()
     states = load.triage_batches(paths)
-    lines = landing.lines(path for name, path in paths.items() if states[name] == load.LOADED)
-    batch_no = batch_number(F.col("source_file")).alias("batch_no")
-    return lines.select(batch_no, "source_file", "raw_line")
+    return load.batch_lines(Files(landing, paths, load.triage_batches(paths)).lines(LOADED))
 
 
 def load_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:

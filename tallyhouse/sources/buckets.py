@@ -16,6 +16,9 @@ def store_bucketed(
     Joins and aggregations on the spreading key then need no shuffle. Each call writes a new
     sub-folder of ``folder`` and points the table at it; earlier versions stay on disk.
     """
+    catalog = rows.sparkSession.catalog
+    if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table; replacing it would delete its files")
     location = f"{folder}/{declaration.name}/{uuid.uuid4().hex}"
     # Sending a bucket's rows to one task gives one file per bucket rather than one per bucket and
     # task. Rebalancing still lets several tasks share the bucket of a hot key.

@@ -1,5 +1,6 @@
 """Stored Parquet tables, whole or with one folder per day."""
 
+import fnmatch
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -31,6 +32,8 @@ class Table:
     that is going to write calls ``recover`` before it reads.
     """
 
+    day_column: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -43,12 +46,12 @@ class Table:
         return self._scan([self.folder.path] if self.folder.names() else [])
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
-        self._write(rows, [], write_id)
+        self._write(self._arranged(rows), [], write_id)
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self.recover()
-        self._write(rows, self.folder.names(), write_id)
+        self._write(self._arranged(rows), self._own_entries(), write_id)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Append the rows whose key is not stored yet; null equals null.
@@ -64,20 +67,24 @@ class Table:
         self.recover()
         self.replace(new_rows(self.read(), rows, key, null_safe=True).unionByName(rows))
 
+    def _own_entries(self) -> list[str]:
+        return fnmatch.filter(self.folder.names(), "*.parquet")
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*map(literal_path, paths))
 
-    def _write(self, rows: DataFrame, replacing: list[str], write_id: str | None) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns, divided among tasks as its files should be."""
+        return rows.select(self.schema.names).to(self.schema)
+
+    def _write(self, arranged: DataFrame, replacing: list[str], write_id: str | None) -> None:
         self.recover()
         if write_id is None or not self.folder.has_write(write_id):
             with self.folder.draft(replacing, write_id) as draft:
-                self._save(rows, draft)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.select(self.schema.names).to(self.schema).write.parquet(path)
+                arranged.write.parquet(draft, partitionBy=self.day_column)
 
 
 class DailyTable(Table):
@@ -98,7 +105,7 @@ class DailyTable(Table):
 
     def days(self) -> list[str | None]:
         """The days that are stored."""
-        values = (name.partition("=")[2] for name in self.folder.names())
+        values = (name.partition("=")[2] for name in self._own_entries())
         return [None if value == _NULL_PARTITION else value for value in values]
 
     def days_of(self, rows: DataFrame) -> dict[str | None, int]:
@@ -116,9 +123,20 @@ class DailyTable(Table):
         days = self.days_of(rows)
         return sift(self.read_days(days), rows, sum(days.values()), key).candidates
 
-    def replace_days(self, rows: DataFrame, days: Days, write_id: str | None = None) -> None:
-        """Make ``rows`` the whole of these days and leave the other days' files alone."""
-        self._write(rows, self._names(days), write_id)
+    def replace_days(
+        self,
+        rows: DataFrame,
+        days: Days,
+        write_id: str | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Make ``rows`` and ``kept`` the whole of these days; other days' files are left alone.
+
+        ``kept`` are rows as read from this table. They are in day order already, so they are copied
+        without a shuffle.
+        """
+        arranged = self._arranged(rows) if kept is None else self._arranged(rows).unionByName(kept)
+        self._write(arranged, self._names(days), write_id)
 
     def compact(self, days: Days) -> None:
         """Rewrite these days in few files; late rows leave many small ones."""
@@ -129,9 +147,12 @@ class DailyTable(Table):
         """As for any table, but rewriting only the days of ``rows``. The key must fix the day."""
         self.recover()
         days = self.days_of(rows)
-        stored = sift(self.read_days(days).drop(self.day_column), rows, sum(days.values()), key)
-        kept = stored.others.unionByName(new_rows(stored.candidates, rows, key, null_safe=True))
-        self.replace_days(kept.unionByName(rows), days)
+        stored = sift(self.read_days(days), rows, sum(days.values()), key)
+        unmatched = new_rows(stored.candidates.drop(self.day_column), rows, key, null_safe=True)
+        self.replace_days(rows.unionByName(unmatched), days, kept=stored.others)
+
+    def _own_entries(self) -> list[str]:
+        return fnmatch.filter(self.folder.names(), f"{self.day_column}=*")
 
     def _day(self) -> Column:
         return F.col(self.time_column).cast("date")
@@ -139,8 +160,7 @@ class DailyTable(Table):
     def _names(self, days: Days) -> list[str]:
         return [f"{self.day_column}={day or _NULL_PARTITION}" for day in days]
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        dated = rows.withColumn(self.day_column, self._day()).select(self.schema.names)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        dated = super()._arranged(rows.withColumn(self.day_column, self._day()))
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        balanced = dated.to(self.schema).hint("rebalance", self.day_column)
-        balanced.write.partitionBy(self.day_column).parquet(path)
+        return dated.hint("rebalance", self.day_column)

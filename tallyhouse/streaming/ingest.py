@@ -1,11 +1,10 @@
 """Taking newly landed transaction files into staging, each file once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
-from tallyhouse.plans.staging.load import parse_once, stage_transactions
-from tallyhouse.sources.landing import Landing, batch_number
+from tallyhouse.plans.staging.load import batch_lines, parse_once, stage_transactions
+from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.warehouse import Staging
 from tallyhouse.streaming.runner import run_available
 
@@ -20,8 +19,7 @@ def ingest_new_files(landing: Landing, staging: Staging, checkpoint: str) -> Non
     """
 
     def take_in(lines: DataFrame, write_id: str) -> None:
-        numbered = landing.data_lines(lines).where(batch_number(F.col("source_file")).isNotNull())
-        parsed = parse_once(numbered, TRANSACTIONS, staging.spark)
+        parsed = parse_once(batch_lines(landing.data_lines(lines)), TRANSACTIONS, staging.spark)
         stage_transactions(parsed, staging, write_id=write_id)
 
     run_available(landing.watch(), checkpoint, take_in)

@@ -12,7 +12,7 @@ from tallyhouse.functions.payments import (
     status_rank,
 )
 from tallyhouse.functions.times import minutes_interval
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.time_windows import first_match_within
 from tallyhouse.plans.operations.lifecycle import status_rows
 from tallyhouse.session import concurrently
@@ -107,27 +107,25 @@ class SettlementTimeouts(FeedJob):
         self.outcomes.recover()
         self.settlements.recover()
         events = materialize(batch.distinct(), self.spark)
-        operations = events.select("operation_id").distinct()
-        new_outcomes = events.where(has_status(DONE, BLOCKED))
+        n_events = events.count()
         queued_days, outcome_days = self._days_around(events)
 
-        def of_these_operations(stored: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup(stored, operations, ["operation_id"], how)
-
-        stored = self.settlements.read_days(queued_days).drop("queued_date")
+        # Both tables are sifted alike, so a queued row that is settled anew has all its outcomes.
+        stored, known = (
+            sift(table.read_days(days), events, n_events, ["operation_id"])
+            for table, days in ((self.settlements, queued_days), (self.outcomes, outcome_days))
+        )
         queued = (
-            of_these_operations(stored)
-            .select("operation_id", F.col("queued_at").alias("transaction_dt"))
+            stored.candidates.select("operation_id", F.col("queued_at").alias("transaction_dt"))
             .unionByName(events.where(has_status(QUEUED)).drop("status"))
             .distinct()
         )
-        known_outcomes = self.outcomes.read_days(outcome_days).select(events.columns)
-        outcomes = of_these_operations(known_outcomes).unionByName(new_outcomes)
+        new_outcomes = events.where(has_status(DONE, BLOCKED))
+        outcomes = known.candidates.select(events.columns).unionByName(new_outcomes)
         settled = self._settle(queued, outcomes)
-        updated = of_these_operations(stored, "left_anti").unionByName(settled)
         concurrently(
             self.spark,
-            lambda: self.settlements.replace_days(updated, queued_days, write_id),
+            lambda: self.settlements.replace_days(settled, queued_days, write_id, stored.others),
             lambda: self.outcomes.append(new_outcomes, write_id),
         )
 

@@ -41,6 +41,20 @@ def test_a_day_in_the_life(spark, run, tmp_path, capsys):
     assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 2
 
 
+def test_a_day_in_separate_steps(spark, run, tmp_path):
+    land(tmp_path / "in", "transactions_batch_7.csv", [csv_line(payment())])
+    land(tmp_path / "in", "currencies_history.csv", ["430,450,2022-10-01,0.5"])
+
+    run("ingest --landing /in --staging /stg --checkpoint /log")
+    run("load --only rates --landing /in --staging /stg --output /account")
+    run("compact --staging /stg --first-day 2022-10-01 --last-day 2022-10-02")
+    run("metrics --staging /stg --mart /mart --run-date 2022-10-01 --until 2022-10-03")
+
+    assert pq.read_table(tmp_path / "account")["n_inserted"].to_pylist() == [1]
+    metrics = spark.read.parquet(str(tmp_path / "mart" / "global_metrics"))
+    assert rows_of(metrics) == [(date(2022, 10, 1), "430", 100.0, 1, 1.0, 1, 1)]
+
+
 def test_a_query_is_written_whole(spark, rough_dir, tmp_path):
     main(["query", "dedup_batch_rows", "--data", rough_dir, "--output", str(tmp_path / "result")])
     n_rows = pq.read_metadata(f"{rough_dir}/transaction_batches.parquet").num_rows

@@ -19,12 +19,17 @@ def data_dir(request):
 
 @pytest.fixture
 def crowd(spark):
-    """More senders than any sketch can hold: 300,000 per currency, of whom 100,000 use both."""
-    return spark.range(600_000).selectExpr(
+    """More senders than any sketch can hold: 300,000 per currency, of whom 100,000 use both.
+
+    There are enough partitions for the sketches to be merged on two levels.
+    """
+    return spark.range(600_000, numPartitions=1200).selectExpr(
         "if(id < 300000, id, id - 100000) + 1 AS account_number_from",
         "if(id % 3 = 0, 7, if(id % 150 = 1, 8, if(id % 300 = 2, 9, id + 10))) AS account_number_to",
         "if(id < 300000, 'A', 'B') AS currency_code",
         "'done' AS status",
+        "'transfer' AS transaction_type",
+        f"{2**60} + id AS amount",
         "TIMESTAMP_NTZ '2022-10-01 12:00:00' AS transaction_dt",
     )
 
@@ -79,6 +84,13 @@ def test_amount_quantiles(spark, data_dir):
             assert first <= last and first - slack <= level * size <= last + slack
 
 
+def test_amount_quantiles_beyond_the_size_of_a_sketch(crowd):
+    for currency, _, size, *quantiles in rows_of(sketches.amount_quantiles(crowd)):
+        lowest = 2**60 + (0 if currency == "A" else 300_000)
+        positions = [amount - lowest for amount in quantiles]
+        assert positions == pytest.approx([0.5 * size, 0.9 * size, 0.99 * size], abs=0.001 * size)
+
+
 def test_heavy_accounts(spark, data_dir):
     exact = {row[:2]: row[2:] for row in rows_of(run_sql(sql.ROWS_PER_ACCOUNT, data_dir))}
     listed = {row[:2]: row[2:] for row in rows_of(queries.approx_heavy_accounts(spark, data_dir))}

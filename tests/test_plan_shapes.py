@@ -56,6 +56,13 @@ def test_transactions_are_scanned_once_and_stay_distributed(plan_of, name):
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["approx_amount_quantiles", "approx_heavy_accounts", "rolling_active_accounts"]
+)
+def test_reports_that_need_no_whole_rows_skip_the_widest_column(plan_of, name):
+    assert "operation_id" not in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["top_senders", "audit_sample"])
 def test_leaders_are_picked_before_the_shuffle(plan_of, name):
     limits = [line for line in plan_of(name).splitlines() if "WindowGroupLimit" in line]

@@ -1,6 +1,8 @@
 """Stored tables, exports, buckets and scratch space."""
 
+import csv
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -10,7 +12,8 @@ import pytest
 
 from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.plans.staging.layouts import sender_summary
-from tallyhouse.sources import csv_files
+from tallyhouse.plans.staging.queries import scan_csv
+from tallyhouse.sources import csv_files, dataset
 from tallyhouse.sources.buckets import store_bucketed
 from tallyhouse.sources.publishing import PublishedFolder, UnfinishedWriteError
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
@@ -148,12 +151,27 @@ def test_an_unknown_file_is_read_with_inferred_types(spark, tmp_path):
     assert rows_of(scanned) == [(8, 0.5, 'a,"b"')]
 
 
+def test_landing_files_are_scanned_as_leniently_as_by_any_csv_reader(spark, sample_dir):
+    archived = rows_of(dataset.data_lines(dataset.transaction_lines(spark, sample_dir)))
+    expected = []
+    for record in csv.reader(line for _, line in archived):
+        row = [field or None for field in [*record, *[""] * 9][:9]]
+        # Receivers are all numbers, some beyond 64 bits. Inference skips the repeated headers.
+        row[2] = None if row[2] in (None, "account_number_to") else Decimal(row[2])
+        expected.append(tuple(row))
+
+    scanned = scan_csv(spark, sample_dir)
+    assert scanned.columns == TRANSACTIONS.columns
+    assert_same_rows(scanned, expected)
+
+
 def test_a_bucketed_table_keeps_senders_together_and_sorted(spark, tmp_path):
     rows = rough_payments(300, seed=1)
     for _ in range(2):
         stored = transactions(spark, rows)
         location = store_bucketed(stored, TRANSACTIONS, str(tmp_path), "spread", 4)
 
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 4
     files = Path(location).glob("*.parquet")
     senders = [pq.read_table(file)["account_number_from"].drop_null().to_pylist() for file in files]
     assert len(senders) == 4
@@ -163,6 +181,13 @@ def test_a_bucketed_table_keeps_senders_together_and_sorted(spark, tmp_path):
     assert "Exchange" not in final_plan(sender_summary(spark.table("spread")))
 
 
+def test_a_managed_table_is_not_replaced(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="not an external table"):
+        store_bucketed(transactions(spark, DAYS), TRANSACTIONS, str(tmp_path), "precious", 4)
+    assert spark.table("precious").count() == 3
+
+
 def test_a_scratch_scope_frees_only_its_own_space(spark, tmp_path):
     (tmp_path / "someone else's").mkdir()
     with mock.patch("tallyhouse.sources.scratch.shared_folder", return_value=str(tmp_path)):
