@@ -1,12 +1,13 @@
-"""Neighbours and positions within a key, however large the key is.
+"""Running totals, neighbours and positions within a key, however large the key is.
 
 A plain window sends all rows of a key to one task. A hot key is instead cut into consecutive
 pieces; the window runs on the pieces, and they are stitched together from one summary row each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_slot
@@ -14,53 +15,98 @@ from tallyhouse.operators.hot_keys import per_key
 from tallyhouse.sources.scratch import materialize
 
 
-def sequence_events(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The distinct events with their ``position`` within the key, from 1, and the ``next`` event.
+@dataclass(frozen=True)
+class Timeline:
+    """Windows over each key's rows in ``order``, which starts with a time. Keys fit in a task.
 
-    ``order`` starts with a time, and ``next`` is a struct of those columns. Events have no nulls.
-    Hot keys are cut into hours, which suits keys that have few distinct events per instant.
+    Neither the keys nor the order may be null.
     """
-    return per_key(
-        events,
-        keys,
-        together=lambda rows: _numbered(rows.distinct(), keys, order),
-        spread_out=lambda rows: _numbered_by_hour(rows.distinct(), keys, order),
-    )
 
+    keys: Sequence[str]
+    order: Sequence[str]
 
-def _numbered(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    return events.withColumns(
-        {
-            "position": F.row_number().over(in_order).cast("long"),
-            "next": F.lead(F.struct(*order)).over(in_order),
-        }
-    )
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``position``, from 1, and ``next``: the following row's order, as a struct."""
+        return rows.withColumns(
+            {
+                "position": F.row_number().over(self._forwards()).cast("long"),
+                "next": F.lead(F.struct(*self.order)).over(self._forwards()),
+            }
+        )
 
+    def sum_so_far(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the sum of ``value``, which is never null, up to each row and its ties."""
+        return rows.withColumn(name, F.sum(value).over(self._forwards()))
 
-def _numbered_by_hour(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    piece = [*keys, "_hour"]
-    # Both uses of ``by_hour`` share one shuffle as long as the join below adds no null check.
-    hour = F.coalesce(time_slot(F.col(order[0]), 60), F.lit(0))
-    by_hour = events.withColumn("_hour", hour).repartition(*piece)
-    hours = Window.partitionBy(*keys).orderBy("_hour")
-    seams = (
-        by_hour.groupBy(piece)
-        .agg(F.count("*").alias("_size"), F.min(F.struct(*order)).alias("_first"))
-        .select(
-            *piece,
-            (F.sum("_size").over(hours) - F.col("_size")).alias("_before"),
-            F.lead("_first").over(hours).alias("_after"),
+    def least_from_here(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the least ``value`` among each row, its ties and all later rows."""
+        backwards = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
+        return rows.withColumn(name, F.min(value).over(backwards))
+
+    def _forwards(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+
+class TimelineByMinute(Timeline):
+    """The same results for hot keys. A task sees one minute of a key, or one row per minute.
+
+    That suits rows that have been reduced to a few per key and instant.
+    """
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        size, first = F.count("*"), F.min(F.struct(*self.order))
+        minutes = self._minutes()
+        pieces = self._cut(
+            rows, _before=F.sum(size).over(minutes) - size, _after=F.lead(first).over(minutes)
         )
-    )
-    return (
-        _numbered(by_hour, piece, order)
-        .join(seams, piece, "left")
-        .select(
-            *events.columns,
+        numbered = self._piece().numbered(pieces)
+        return numbered.select(
+            *rows.columns,
             (F.col("_before") + F.col("position")).alias("position"),
             F.coalesce("next", "_after").alias("next"),
         )
+
+    def sum_so_far(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        total = F.sum(value)
+        pieces = self._cut(rows, _before=F.sum(total).over(self._minutes()) - total)
+        summed = self._piece().sum_so_far(pieces, value, name)
+        return summed.select(*rows.columns, (F.col("_before") + F.col(name)).alias(name))
+
+    def least_from_here(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        backwards = Window.partitionBy(*self.keys).orderBy(F.desc("_minute"))
+        later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+        pieces = self._cut(rows, _after=F.min(F.min(value)).over(later))
+        found = self._piece().least_from_here(pieces, value, name)
+        return found.select(*rows.columns, F.least(name, "_after").alias(name))
+
+    def _piece(self) -> Timeline:
+        return Timeline([*self.keys, "_minute"], self.order)
+
+    def _minutes(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_minute")
+
+    def _cut(self, rows: DataFrame, **carried: Column) -> DataFrame:
+        """Add each row's ``_minute``, and windows over aggregates of its key's minutes."""
+        piece = [*self.keys, "_minute"]
+        # Both uses of ``pieces`` share one shuffle as long as the join adds no null check.
+        minute = F.coalesce(time_slot(F.col(self.order[0]), 1), F.lit(0))
+        pieces = rows.withColumn("_minute", minute).repartition(*piece)
+        seams = pieces.groupBy(piece).agg(*(value.alias(name) for name, value in carried.items()))
+        return pieces.join(seams, piece, "left")
+
+
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    plan: Callable[[DataFrame, Timeline], DataFrame],
+) -> DataFrame:
+    """Run ``plan`` on the ordinary keys and on the hot ones, each with the timeline that suits."""
+    return per_key(
+        rows,
+        keys,
+        together=lambda ordinary: plan(ordinary, Timeline(keys, order)),
+        spread_out=lambda hot: plan(hot, TimelineByMinute(keys, order)),
     )
 
 

@@ -1,9 +1,4 @@
-"""Sliding windows and sessions over a key's timeline, without a range join.
-
-Whatever lies within one window length of a row is in the row's own time slot or in the one beside
-it. So each row goes to two slots, a task sees one slot of one key at a time, and the work is
-linear.
-"""
+"""Sliding windows and sessions over each key's timeline, without a range join."""
 
 from collections.abc import Sequence
 
@@ -11,27 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import minutes_interval, time_slot
+from tallyhouse.operators.ordering import Timeline, along_timelines
 
 
-def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, minutes: int) -> DataFrame:
+def trailing_counts(rows: DataFrame, timeline: Timeline, minutes: int) -> DataFrame:
     """Per key and instant: ``n_rows`` at it and ``n_trailing`` in the ``minutes`` that end with it.
 
-    The window includes its end but not its start.
+    The window includes its end but not its start. It is a running sum in which rows are added at
+    their time and taken off again as they expire.
     """
-    instants = rows.groupBy(*keys, time).agg(F.count("*").alias("n_rows"))
-    n_rows, none = F.col("n_rows"), F.lit(0).cast("long")
+    [time] = timeline.order
+    instants = rows.groupBy(*timeline.keys, time).agg(F.count("*").alias("n_rows"))
     expiry = F.col(time) + minutes_interval(minutes)
-    entry_and_exit = F.stack(F.lit(2), time, n_rows, none, expiry, none, n_rows)
-    changes = instants.select(*keys, entry_and_exit.alias(time, "n_rows", "_expired"))
-    # The window at the start of a slot holds exactly the rows that expire during the slot.
-    slot = Window.partitionBy(*keys, "_slot").orderBy(time)
-    whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_trailing = F.sum("_expired").over(whole_slot) + F.sum(n_rows - F.col("_expired")).over(slot)
-    return (
-        changes.withColumn("_slot", time_slot(F.col(time), minutes))
-        .select(*keys, time, n_rows, n_trailing.alias("n_trailing"))
-        .where(n_rows > 0)
-    )
+    entry_and_exit = F.stack(F.lit(2), time, "n_rows", expiry, -F.col("n_rows"))
+    changes = instants.select(*timeline.keys, entry_and_exit.alias(time, "n_rows"))
+    return timeline.sum_so_far(changes, "n_rows", "n_trailing").where(F.col("n_rows") > 0)
 
 
 def first_match_within(
@@ -41,27 +30,23 @@ def first_match_within(
     order: Sequence[str],
     minutes: int,
 ) -> DataFrame:
-    """Give each start the first candidate of its key from its own time to ``minutes`` later.
+    """Give each distinct start its key's first candidate from its own time to ``minutes`` later.
 
     ``order`` ranks the candidates and begins with the time column, which ``starts`` has too. Both
     ends of the span are included. The result has the keys, the time and ``match``: a struct of the
     ``order`` columns, or null.
     """
     time = order[0]
-    slot = time_slot(F.col(time), minutes)
-    timeline = candidates.select(
-        *keys,
-        time,
-        F.explode(F.array(slot, slot - 1)).alias("_slot"),
-        F.struct(*order).alias("_offer"),
-    ).unionByName(starts.select(*keys, time, slot.alias("_slot")), allowMissingColumns=True)
-    from_here_on = Window.partitionBy(*keys, "_slot").orderBy(F.desc(time))
-    is_in_time = F.col("match")[time] <= F.col(time) + minutes_interval(minutes)
-    return (
-        timeline.withColumn("match", F.min("_offer").over(from_here_on))
-        .where(F.col("_offer").isNull())
-        .select(*keys, time, F.when(is_in_time, F.col("match")).alias("match"))
+    offers = candidates.select(*keys, time, F.struct(*order).alias("_offer"))
+    matched = along_timelines(
+        offers.unionByName(starts.select(*keys, time), allowMissingColumns=True),
+        keys,
+        [time],
+        lambda rows, timeline: timeline.least_from_here(rows.distinct(), "_offer", "match"),
     )
+    is_in_time = F.col("match")[time] <= F.col(time) + minutes_interval(minutes)
+    match = F.when(is_in_time, F.col("match")).alias("match")
+    return matched.where(F.col("_offer").isNull()).select(*keys, time, match)
 
 
 def merge_sessions(spans: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:

@@ -8,7 +8,12 @@ from tallyhouse.functions.payments import all_present, is_completed, transaction
 from tallyhouse.functions.times import minutes_interval
 from tallyhouse.operators.hot_keys import per_key
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import with_previous, with_previous_by_range
+from tallyhouse.operators.ordering import (
+    Timeline,
+    along_timelines,
+    with_previous,
+    with_previous_by_range,
+)
 from tallyhouse.operators.quantiles import medians
 from tallyhouse.operators.time_windows import trailing_counts
 from tallyhouse.plans.payments import RECEIVER, SENDER, completed
@@ -48,17 +53,16 @@ def sender_velocity(transactions: DataFrame, minutes: int = 60) -> DataFrame:
     """Each sender's most payments in any sliding window, and when it first got there."""
     peak = F.min(F.struct((-F.col("n_trailing")).alias("negated"), "transaction_dt"))
 
-    def peaks(rows: DataFrame) -> DataFrame:
-        counts = trailing_counts(completed(rows), [SENDER], "transaction_dt", minutes)
+    def peaks(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        counts = trailing_counts(completed(rows), timeline, minutes)
         return counts.groupBy(SENDER).agg(
             F.sum("n_rows").alias("n_rows"),
             (-peak["negated"]).alias("peak_velocity"),
             peak["transaction_dt"].alias("peak_at"),
         )
 
-    # No step needs a whole sender, but for one that is together already none needs a shuffle.
     timed = transactions.where(is_completed() & all_present("transaction_dt"))
-    return per_key(timed, [SENDER], together=peaks, spread_out=peaks)
+    return along_timelines(timed, [SENDER], ["transaction_dt"], peaks)
 
 
 def recurring_payments(

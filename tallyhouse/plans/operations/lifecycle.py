@@ -23,7 +23,7 @@ from tallyhouse.functions.payments import (
 )
 from tallyhouse.functions.times import SECOND, epoch_micros
 from tallyhouse.operators.joins import broadcast_if_few, lookup
-from tallyhouse.operators.ordering import sequence_events
+from tallyhouse.operators.ordering import along_timelines
 from tallyhouse.operators.quantiles import percentile_position, values_at
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
@@ -39,7 +39,12 @@ def _event_sequence(transactions: DataFrame) -> DataFrame:
     events = status_rows(transactions).select(
         "operation_id", "transaction_dt", status_rank(F.col("status")).alias("rank")
     )
-    return sequence_events(events, ["operation_id"], ["transaction_dt", "rank"])
+    return along_timelines(
+        events,
+        ["operation_id"],
+        ["transaction_dt", "rank"],
+        lambda rows, timeline: timeline.numbered(rows.distinct()),
+    )
 
 
 def operation_status_history(transactions: DataFrame) -> DataFrame:

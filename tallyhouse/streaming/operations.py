@@ -85,6 +85,8 @@ class SettlementTimeouts(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, limit_minutes: int = 60):
         super().__init__(spark, folder)
+        if not 0 <= limit_minutes <= 24 * 60:
+            raise ValueError("the limit must be within a day, as only neighbouring days are read")
         self.limit_minutes = limit_minutes
         self.outcomes = DailyTable(
             spark,
@@ -115,11 +117,8 @@ class SettlementTimeouts(FeedJob):
             sift(table.read_days(days), events, n_events, ["operation_id"])
             for table, days in ((self.settlements, queued_days), (self.outcomes, outcome_days))
         )
-        queued = (
-            stored.candidates.select("operation_id", F.col("queued_at").alias("transaction_dt"))
-            .unionByName(events.where(has_status(QUEUED)).drop("status"))
-            .distinct()
-        )
+        new_queued = events.where(has_status(QUEUED)).drop("status")
+        queued = new_queued.union(stored.candidates.select("operation_id", "queued_at"))
         new_outcomes = events.where(has_status(DONE, BLOCKED))
         outcomes = known.candidates.select(events.columns).unionByName(new_outcomes)
         settled = self._settle(queued, outcomes)

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import epoch_micros, time_slot
 from tallyhouse.operators import joins
 from tallyhouse.operators.hot_keys import HOT_KEY_SETTING, per_key
-from tallyhouse.operators.ordering import with_previous, with_previous_by_range
+from tallyhouse.operators.ordering import (
+    Timeline,
+    TimelineByMinute,
+    with_previous,
+    with_previous_by_range,
+)
 from tallyhouse.operators.quantiles import medians, percentile_position, values_at
 from tallyhouse.operators.time_windows import trailing_counts
 from tests.support import assert_same_rows, final_plan, frame, rows_of
@@ -140,7 +145,8 @@ def test_exact_quantiles(spark):
     )
 
 
-def test_trailing_counts(spark):
+@pytest.mark.parametrize("timeline", [Timeline, TimelineByMinute])
+def test_trailing_counts(spark, timeline):
     rng = random.Random(0)
     times = defaultdict(list)
     for _ in range(1000):
@@ -150,7 +156,7 @@ def test_trailing_counts(spark):
     window = timedelta(minutes=20)
 
     assert_same_rows(
-        trailing_counts(rows, ["k"], "at", 20),
+        trailing_counts(rows, timeline(["k"], ["at"]), 20),
         [
             (key, at, own.count(at), sum(at - window < other <= at for other in own))
             for key, own in times.items()

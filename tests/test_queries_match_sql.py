@@ -39,8 +39,9 @@ def test_on_sample_rough_and_empty_data(spark, name, sample_dir, rough_dir, empt
         ["operation_status_history", "double_charges", "sender_velocity", "amount_outliers"],
         ["settlement_times", "trace_reversed_funds", "payment_cycles", "audit_transaction_keys"],
         ["load_staging", "classify_incoming_rows", "upsert_corrections", "stream_operation_state"],
+        ["stream_settlement_timeouts", "stream_sender_sessions", "account_components"],
     ],
-    ids=["hot keys", "second looks", "merges"],
+    ids=["hot keys", "second looks", "merges", "late rows and graphs"],
 )
 def test_with_the_plans_that_large_data_gets(spark, configure, names, rough_dir):
     """Nothing is small enough to broadcast, partitions are not merged, and most keys are hot."""
@@ -54,6 +55,19 @@ def test_with_the_plans_that_large_data_gets(spark, configure, names, rough_dir)
     concurrently(spark, *(partial(check, spark, name, rough_dir) for name in names))
 
 
+def test_with_hot_and_ordinary_keys_side_by_side(spark, configure, rough_dir):
+    configure({HOT_KEY_SETTING: 4})
+    names = [
+        "amount_outliers",
+        "audit_transaction_keys",
+        "double_charges",
+        "operation_status_history",
+        "sender_velocity",
+        "stream_settlement_timeouts",
+    ]
+    concurrently(spark, *(partial(check, spark, name, rough_dir) for name in names))
+
+
 def test_only_open_ended_queries_go_without_sql():
     assert {name for name in QUERIES if not sql_of(name)} == {
         "scan_csv",
