@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
@@ -27,10 +28,24 @@ def check(spark, name: str, data_dir: str) -> None:
         raise
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_on_sample_rough_and_empty_data(spark, name, sample_dir, rough_dir, empty_dir):
+@pytest.fixture(scope="class")
+def checks(request, spark, sample_dir, rough_dir, empty_dir):
+    """The checks of the selected queries, side by side, since one alone leaves most cores idle."""
+    items = [item for item in request.session.items if item.cls is request.cls]
     folders = (sample_dir, rough_dir, empty_dir)
-    concurrently(spark, *(partial(check, spark, name, folder) for folder in folders))
+    with ThreadPoolExecutor(8) as pool:
+        yield {
+            name: [pool.submit(check, spark, name, folder) for folder in folders]
+            for name in (item.callspec.params["name"] for item in items)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleRoughAndEmptyData:
+    @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+    def test_query(self, checks, name):
+        for running in checks[name]:
+            running.result()
 
 
 @pytest.mark.parametrize(
