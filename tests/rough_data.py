@@ -111,8 +111,8 @@ def rough_payments(count: int, seed: int) -> list[tuple]:
     while len(rows) < count:
         values = [
             rng.choice(["placeholder", "", f"op{rng.randrange(40)}", f"OP{rng.randrange(count)}"]),
-            rng.choice([1, 1, 1, 2, 3, 0, -1, 2**40, rng.randrange(4, 30)]),
-            rng.choice([2, 2, 2, 1, 3, -1, 2**40, rng.randrange(4, 30)]),
+            rng.choice([1, 1, 1, 2, 3, 0, -(2**63), 2**63 - 1, rng.randrange(4, 30)]),
+            rng.choice([2, 2, 2, 1, 3, -1, 2**63 - 1, rng.randrange(4, 30)]),
             rng.choice(["430", "430", "430", "410", "", *_CURRENCIES]),
             rng.choice(["north", "north", "NA", "", " ", 'a,"b"', "x\r\ny", "ж" * 30, "ж" * 31]),
             rng.choice(["done"] * 8 + ["queued"] * 4 + ["processing", "blocked", "DONE", "done "]),
@@ -182,7 +182,7 @@ def rough_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
     return {
         "stg_transactions": staged,
-        "transaction_batches": rough_batches(staged, [-1, 0, 2, 10, 11], seed + 3),
+        "transaction_batches": rough_batches(staged, [-(2**63), 0, 2, 10, 2**63 - 1], seed + 3),
         # A header that is a loadable line must be skipped all the same.
         "transaction_lines": _as_files(files, "h,1,1,430,x,done,y,1,2022-10-03 10:00:00"),
         "currencies_history": _rough_rates(seed + 4),

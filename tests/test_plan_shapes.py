@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.cli import dataset_queries
 from tallyhouse.declarations import TRANSACTIONS
+from tallyhouse.operators.hot_keys import HOT_KEY_SETTING
 from tallyhouse.plans.metrics.daily import global_metrics
 from tallyhouse.sources import dataset
 from tallyhouse.sources.tables import DailyTable
@@ -74,3 +75,11 @@ def test_leaders_are_picked_before_the_shuffle(plan_of, name):
 )
 def test_ordinary_keys_are_shuffled_once(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["operation_status_history", "sender_velocity"])
+def test_hot_keys_cost_one_more_scan_and_are_cut_by_minute(plan_of, configure, name):
+    configure({HOT_KEY_SETTING: 25})
+    plan = plan_of(name)
+    assert plan.count("stg_transactions.parquet") == 2
+    assert "_minute" in plan
