@@ -139,3 +139,21 @@ def with_previous_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence
         .join(F.broadcast(seams), "_range")
         .select(*rows.columns, F.coalesce("previous", across_seam).alias("previous"))
     )
+
+
+def ranked(rows: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
+    """Add each row's place, from 1, in a sort of all rows. Ties are placed in any order.
+
+    Every range of the sort numbers its own rows, and the sizes of the earlier ranges are added.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The upper bits of this id are the partition's number and the lower 33 count its rows.
+    ranged = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_range", F.shiftright("_id", 33))
+    size = F.count("*")
+    shift = F.sum(size).over(Window.orderBy("_range")) - size + 1 - F.min("_id")
+    # One row per shuffle partition, whatever the size of the data.
+    shifts = ranged.groupBy("_range").agg(shift.alias("_shift"))
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
+    )

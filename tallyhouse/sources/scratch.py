@@ -7,10 +7,11 @@ small. Each folder made here has a fresh random name, and only such folders are
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from tallyhouse.sources.filesystem import FileSystem, literal_path
 
 _SETTING = "spark.checkpoint.dir"
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,17 +56,46 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _current_scope.reset(token)
-        files = FileSystem(spark, folder)
-        files.hadoop.delete(files.path(folder), True)
-        files.hadoop.cancelDeleteOnExit(files.path(folder))
+        _free(spark, folder)
+
+
+def _free(spark: SparkSession, folder: str) -> None:
+    files = FileSystem(spark, folder)
+    files.hadoop.delete(files.path(folder), True)
+    files.hadoop.cancelDeleteOnExit(files.path(folder))
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a frame that reads the result, in ``spark`` if given."""
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark)
+    return _store(rows, spark, scratch_folder(spark))
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that were materialized here. Any other frame is left as it is."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            _free(frame.sparkSession, folder)
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialize ``step(state)``, then free ``state`` and all scratch space that the step took.
+
+    A chain of steps thus holds two states at a time, however long it is.
+    """
+    spark = state.sparkSession
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        following = _store(step(state), spark, folder)
+    release(state)
+    return following
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

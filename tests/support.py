@@ -17,14 +17,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.declarations import RATES, TRANSACTIONS
 from tallyhouse.sources.filesystem import FileSystem
 
-TABLES = [
-    "stg_transactions",
-    "transaction_batches",
-    "transaction_lines",
-    "currencies_history",
-    "rate_lines",
-]
-
 _USUAL_PAYMENT = {
     "id": "op",
     "sender": 1,
@@ -96,10 +88,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
