@@ -1,44 +1,49 @@
 """Communities of high modularity."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.edges import both_ways, name_groups, relabel
 from tallyhouse.operators.joins import broadcast_if_few, lookup
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import advance, materialize, materialize_and_measure, release
 
 
-def louvain(
-    edges: DataFrame,
-    resolution: float = 1.0,
-    min_gain: float = 0.02,
-    max_passes: int = 8,
-    max_levels: int = 6,
-) -> DataFrame:
+def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
     """Per ``node``: ``group_id``, the lowest node of its community, and ``group_size``.
 
     A parallel form of the Louvain method (Blondel et al., 2008) on ``edges`` with a ``weight``,
-    direction ignored. Nodes move to the neighbouring community that raises modularity most, until
-    all open moves together would gain less than ``min_gain``. The communities then become the nodes
-    of the next level. Modularity discounts links that size alone would explain, so a hub does not
-    pull everything into one community. A higher ``resolution`` gives smaller communities.
+    direction ignored. Nodes move to the neighbouring community that raises modularity most, for as
+    long as that gains ``min_gain``. The communities then become the nodes of the next level, until
+    a level has less than that to gain. Modularity discounts links that size alone would explain, so
+    a hub does not pull everything into one community. A higher ``resolution`` gives smaller ones.
     """
-    ties = both_ways(edges.select("source", "target", "weight"))
+
+    def summed(ties: DataFrame) -> DataFrame:
+        return ties.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+    ties = materialize(summed(both_ways(edges.select("source", "target", "weight"))))
     levels = []
-    for _ in range(max_levels):
-        ties = materialize(ties.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        labels, n_passes = _move_until_settled(ties, resolution, min_gain, max_passes)
+    while True:
+        labels, gain = _move_until_settled(ties, resolution, min_gain)
         levels.append(labels)
-        if n_passes <= 2:
-            break
-        ties = relabel(ties, labels)
-    return name_groups(levels)
+        if gain < min_gain:
+            release(ties)
+            return name_groups(levels)
+        ties = advance(ties, lambda current: summed(relabel(current, levels[-1])))
 
 
 def _move_until_settled(
-    ties: DataFrame, resolution: float, min_gain: float, max_passes: int
-) -> tuple[DataFrame, int]:
-    """One level's labels and its number of passes: at least two, so that every node has a turn."""
+    ties: DataFrame, resolution: float, min_gain: float
+) -> tuple[DataFrame, float]:
+    """One level's labels and about how much modularity they gain.
+
+    It ends when the open moves are worth less than ``min_gain``, or when a turn for every node has
+    yielded less: moves that are made at once can undo each other. Modularity is bounded, so one of
+    the two must happen.
+    """
     degrees, (n_nodes, total_degree) = materialize_and_measure(
         ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")),
         F.array(F.count("*"), F.coalesce(F.sum("degree"), F.lit(1))),
@@ -47,18 +52,25 @@ def _move_until_settled(
     # Storing a node's links together lets every pass add them up before it shuffles.
     links = materialize(lookup(links, degrees, ["node"]).hint("rebalance", "node"))
     state = degrees.withColumn("label", F.col("node"))
-    for turn in range(max_passes):
+    measures = F.array(F.zeroifnull(F.sum("fit")), 2 * F.zeroifnull(F.sum("gain")))
+    # The modularity before each turn, but for a constant.
+    history = []
+    for turn in count():
         moved = _move_half(state, n_nodes, links, resolution / total_degree, turn)
-        state, open_gain = materialize_and_measure(moved, F.sum("gain") * 2 / total_degree)
-        if turn > 0 and (open_gain or 0.0) < min_gain:
-            break
-    return state.select("node", "label"), turn + 1
+        moved, (fit, open_gain) = materialize_and_measure(moved, measures)
+        release(state)
+        state = moved
+        history.append(fit / total_degree)
+        recent_gain = history[-1] - history[-3] if turn > 1 and turn % 2 == 0 else math.inf
+        if turn > 0 and min(open_gain / total_degree, recent_gain) < min_gain:
+            release(links, degrees)
+            return state.select("node", "label"), history[-1] - history[0]
 
 
 def _move_half(
     state: DataFrame, n_nodes: int, links: DataFrame, penalty: float, turn: int
 ) -> DataFrame:
-    """Let half of the nodes take their best label, and give each node's possible ``gain``.
+    """Let half of the nodes take their best label; give each node's ``fit`` and possible ``gain``.
 
     If all moved at once, neighbours would keep swapping. The halves take turns and are drawn anew,
     by hash, after both have had one.
@@ -80,7 +92,9 @@ def _move_half(
     # Ties go by a hash of the label, so that the order of the rows does not decide them.
     best = F.max_by("label", score * (1 + F.hash("label") * 1e-16))
     has_turn = F.pmod(F.xxhash64("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
+    fit = F.max(F.when(stays, score))
     return options.groupBy("node", "degree").agg(
         F.when(has_turn, best).otherwise(F.max(F.when(stays, F.col("label")))).alias("label"),
-        (F.max(score) - F.max(F.when(stays, score))).alias("gain"),
+        fit.alias("fit"),
+        (F.max(score) - fit).alias("gain"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.edges import name_groups, relabel
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import advance, materialize
 
 
 def connected_components(edges: DataFrame, block_size: int = 2_000_000) -> DataFrame:
@@ -25,19 +25,17 @@ def connected_components(edges: DataFrame, block_size: int = 2_000_000) -> DataF
     levels = []
     for seed in count():
         levels.append(materialize(_nearby_labels(edges, seed, block_size)))
-        edges = materialize(
-            relabel(edges, levels[-1])
-            .where(F.col("source") != F.col("target"))
-            .select(
-                F.least("source", "target").alias("source"),
-                F.greatest("source", "target").alias("target"),
-            )
-            .distinct()
-        )
+        edges = advance(edges, lambda current: _contracted(current, levels[-1]))
         if edges.isEmpty():
             return name_groups(levels)
 
 
+def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    source, target = F.least("source", "target"), F.greatest("source", "target")
+    between_labels = relabel(edges, labels).where(source != target)
+    return between_labels.select(source.alias("source"), target.alias("target")).distinct()
+
+
 def _nearby_labels(edges: DataFrame, seed: int, block_size: int) -> DataFrame:
     # Nested functions travel to the executors by value, so those need not have this package.
     def roots_of(block: list[pa.RecordBatch]) -> pa.RecordBatch:

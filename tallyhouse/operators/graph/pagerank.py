@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_few, lookup
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_PASS = 5
 
@@ -36,19 +36,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     links = materialize(_links(edges, nodes))
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
 
-    state = nodes.select("node", F.lit(1.0).alias("x0"))
+    state = superseded = nodes.select("node", F.lit(1.0).alias("x0"))
     for n_passes in count(1):
         for _ in range(_STEPS_PER_PASS):
             state = _step(broadcast_if_few(state, n_nodes), links, damping)
         iterates = [F.col(name) for name in state.columns[1:]]
         state, progress = materialize_and_measure(state, _progress(iterates))
+        release(superseded)
         if (progress["last_change"] or 0.0) <= allowed_change:
             score = (iterates[-1] / progress["total"]).alias("score")
             return nodes.join(state.select("node", score), "node")
         restart = iterates[-1]
         if n_passes <= _EXTRAPOLATED_PASSES:
             restart = _extrapolate(iterates, progress["products"])
-        state = state.select("node", restart.alias("x0"))
+        state, superseded = state.select("node", restart.alias("x0")), state
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,37 +1,45 @@
 """Reachability along edges that each exist at one moment."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_few, lookup
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.scratch import materialize, materialize_and_measure, release
 
 
-def earliest_arrivals(edges: DataFrame, seeds: DataFrame, sweep_every: int = 16) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, seeds: DataFrame, sweep_after: int = 12) -> DataFrame:
     """Per reachable ``node``: ``reached_at``, the earliest time at which anything can be there.
 
     ``seeds`` has the same two columns. An edge can be taken if its source has been reached by its
     ``time``. A pass follows one edge from each node whose time has just improved, until none does.
-    That is cheap but would crawl along a long chain, so every ``sweep_every`` passes one follows
-    whole chains instead. ``edges`` is read in every pass, so it should be materialized.
+    That is cheap but would crawl along a long chain, so after ``sweep_after`` passes each follows
+    whole chains among the edges that can still improve a time. ``edges`` is read in every pass, so
+    it should be materialized.
     """
     state = seeds.groupBy("node").agg(
         F.min("reached_at").alias("reached_at"), F.lit(True).alias("improved")
     )
+    edges, superseded = edges.select("source", "target", "time"), []
     for n_passes in count(1):
         state, n_improved = materialize_and_measure(state, F.count_if("improved"))
+        release(*superseded)
         if n_improved == 0:
+            release(edges)
             return state.drop("improved")
+        superseded, is_sweep = [state], n_passes > sweep_after
+        if is_sweep:
+            superseded.append(edges)
+            edges = materialize(_still_useful(edges, state))
         frontier = state.where("improved").select(F.col("node").alias("source"), "reached_at")
         marked = lookup(edges, broadcast_if_few(frontier, n_improved), ["source"], "left").select(
-            "source", "target", "time", (F.col("reached_at") <= F.col("time")).alias("is_open")
+            *edges.columns, (F.col("reached_at") <= F.col("time")).alias("is_open")
         )
-        taken = _follow_chains(marked) if n_passes % sweep_every == 0 else marked.where("is_open")
+        taken = _follow_chains(marked) if is_sweep else marked.where("is_open")
         offers = taken.select(F.col("target").alias("node"), "time")
         known = F.min("reached_at")
         best = F.least(known, F.min("time"))
@@ -42,29 +50,46 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame, sweep_every: int = 16)
         )
 
 
-def _follow_chains(edges: DataFrame) -> DataFrame:
-    """In each task's stretch of time: the first edge into every node that open edges lead to."""
+def _still_useful(edges: DataFrame, state: DataFrame) -> DataFrame:
+    arrivals = state.select(F.col("node").alias("target"), "reached_at")
+    is_earlier = F.col("reached_at").isNull() | (F.col("time") < F.col("reached_at"))
+    useful = lookup(edges, arrivals, ["target"], "left").where(is_earlier)
+    return useful.drop("reached_at").distinct()
+
+
+def _follow_chains(edges: DataFrame, block_size: int = 2_000_000) -> DataFrame:
+    """The edges that open edges lead to, within each block of edges that are close in time."""
+
+    def taken_in(block: pa.Table) -> list[pa.RecordBatch]:
+        ends = np.concatenate([block["source"].to_numpy(), block["target"].to_numpy()])
+        source, target = np.unique(ends, return_inverse=True)[1].reshape(2, -1)
+        moment = np.unique(block["time"].to_numpy(), return_inverse=True)[1]
+        # In this order, the edges that can follow an edge are the last few of its target's.
+        order = np.lexsort((moment, source))
+        source, target, moment = source[order], target[order], moment[order]
+        onward = np.searchsorted(source * len(block) + moment, target * len(block) + moment)
+        open_from = np.searchsorted(source, np.arange(len(ends)), side="right")
+
+        is_taken = block["is_open"].fill_null(False).to_numpy()[order]
+        fresh = np.flatnonzero(is_taken)
+        while len(fresh):
+            nodes = np.unique(target[fresh])
+            open_before = open_from[nodes]
+            np.minimum.at(open_from, target[fresh], onward[fresh])
+            n_opened = open_before - open_from[nodes]
+            fresh = np.repeat(open_before - n_opened.cumsum(), n_opened) + np.arange(n_opened.sum())
+            is_taken[fresh] = True
+        return block.take(order[is_taken]).to_batches()
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Edges wait for the rest of their instant, since their source may yet be reached in it.
-        reached, waiting, now = set(), defaultdict(list), None
+        block = []
         for batch in batches:
-            taken = []
-            for edge in batch.to_pylist():
-                if edge["time"] != now:
-                    now = edge["time"]
-                    waiting.clear()
-                if not (edge["is_open"] or edge["source"] in reached):
-                    waiting[edge["source"]].append(edge)
-                    continue
-                ready = [edge]
-                while ready:
-                    step = ready.pop()
-                    if step["target"] not in reached:
-                        reached.add(step["target"])
-                        taken.append(step)
-                        ready += waiting.pop(step["target"], [])
-            yield pa.RecordBatch.from_pylist(taken, batch.schema)
+            block.append(batch)
+            if sum(map(len, block)) >= block_size:
+                yield from taken_in(pa.Table.from_batches(block))
+                block = []
+        if block:
+            yield from taken_in(pa.Table.from_batches(block))
 
-    stretches = edges.distinct().repartitionByRange("time", "source", "target")
+    stretches = edges.repartitionByRange("time", "source", "target")
     return stretches.sortWithinPartitions("time").mapInArrow(sweep, edges.schema)

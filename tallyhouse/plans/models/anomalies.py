@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.declarations import BASE_CURRENCY
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import ranked
 from tallyhouse.plans.payments import RECEIVER, SENDER, completed
 from tallyhouse.plans.rates.routes import conversion_steps
 from tallyhouse.sources.scratch import materialize_and_measure
@@ -94,11 +95,10 @@ def score_account_days(days: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual(scored: DataFrame, places: int = 100) -> DataFrame:
-    """The highest-scoring account-days, with their ``unusual_rank``."""
-    order = [F.desc("score"), *_ACCOUNT_DAY]
-    rank = F.row_number().over(Window.orderBy(order)).alias("unusual_rank")
-    return scored.orderBy(order).limit(places).select(rank, "*")
+def rank_unusual(scored: DataFrame) -> DataFrame:
+    """Every account-day with its ``unusual_rank``, highest score first, then by account and day."""
+    ranking = ranked(materialize(scored), [F.desc("score"), *_ACCOUNT_DAY], "unusual_rank")
+    return ranking.select("unusual_rank", *scored.columns)
 
 
 def _with_other_days(days: DataFrame) -> DataFrame:

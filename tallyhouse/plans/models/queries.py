@@ -33,6 +33,6 @@ def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred account-days that depart most from their sender's habits."""
+    """All account-days, ranked by how far they depart from their sender's habits."""
     days = anomalies.account_days(*dataset.staged(spark, data_dir))
-    return anomalies.most_unusual(anomalies.score_account_days(days))
+    return anomalies.rank_unusual(anomalies.score_account_days(days))

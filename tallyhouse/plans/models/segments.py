@@ -40,8 +40,9 @@ def segment_accounts(transactions: DataFrame, n_segments: int = 5, seed: int = 0
         return senders.withColumn("segment", F.lit(0))
     scaled = (F.col(name) / spread for name, spread in zip(_FEATURES, spreads) if spread)
     point = array_to_vector(F.array(*scaled))
-    k_means = KMeans(k=min(n_segments, n_points), seed=seed, weightCol="n_copies", maxIter=60)
-    model = k_means.setTol(1e-3).fit(points.withColumn("features", point))
+    k_means = KMeans(k=min(n_segments, n_points), seed=seed, weightCol="n_copies")
+    # Every step lowers the error, so the search ends by itself and needs no limit on its steps.
+    model = k_means.setTol(1e-3).setMaxIter(2**31 - 1).fit(points.withColumn("features", point))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(senders.withColumn("features", point)).select(

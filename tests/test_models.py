@@ -123,11 +123,13 @@ def test_planted_unusual_days_come_first(spark):
     quotes = rates(spark, [("430", "410", 1000.0, date(2022, 1, 1))])
 
     days = anomalies.account_days(transactions(spark, rows), quotes)
-    first, second, third = anomalies.most_unusual(anomalies.score_account_days(days), 3).collect()
+    ranking = sorted(anomalies.rank_unusual(anomalies.score_account_days(days)).collect())
+    first, second, third, *_ = ranking
 
     assert (first.account_number_from, first.main_reason) == (2, "n_unfamiliar_receivers")
     assert (first.n_payments, first.n_receivers, first.amount_total) == (40, 40, 200.0)
     assert (second.account_number_from, second.main_reason) == (1, "amount_total")
     assert second.usual_value == pytest.approx(110, rel=0.2)
-    assert [row.unusual_rank for row in (first, second, third)] == [1, 2, 3]
+    assert [row.unusual_rank for row in ranking] == list(range(1, days.count() + 1))
+    assert [row.score for row in ranking] == sorted((row.score for row in ranking), reverse=True)
     assert third.score < 3 < second.score

@@ -4,10 +4,12 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from tallyhouse.operators.graph import communities
 from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.reachability import earliest_arrivals
 from tallyhouse.plans.network import analysis, queries
@@ -80,7 +82,7 @@ def test_a_chain_of_a_thousand_hops_is_followed_in_a_few_passes(spark, configure
     start = (chain[0], times[0])
 
     seeds = frame(spark, [start], "node bigint, reached_at timestamp_ntz")
-    arrivals = earliest_arrivals(edges, seeds, sweep_every=2)
+    arrivals = earliest_arrivals(edges, seeds)
     assert_same_rows(arrivals, [start, *zip(chain[1:], times)])
 
 
@@ -101,6 +103,17 @@ def test_planted_circles_are_found_despite_a_merchant_that_all_pay(spark):
     assert sorted(sorted(found - {1}) for found in members.values()) == list(map(list, circles))
 
 
+def test_a_community_that_grows_a_step_at_a_time_is_followed_to_its_end(spark):
+    # Each node of the chain is drawn to the next, so the last one's label has to walk all the way.
+    chain = [(node, node + 1, 100 + node) for node in range(14)]
+    edges = frame(spark, chain, "source bigint, target bigint, weight bigint")
+    with mock.patch.object(communities, "_move_half", wraps=communities._move_half) as moves:
+        found = communities.louvain(edges, resolution=1e-6)
+
+    assert_same_rows(found, [(node, 0, 15) for node in range(15)])
+    assert moves.call_count > 8
+
+
 def test_communities_of_the_sample_keep_most_payments_inside(spark, sample_dir):
     found = {row[0]: row for row in rows_of(queries.account_communities(spark, sample_dir))}
     community = {account: row[1] for account, row in found.items()}
