@@ -1,7 +1,5 @@
 """Reports that explain surprises in the metrics: repeats, lateness, nulls and dropped rows."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
@@ -15,7 +13,6 @@ from tallyhouse.functions.payments import (
     transaction_day,
 )
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.operators.hot_keys import per_key
 from tallyhouse.operators.merge import count_copies
 from tallyhouse.operators.validation import repeated_keys
 from tallyhouse.plans.metrics.daily import quoted_days
@@ -30,8 +27,7 @@ def audit_transaction_keys(transactions: DataFrame) -> DataFrame:
     """
     names = {"n_values": "n_amounts", "min_value": "min_amount", "max_value": "max_amount"}
     key = TRANSACTIONS.key
-    find = partial(repeated_keys, key=key, value="amount")
-    repeated = per_key(transactions, key, together=find, spread_out=find)
+    repeated = repeated_keys(transactions, key, "amount")
     return repeated.withColumnsRenamed(names).withColumn("has_null_key", ~all_present(*key))
 
 

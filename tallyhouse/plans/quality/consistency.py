@@ -1,8 +1,11 @@
 """Rows that load without complaint but contradict the rest of the table."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.functions.payments import DONE, has_status
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -11,8 +14,13 @@ _LABELS = ["currency_code", "country", "status", "transaction_type"]
 
 
 def _plain_form(text: Column) -> Column:
-    """Text without case, spaces and underscores, and a code without its padding zeros or '.0'."""
-    squeezed = F.translate(F.lower(text), " _", "")
+    """Text without case, accents, spaces and underscores; a code without padding zeros or '.0'."""
+
+    @F.arrow_udf("string")
+    def without_accents(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\pM", "")
+
+    squeezed = F.translate(without_accents(F.lower(F.make_valid_utf8(text))), " _", "")
     return F.regexp_replace(squeezed, r"\A0*(\d+)(?:\.0+)?\z", "$1")
 
 
@@ -49,13 +57,14 @@ def audit_operation_conflicts(transactions: DataFrame) -> DataFrame:
     """Operations whose rows disagree on the sender, receiver or amount, or that were done twice.
 
     The metrics count every distinct 'done' row, so these are where one payment can count as two.
-    A missing value contradicts nothing.
+    A missing value contradicts nothing, but it does make two 'done' rows distinct.
     """
+    varying = [name for name in TRANSACTIONS.columns if name not in ("operation_id", "status")]
     fixed = {
         "senders_differ": F.col("account_number_from"),
         "receivers_differ": F.col("account_number_to"),
         "amounts_differ": F.col("amount"),
-        "done_twice": F.when(has_status(DONE), F.col("transaction_dt")),
+        "done_twice": F.when(has_status(DONE), F.struct(*varying)),
     }
     conflicts = [
         (~F.min(value).eqNullSafe(F.max(value))).alias(name) for name, value in fixed.items()

@@ -76,19 +76,20 @@ AUDIT_SPELLINGS = r"""
         GROUP BY ALL
     )
     WINDOW alike AS (
-        PARTITION BY column_name,
-            regexp_replace(translate(lower(spelling), ' _', ''), '^0*(\d+)(\.0+)?$', '\1')
+        PARTITION BY column_name, regexp_replace(
+            translate(strip_accents(lower(spelling)), ' _', ''), '^0*(\d+)(\.0+)?$', '\1'
+        )
         ORDER BY n_rows DESC, spelling DESC
     )
     QUALIFY spelling <> usual_spelling
 """
 
-AUDIT_OPERATION_CONFLICTS = """
+AUDIT_OPERATION_CONFLICTS = f"""
     SELECT operation_id, count(*) AS n_rows,
         count(DISTINCT account_number_from) > 1 AS senders_differ,
         count(DISTINCT account_number_to) > 1 AS receivers_differ,
         count(DISTINCT amount) > 1 AS amounts_differ,
-        count(DISTINCT transaction_dt) FILTER (status = 'done') > 1 AS done_twice
+        count(DISTINCT ({COLUMNS})) FILTER (status = 'done') > 1 AS done_twice
     FROM stg_transactions WHERE operation_id IS NOT NULL GROUP BY operation_id
     HAVING senders_differ OR receivers_differ OR amounts_differ OR done_twice
 """
