@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A sketch with c counters is off by less than 3 / c of the rows. This many for each value that can
 # be frequent keep the error below a tenth of the threshold. Spark allows a million in all.
 _COUNTERS_PER_VALUE = 40
-_MOST_COUNTERS = 1_000_000
+SMALLEST_SHARE = 1.25 * _COUNTERS_PER_VALUE / 1_000_000
 
 
 class Summary(NamedTuple):
@@ -43,8 +43,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     Gives ``column``, ``value``, ``approx_rows`` and the column's exact ``n_total``. The columns
     must be of one type.
     """
+    if min_share < SMALLEST_SHARE:
+        raise ValueError(f"a sketch cannot keep its error bound for shares under {SMALLEST_SHARE}")
     most = math.ceil(1.25 / min_share)
-    counters = F.lit(min(most * _COUNTERS_PER_VALUE, _MOST_COUNTERS))
+    counters = F.lit(most * _COUNTERS_PER_VALUE)
     summaries = {
         "sketch": Summary(
             F.call_function("approx_top_k_accumulate", "value", counters),

@@ -1,10 +1,11 @@
 """Distinct counts, overlaps, quantiles and heavy accounts from sketches of bounded size."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import all_present, is_completed, transaction_day
 from tallyhouse.functions.times import month_start, week_start
+from tallyhouse.operators.ordering import ranked
 from tallyhouse.operators.sketching import Summary, frequent_values, summarize
 from tallyhouse.plans.payments import CURRENCY_DAY, RECEIVER, SENDER
 from tallyhouse.sources.scratch import materialize
@@ -67,10 +68,9 @@ def currency_overlap(transactions: DataFrame) -> DataFrame:
     senders = Summary(
         F.theta_sketch_agg(SENDER, _LOG_ENTRIES), lambda name: F.theta_union_agg(name, _LOG_ENTRIES)
     )
-    place = F.row_number().over(Window.orderBy("currency_code"))
-    sketches = materialize(
-        summarize(payments, ["currency_code"], {"senders": senders}).withColumn("place", place)
-    )
+    sketches = materialize(summarize(payments, ["currency_code"], {"senders": senders}))
+    places = ranked(sketches.select("currency_code"), ["currency_code"], "place")
+    sketches = sketches.join(places, "currency_code")
     first = sketches.toDF("currency_a", "senders_a", "place")
     second = (
         sketches.toDF("currency_b", "senders_b", "place")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sketching import frequent_values
+from tallyhouse.operators.sketching import SMALLEST_SHARE, frequent_values
 from tallyhouse.plans.payments import SENDER
 
 
@@ -27,7 +27,7 @@ def bucketed_sender_summary(
     therefore taken from ``same_files``, a plain read of the table's files. The files are sorted by
     sender, so either side skips most of the other's row groups.
     """
-    busiest = frequent_values(same_files, [SENDER], min_share=1 / n_buckets)
+    busiest = frequent_values(same_files, [SENDER], min_share=max(1 / n_buckets, SMALLEST_SHARE))
     hot = [row["value"] for row in busiest.collect()]
     sender = F.col(SENDER)
     ordinary = sender_summary(bucketed.where(sender.isNotNull() & ~sender.isin(hot)))
