@@ -7,20 +7,24 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.declarations import BASE_CURRENCY, TRANSACTIONS
 from tallyhouse.functions.times import days_between
 from tallyhouse.operators.validation import require_schema
 from tallyhouse.plans.metrics import jobs
-from tallyhouse.plans.staging import load
+from tallyhouse.plans.staging import inspection, load, recovery
 from tallyhouse.plans.staging.accounting import account_for
 from tallyhouse.session import build_session
+from tallyhouse.sources import compaction
+from tallyhouse.sources.buckets import store_bucketed
 from tallyhouse.sources.csv_files import export_table
 from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.publishing import PublishedFolder
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Mart, Staging
-from tallyhouse.streaming import ingest, operations, payments
+from tallyhouse.streaming import ingest, operations, payments, warehouse
 from tallyhouse.streaming.runner import read_feed
 
 _QUERY_MODULES = [
@@ -70,14 +74,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """load only the transaction files that have landed since the last run"""
     landing, staging = Landing(spark, options.landing), Staging(spark, options.staging)
-    ingest.ingest_new_files(landing, staging, options.checkpoint)
+    ingest.ingest_new_files(landing, staging, options.checkpoint, options.null_safe)
 
 
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """export and store the metrics of the day before each run date"""
     staging, mart = Staging(spark, options.staging), Mart(spark, options.mart)
     runs = options.run_date, options.until or options.run_date
-    jobs.backfill_metrics(*staging.read(), mart, *runs, options.base)
+    jobs.backfill_from_staging(staging, mart, *runs, options.base)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -85,7 +89,34 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     landing, staging = Landing(spark, options.landing), Staging(spark, options.staging)
     mart = Mart(spark, options.mart)
     runs = options.run_date, options.until or options.run_date
-    return account_for(jobs.landing_to_metrics(landing, staging, mart, *runs, options.base))
+    if options.checkpoint is None:
+        loads = jobs.landing_to_metrics(
+            landing, staging, mart, *runs, options.base, null_safe=options.null_safe
+        )
+        return account_for(loads)
+    _ingest(spark, options)
+    rates = load.load_rates(landing, staging, load.split_deliveries(landing)[1])
+    jobs.backfill_from_staging(staging, mart, *runs, options.base)
+    return rates.account()
+
+
+def _keep_current(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """take in what is new and correct the current metrics of the days that it touches"""
+    landing, staging = Landing(spark, options.landing), Staging(spark, options.staging)
+    mart = Mart(spark, options.mart)
+    warehouse.keep_current(landing, staging, mart, options.base)
+    return mart.current.read()
+
+
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """describe the columns of landing files, or list one file's records"""
+    look = inspection.read_records if options.records else inspection.inspect_files
+    return look(Landing(spark, options.landing), options.file)
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """mend rejected lines and stage the payments that are still missing"""
+    return recovery.recover_rejected_lines(Staging(spark, options.staging))
 
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -97,9 +128,29 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """gather the small files that late rows have left in some days of staging"""
-    days = days_between(options.first_day, options.last_day)
-    Staging(spark, options.staging).transactions.compact(days)
+    """gather the small files that late rows have left in staging, sorted by sender"""
+    days = options.days and days_between(*options.days)
+    compaction.compact(Staging(spark, options.staging).transactions, options.target_bytes, days)
+
+
+def _sender(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """look up the staged rows that one account sent"""
+    days = options.days and days_between(*options.days)
+    return Staging(spark, options.staging).sent_by(options.account, days)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """list the folders that a table no longer needs, for its owner to expire"""
+    folder = PublishedFolder(spark, options.table)
+    paths = folder.leftovers()
+    sizes = pa.array(map(folder.files.size, paths), pa.int64())
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string()), "bytes": sizes}))
+
+
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> None:
+    """store the staged transactions as a catalog table that is bucketed and sorted by sender"""
+    transactions, _ = Staging(spark, options.staging).read()
+    store_bucketed(transactions, TRANSACTIONS, options.folder, options.name, options.buckets)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *locations: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        added = commands.add_parser(run.__name__.lstrip("_").replace("_", "-"), help=run.__doc__)
         added.set_defaults(run=run, output=None)
         for location in locations:
             added.add_argument(f"--{location}", required=True, metavar="URI")
@@ -137,14 +188,24 @@ def _parser() -> argparse.ArgumentParser:
 
     load_files = command(_load, "landing", "staging")
     load_files.add_argument("--only", choices=["transactions", "rates"])
-    load_files.add_argument("--null-safe", action="store_true", help="let keys with nulls match")
-    command(_ingest, "landing", "staging", "checkpoint")
+    ingest_files = command(_ingest, "landing", "staging", "checkpoint")
     metrics = command(_metrics, "staging", "mart")
     daily = command(_daily, "landing", "staging", "mart")
+    daily.add_argument("--checkpoint", metavar="URI", help="read only new files, as ingest does")
+    current = command(_keep_current, "landing", "staging", "mart")
+    look = command(_inspect, "landing")
+    look.add_argument("--file", metavar="NAME", help="only this delivery")
+    look.add_argument("--records", action="store_true", help="list its distinct records")
+    recover = command(_recover, "staging")
     restate = command(_restate, "batches", "staging", "mart")
     compact = command(_compact, "staging")
-    for end in ("--first-day", "--last-day"):
-        compact.add_argument(end, required=True, type=date.fromisoformat)
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    sender = command(_sender, "staging")
+    sender.add_argument("account", type=int)
+    leftovers = command(_leftovers, "table")
+    bucket = command(_bucket, "staging", "folder")
+    bucket.add_argument("--name", required=True, help="name of the table in the catalog")
+    bucket.add_argument("--buckets", required=True, type=int)
     command(_export, "staging", "folder")
     stream = command(_stream, "feed", "folder")
     stream.add_argument("job", choices=["daily-metrics", *_FEED_JOBS])
@@ -154,12 +215,17 @@ def _parser() -> argparse.ArgumentParser:
     names = sorted(dataset_queries())
     query.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
 
+    for loading in (load_files, ingest_files, daily):
+        loading.add_argument("--null-safe", action="store_true", help="let keys with nulls match")
+    for by_day in (compact, sender):
+        by_day.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"), type=date.fromisoformat)
     for dated in (metrics, daily):
         dated.add_argument("--run-date", required=True, type=date.fromisoformat)
         dated.add_argument("--until", type=date.fromisoformat, help="last run date of a backfill")
-    for converting in (metrics, daily, restate, stream):
+    for converting in (metrics, daily, current, restate, stream):
         converting.add_argument("--base", default=BASE_CURRENCY, help="code of the base currency")
-    for reporting in (load_files, daily, restate, stream, query):
+    reports = load_files, daily, current, look, recover, restate, sender, leftovers, stream, query
+    for reporting in reports:
         reporting.add_argument("--output", metavar="URI", help="new folder for the whole result")
     return parser
 
@@ -170,6 +236,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.run is _stream and options.job == "daily-metrics" and not options.rates:
         parser.error("daily-metrics needs --rates")
+    if options.run is _inspect and options.records and not options.file:
+        parser.error("--records needs --file")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session()
     with scratch_scope(spark):

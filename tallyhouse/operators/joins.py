@@ -12,7 +12,7 @@ _BROADCAST_ROWS = 1_000_000
 # A Bloom filter of this many 64-bit words lets through 3% of the strangers when it holds eight
 # million keys, and half of them when it holds the most that it is used for.
 _FILTER_WORDS = 2**20
-_FILTER_KEYS = 32_000_000
+MAX_SIFTED_KEYS = 32_000_000
 
 
 def lookup(
@@ -80,7 +80,7 @@ def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str])
     Rows with equal keys always end on the same side.
     """
     _check_key_types(rows, wanted, keys)
-    if not _may_broadcast(wanted, n_wanted, _FILTER_KEYS):
+    if not _may_broadcast(wanted, n_wanted, MAX_SIFTED_KEYS):
         return Sifted(rows, rows.limit(0))
     word = F.col("_hash").bitwiseAND(_FILTER_WORDS - 1)
     # A shift uses only the lowest six bits of its count, so this sets three bits from the hash.

@@ -76,18 +76,51 @@ def landing_to_metrics(
     last_run: date | str,
     base: str = BASE_CURRENCY,
     rates_landing: Landing | None = None,
+    null_safe: bool = False,
 ) -> list[Load]:
     """Load staging, then backfill the metrics from it; return the two loads.
 
     Stored metrics are never recomputed, so they wait until both loads have succeeded.
     """
-    loads = load_staging(landing, staging, rates_landing)
-    days = days_between(report_day(first_run), report_day(last_run))
-    transactions = staging.transactions.read_days(days)
-    backfill_metrics(transactions, staging.rates.read(), mart, first_run, last_run, base)
+    loads = load_staging(landing, staging, rates_landing, null_safe)
+    backfill_from_staging(staging, mart, first_run, last_run, base)
     return loads
 
 
+def backfill_from_staging(
+    staging: Staging,
+    mart: Mart,
+    first_run: date | str,
+    last_run: date | str,
+    base: str = BASE_CURRENCY,
+) -> None:
+    """``backfill_metrics`` of the staged rows. Only the days that are reported on are listed."""
+    days = days_between(report_day(first_run), report_day(last_run))
+    backfill_metrics(*staging.read(days), mart, first_run, last_run, base)
+
+
+def metrics_after_insert(inserted: DataFrame, staging: Staging, base: str) -> DataFrame:
+    """The metrics rows that gain a payment when ``inserted`` is staged, as they will be then.
+
+    ``batch_no`` is the last batch to bring one. Only the days that gain are read.
+    """
+    table, columns = staging.transactions, TRANSACTIONS.columns
+    late = inserted.where(is_completed())
+    staged = table.read_days(table.days_of(late)).where(is_completed()).select(columns)
+
+    # A row with a null in its key is inserted even if it is staged already, and then adds nothing.
+    unmatchable = staged.where(~all_present(*TRANSACTIONS.key))
+    first_sights = late.groupBy(columns).agg(F.min("batch_no").alias("batch_no"))
+    gains = (
+        new_rows(first_sights, unmatchable, columns, null_safe=True)
+        .select("currency_code", transaction_day(), "batch_no")
+        .groupBy(metric_key())
+        .agg(F.max("batch_no").alias("batch_no"))
+    )
+    metrics = global_metrics(staged.union(late.select(columns)), staging.rates.read(), base=base)
+    return metrics.join(gains, list(METRICS.key))
+
+
 def restate_metrics(
     batches: DataFrame, staging: Staging, mart: Mart, base: str = BASE_CURRENCY
 ) -> DataFrame:
@@ -100,25 +133,14 @@ def restate_metrics(
     table.recover()
     mart.metrics.recover()
     inserted = plan_merge(batches, table).where("is_new")
-    late = inserted.where(is_completed()).select(TRANSACTIONS.columns)
-    staged = table.read_days(table.days_of(late)).where(is_completed()).select(TRANSACTIONS.columns)
-
-    # A row with a null in its key is inserted even if it is staged already, and then adds nothing.
-    unmatchable = staged.where(~all_present(*TRANSACTIONS.key))
-    gains = new_rows(late, unmatchable, TRANSACTIONS.columns, null_safe=True)
-    affected = gains.select("currency_code", transaction_day()).distinct().select(metric_key())
-
     old = mart.metrics.read().select(
         *METRICS.key,
         F.col("amount_total").alias("old_amount_total"),
         F.col("cnt_transactions").alias("old_cnt_transactions"),
         F.col("cnt_accounts_make_transactions").alias("old_cnt_accounts"),
     )
-    restated = materialize(
-        global_metrics(staged.unionByName(late), staging.rates.read(), base=base)
-        .join(affected, list(METRICS.key), "left_semi")
-        .join(old, list(METRICS.key), "left")
-    )
+    new = metrics_after_insert(inserted, staging, base).select(METRICS.columns)
+    restated = materialize(new.join(old, list(METRICS.key), "left"))
     passing = _set_bad_rows_aside(restated.select(METRICS.columns), mart)
     mart.metrics.upsert(_numbered(passing, mart), METRICS.key)
     table.append(inserted)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import Landing, Preparation
 
 LOADED = "loaded"
 HELD_BACK = "held_back"
@@ -28,8 +28,8 @@ class Files:
     def names(self, *states: str) -> list[str]:
         return [name for name, state in self.states.items() if state in states]
 
-    def lines(self, *states: str) -> DataFrame:
-        return self.landing.lines(self.paths[name] for name in self.names(*states))
+    def lines(self, *states: str, prepare: Preparation = lambda lines: lines) -> DataFrame:
+        return self.landing.lines([self.paths[name] for name in self.names(*states)], prepare)
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,9 @@ class Load:
         """
         one_line, is_new = F.lit(1).alias("data_lines"), F.col("is_new")
         is_rejected = F.col("reason").isNotNull().cast("int").alias("n_rejected")
+        not_loaded = self.files.lines(HELD_BACK, IGNORED, prepare=_without_text)
         entries = [
-            self.files.lines(HELD_BACK, IGNORED).select("source_file", one_line),
+            not_loaded.select("source_file", one_line),
             self.parsed.select("source_file", one_line, is_rejected),
             self.merged.select(
                 "source_file",
@@ -81,3 +82,7 @@ def account_for(loads: Iterable[Load]) -> DataFrame:
 
 def _stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _without_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("raw_line", F.lit(""))

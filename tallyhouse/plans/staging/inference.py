@@ -11,7 +11,7 @@ from tallyhouse.operators.validation import split_lines
 _TYPE_NAMES = {LongType(): "bigint", TimestampNTZType(): "timestamp"}
 
 
-def _fits(text: Column) -> dict[str, Column]:
+def type_tests(text: Column) -> dict[str, Column]:
     """Whether ``text`` is a value of each type, from the narrowest type to the widest."""
     return {
         "bigint": strict_cast(text, LongType()).isNotNull(),
@@ -32,7 +32,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         "source_file", F.posexplode(texts).alias("position", "text")
     )
     text = F.col("text")
-    fits = _fits(text)
+    fits = type_tests(text)
     summary = values.groupBy("source_file", "position").agg(
         F.count(text).alias("n_values"),
         F.count_if(text.isNull()).alias("n_empty"),

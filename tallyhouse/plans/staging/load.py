@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable, Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import RATES, TRANSACTIONS, Declaration
@@ -14,8 +14,14 @@ from tallyhouse.operators.validation import parse_lines
 from tallyhouse.plans.staging.accounting import HELD_BACK, IGNORED, LOADED, Files, Load
 from tallyhouse.plans.staging.merges import merge_batches, merge_rates
 from tallyhouse.session import concurrently
-from tallyhouse.sources.landing import BATCH_FILE, RATES_FILE, Landing, batch_file, batch_number
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.landing import (
+    BATCH_FILE,
+    RATES_FILE,
+    Landing,
+    Preparation,
+    batch_file,
+    batch_number,
+)
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Staging
 
@@ -67,29 +73,13 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def quarantine(parsed: DataFrame, rejects: Table) -> None:
     """Add the lines that cannot be loaded to a reject table, each file and line once."""
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "raw_line", "reason")
-    same_files = None
-    if rejects.folder.exists():
-        names = [name for (name,) in bad.select("source_file").distinct().collect()]
-        same_files = F.col("source_file").isin(names)
-    rejects.insert_new(count_copies(bad), ["source_file", "raw_line"], among=same_files)
+    rejects.insert_new(count_copies(bad), ["source_file", "raw_line"], among="source_file")
 
 
-def parse_once(lines: DataFrame, declaration: Declaration, spark: SparkSession) -> DataFrame:
-    """Parse lines into scratch space for all that follows. Only bad lines keep their text."""
+def parsing(declaration: Declaration) -> Preparation:
+    """Parse lines once, as they are scanned. Only bad lines keep their text."""
     bad_line = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    return materialize(parse_lines(lines, declaration).withColumn("raw_line", bad_line), spark)
-
-
-def stage_transactions(
-    parsed: DataFrame, staging: Staging, null_safe: bool = False, write_id: str | None = None
-) -> DataFrame:
-    """Send parsed ``batch_lines`` to staging or to its rejects; return the merge."""
-    merged, _ = concurrently(
-        staging.spark,
-        lambda: merge_batches(accepted(parsed), staging.transactions, null_safe, write_id),
-        lambda: quarantine(parsed, staging.transaction_rejects),
-    )
-    return merged.withColumn("source_file", batch_file(F.col("batch_no")))
+    return lambda lines: parse_lines(lines, declaration).withColumn("raw_line", bad_line)
 
 
 def load_transactions(
@@ -108,8 +98,14 @@ def load_transactions(
     files = Files(landing, deliveries, triage_batches(deliveries))
     if held_back := files.names(HELD_BACK):
         log.warning("held back behind a missing batch: %s", ", ".join(held_back))
-    parsed = parse_once(batch_lines(files.lines(LOADED)), TRANSACTIONS, staging.spark)
-    return Load(TRANSACTIONS.name, files, parsed, stage_transactions(parsed, staging, null_safe))
+    parsed = batch_lines(files.lines(LOADED, prepare=parsing(TRANSACTIONS)))
+    merged, _ = concurrently(
+        staging.spark,
+        lambda: merge_batches(accepted(parsed), staging.transactions, null_safe),
+        lambda: quarantine(parsed, staging.transaction_rejects),
+    )
+    merged = merged.withColumn("source_file", batch_file(F.col("batch_no")))
+    return Load(TRANSACTIONS.name, files, parsed, merged)
 
 
 def load_rates(
@@ -124,7 +120,7 @@ def load_rates(
     files = Files(landing, deliveries, states)
     if not files.names(LOADED):
         log.warning("%s has no %s", landing.folder, RATES_FILE)
-    parsed = parse_once(files.lines(LOADED), RATES, staging.spark)
+    parsed = files.lines(LOADED, prepare=parsing(RATES))
     merged, _ = concurrently(
         staging.spark,
         lambda: merge_rates(accepted(parsed), staging.rates),

@@ -24,9 +24,7 @@ def plan_merge(batches: DataFrame, table: DailyTable, null_safe: bool = False) -
     return materialize(mark_first_deliveries(rows, stored, KEY, null_safe=null_safe))
 
 
-def merge_batches(
-    batches: DataFrame, table: DailyTable, null_safe: bool = False, write_id: str | None = None
-) -> DataFrame:
+def merge_batches(batches: DataFrame, table: DailyTable, null_safe: bool = False) -> DataFrame:
     """Insert the rows whose key is neither stored nor in an earlier batch; return ``plan_merge``.
 
     Nothing is updated, so the first delivery of a key wins. A key with a null never matches and is
@@ -34,7 +32,7 @@ def merge_batches(
     """
     table.recover()
     planned = plan_merge(batches, table, null_safe)
-    table.append(planned.where("is_new"), write_id)
+    table.append(planned.where("is_new"))
     return planned
 
 
@@ -43,11 +41,16 @@ def merge_delivery(transactions: DataFrame, table: DailyTable, batch_no: int = 1
     return merge_batches(transactions.withColumn("batch_no", F.lit(batch_no)), table)
 
 
+def plan_rates_merge(rates: DataFrame, table: Table) -> DataFrame:
+    """The distinct quotes, marked as by ``plan_merge``."""
+    one_batch = rates.select(*RATES.columns, F.lit(1).alias("batch_no"))
+    return materialize(mark_first_deliveries(one_batch, table.read(), RATES.key))
+
+
 def merge_rates(rates: DataFrame, table: Table) -> DataFrame:
-    """Insert the quotes for new pair-days; return all quotes, marked as by ``plan_merge``."""
+    """Insert the quotes for new pair-days; return ``plan_rates_merge``."""
     table.recover()
-    one_batch = rates.select(*RATES.columns, F.lit(1).alias("batch_no"))
-    planned = materialize(mark_first_deliveries(one_batch, table.read(), RATES.key))
+    planned = plan_rates_merge(rates, table)
     table.append(planned.where("is_new"))
     return planned
 
@@ -112,13 +115,11 @@ class CorrectedTransactions:
         )
 
     def upsert(self, batches: DataFrame) -> None:
-        """Take in numbered batches, rewriting only the days that they touch."""
-        self.table.recover()
-        days = self.table.days_of(batches)
-        stored = sift(self.table.read_days(days), batches, sum(days.values()), KEY)
+        """Take in numbered batches, rewriting only the files in which a row changes."""
+        stored = self.table.locate(batches, KEY)
         merged = (
             batches.select(*BATCH_COLUMNS, F.lit(False).alias("was_staged"))
-            .unionByName(stored.candidates, allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy(*KEY)
             .agg(
                 # Null sorts first: staging loses to any batch, and no amount to any amount.
@@ -128,7 +129,7 @@ class CorrectedTransactions:
             )
             .select(*KEY, "latest.*", "was_staged", "staged_amount")
         )
-        self.table.replace_days(merged, days, kept=stored.others)
+        self.table.revise(stored, merged)
 
     def read(self) -> DataFrame:
         """The corrected rows, each 'inserted', 'updated' or 'kept' in comparison with staging."""

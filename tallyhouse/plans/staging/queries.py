@@ -9,15 +9,16 @@ from tallyhouse.declarations import METRICS, RATES, TRANSACTIONS, Declaration
 from tallyhouse.operators.merge import count_copies, new_rows
 from tallyhouse.operators.validation import Checked, check_rows, parse_lines
 from tallyhouse.plans.metrics.daily import global_metrics
-from tallyhouse.plans.staging import inference, layouts, load, merges
+from tallyhouse.plans.payments import SENDER
+from tallyhouse.plans.staging import inference, inspection, layouts, load, merges, recovery
 from tallyhouse.plans.staging.accounting import LOADED, Files, account_for
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS
 from tallyhouse.session import concurrently
-from tallyhouse.sources import csv_files, dataset
+from tallyhouse.sources import compaction, csv_files, dataset
 from tallyhouse.sources.buckets import store_bucketed
 from tallyhouse.sources.sandbox import Sandbox
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import DailyTable
+from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.tables import DailyTable, empty_frame
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,26 +46,47 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction files as they look without a declaration: header names, inferred types."""
-    return csv_files.scan_inferred(spark, Sandbox(spark, data_dir).land_transaction_files().folder)
+    rows = csv_files.scan_inferred(spark, Sandbox(spark, data_dir).land_transaction_files().folder)
+    return rows if rows.columns else empty_frame(spark, TRANSACTIONS.schema)
+
+
+def inspect_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every archived file by its own header, with the types that they hold."""
+    sandbox = Sandbox(spark, data_dir)
+    transactions, rates = concurrently(
+        spark,
+        lambda: inspection.inspect_files(sandbox.land_transaction_files()),
+        lambda: inspection.inspect_files(sandbox.land_rate_files()),
+    )
+    return transactions.selectExpr("'transaction_lines' AS line_table", "*").union(
+        rates.selectExpr("'rate_lines' AS line_table", "*")
+    )
 
 
 def scan_numbered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the batches that a load would take: those before the first gap."""
-    landing = Sandbox(spark, data_dir).land_transaction_files()
-    paths = landing.deliveries()
-    states = load.triage_batches(paths)
-    return load.batch_lines(Files(landing, paths, load.triage_batches(paths)).lines(LOADED))
+    return load.batch_lines(_transaction_files(spark, data_dir).lines(LOADED))
 
 
 def load_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable lines of those batches as typed rows, ready to be merged."""
-    parsed = parse_lines(scan_numbered_batches(spark, data_dir), TRANSACTIONS)
-    return load.accepted(parsed).select(BATCH_COLUMNS)
+    parsed = _transaction_files(spark, data_dir).lines(LOADED, prepare=load.parsing(TRANSACTIONS))
+    return load.accepted(load.batch_lines(parsed)).select(BATCH_COLUMNS)
 
 
 def parse_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable lines of every transaction file, whatever its name, as typed rows."""
-    return load.typed_rows(Sandbox(spark, data_dir).land_transaction_files().lines(), TRANSACTIONS)
+    landing = Sandbox(spark, data_dir).land_transaction_files()
+    parsed = landing.lines(prepare=load.parsing(TRANSACTIONS))
+    return load.accepted(parsed).select("source_file", *TRANSACTIONS.columns)
+
+
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each line that the load of the numbered files rejects."""
+    sandbox = Sandbox(spark, data_dir)
+    landing, _ = concurrently(spark, sandbox.land_transaction_files, sandbox.restore_transactions)
+    load.load_transactions(landing, sandbox.staging)
+    return recovery.recover_rejected_lines(sandbox.staging)
 
 
 def dedup_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +225,30 @@ def sink_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's files hold once the batches have been merged and staging compacted."""
+    table = _staged_transactions(spark, data_dir)
+    merges.merge_batches(dataset.batches(spark, data_dir), table)
+    files = table.read_days(table.days(), with_file=True).select("transaction_date", "file")
+    before = materialize(files.distinct().withColumnRenamed("file", "old_file"))
+    compaction.compact(table)
+    per_sender = table.read().groupBy("transaction_date", SENDER)
+    return (
+        per_sender.agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
+        .unionByName(before, allowMissingColumns=True)
+        .unionByName(compaction.count_out_of_order(table, table.days()), allowMissingColumns=True)
+        .groupBy("transaction_date")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count(SENDER).alias("n_senders"),
+            F.sum("amount").alias("amount_sum"),
+            F.sum("n_out_of_order").alias("n_out_of_order"),
+            F.count("old_file").alias("files_before"),
+            F.count("file").alias("files_after"),
+        )
+    )
+
+
 def store_bucketed_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all three tables in their bucketed layouts and summarize each sender from there."""
     staged, rates = dataset.transactions(spark, data_dir), dataset.rates(spark, data_dir)
@@ -222,6 +268,12 @@ def sink_bucketed_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def _transaction_files(spark: SparkSession, data_dir: str) -> Files:
+    landing = Sandbox(spark, data_dir).land_transaction_files()
+    paths = landing.deliveries()
+    return Files(landing, paths, load.triage_batches(paths))
+
+
 def _checked_batches(spark: SparkSession, data_dir: str) -> Checked:
     as_delivered = dataset.read_table(spark, data_dir, "transaction_batches")
     return check_rows(as_delivered, TRANSACTIONS, extra=["batch_no"])

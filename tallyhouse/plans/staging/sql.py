@@ -43,24 +43,29 @@ BATCH_NO = r"""
     try_cast(regexp_extract(source_file, '^transactions_batch_([1-9]\d*)\.csv$', 1) AS BIGINT)
 """
 
-PARSED_TRANSACTIONS = f"""(
-    SELECT *, if(is_malformed, 'malformed', {_TOO_LONG}[1]) AS reason
-    FROM (
-        SELECT source_file, raw_line, {BATCH_NO} AS batch_no,
-            f[1] AS operation_id,
-            {_integer("f[2]")} AS account_number_from,
-            {_integer("f[3]")} AS account_number_to,
-            f[4] AS currency_code, f[5] AS country, f[6] AS status, f[7] AS transaction_type,
-            {_integer("f[8]")} AS amount,
-            {_time("f[9]")} AS transaction_dt,
-            f IS NULL
-                OR (f[2] IS NULL) <> (account_number_from IS NULL)
-                OR (f[3] IS NULL) <> (account_number_to IS NULL)
-                OR (f[8] IS NULL) <> (amount IS NULL)
-                OR (f[9] IS NULL) <> (transaction_dt IS NULL) AS is_malformed
-        FROM {_fields("transaction_lines", 9)}
-    )
-)"""
+
+def _parsed_transactions(lines: str) -> str:
+    return f"""(
+        SELECT *, if(is_malformed, 'malformed', {_TOO_LONG}[1]) AS reason
+        FROM (
+            SELECT source_file, raw_line, {BATCH_NO} AS batch_no,
+                f[1] AS operation_id,
+                {_integer("f[2]")} AS account_number_from,
+                {_integer("f[3]")} AS account_number_to,
+                f[4] AS currency_code, f[5] AS country, f[6] AS status, f[7] AS transaction_type,
+                {_integer("f[8]")} AS amount,
+                {_time("f[9]")} AS transaction_dt,
+                f IS NULL
+                    OR (f[2] IS NULL) <> (account_number_from IS NULL)
+                    OR (f[3] IS NULL) <> (account_number_to IS NULL)
+                    OR (f[8] IS NULL) <> (amount IS NULL)
+                    OR (f[9] IS NULL) <> (transaction_dt IS NULL) AS is_malformed
+            FROM {_fields(lines, 9)}
+        )
+    )"""
+
+
+PARSED_TRANSACTIONS = _parsed_transactions("transaction_lines")
 
 _DATE = _typed("f[3]", r"\d{4}-\d\d-\d\d", "DATE")
 _NUMBER = _typed("f[4]", r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", "DOUBLE")
@@ -230,6 +235,104 @@ INFER_FILE_SCHEMAS = rf"""
     )
 """
 
+_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+
+INSPECT_LANDING_FILES = rf"""
+    WITH lines AS (
+        SELECT *, CASE WHEN regexp_full_match(raw_line, '{_FIELD}(?:,{_FIELD})*') THEN [
+            if(x[1] = '"', replace(x[2:-2], '""', '"'), x)
+            FOR x IN regexp_extract_all(raw_line || ',', '({_FIELD}),', 1)
+        ] END AS f
+        FROM (
+            SELECT 'transaction_lines' AS line_table, * FROM transaction_lines
+            UNION ALL SELECT 'rate_lines', * FROM rate_lines
+        )
+        WHERE raw_line <> ''
+    ), headers AS (
+        SELECT line_table, source_file, f AS names FROM lines WHERE line_no = 1 AND f IS NOT NULL
+    ), body AS (
+        SELECT *, coalesce(len(f) = len(names), false) AS is_record
+        FROM lines JOIN headers USING (line_table, source_file) WHERE line_no <> 1
+    ), cells AS (
+        SELECT *, CASE
+            WHEN x = '' THEN NULL
+            WHEN {_integer("x")} IS NOT NULL THEN 1
+            WHEN regexp_full_match(x, '[+-]?\d+(\.\d+)?') THEN 2
+            WHEN {_time("x")} IS NOT NULL THEN 3
+            WHEN {_time("(x || ' 00:00:00')")} IS NOT NULL THEN 4
+            ELSE 5
+        END AS kind
+        FROM (
+            SELECT line_table, source_file, line_no, unnest(f) AS x,
+                generate_subscripts(f, 1) AS column_no
+            FROM (
+                SELECT line_table, source_file, f, min(line_no) AS line_no
+                FROM body WHERE is_record GROUP BY ALL
+            )
+        )
+    )
+    SELECT line_table, source_file, column_no::INTEGER AS column_no, column_name,
+        count(x) AS n_records, coalesce(any_value(n_ragged), 0) AS n_ragged,
+        count(x) - count(kind) AS n_empty,
+        ['bigint', 'double', 'timestamp', 'date', 'string'][
+            first(kind ORDER BY n_alike DESC, kind)
+        ] AS usual_type,
+        count(kind) - coalesce(max(n_alike), 0) AS n_other_type,
+        first(x ORDER BY line_no) FILTER (x <> '') AS first_value
+    FROM (
+        SELECT line_table, source_file, unnest(names) AS column_name,
+            generate_subscripts(names, 1) AS column_no
+        FROM headers
+    )
+    LEFT JOIN (
+        SELECT *, count(kind) OVER (PARTITION BY line_table, source_file, column_no, kind) n_alike
+        FROM cells
+    ) USING (line_table, source_file, column_no)
+    LEFT JOIN (
+        SELECT line_table, source_file, count(*) AS n_ragged
+        FROM body WHERE NOT is_record GROUP BY ALL
+    ) USING (line_table, source_file)
+    GROUP BY line_table, source_file, column_no, column_name
+"""
+
+_NINE_FIELDS = ",".join([_FIELD] * 9)
+
+# An attempt goes through the parser under a name that is its file, its line and its repair.
+_ATTEMPTED_LINES = "(SELECT name AS source_file, 2 AS line_no, mended AS raw_line FROM attempts)"
+
+RECOVER_REJECTED_LINES = f"""
+    WITH rejected AS (
+        SELECT DISTINCT p.source_file, raw_line, batch_no
+        FROM {PARSED_TRANSACTIONS} p JOIN {_FILE_STATES} USING (batch_no)
+        WHERE file_state = 'loaded' AND reason IS NOT NULL
+    ), attempts AS (
+        SELECT *, concat_ws('/', source_file, raw_line, repair) AS name
+        FROM (
+            SELECT *, unnest(['separator', 'extra_fields']) AS repair, unnest([
+                replace(raw_line, ';', ','),
+                regexp_extract(raw_line, '^({_NINE_FIELDS})(,{_FIELD})+$', 1)
+            ]) AS mended
+            FROM rejected
+        )
+    ), repaired AS (
+        SELECT a.source_file, a.raw_line, a.batch_no, repair, {COLUMNS}
+        FROM attempts a JOIN {_parsed_transactions(_ATTEMPTED_LINES)} p ON p.source_file = a.name
+        WHERE reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY a.source_file, a.raw_line ORDER BY repair DESC) = 1
+    ), staged AS ({LOAD_TRANSACTIONS})
+    SELECT source_file, raw_line, repair,
+        CASE
+            WHEN repair IS NULL THEN 'rejected'
+            WHEN EXISTS (FROM staged s WHERE {same_key("r", "s")})
+                OR EXISTS (FROM repaired e WHERE e.batch_no < r.batch_no AND {same_key("r", "e")})
+                THEN 'known'
+            WHEN raw_line > min(raw_line) OVER (PARTITION BY source_file, repair IS NULL, {COLUMNS})
+                THEN 'repeated'
+            ELSE 'inserted'
+        END AS outcome, {COLUMNS}
+    FROM rejected LEFT JOIN repaired r USING (source_file, raw_line)
+"""
+
 CHECK_TABLE_CONTRACT = f"""
     SELECT *, {_TOO_LONG}[1] AS reason, len({_TOO_LONG})::INTEGER AS n_violations
     FROM transaction_batches WHERE n_violations > 0

@@ -29,7 +29,13 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A first look at unknown CSV files: names come from the header and types from the values."""
+    """A quick look at unknown CSV files: names come from the header and types from the values.
+
+    A folder without files gives neither rows nor columns.
+    """
+    listed = spark.read.text(literal_path(path), recursiveFileLookup=True)
+    if not listed.inputFiles():
+        return listed.select()
     reader = spark.read.options(header=True, inferSchema=True, escape='"', recursiveFileLookup=True)
     return reader.csv(literal_path(path))
 

@@ -1,10 +1,11 @@
 """Listing and renaming on any file system that Spark can reach."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
-from py4j.java_gateway import JVMView
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def side_by_side(call: Callable, items: Collection, max_threads: int = 32) -> list:
+    """``call`` for each item, in threads once there are enough calls to pay for them."""
+    n_threads = min(max_threads, len(items) // 16)
+    if n_threads < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(n_threads) as pool:
+        return list(pool.map(call, items))
+
+
 @cache
 def _java_helpers(jvm: JVMView) -> tuple[Callable, Callable, Callable]:
     return (
@@ -27,8 +37,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self.path, self._paths_of, self._as_sequence = _java_helpers(spark._jvm)
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self.hadoop = self.path(location).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self.hadoop = self.path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self.hadoop.exists(self.path(path))
@@ -39,11 +50,30 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """What ``folder`` holds, without the names that Spark's readers skip as hidden."""
-        # Fetching the listing as one string saves several calls into the JVM for each entry.
-        paths = self._paths_of(self.hadoop.listStatus(self.path(folder)))
-        listing = self._as_sequence(paths).mkString("\0")
-        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return self._visible(self.hadoop.listStatus(self.path(folder)), depth=1)
+
+    def leaves(self, folder: str) -> list[str]:
+        """``names``, with ``sub-folder/name`` for each entry of a sub-folder in its place."""
+        nested = self._visible(self.hadoop.globStatus(self.path(f"{literal_path(folder)}/*/*")), 2)
+        parents = {name.partition("/")[0] for name in nested}
+        return sorted([*nested, *set(self.names(folder)).difference(parents)])
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self.hadoop.getContentSummary(self.path(path)).getLength()
+
+    def count_rows(self, parquet_file: str) -> int:
+        """Taken from the file's footer, which needs no Spark job."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        opened = reader.open(self._settings, self.path(parquet_file))
+        try:
+            return opened.getRecordCount()
+        finally:
+            opened.close()
+
+    def delete(self, path: str) -> None:
+        """Only for files and folders that this run has made."""
+        self.hadoop.delete(self.path(path), True)
 
     def make_folder(self, folder: str) -> None:
         if not self.hadoop.mkdirs(self.path(folder)):
@@ -67,3 +97,9 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _visible(self, statuses: JavaObject, depth: int) -> list[str]:
+        # Fetching the listing as one string saves several calls into the JVM for each entry.
+        listing = self._as_sequence(self._paths_of(statuses)).mkString("\0")
+        found = (path.split("/")[-depth:] for path in listing.split("\0") if path)
+        return sorted("/".join(names) for names in found if all(n[0] not in "_." for n in names))

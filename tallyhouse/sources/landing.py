@@ -6,22 +6,27 @@ how a producer hands over more than one machine can write. A folder that Spark n
 holds one record. Names that start with '_' or '.' are uploads in progress and are not seen.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.filesystem import FileSystem, literal_path
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import empty_frame
 
 # Names of the delivered files. Batches count from 1, without leading zeros.
 RATES_FILE = "currencies_history.csv"
+BATCH_NAME = "transactions_batch_{}.csv"
 BATCH_FILE = r"transactions_batch_([1-9][0-9]*)\.csv"
 
 _PARTITION_PREFIX = "source_file="
 _LINES = "source_file string, raw_line string"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A file that cannot be read fails the job, whatever the session's defaults say.
 _READ_OPTIONS = {
@@ -46,13 +51,26 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _located(text: DataFrame) -> DataFrame:
-    """Add each line's physical file, and whether the line is in that file's first split."""
-    return text.select(
-        "value",
-        F.col("_metadata.file_path").alias("part"),
-        (F.col("_metadata.file_block_start") == 0).alias("opens_part"),
-    )
+def delivery_name(file_uri: Column, depth: int) -> Column:
+    """The delivery that a file belongs to, in a landing folder ``depth`` names below its root."""
+    path = F.regexp_replace(file_uri, r"\A[^/]*(?://[^/]*)?/", "")
+    entry = _percent_decoded(F.split(path, "/")[depth])
+    escaped = F.substr(entry, F.lit(len(_PARTITION_PREFIX) + 1))
+    return F.when(entry.startswith(_PARTITION_PREFIX), _percent_decoded(escaped)).otherwise(entry)
+
+
+class Scan(NamedTuple):
+    """What one pass over some physical files found.
+
+    ``lines`` are the non-empty ones after the headers, and their ``order`` sorts a delivery's.
+    ``headers`` has the first line of each ``part``, whatever it says. Both have ``source_file``.
+    """
+
+    lines: DataFrame
+    headers: DataFrame
+
+
+Preparation = Callable[[DataFrame], DataFrame]
 
 
 class Landing:
@@ -72,54 +90,62 @@ class Landing:
             paths[entry if escaped == entry else unquote(escaped)] = f"{self.folder}/{entry}"
         return paths
 
-    def lines(self, paths: Iterable[str] | None = None) -> DataFrame:
-        """``source_file`` and ``raw_line`` of every data line, in these deliveries or in all.
+    def lines(
+        self, paths: Iterable[str] | None = None, prepare: Preparation = lambda lines: lines
+    ) -> DataFrame:
+        """``source_file`` and ``raw_line`` of every data line, in these deliveries or in all."""
+        paths = [self.folder] if paths is None else list(paths)
+        if not paths:
+            return prepare(empty_frame(self.spark, StructType.fromDDL(_LINES)))
+        return self.scan(paths, prepare).lines.drop("order")
 
-        Large files are split over tasks.
-        """
-        patterns = [literal_path(path) for path in ([self.folder] if paths is None else paths)]
-        if not patterns:
-            return empty_frame(self.spark, StructType.fromDDL(_LINES))
-        return self.data_lines(_located(self.spark.read.options(**_READ_OPTIONS).text(patterns)))
-
-    def watch(self) -> DataFrame:
-        """A stream of the files named like a batch; ``data_lines`` takes its micro-batches."""
-        self._require_folder()
-        names = f"{{,{_PARTITION_PREFIX}}}transactions_batch_[1-9]*.csv"
-        # By default Spark overlooks a file that is stamped a week older than the newest.
-        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
-        return _located(reader.text(f"{literal_path(self.folder)}/{names}"))
+    def scan(self, paths: Iterable[str], prepare: Preparation = lambda lines: lines) -> Scan:
+        """Read the files once, into scratch space. Large files are split over tasks.
 
-    def data_lines(self, located: DataFrame) -> DataFrame:
-        """Drop the empty lines of a scan, and the first line of each file whatever it says.
+        ``prepare`` may add columns on the way and empty ``raw_line``, but must keep every row.
 
-        Spark's CSV reader could skip headers in a single pass, but it also swallows lines of
-        blanks, which have to be accounted for. So a pass that parses nothing first finds where each
-        file begins.
+        Spark's CSV reader could skip headers by itself, but it also swallows lines of blanks, which
+        have to be accounted for. So lines are numbered, and since two scans need not number them
+        alike, the headers are looked for among the stored lines.
         """
-        numbered = located.withColumn("position", F.monotonically_increasing_id())
-        parts = (
-            numbered.where("opens_part")
+        text = self.spark.read.options(**_READ_OPTIONS).text(list(map(literal_path, paths)))
+        line = F.col("value")
+        raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        order = F.struct(
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        is_empty = line.isin("", "\r").alias("is_empty")
+        numbered = text.select(raw_line.alias("raw_line"), order.alias("order"), is_empty)
+        stored = materialize(prepare(numbered)).withColumn("part", F.col("order.part"))
+
+        position = F.col("order.position")
+        headers = materialize(
+            stored.where(F.col("order.split") == 0)
             .groupBy("part")
-            .agg(F.min("position").alias("header_position"))
+            .agg(F.min(position).alias("header_position"))
             .withColumn("source_file", self._delivery_name(F.col("part")))
         )
-        line = F.col("value")
-        raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        # One short row per file is less than the listing that Spark holds to plan the scan.
-        return (
-            numbered.join(F.broadcast(parts), "part")
-            .where(F.col("position") != F.col("header_position"))
-            .select("source_file", raw_line.alias("raw_line"))
-            .where(F.col("raw_line") != "")
+        named, is_header = lookup(stored, headers, ["part"]), position == F.col("header_position")
+        columns = ["source_file", *stored.drop("part", "is_empty").columns]
+        return Scan(
+            named.where(~is_header & ~F.col("is_empty")).select(columns),
+            named.where(is_header).select("source_file", "part", "raw_line"),
         )
 
+    def watch(self) -> DataFrame:
+        """A stream of each newly landed batch file's ``batch_no`` and ``length``; none is read."""
+        self._require_folder()
+        names = f"{{,{_PARTITION_PREFIX}}}transactions_batch_[1-9]*.csv"
+        # By default Spark overlooks a file that is stamped a week older than the newest.
+        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
+        files = reader.load(f"{literal_path(self.folder)}/{names}", "binaryFile", _LISTING)
+        batch_no = batch_number(self._delivery_name(F.col("_metadata.file_path")))
+        return files.select(batch_no.alias("batch_no"), "length").dropna()
+
     def _delivery_name(self, file_uri: Column) -> Column:
-        path = F.regexp_replace(file_uri, r"\A[^/]*(?://[^/]*)?/", "")
-        entry = _percent_decoded(F.split(path, "/")[self._files.depth(self.folder)])
-        escaped = F.substr(entry, F.lit(len(_PARTITION_PREFIX) + 1))
-        is_partition = entry.startswith(_PARTITION_PREFIX)
-        return F.when(is_partition, _percent_decoded(escaped)).otherwise(entry)
+        return delivery_name(file_uri, self._files.depth(self.folder))
 
     def _require_folder(self) -> None:
         if not self._files.exists(self.folder):

@@ -2,11 +2,11 @@
 
 Spark's own save modes do not survive a stop: an append can leave half its files behind, and an
 overwrite deletes the old files before the new ones are in place. Here Spark writes a draft beside
-the data. A small note then commits the write, and the files are renamed into place; if that is cut
-short, the next writer finishes it from the note.
+the data. A small note then commits the write, and the files are renamed into place side by side; if
+that is cut short, the next writer finishes it from the note. A folder takes one writer at a time.
 
-Nothing is deleted. Replaced files stay under ``_writes/<id>/replaced`` until their owner expires
-them. A folder takes one writer at a time.
+A run deletes only what it wrote itself. Replaced files from any other run stay under
+``_writes/<id>/replaced``, where ``leftovers`` lists them for their owner.
 """
 
 import json
@@ -16,7 +16,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.filesystem import FileSystem, side_by_side
+
+_written_in_this_run: set[str] = set()
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -28,65 +30,88 @@ class PublishedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._files = FileSystem(spark, self.path)
+        self.files = FileSystem(spark, self.path)
         self._writes = f"{self.path}/_writes"
         self._pending = f"{self._writes}/pending.json"
 
     def exists(self) -> bool:
-        return self._files.exists(self.path)
+        return self.files.exists(self.path)
 
     def names(self) -> list[str]:
         """The published files and sub-folders; none if the folder does not exist yet."""
-        if self._files.exists(self._pending):
-            raise UnfinishedWriteError(
-                f"{self.path} is being written, or its last write stopped; rerun the writing job"
-            )
-        return self._files.names(self.path) if self.exists() else []
+        self._require_settled()
+        return self.files.names(self.path) if self.exists() else []
 
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id has been published."""
-        return self._files.exists(self._receipt(write_id))
+        return self.files.exists(self._receipt(write_id))
+
+    def leftovers(self) -> list[str]:
+        """Folders of replaced files and stopped drafts. While nothing writes, they can all go."""
+        self._require_settled()
+        names = self.files.names(self._writes) if self.files.exists(self._writes) else []
+        return [f"{self._writes}/{name}" for name in names if not name.endswith(".json")]
 
     @contextmanager
     def draft(self, replacing: Iterable[str] = (), write_id: str | None = None) -> Iterator[str]:
         """Yield a path to write to, and publish what is there if the block ends without error.
 
-        ``replacing`` names the entries that make way. Other sub-folders that are in both the draft
-        and the folder are merged.
+        ``replacing`` names the entries, or files within them, that make way. Other sub-folders that
+        are in both the draft and the folder are merged. A write that changes nothing leaves no
+        trace.
         """
         self.recover()
         attempt = uuid.uuid4().hex
-        yield f"{self._writes}/{attempt}/draft"
-        note = {
-            "attempt": attempt,
-            "write_id": write_id or attempt,
-            "replacing": sorted(set(replacing).intersection(self.names())) if replacing else [],
-        }
-        self._files.write_text(f"{self._writes}/{attempt}/note.json", json.dumps(note))
-        self._files.move(f"{self._writes}/{attempt}/note.json", self._pending)
-        self._publish(**note)
+        folder = f"{self._writes}/{attempt}"
+        yield f"{folder}/draft"
+        present = set(self.names())
+        replacing = sorted({name for name in replacing if name.partition("/")[0] in present})
+        drafted = self.files.leaves(f"{folder}/draft")
+        if drafted or replacing:
+            note = {"attempt": attempt, "write_id": write_id or attempt, "replacing": replacing}
+            self.files.write_text(f"{folder}/note.json", json.dumps(note))
+            self.files.move(f"{folder}/note.json", self._pending)
+            self._publish(**note)
+        self._free_own_files(folder, replacing)
+        made = {name.partition("/")[0] for name in drafted} - present.difference(replacing)
+        _written_in_this_run.update(f"{self.path}/{name}" for name in made.union(drafted))
 
     def recover(self) -> None:
         """Finish a write that was committed but not fully published. Only the writer may."""
-        if self._files.exists(self._pending):
-            self._publish(**json.loads(self._files.read_text(self._pending)))
+        if self.files.exists(self._pending):
+            self._publish(**json.loads(self.files.read_text(self._pending)))
 
     def _publish(self, attempt: str, write_id: str, replacing: list[str]) -> None:
         """Move the draft into place. Repeating this after a stop at any point is harmless."""
-        files = self._files
+        files = self.files
         draft, replaced = (f"{self._writes}/{attempt}/{part}" for part in ("draft", "replaced"))
-        if replacing:
-            files.make_folder(replaced)
-            for name in sorted(set(replacing).difference(files.names(replaced))):
+
+        def retire(name: str) -> None:
+            if not files.exists(f"{replaced}/{name}"):
                 files.move(f"{self.path}/{name}", f"{replaced}/{name}")
-        present = set(files.names(self.path))
-        for name in files.names(draft):
-            if name in present:
-                for part in files.names(f"{draft}/{name}"):
-                    files.move(f"{draft}/{name}/{part}", f"{self.path}/{name}/{part}")
-            else:
-                files.move(f"{draft}/{name}", f"{self.path}/{name}")
+
+        parents = {f"{replaced}/{name}".rpartition("/")[0] for name in replacing}
+        side_by_side(files.make_folder, parents)
+        side_by_side(retire, replacing)
+        new_entries = set(files.names(draft)).difference(files.names(self.path))
+        merged = [name for name in files.leaves(draft) if name.partition("/")[0] not in new_entries]
+        arrivals = sorted([*new_entries, *merged])
+        side_by_side(lambda name: files.move(f"{draft}/{name}", f"{self.path}/{name}"), arrivals)
         files.move(self._pending, self._receipt(write_id))
 
+    def _free_own_files(self, folder: str, replacing: list[str]) -> None:
+        files = self.files.leaves(f"{folder}/replaced") if replacing else []
+        retired = {*replacing, *files}
+        own = {name for name in retired if f"{self.path}/{name}" in _written_in_this_run}
+        some = [f"{folder}/draft", *(f"{folder}/replaced/{name}" for name in files if name in own)]
+        side_by_side(self.files.delete, [folder] if own == retired else some)
+        _written_in_this_run.difference_update(f"{self.path}/{name}" for name in own)
+
+    def _require_settled(self) -> None:
+        if self.files.exists(self._pending):
+            raise UnfinishedWriteError(
+                f"{self.path} is being written, or its last write stopped; rerun the writing job"
+            )
+
     def _receipt(self, write_id: str) -> str:
         return f"{self._writes}/done-{write_id}.json"

@@ -1,39 +1,43 @@
 """A private working copy of a dataset, on which its archived deliveries can be replayed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.declarations import RATES, TRANSACTIONS, Declaration
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import concurrently
 from tallyhouse.sources import dataset
 from tallyhouse.sources.landing import Landing
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Mart, Staging
 
 
-def unpack_files(
-    lines: DataFrame, folder: str, declaration: Declaration, lines_per_part: int = 1_000_000
-) -> Landing:
+def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> Landing:
     """Turn archived lines back into a landing folder, every line unchanged.
 
-    A long file comes back as several parts, so that no task writes all of it. Like any physical
-    file, each further part opens with a header.
+    A long file comes back as several parts of up to twice ``lines_per_part``, so that no task
+    writes all of it. Each part opens with the file's header, or with an empty line if it has none.
     """
-    is_header = F.col("line_no") == 1
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    names = ",".join(field.name for field in declaration.file_fields)
-    further_headers = (
-        parted.groupBy("source_file", "part")
-        .agg(F.bool_or(is_header).alias("has_header"))
-        .where(~F.col("has_header"))
-        .select("source_file", "part", F.lit(1).alias("line_no"), F.lit(names).alias("raw_line"))
+    is_header, size = F.col("line_no") == 1, F.count("*")
+    blocked = lines.withColumn("block", F.floor(F.col("line_no") / lines_per_part))
+    own_file = Window.partitionBy("source_file")
+    part = F.floor((F.sum(size).over(own_file.orderBy("block")) - size) / lines_per_part)
+    header = F.max(F.max(F.when(is_header, F.col("raw_line")))).over(own_file)
+    blocks = materialize(
+        blocked.groupBy("source_file", "block").agg(
+            F.format_string("%08d", part).alias("part"),
+            F.coalesce(header, F.lit("")).alias("header"),
+        )
     )
+    parted = lookup(blocked.where(~is_header), blocks, ["source_file", "block"])
+    headers = blocks.selectExpr("source_file", "part", "1 AS line_no", "header AS raw_line")
     (
-        parted.unionByName(further_headers)
+        parted.select(headers.columns)
+        .unionByName(headers.distinct())
         .repartition("source_file", "part")
         .sortWithinPartitions("source_file", "part", ~is_header, "line_no")
         .drop("line_no")
-        .write.option("maxRecordsPerFile", 0)
+        .write.mode("append")
+        .option("maxRecordsPerFile", 0)
         .partitionBy("source_file", "part")
         .text(folder)
     )
@@ -70,11 +74,11 @@ class Sandbox:
 
     def land_transaction_files(self) -> Landing:
         lines = dataset.transaction_lines(self.spark, self.data_dir)
-        return unpack_files(lines, f"{self.folder}/landing/transactions", TRANSACTIONS)
+        return unpack_files(lines, f"{self.folder}/landing/transactions")
 
     def land_rate_files(self) -> Landing:
         lines = dataset.rate_lines(self.spark, self.data_dir)
-        return unpack_files(lines, f"{self.folder}/landing/rates", RATES)
+        return unpack_files(lines, f"{self.folder}/landing/rates")
 
     def land_batches(self) -> str:
         """Lay the typed batches out as Parquet files, one folder per batch, and say where."""

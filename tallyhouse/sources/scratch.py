@@ -29,7 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    files = FileSystem(spark, folder)
+    files.hadoop.deleteOnExit(files.path(folder))
+    spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -61,7 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def _free(spark: SparkSession, folder: str) -> None:
     files = FileSystem(spark, folder)
-    files.hadoop.delete(files.path(folder), True)
+    files.delete(folder)
     files.hadoop.cancelDeleteOnExit(files.path(folder))
 
 

@@ -3,15 +3,18 @@
 import fnmatch
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tallyhouse.operators.joins import sift
+from tallyhouse.operators import joins
+from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.merge import new_rows
 from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.publishing import PublishedFolder
+from tallyhouse.sources.scratch import materialize
 
 # Days are dates or their ISO text; None stands for the rows that have no time.
 Days = Collection[date | str | None]
@@ -32,8 +35,6 @@ class Table:
     that is going to write calls ``recover`` before it reads.
     """
 
-    day_column: str | None = None
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -53,13 +54,16 @@ class Table:
         self.recover()
         self._write(self._arranged(rows), self._own_entries(), write_id)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
+    def insert_new(self, rows: DataFrame, key: Sequence[str], among: str | None = None) -> None:
         """Append the rows whose key is not stored yet; null equals null.
 
-        ``among`` is a condition that every stored match is known to meet, which narrows the scan.
+        ``among`` is a key column with few values in ``rows``; stored rows with others are skipped.
         """
         self.recover()
-        stored = self.read() if among is None else self.read().where(among)
+        stored = self.read()
+        if among and self.folder.names():
+            values = materialize(rows.select(among).distinct())
+            stored = lookup(stored, values, [among], "left_semi", null_safe=True)
         self.append(new_rows(rows, stored, key, null_safe=True))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -84,11 +88,22 @@ class Table:
         self.recover()
         if write_id is None or not self.folder.has_write(write_id):
             with self.folder.draft(replacing, write_id) as draft:
-                arranged.write.parquet(draft, partitionBy=self.day_column)
+                self._save(arranged, draft, may_be_empty=bool(replacing))
+
+    def _save(self, arranged: DataFrame, draft: str, may_be_empty: bool) -> None:
+        arranged.write.parquet(draft)
+        files = self.folder.files
+        # For no rows Spark writes one empty file, which a table that has files can do without.
+        first, *others = (f"{draft}/{name}" for name in files.names(draft))
+        if not (others or may_be_empty or files.count_rows(first)) and self.folder.names():
+            files.delete(first)
 
 
 class DailyTable(Table):
-    """A table with one folder per day of ``time_column``, read back with a ``day_column``."""
+    """A table with one folder per day of ``time_column``, read back with a ``day_column``.
+
+    The rows of each file ascend by ``sort_by``, so that a search by it skips most of the file.
+    """
 
     def __init__(
         self,
@@ -97,11 +112,14 @@ class DailyTable(Table):
         schema: StructType | str,
         time_column: str = "transaction_dt",
         day_column: str = "transaction_date",
+        sort_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
-        self.schema = StructType([*self.schema, StructField(day_column, DateType())])
+        if day_column not in self.schema.names:
+            self.schema = StructType([*self.schema, StructField(day_column, DateType())])
         self.time_column = time_column
         self.day_column = day_column
+        self.sort_by = sort_by
 
     def days(self) -> list[str | None]:
         """The days that are stored."""
@@ -113,43 +131,74 @@ class DailyTable(Table):
         per_day = rows.groupBy(self._day().alias("day")).count()
         return dict(per_day.select(F.col("day").cast("string"), "count").collect())
 
-    def read_days(self, days: Days) -> DataFrame:
+    def file_sizes(self, day: date | str | None) -> dict[str, int]:
+        """The bytes of each file of a stored day, by its path within the table."""
+        files, [folder] = self.folder.files, self._names([day])
+        names = (f"{folder}/{name}" for name in files.names(f"{self.folder.path}/{folder}"))
+        return {name: files.size(f"{self.folder.path}/{name}") for name in names}
+
+    def read_days(self, days: Days, with_file: bool = False) -> DataFrame:
         """The rows of these days. No other day's files are read or even listed."""
-        names = sorted(set(self._names(days)).intersection(self.folder.names()))
-        return self._scan([f"{self.folder.path}/{name}" for name in names])
+        return self.read_files(set(self._names(days)).intersection(self.folder.names()), with_file)
 
-    def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that could share a key with ``rows``. The key must fix the day."""
-        days = self.days_of(rows)
-        return sift(self.read_days(days), rows, sum(days.values()), key).candidates
+    def read_files(self, names: Collection[str], with_file: bool = False) -> DataFrame:
+        """The rows under these paths within the table, and if asked the path of their ``file``."""
+        rows = self._scan([f"{self.folder.path}/{name}" for name in sorted(names)])
+        file = F.substring_index("_metadata.file_path", "/", -2) if names else F.lit("")
+        return rows.withColumn("file", file) if with_file else rows
 
-    def replace_days(
-        self,
-        rows: DataFrame,
-        days: Days,
-        write_id: str | None = None,
-        kept: DataFrame | None = None,
-    ) -> None:
-        """Make ``rows`` and ``kept`` the whole of these days; other days' files are left alone.
+    def read_matching(
+        self, rows: DataFrame, key: Sequence[str], with_file: bool = False
+    ) -> DataFrame:
+        """The stored rows that could share a key with ``rows``. The key must fix the day.
 
-        ``kept`` are rows as read from this table. They are in day order already, so they are copied
-        without a shuffle.
+        Days are sifted from the one with the fewest of ``rows`` upwards, as far as the filter has
+        room. However large a delivery is, the old days that get a few late rows are not shuffled.
         """
-        arranged = self._arranged(rows) if kept is None else self._arranged(rows).unionByName(kept)
-        self._write(arranged, self._names(days), write_id)
-
-    def compact(self, days: Days) -> None:
-        """Rewrite these days in few files; late rows leave many small ones."""
+        sizes = self.days_of(rows)
+        days = sorted(sizes, key=sizes.get)
+        totals = [n for n in accumulate(map(sizes.get, days)) if n <= joins.MAX_SIFTED_KEYS]
+        light, heavy = days[: len(totals)], days[len(totals) :]
+        is_heavy = F.coalesce(self._day().cast("string"), F.lit("")).isin([d or "" for d in heavy])
+        stored = self.read_days(light, with_file)
+        sifted = sift(stored, rows.where(~is_heavy), max(totals, default=0), key).candidates
+        return sifted.unionByName(self.read_days(heavy, with_file)) if heavy else sifted
+
+    def locate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share a key with ``rows``, with their ``file``; null equals null."""
         self.recover()
-        self.replace_days(self.read_days(days), days)
+        candidates, keys = self.read_matching(rows, key, with_file=True), rows.select(*key)
+        return materialize(lookup(candidates, keys.distinct(), key, "left_semi", null_safe=True))
+
+    def revise(self, old: DataFrame, new: DataFrame, write_id: str | None = None) -> None:
+        """Put the distinct rows ``new`` in place of ``old``, which are stored rows with their file.
+
+        Only files that lose a row are rewritten, and their other rows are copied without a shuffle.
+        """
+        columns, file = self.schema.names, F.col("file")
+        changes = materialize(
+            old.unionByName(self._dated(new), allowMissingColumns=True)
+            .groupBy(columns)
+            .agg(F.bool_or(file.isNull()).alias("stays"), F.count(file).alias("n_stored"))
+            .where(~F.col("stays") | (F.col("n_stored") == 0))
+        )
+        leaving = changes.where(~F.col("stays")).select(columns)
+        losses = lookup(old, leaving, columns, "left_semi", null_safe=True).groupBy(file).count()
+        losses = dict(losses.collect())
+        touched = sift(self.read_files(losses), leaving, sum(losses.values()), columns)
+        spared = new_rows(touched.candidates, leaving, columns, null_safe=True)
+        arranged = self._arranged(spared.unionByName(changes.where("stays").select(columns)))
+        self.replace_files(arranged.unionByName(touched.others), losses, write_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """As for any table, but rewriting only the days of ``rows``. The key must fix the day."""
-        self.recover()
-        days = self.days_of(rows)
-        stored = sift(self.read_days(days), rows, sum(days.values()), key)
-        unmatched = new_rows(stored.candidates.drop(self.day_column), rows, key, null_safe=True)
-        self.replace_days(rows.unionByName(unmatched), days, kept=stored.others)
+        """As for any table, but rewriting only the files that change. The key must fix the day."""
+        self.revise(self.locate(rows, key), rows)
+
+    def replace_files(
+        self, rows: DataFrame, names: Collection[str], write_id: str | None = None
+    ) -> None:
+        """Put ``rows``, which have their day, in place of these files: one per task and day."""
+        self._write(rows.select(self.schema.names), list(names), write_id)
 
     def _own_entries(self) -> list[str]:
         return fnmatch.filter(self.folder.names(), f"{self.day_column}=*")
@@ -160,7 +209,13 @@ class DailyTable(Table):
     def _names(self, days: Days) -> list[str]:
         return [f"{self.day_column}={day or _NULL_PARTITION}" for day in days]
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows.withColumn(self.day_column, self._day()))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        dated = super()._arranged(rows.withColumn(self.day_column, self._day()))
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return dated.hint("rebalance", self.day_column)
+        return self._dated(rows).hint("rebalance", self.day_column)
+
+    def _save(self, arranged: DataFrame, draft: str, may_be_empty: bool) -> None:
+        in_order = arranged.sortWithinPartitions(self.day_column, *self.sort_by)
+        in_order.write.parquet(draft, partitionBy=self.day_column)

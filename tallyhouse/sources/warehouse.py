@@ -1,39 +1,55 @@
 """The two layers of the warehouse and the tables in each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.declarations import METRICS, RATES, TRANSACTIONS
-from tallyhouse.sources.tables import DailyTable, Table
+from tallyhouse.sources.tables import DailyTable, Days, Table
 
 REJECTED_LINES = "source_file string, raw_line string, reason string, n_copies bigint"
+_RECOVERIES = "recovery_no int, source_file string, raw_line string, repair string, outcome string"
 
 
 class Staging:
     """Loaded transactions and rates, and the lines that could not be loaded.
 
-    A staged transaction records the ``batch_no`` that brought it, if that is known.
+    Transactions are stored by day, each file sorted by sender. They record the ``batch_no`` that
+    brought them, if that is known. ``recoveries`` tells what became of each rejected line.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         transactions, rates = f"{folder}/{TRANSACTIONS.name}", f"{folder}/{RATES.name}"
-        with_batch = TRANSACTIONS.schema.add("batch_no", "long")
-        self.transactions = DailyTable(spark, transactions, with_batch)
+        with_batch, sender = TRANSACTIONS.schema.add("batch_no", "long"), TRANSACTIONS.sort_by
+        recovered = StructType([*StructType.fromDDL(_RECOVERIES), *TRANSACTIONS.schema])
+        self.transactions = DailyTable(spark, transactions, with_batch, sort_by=[sender])
         self.transaction_rejects = Table(spark, f"{transactions}_rejects", REJECTED_LINES)
+        self.recoveries = Table(spark, f"{transactions}_recoveries", recovered)
         self.rates = Table(spark, rates, RATES.schema)
         self.rate_rejects = Table(spark, f"{rates}_rejects", REJECTED_LINES)
 
-    def read(self) -> tuple[DataFrame, DataFrame]:
-        """Transactions and rates. A folder that was never loaded is taken for a mistyped path."""
-        if not self.transactions.folder.exists():
-            raise FileNotFoundError(f"nothing has been loaded into {self.transactions.folder.path}")
-        return self.transactions.read(), self.rates.read()
+    def read(self, days: Days | None = None) -> tuple[DataFrame, DataFrame]:
+        """The transactions, of all days or of these, and the rates.
+
+        A folder that was never loaded is taken for a mistyped path.
+        """
+        table = self.transactions
+        if not table.folder.exists():
+            raise FileNotFoundError(f"nothing has been loaded into {table.folder.path}")
+        return table.read() if days is None else table.read_days(days), self.rates.read()
+
+    def sent_by(self, account: int, days: Days | None = None) -> DataFrame:
+        """One sender's rows. The files' statistics lead the scan to the pages that hold them."""
+        transactions, _ = self.read(days)
+        return transactions.where(F.col(TRANSACTIONS.sort_by) == account)
 
 
 class Mart:
     """The daily metrics, the metric rows that broke their declaration, and the CSV exports.
 
-    A metrics row records the number of the load that wrote it, counted from 1.
+    A metrics row records the number of the load that wrote it, counted from 1, and keeps its first
+    values. ``current`` has the same metrics kept up to date, with the last file that changed each.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,4 +57,7 @@ class Mart:
         metrics = f"{folder}/{METRICS.name}"
         self.metrics = Table(spark, metrics, METRICS.schema.add("load_no", "integer"))
         self.rejects = Table(spark, f"{metrics}_rejects", METRICS.schema.add("reason", "string"))
+        traced = METRICS.schema.add("last_changed_by", "string")
+        self.current = Table(spark, f"{metrics}_current", traced)
+        self.checkpoint = f"{folder}/checkpoint"
         self.exports = f"{folder}/exports"

@@ -1,25 +1,68 @@
 """Taking newly landed transaction files into staging, each file once."""
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.declarations import TRANSACTIONS
-from tallyhouse.plans.staging.load import batch_lines, parse_once, stage_transactions
-from tallyhouse.sources.landing import Landing
+from tallyhouse.plans.staging.load import accepted, batch_lines, parsing, quarantine
+from tallyhouse.plans.staging.merges import plan_merge
+from tallyhouse.session import concurrently
+from tallyhouse.sources.landing import BATCH_NAME, Landing
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Staging
 from tallyhouse.streaming.runner import run_available
 
 
-def ingest_new_files(landing: Landing, staging: Staging, checkpoint: str) -> None:
+def ingest_new_files(
+    landing: Landing,
+    staging: Staging,
+    checkpoint: str,
+    null_safe: bool = False,
+    bytes_per_write: int = 2**39,
+    before_insert: Callable[[DataFrame], None] = lambda rows: None,
+) -> None:
     """Load the batches that have landed since the last run with this ``checkpoint``.
 
     Lines are checked and merged as by the daily load, but a file is never read again and a missing
     number holds nothing back. Among the files of one run the lower number wins a key; between runs
     the earlier run does. Staging itself is the memory of keys, so no row is too late. A delivery
     must appear under its name only once it is complete.
+
+    A backlog is worked off in ascending order, about ``bytes_per_write`` at a time, so a stop loses
+    only that much work. ``before_insert`` is shown the rows of each write first, and is shown them
+    again if the run stops before they are staged.
     """
+    table = staging.transactions
+
+    def stage(paths: list[str], write_id: str) -> None:
+        parsed = batch_lines(landing.lines(paths, parsing(TRANSACTIONS)))
+        planned, _ = concurrently(
+            staging.spark,
+            lambda: plan_merge(accepted(parsed), table, null_safe),
+            lambda: quarantine(parsed, staging.transaction_rejects),
+        )
+        before_insert(planned.where("is_new"))
+        table.append(planned.where("is_new"), write_id)
 
-    def take_in(lines: DataFrame, write_id: str) -> None:
-        parsed = parse_once(batch_lines(landing.data_lines(lines)), TRANSACTIONS, staging.spark)
-        stage_transactions(parsed, staging, write_id=write_id)
+    def take_in(files: DataFrame, write_id: str) -> None:
+        table.recover()
+        sizes, paths = dict(files.groupBy("batch_no").sum("length").collect()), landing.deliveries()
+        done = max((n for n in sizes if table.folder.has_write(f"{write_id}-{n}")), default=0)
+        for numbers in _instalments({n: sizes[n] for n in sizes if n > done}, bytes_per_write):
+            with scratch_scope(staging.spark):
+                stage([paths[BATCH_NAME.format(n)] for n in numbers], f"{write_id}-{numbers[-1]}")
 
     run_available(landing.watch(), checkpoint, take_in)
+
+
+def _instalments(sizes: dict[int, int], min_bytes: int) -> Iterator[list[int]]:
+    numbers, n_bytes = [], 0
+    for number in sorted(sizes):
+        numbers.append(number)
+        n_bytes += sizes[number]
+        if n_bytes >= min_bytes:
+            yield numbers
+            numbers, n_bytes = [], 0
+    if numbers:
+        yield numbers

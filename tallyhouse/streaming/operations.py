@@ -12,7 +12,8 @@ from tallyhouse.functions.payments import (
     status_rank,
 )
 from tallyhouse.functions.times import minutes_interval
-from tallyhouse.operators.joins import sift
+from tallyhouse.operators.joins import lookup, sift
+from tallyhouse.operators.merge import new_rows
 from tallyhouse.operators.time_windows import first_match_within
 from tallyhouse.plans.operations.lifecycle import status_rows
 from tallyhouse.session import concurrently
@@ -28,7 +29,7 @@ class OperationState(FeedJob):
 
     An operation's rows can be any time apart, so it is looked up in Spark's state store rather than
     by day. The table files it for good under the day on which it was first met, and a micro-batch
-    rewrites only the days of its own operations.
+    rewrites only the files that hold an operation which it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,9 +47,9 @@ class OperationState(FeedJob):
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
-        # Every micro-batch opens every store, so one per core is best. The first run fixes their
-        # number for good, though, and a cluster that grows on demand starts with next to no cores.
-        if self.spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        # The first run fixes the number of stores for good. A cluster may grow, and keeps its
+        # number of shuffle partitions; one machine is best served by a store per core.
+        if self.spark.sparkContext.master.startswith("local"):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
         return settings
@@ -109,23 +110,26 @@ class SettlementTimeouts(FeedJob):
         self.outcomes.recover()
         self.settlements.recover()
         events = materialize(batch.distinct(), self.spark)
-        n_events = events.count()
+        n_events, ids = events.count(), events.select("operation_id").distinct()
         queued_days, outcome_days = self._days_around(events)
 
-        # Both tables are sifted alike, so a queued row that is settled anew has all its outcomes.
-        stored, known = (
-            sift(table.read_days(days), events, n_events, ["operation_id"])
-            for table, days in ((self.settlements, queued_days), (self.outcomes, outcome_days))
+        def concerned(rows: DataFrame) -> DataFrame:
+            candidates = sift(rows, events, n_events, ids.columns).candidates
+            return materialize(lookup(candidates, ids, ids.columns, "left_semi"))
+
+        stored, known = concurrently(
+            self.spark,
+            lambda: concerned(self.settlements.read_days(queued_days, with_file=True)),
+            lambda: concerned(self.outcomes.read_days(outcome_days).select(events.columns)),
         )
         new_queued = events.where(has_status(QUEUED)).drop("status")
-        queued = new_queued.union(stored.candidates.select("operation_id", "queued_at"))
-        new_outcomes = events.where(has_status(DONE, BLOCKED))
-        outcomes = known.candidates.select(events.columns).unionByName(new_outcomes)
-        settled = self._settle(queued, outcomes)
+        queued = new_queued.union(stored.select("operation_id", "queued_at"))
+        outcomes = events.where(has_status(DONE, BLOCKED))
+        settled = self._settle(queued, known.unionByName(outcomes))
         concurrently(
             self.spark,
-            lambda: self.settlements.replace_days(settled, queued_days, write_id, stored.others),
-            lambda: self.outcomes.append(new_outcomes, write_id),
+            lambda: self.settlements.revise(stored, settled, write_id),
+            lambda: self.outcomes.append(new_rows(outcomes, known, known.columns), write_id),
         )
 
     def result(self) -> DataFrame:

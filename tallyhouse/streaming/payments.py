@@ -15,13 +15,14 @@ from tallyhouse.functions.payments import (
     transaction_day,
 )
 from tallyhouse.functions.times import minutes_interval
-from tallyhouse.operators.joins import sift
+from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.merge import new_rows
 from tallyhouse.operators.time_windows import merge_sessions
 from tallyhouse.plans.metrics import daily
 from tallyhouse.plans.payments import CURRENCY_DAY, SENDER
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import DailyTable, Days, Table
+from tallyhouse.sources.tables import DailyTable, Table
 from tallyhouse.streaming.runner import FeedJob
 
 
@@ -50,21 +51,24 @@ class FirstSightJob(FeedJob):
 
     def update(self, batch: DataFrame, write_id: str) -> None:
         self.seen.recover()
-        days = self.seen.days_of(batch)
-        known = sift(self.seen.read_days(days), batch, sum(days.values()), TRANSACTIONS.columns)
-        unseen = new_rows(batch.distinct(), known.candidates, TRANSACTIONS.columns, null_safe=True)
+        known = self.seen.read_matching(batch, TRANSACTIONS.columns)
+        unseen = new_rows(batch.distinct(), known, TRANSACTIONS.columns, null_safe=True)
         fresh = materialize(unseen, self.spark)
-        # Rows are marked as seen last, so a stop before that finds the same ones fresh again.
-        self.add(fresh, days, write_id)
-        self.seen.append(fresh, write_id)
+        if not fresh.isEmpty():
+            # Rows are marked as seen last, so a stop before that finds the same ones fresh again.
+            self.add(fresh, write_id)
+            self.seen.append(fresh, write_id)
 
     @abstractmethod
-    def add(self, fresh: DataFrame, days: Days, write_id: str) -> None:
-        """Add rows that are not in ``seen``, all of them on ``days``, in one write with this id."""
+    def add(self, fresh: DataFrame, write_id: str) -> None:
+        """Add rows that are not in ``seen``, at most once for this id."""
 
 
 class DailyMetrics(FirstSightJob):
-    """The daily metrics, with every day that a micro-batch touches brought up to date."""
+    """The daily metrics. Fresh rows are added to running totals, and no day is summed up again.
+
+    The totals are in each payment's own currency, and ``senders`` tells who is counted in them.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, rates: DataFrame, base: str = BASE_CURRENCY
@@ -73,18 +77,38 @@ class DailyMetrics(FirstSightJob):
         self.rates = rates
         self.base = base
         self.metrics = Table(spark, f"{folder}/metrics", METRICS.schema)
+        key = "currency_code string, transaction_date date"
+        sums = "amount_total double, cnt_transactions bigint, cnt_accounts_make_transactions bigint"
+        self.totals = Table(spark, f"{folder}/totals", f"{key}, {sums}")
+        self.senders = DailyTable(
+            spark, f"{folder}/senders", f"{SENDER} bigint, {key}", "transaction_date"
+        )
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_completed() & all_present("currency_code", "transaction_dt"))
 
-    def add(self, fresh: DataFrame, days: Days, write_id: str) -> None:
-        self.metrics.recover()
-        payments = self.seen.read_days(days).unionByName(fresh.select("*", transaction_day()))
-        totals = daily.over_senders(daily.sender_totals(payments, CURRENCY_DAY), CURRENCY_DAY)
-        is_touched = F.col("date_update").cast("string").isin(list(days))
-        other_days = self.metrics.read().where(~is_touched)
-        updated = daily.as_metrics(totals, self.rates, self.base)
-        self.metrics.replace(other_days.unionByName(updated), write_id)
+    def add(self, fresh: DataFrame, write_id: str) -> None:
+        self.totals.recover()
+        self.senders.recover()
+        payments, key = fresh.select("*", transaction_day()), self.senders.schema.names
+        counted = self.senders.read_matching(payments, key).withColumn("is_counted", F.lit(True))
+        per_sender = lookup(daily.sender_totals(payments, CURRENCY_DAY), counted, key, "left")
+        per_sender, is_newcomer = materialize(per_sender), F.col("is_counted").isNull()
+        accounts = "cnt_accounts_make_transactions"
+        totals = (
+            per_sender.withColumn(accounts, is_newcomer.cast("long"))
+            .unionByName(self.totals.read(), allowMissingColumns=True)
+            .groupBy(CURRENCY_DAY)
+            .agg(*daily.summed_totals(), F.sum(accounts).alias(accounts))
+        )
+        # Senders are recorded only once they are in the totals.
+        self.totals.replace(totals, write_id)
+        metrics = daily.as_metrics(self.totals.read(), self.rates, self.base)
+        concurrently(
+            self.spark,
+            lambda: self.senders.append(per_sender.where(is_newcomer)),
+            lambda: self.metrics.replace(metrics),
+        )
 
     def result(self) -> DataFrame:
         return self.metrics.read()
@@ -96,29 +120,28 @@ class BlockedShare(FirstSightJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, currency_code string, n_done bigint, n_blocked bigint"
-        self.windows = Table(spark, f"{folder}/windows", schema)
+        self.windows = DailyTable(spark, f"{folder}/windows", schema, "window_start", "start_date")
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(has_status(DONE, BLOCKED) & all_present("transaction_dt"))
 
-    def add(self, fresh: DataFrame, days: Days, write_id: str) -> None:
-        self.windows.recover()
-        increments = fresh.select(
+    def add(self, fresh: DataFrame, write_id: str) -> None:
+        key = ["window_start", "currency_code"]
+        sums = [F.sum(name).alias(name) for name in ("n_done", "n_blocked")]
+        in_windows = fresh.select(
             F.window("transaction_dt", "1 hour", "15 minutes")["start"].alias("window_start"),
             "currency_code",
             has_status(DONE).cast("long").alias("n_done"),
             has_status(BLOCKED).cast("long").alias("n_blocked"),
         )
-        counts = (
-            increments.unionByName(self.windows.read())
-            .groupBy("window_start", "currency_code")
-            .agg(F.sum("n_done").alias("n_done"), F.sum("n_blocked").alias("n_blocked"))
-        )
-        self.windows.replace(counts, write_id)
+        increments = materialize(in_windows.groupBy(key).agg(*sums))
+        stored = self.windows.locate(increments, key)
+        counts = increments.unionByName(stored.select(increments.columns)).groupBy(key).agg(*sums)
+        self.windows.revise(stored, counts, write_id)
 
     def result(self) -> DataFrame:
         share = F.col("n_blocked") / (F.col("n_done") + F.col("n_blocked"))
-        return self.windows.read().withColumn("blocked_share", share)
+        return self.windows.read().drop("start_date").withColumn("blocked_share", share)
 
 
 class SenderSessions(FirstSightJob):
@@ -136,30 +159,32 @@ class SenderSessions(FirstSightJob):
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_completed() & all_present("transaction_dt"))
 
-    def add(self, fresh: DataFrame, days: Days, write_id: str) -> None:
+    def add(self, fresh: DataFrame, write_id: str) -> None:
         self.sessions.recover()
-        end_days = {*days, *self._end_days_of_sessions_reaching(days)}
         moments = fresh.select(
             SENDER,
             F.col("transaction_dt").alias("session_start"),
             F.col("transaction_dt").alias("session_end"),
             F.lit(1).alias("n_rows"),
         )
-        spans = moments.unionByName(self.sessions.read_days(end_days).drop("end_date"))
-        merged = merge_sessions(spans, [SENDER], self.gap_minutes)
-        self.sessions.replace_days(merged, end_days, write_id)
+        stored = materialize(self._sessions_within_reach(moments))
+        spans = moments.unionByName(stored.select(moments.columns))
+        self.sessions.revise(stored, merge_sessions(spans, [SENDER], self.gap_minutes), write_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("end_date")
 
-    def _end_days_of_sessions_reaching(self, days: Days) -> Days:
-        """Where the sessions are stored that a row on one of ``days`` could join."""
-        if not days or not self.sessions.days():
-            return []
-        gap = minutes_interval(self.gap_minutes)
+    def _sessions_within_reach(self, moments: DataFrame) -> DataFrame:
+        """The sessions of these rows' senders that a row on one of their days could join."""
+        days, gap = self.sessions.days_of(moments), minutes_interval(self.gap_minutes)
         dates = F.lit(list(days)).cast("array<date>")
         reach = F.sequence(
             (F.col("session_start") - gap).cast("date"), (F.col("session_end") + gap).cast("date")
         )
-        recent = self.sessions.read().where(F.col("end_date") >= F.date_sub(F.array_min(dates), 1))
-        return self.sessions.days_of(recent.where(F.arrays_overlap(reach, dates)))
+        near = (
+            self.sessions.read_days(self.sessions.days(), with_file=True)
+            .where(F.col("end_date") >= F.date_sub(F.array_min(dates), 1))
+            .where(F.arrays_overlap(reach, dates))
+        )
+        candidates = sift(near, moments, sum(days.values()), [SENDER]).candidates
+        return lookup(candidates, moments.select(SENDER).distinct(), [SENDER], "left_semi")

@@ -11,8 +11,9 @@ from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS
 from tallyhouse.session import concurrently
 from tallyhouse.sources import dataset
-from tallyhouse.sources.sandbox import Sandbox
-from tallyhouse.streaming import ingest
+from tallyhouse.sources.landing import RATES_FILE, batch_number
+from tallyhouse.sources.sandbox import Sandbox, unpack_files
+from tallyhouse.streaming import ingest, warehouse
 from tallyhouse.streaming.operations import OperationState, SettlementTimeouts
 from tallyhouse.streaming.payments import (
     BlockedShare,
@@ -32,6 +33,19 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.where(F.col("batch_no").isNotNull()).select(BATCH_COLUMNS)
 
 
+def keep_warehouse_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current metrics after three runs: two halves of the batches, and then the rates."""
+    sandbox = Sandbox(spark, data_dir)
+    concurrently(spark, sandbox.restore_transactions, sandbox.restore_rates)
+    lines, number = dataset.transaction_lines(spark, data_dir), batch_number(F.col("source_file"))
+    half = (lines.select("source_file").distinct().agg(F.max(number)).first()[0] or 0) // 2
+    quotes = dataset.rate_lines(spark, data_dir).where(F.col("source_file") == RATES_FILE)
+    for delivery in (lines.where(number <= half), lines.where(number > half), quotes):
+        landing = unpack_files(delivery, f"{sandbox.folder}/landing")
+        warehouse.keep_current(landing, sandbox.staging, sandbox.mart)
+    return sandbox.mart.current.read()
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics of the arriving batches."""
     return _replay(spark, data_dir, partial(DailyMetrics, rates=dataset.rates(spark, data_dir)))

@@ -1,13 +1,33 @@
 """What the streaming queries end with, in DuckDB SQL."""
 
-from tallyhouse.plans.sql import COLUMNS, completed, events, metrics
-from tallyhouse.plans.staging.sql import PARSED_TRANSACTIONS, inserted
+from tallyhouse.plans.sql import COLUMNS, completed, converted, events, metrics
+from tallyhouse.plans.staging.sql import LOAD_RATES, PARSED_TRANSACTIONS, inserted
 
 _EVENTS = events("transaction_batches")
 _NUMBERED_ROWS = f"(FROM {PARSED_TRANSACTIONS} WHERE reason IS NULL AND batch_no IS NOT NULL)"
 
 INGEST_NEW_FILES = f"FROM {inserted(_NUMBERED_ROWS)}"
 
+KEEP_WAREHOUSE_CURRENT = f"""
+    WITH staged AS (SELECT 0 AS batch_no, * FROM stg_transactions UNION ALL ({INGEST_NEW_FILES})),
+    rates AS ({LOAD_RATES}),
+    by_payments AS (
+        SELECT transaction_dt::DATE AS date_update, currency_code AS currency_from,
+            'transactions_batch_' || nullif(max(first_batch), 0) || '.csv' AS batch_file
+        FROM (SELECT {COLUMNS}, min(batch_no) AS first_batch FROM staged GROUP BY ALL)
+        WHERE status = 'done' AND account_number_from > 0 GROUP BY ALL
+    ),
+    by_quotes AS (
+        SELECT DISTINCT transaction_date AS date_update, currency_code AS currency_from,
+            'currencies_history.csv' AS rates_file
+        FROM (FROM {converted("staged", "rates")} EXCEPT FROM {converted("staged")})
+    )
+    SELECT m.*, coalesce(rates_file, batch_file) AS last_changed_by
+    FROM {metrics("staged", "rates")} m
+    LEFT JOIN by_payments USING (date_update, currency_from)
+    LEFT JOIN by_quotes USING (date_update, currency_from)
+"""
+
 STREAM_DAILY_METRICS = f"FROM {metrics('transaction_batches')}"
 
 STREAM_DEDUP_TRANSACTIONS = f"SELECT DISTINCT {COLUMNS} FROM transaction_batches"

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -124,6 +124,17 @@ def land(folder: Path, name: str, lines: Iterable[str], ending: str = "\n") -> N
     (folder / name).write_bytes("".join(line + ending for line in ["header", *lines]).encode())
 
 
+def data_files(folder: Path) -> set[str]:
+    """The published Parquet files of all tables under ``folder``."""
+    paths = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {str(path) for path in paths if "_writes" not in path.parts}
+
+
+def another_run() -> AbstractContextManager:
+    """What is written inside the block counts as the work of a different process."""
+    return mock.patch("tallyhouse.sources.publishing._written_in_this_run", set())
+
+
 class Stop(Exception):
     """Stands for the process being killed."""
 

@@ -47,7 +47,7 @@ def test_a_day_in_separate_steps(spark, run, tmp_path):
 
     run("ingest --landing /in --staging /stg --checkpoint /log")
     run("load --only rates --landing /in --staging /stg --output /account")
-    run("compact --staging /stg --first-day 2022-10-01 --last-day 2022-10-02")
+    run("compact --staging /stg --days 2022-10-01 2022-10-02")
     run("metrics --staging /stg --mart /mart --run-date 2022-10-01 --until 2022-10-03")
 
     assert pq.read_table(tmp_path / "account")["n_inserted"].to_pylist() == [1]
@@ -55,6 +55,39 @@ def test_a_day_in_separate_steps(spark, run, tmp_path):
     assert rows_of(metrics) == [(date(2022, 10, 1), "430", 100.0, 1, 1.0, 1, 1)]
 
 
+@pytest.mark.parametrize("mode", ["--null-safe", "--checkpoint /log"])
+def test_the_next_day_adds_no_row_again(spark, run, tmp_path, mode):
+    daily = f"daily --landing /in --staging /stg --mart /mart {mode} --run-date"
+    land(tmp_path / "in", "currencies_history.csv", [f"430,450,2022-10-0{n},0.5" for n in (1, 2)])
+    land(tmp_path / "in", "transactions_batch_1.csv", [csv_line(payment(id=None))])
+    run(f"{daily} 2022-10-02")
+    if "checkpoint" in mode:
+        land(tmp_path / "in", "transactions_batch_1.csv", [csv_line(payment(id="never read"))])
+    land(tmp_path / "in", "transactions_batch_2.csv", [csv_line(payment(at="2022-10-02"))])
+    run(f"{daily} 2022-10-03")
+
+    for table in ("stg/stg_transactions", "mart/global_metrics"):
+        assert spark.read.parquet(str(tmp_path / table)).count() == 2
+
+
+def test_looking_after_the_warehouse(spark, run, tmp_path):
+    def result(command: str, column: str) -> list:
+        run(f"{command} --output /{command.split()[0]}")
+        return pq.read_table(tmp_path / command.split()[0])[column].to_pylist()
+
+    lines = [csv_line(payment()), csv_line(payment(id="mended", sender=5)).replace(",", ";")]
+    land(tmp_path / "in", "transactions_batch_1.csv", lines)
+    land(tmp_path / "in", "currencies_history.csv", ["430,450,2022-10-01,0.5"])
+
+    assert result("inspect --landing /in --file transactions_batch_1.csv", "n_ragged") == [1]
+    assert result("keep-current --landing /in --staging /stg --mart /mart", "amount_total") == [100]
+    assert result("recover --staging /stg", "outcome") == ["inserted"]
+    assert result("sender 5 --staging /stg", "operation_id") == ["mended"]
+    assert result("leftovers --table /stg/stg_transactions", "path") == []
+    run("bucket --staging /stg --folder /buckets --name by_sender --buckets 2")
+    assert spark.table("by_sender").count() == 2
+
+
 def test_a_query_is_written_whole(spark, rough_dir, tmp_path):
     main(["query", "dedup_batch_rows", "--data", rough_dir, "--output", str(tmp_path / "result")])
     n_rows = pq.read_metadata(f"{rough_dir}/transaction_batches.parquet").num_rows

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
 from tallyhouse.plans.staging import load
 from tallyhouse.plans.staging.accounting import account_for
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import Landing, delivery_name
 from tallyhouse.sources.sandbox import unpack_files
 from tallyhouse.sources.warehouse import Staging
 from tests.rough_data import csv_line
@@ -143,12 +144,60 @@ def test_only_the_first_line_of_a_split_file_is_a_header(folder, landing, config
     assert_same_rows(landing.lines(), [*expected, ("blank first", "kept")])
 
 
+def test_files_are_read_once_so_that_other_splits_cannot_move_a_header(folder, landing, configure):
+    files = {batch(n): [f"line {n}.{line_no}" for line_no in range(200)] for n in range(1, 7)}
+    for name, lines in files.items():
+        land(folder, name, lines)
+
+    configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0})
+    scanned = landing.lines()
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    for name in files:
+        land(folder, name, ["changed since"])
+
+    assert_same_rows(scanned, [(name, text) for name, lines in files.items() for text in lines])
+
+
+@pytest.mark.parametrize(
+    "uri, depth, name",
+    [
+        ("s3a://bucket/transactions_batch_1.csv", 0, batch(1)),
+        ("s3a://bucket/in/2022/transactions_batch_2.csv/part-0.csv", 2, batch(2)),
+        ("hdfs://namenode:8020/in/a%20b+c.csv", 1, "a b+c.csv"),
+        ("abfss://files@account.example/in/source_file=x%253Ay/part=0/p.txt", 1, "x:y"),
+        ("file:///in/notes", 1, "notes"),
+        ("file:/in/notes", 1, "notes"),
+    ],
+)
+def test_deliveries_are_named_alike_on_any_store(spark, uri, depth, name):
+    assert spark.range(1).select(delivery_name(F.lit(uri), depth)).first()[0] == name
+
+
+def test_a_load_through_a_file_system_that_only_spark_can_open(spark, tmp_path, configure):
+    land(tmp_path / "in", batch(1), [line(), "bad"])
+    configure({"fs.viewfs.mounttable.remote.link./data": tmp_path.as_uri()})
+    remote = Staging(spark, "viewfs://remote/data/staging")
+
+    done = load.load_transactions(Landing(spark, "viewfs://remote/data/in"), remote)
+
+    assert rows_of(done.account()) == [("stg_transactions", batch(1), "loaded", 2, 1, 0, 0, 1)]
+    assert staged(remote) == [payment()]
+
+
+def test_widely_numbered_lines_stay_in_one_file(spark, tmp_path):
+    archived = [("sparse", n * 10**7 + 1, f"line {n}") for n in range(40)]
+    lines = frame(spark, archived, "source_file string, line_no bigint, raw_line string")
+    unpack_files(lines, str(tmp_path))
+    [file] = tmp_path.rglob("part-*.txt")
+    assert file.read_text().splitlines() == [text for *_, text in archived]
+
+
 def test_archived_files_come_back_line_for_line_in_any_number_of_parts(spark, tmp_path):
     texts = ["#x", " ", 'a"b', "a\rb", "\ufeffx", "a\\", "x", "x"]
     archived = [("_odd/name:%", no, text) for no, text in enumerate(["header", *texts], start=1)]
     lines = frame(spark, archived, "source_file string, line_no bigint, raw_line string")
 
-    landing = unpack_files(lines, str(tmp_path / "files"), TRANSACTIONS, lines_per_part=3)
+    landing = unpack_files(lines, str(tmp_path / "files"), lines_per_part=2)
 
     assert len(list(tmp_path.rglob("part-*.txt"))) == 4
     assert list(landing.deliveries()) == ["_odd/name:%"]

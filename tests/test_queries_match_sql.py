@@ -86,6 +86,7 @@ def test_with_hot_and_ordinary_keys_side_by_side(spark, configure, rough_dir):
 def test_only_open_ended_queries_go_without_sql():
     assert {name for name in QUERIES if not sql_of(name)} == {
         "scan_csv",
+        "compact_staging",
         "account_rank",
         "account_communities",
         "approx_active_accounts",

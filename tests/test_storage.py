@@ -16,12 +16,14 @@ from tallyhouse.plans.staging.queries import scan_csv
 from tallyhouse.sources import csv_files, dataset
 from tallyhouse.sources.buckets import store_bucketed
 from tallyhouse.sources.publishing import PublishedFolder, UnfinishedWriteError
-from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
+from tallyhouse.sources.scratch import advance, materialize, scratch_scope, shared_folder
 from tallyhouse.sources.tables import DailyTable
 from tests.rough_data import rough_payments
 from tests.support import (
     Stop,
+    another_run,
     assert_same_rows,
+    data_files,
     final_plan,
     payment,
     rows_of,
@@ -50,7 +52,8 @@ def test_a_write_that_stops_at_any_step_happens_wholly_or_not_at_all(spark, tmp_
 
     for step in count(1):
         folder = PublishedFolder(spark, str(tmp_path / str(step)))
-        publish(folder, before)
+        with another_run():
+            publish(folder, before)
         try:
             with stopping(at_move=step):
                 publish(folder, draft, replacing=["replaced", "emptied", "file", "added"])
@@ -69,6 +72,24 @@ def test_a_write_that_stops_at_any_step_happens_wholly_or_not_at_all(spark, tmp_
     assert retired == {"c", "d"}
 
 
+def test_a_run_frees_only_the_files_that_it_wrote_itself(spark, tmp_path):
+    folder = PublishedFolder(spark, str(tmp_path))
+    with another_run():
+        publish(folder, {"day/old": "earlier", "old": "earlier"})
+    many = {f"day/{n}": "own" for n in range(100)}
+    publish(folder, {**many, "own": "own", "new day/1": "own"})
+    assert contents(folder).keys() > many.keys()
+
+    publish(folder, {"last": "z"}, replacing=["own", "new day", "day/7"])
+    assert folder.leftovers() == []
+    publish(folder, {"day/last": "z"}, replacing=["day", "old"])
+
+    assert contents(folder) == {"last": "z", "day/last": "z"}
+    [leftover] = folder.leftovers()
+    kept = [path.read_text() for path in Path(leftover).rglob("*") if path.is_file()]
+    assert kept == ["earlier"] * 2
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return DailyTable(spark, str(tmp_path / "table"), TRANSACTIONS.schema)
@@ -115,14 +136,29 @@ def test_a_write_with_an_id_happens_once(spark, table):
     assert table.read().count() == 6
 
 
-def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
-    for _ in range(3):
-        table.append(transactions(spark, DAYS))
+def test_an_upsert_rewrites_only_the_files_in_which_a_row_changes(spark, table, tmp_path):
+    table.append(transactions(spark, [payment(id="a"), payment(id="b")]))
+    first = data_files(tmp_path)
+    table.append(transactions(spark, [payment(id="c"), payment(id="d")]))
+    both = data_files(tmp_path)
+
+    one_change = transactions(spark, [payment(id="a"), payment(id="c", amount=5)])
+    table.upsert(one_change, TRANSACTIONS.key)
+
+    assert data_files(tmp_path) & both == first
+    expected = [payment(id=name, amount=5 if name == "c" else 100) for name in "abcd"]
+    assert_same_rows(table.read().select(TRANSACTIONS.columns), expected)
+
 
-    table.compact(["2022-10-01", None])
+def test_old_days_are_pruned_however_large_the_delivery_is(spark, table):
+    times = "2022-09-01", "2022-10-01", None
+    old, new, timeless = ([payment(id=str(n), at=at) for n in range(50)] for at in times)
+    table.append(transactions(spark, old + timeless + new))
+    delivery = transactions(spark, old[:2] + timeless[:3] + new[:40])
 
-    assert len(table.read().inputFiles()) == 1 + 3 + 1
-    assert_same_rows(table.read().select(TRANSACTIONS.columns), DAYS * 3)
+    with mock.patch("tallyhouse.operators.joins.MAX_SIFTED_KEYS", 10):
+        matching = table.read_matching(delivery, TRANSACTIONS.key)
+    assert_same_rows(matching.select(TRANSACTIONS.columns), old[:2] + timeless[:3] + new)
 
 
 def test_an_export_loses_nothing_and_replaces_only_the_last_one(spark, tmp_path):
@@ -165,6 +201,11 @@ def test_landing_files_are_scanned_as_leniently_as_by_any_csv_reader(spark, samp
     assert_same_rows(scanned, expected)
 
 
+def test_an_empty_delivery_is_scanned_as_no_rows(spark, empty_dir):
+    scanned = scan_csv(spark, empty_dir)
+    assert (scanned.columns, scanned.count()) == (TRANSACTIONS.columns, 0)
+
+
 def test_a_bucketed_table_keeps_senders_together_and_sorted(spark, tmp_path):
     rows = rough_payments(300, seed=1)
     for _ in range(2):
@@ -200,6 +241,17 @@ def test_a_scratch_scope_frees_only_its_own_space(spark, tmp_path):
     assert outside.count() == 3
 
 
+def test_a_chain_of_steps_keeps_its_input_and_its_last_state(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    first = state = spark.read.parquet(str(tmp_path / "input"))
+    with mock.patch("tallyhouse.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        for _ in range(3):
+            state = advance(state, lambda rows: materialize(rows).union(rows))
+
+    assert len(list(tmp_path.iterdir())) == 2
+    assert (first.count(), state.count()) == (3, 24)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

@@ -1,8 +1,11 @@
 """Streams that arrive over several runs and stop in the middle of writes."""
 
 import os
+import shutil
+from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,16 +14,21 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS
 from tallyhouse.sources import dataset
 from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.publishing import PublishedFolder
 from tallyhouse.sources.warehouse import Staging
 from tallyhouse.streaming import operations, payments, sql
 from tallyhouse.streaming.ingest import ingest_new_files
 from tallyhouse.streaming.runner import read_feed
 from tests.rough_data import csv_line
 from tests.support import (
+    Stop,
+    another_run,
     assert_matches_sql,
     assert_same_rows,
+    data_files,
     land,
     payment,
+    rates,
     rows_of,
     stopping,
     transactions,
@@ -60,6 +68,75 @@ def test_a_stop_and_a_restart_change_nothing(
     assert_matches_sql(deliver_and_run(1).result(), expected, rough_dir)
 
 
+@pytest.mark.parametrize(
+    "job_class",
+    [
+        payments.DailyMetrics,
+        payments.BlockedShare,
+        payments.SenderSessions,
+        operations.OperationState,
+        operations.SettlementTimeouts,
+    ],
+)
+def test_repeats_rewrite_nothing_and_a_late_row_only_its_own_file(spark, tmp_path, job_class):
+    feed, folder = tmp_path / "feed", tmp_path / "job"
+    is_metrics = job_class is payments.DailyMetrics
+    quotes = [rates(spark, [("430", "410", 2.0, date(2022, 10, 1))])] if is_metrics else []
+
+    def deliver(rows: list[tuple]) -> set[str]:
+        transactions(spark, rows).write.mode("append").parquet(str(feed))
+        job_class(spark, str(folder), *quotes).run(read_feed(spark, str(feed)))
+        return data_files(folder)
+
+    def operation(sender: int, day: int) -> list[tuple]:
+        steps = {"queued": f"2022-10-0{day} 1{sender}:00", "done": f"2022-10-0{day} 1{sender}:10"}
+        name = f"{sender}-{day}"
+        return [payment(id=name, sender=sender, status=step, at=at) for step, at in steps.items()]
+
+    first = deliver(operation(1, day=1) + operation(1, day=2))
+    both = deliver(operation(5, day=1))
+    assert deliver(operation(1, day=1) + operation(5, day=1)) == both
+
+    late = partial(payment, id="5-1", sender=5, at="2022-10-01 15:05")
+    rewritten = both - deliver([late(status="done"), late(status="blocked")])
+    if is_metrics:
+        assert {name.split("/")[0] for name in rewritten} == {"totals", "metrics"}
+    else:
+        assert len(rewritten) == 1 and not rewritten & first
+
+
+def test_a_stream_resumes_after_its_leftovers_are_expired(spark, tmp_path):
+    job = payments.SenderSessions(spark, str(tmp_path))
+    rows = [payment(at=f"2022-10-01 12:0{n}") for n in range(3)]
+    with another_run():
+        job.update(transactions(spark, rows[:1]), "first")
+    with stopping(into="/seen/"), pytest.raises(Stop):
+        job.update(transactions(spark, rows[1:2]), "second")
+
+    [leftover] = PublishedFolder(spark, str(tmp_path / "sessions")).leftovers()
+    shutil.rmtree(leftover)
+    job.update(transactions(spark, rows[1:2]), "second")
+    job.update(transactions(spark, rows), "third")
+    assert rows_of(job.result()) == [(1, rows[0][8], rows[2][8], 3)]
+
+
+def test_a_stop_in_a_backlog_loses_only_the_current_instalment(spark, tmp_path):
+    landing, staging = Landing(spark, str(tmp_path / "in")), Staging(spark, str(tmp_path / "stg"))
+    ingest = partial(ingest_new_files, landing, staging, str(tmp_path / "log"))
+    for n in (10, 2, 1):
+        rows = [payment(amount=n), payment(id=None, at=f"2022-09-{n:02}")]
+        land(tmp_path / "in", f"transactions_batch_{n}.csv", map(csv_line, rows))
+
+    with stopping(into="=2022-09-02"), pytest.raises(StreamingQueryException):
+        ingest(bytes_per_write=1)
+    with mock.patch.object(landing, "scan", wraps=landing.scan) as scans:
+        ingest()
+
+    scans.assert_called_once_with([f"{landing.folder}/transactions_batch_10.csv"], mock.ANY)
+    staged = staging.transactions.read().select("batch_no", "operation_id", "amount")
+    assert_same_rows(staged, [(1, "op", 1), (1, None, 100), (2, None, 100), (10, None, 100)])
+
+
 def test_a_late_row_joins_sessions_that_span_days(spark, tmp_path):
     def half_hours(day: int) -> list[tuple]:
         return [payment(at=f"2022-10-0{day} {n // 2:02}:{n % 2 * 30:02}:00") for n in range(48)]
