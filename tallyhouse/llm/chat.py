@@ -124,7 +124,7 @@ def format_turns(
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
-    """``format_chats`` a turn at a time: its ``start``, ``formatted`` text and any ``loss_span``."""
+    """``format_chats`` by turn: its ``start``, ``formatted`` text and any ``loss_span``."""
     header, body, footer = template.turn(F.col("role"), F.col("text"))
     turns = fold_events(events).withColumns({"header": header, "body": body})
     turns = turns.withColumn("formatted", F.concat("header", "body", footer))

@@ -37,7 +37,7 @@ def scan_licenses(
     a name is a match; of notices that overlap, only the most similar is, or in a tie the first.
 
     A null or empty text has no words and no matches, and repeated rows each get their result. Texts
-    are read once and whole; only hits are shuffled, by document, so common passages make no hot key.
+    are read once and whole; only hits are shuffled, by document, so no passage makes a hot key.
     """
     grams, known, sizes = _index(docs.sparkSession, templates, k)
     probes = materialize(_probe(docs, grams, sizes))
@@ -54,7 +54,7 @@ def scan_licenses(
 def _index(
     spark: SparkSession, templates: Sequence[Template], k: int
 ) -> tuple[DataFrame, DataFrame, list[int]]:
-    """The templates' runs of words, the templates, and the sizes of the runs: k, or all there is."""
+    """The templates' runs of words, the templates, and the runs' sizes: k, or all there is."""
     uses, known = defaultdict(list), []
     for number, template in enumerate(templates):
         words = re.findall(WORD, template.text.translate(_TO_LOWER))
@@ -156,7 +156,7 @@ def _verify(bands: DataFrame) -> DataFrame:
 
 
 def _best_notices(spans: DataFrame) -> DataFrame:
-    """Related licenses word their notices almost alike, and a passage should be only one of them."""
+    """Related licenses word their notices almost alike, but a passage is only one of them."""
     spans = spans.withColumn("is_name", _is_name())
     in_order = Window.partitionBy(*_TEXT, "is_name").orderBy("first_word", "template")
     reach = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

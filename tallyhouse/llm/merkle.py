@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Per row, without a shuffle: ``doc_id``, its ``merkle_tree`` and the root as ``fingerprint``."""
+    """Per row, without a shuffle: ``doc_id``, the root as ``fingerprint``, and the ``tree``."""
     trees = docs.select("doc_id", merkle_tree(whole_text()).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
@@ -107,7 +107,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         _sum_before(F.size(lengths), "section").alias("paragraph"),
         _sum_before(n_chars, "section").alias("start"),
     )
-    leaves = _unmatched(sections).select("*", F.posexplode("node.paragraphs").alias("place", "leaf"))
+    each_leaf = F.posexplode("node.paragraphs").alias("place", "leaf")
+    leaves = _unmatched(sections).select("*", each_leaf)
     leaves = leaves.select(
         "doc_id",
         "change",

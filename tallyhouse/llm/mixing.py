@@ -67,7 +67,7 @@ def measure(docs: DataFrame, size: Callable[[Column], Column] = word_count) -> D
 
 
 def cycling_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give the sources, in code point order with null last, the ``weight``s of ``cycle`` in turn."""
+    """Give the sources, by code point with null last, the ``weight``s of ``cycle`` in turn."""
     sources = ranked(sizes.select("source").distinct(), [F.asc_nulls_last("source")])
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.array(*map(F.lit, cycle))[turn].alias("weight"))
@@ -84,7 +84,7 @@ def plan_mix(
 
     No document is taken more than ``max_epochs`` times; what a source cannot supply is shared among
     the others. Documents are taken whole, so a source may miss its target by about one of them, and
-    the last is taken if at least half of it fits. Ties in time go by source and id, and the same
+    the last is taken if at least half of it fits. Ties in time go by id and source, and the same
     ``seed`` gives the same mix.
 
     Null is a source like any other. A source without a positive weight and a document of size 0 are
@@ -108,11 +108,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     level, n_open_before = 0.0, None
     while True:
         is_open = supply > weight * level
-        n_open, open_weight, supplied = (
-            sources.where(weight > 0)
-            .agg(F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(~is_open, supply)))
-            .first()
-        )
+        sums = F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(~is_open, supply))
+        n_open, open_weight, supplied = sources.where(weight > 0).agg(*sums).first()
         if n_open in (0, n_open_before):
             target = F.least(supply.cast("double"), weight * level).alias("target")
             return sources.select("source", "source_size", target)
@@ -141,7 +138,7 @@ def _earliest(timed: DataFrame, budget: float) -> DataFrame:
     before = F.sum(size).over(Window.orderBy("range")) - size
     # A few rows per shuffle partition, whatever the size of the data.
     ranges = timed.groupBy("range").agg(before.alias("before")).where(F.col("before") < budget)
-    in_order = Window.partitionBy("range").orderBy("finish", "source", "doc_id", "text_hash", "epoch")
+    in_order = Window.partitionBy("range").orderBy("finish", *_DOCUMENT, "epoch")
     so_far = size.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         timed.join(F.broadcast(ranges), "range")

@@ -48,12 +48,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     boxed = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
     queued = with_total_ahead(boxed, "length", ["doc_id", "piece"], F.lit(1))
-    ahead, place = F.col("ahead"), "(ahead - first)"
-    fits = (F.col("length") == F.col("slot_length")) & ahead.between(slots["first"], slots.after - 1)
+    fits = F.expr("length = slot_length AND first <= ahead AND ahead < after")
     return queued.join(slots, fits).select(
         "row.*",
-        F.expr(f"first_sequence + {place} div copies").alias("sequence_id"),
-        F.expr(f"first_offset + {place} % copies * length").alias("offset"),
+        F.expr("first_sequence + (ahead - first) div copies").alias("sequence_id"),
+        F.expr("first_offset + (ahead - first) % copies * length").alias("offset"),
     )
 
 

@@ -61,7 +61,8 @@ def top_inner_products(
     queries = materialize(queries.select(F.col("vec_id").alias("query_id"), "query.*"))
 
     extent = F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))
-    (n_items, item_width), (n_queries, query_width) = (x.agg(*extent).first() for x in (items, queries))
+    n_items, item_width = items.agg(*extent).first()
+    n_queries, query_width = queries.agg(*extent).first()
     width = max(item_width, query_width)
     max_rows = max(1, max_block_values // width)
     n_cores = items.sparkSession.sparkContext.defaultParallelism
@@ -148,16 +149,16 @@ def _search_cell(
 
     def prepared(rows: pa.Table, id_column: str) -> list[np.ndarray]:
         """Ids, vectors, lengths, and shorter vectors whose products bound the true ones."""
-        vectors, norms = _matrix(rows["vector"].combine_chunks(), len(axes)), rows["norm"].to_numpy()
-        rotated = vectors @ axes
+        vectors = _matrix(rows["vector"].combine_chunks(), len(axes))
+        rotated, norms = vectors @ axes, rows["norm"].to_numpy()
         rest = np.linalg.norm(rotated[:, n_leading:], axis=1)
         bounding = np.column_stack([rotated[:, :n_leading], rest, norms * math.sqrt(_SLACK)])
         return [rows[id_column].to_numpy(), vectors, norms, bounding]
 
     block = prepared(items.sort_by("rank"), "vec_id")
     visitors = [*prepared(queries, "query_id"), queries["bar"].to_numpy().copy()]
-    tiles = range(0, max(1, len(queries)), _TILE)
-    found = [_scan([part[n : n + _TILE] for part in visitors], block, k, skip_own_id) for n in tiles]
+    tiles = ([part[n : n + _TILE] for part in visitors] for n in range(0, len(queries) + 1, _TILE))
+    found = [_scan(tile, block, k, skip_own_id) for tile in tiles]
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
 
 

@@ -27,8 +27,10 @@ _CANDIDATE = "|".join(
 )
 
 # Words near a value that say it is a credential, and words that say it is something else.
-_CREDENTIAL_WORDS = "secret|token|passw|pwd|passphrase|credential|bearer|auth(?!or\\b)|key|://\\w+:$"
-_OTHER_WORDS = "sha-?\\d|md5|hash|digest|checksum|commit|revision|etag|integrity|(?<![a-z])id\\b|uuid"
+_CREDENTIAL_WORDS = r"secret|token|passw|pwd|passphrase|credential|bearer|auth(?!or\b)|key|://\w+:$"
+_OTHER_WORDS = (
+    r"sha-?\d|md5|hash|digest|checksum|commit|revision|etag|integrity|(?<![a-z])id\b|uuid"
+)
 # Parts of paths that hold made-up values, and of paths that hold real ones.
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme|lock"
 _CONFIG_PATHS = "\\.env|config|setting|credential|secret|deploy|prod"
@@ -61,7 +63,7 @@ class SecretForest:
     def judge(self, candidates: str) -> Column:
         """The named array with a ``score`` for features: the share of trees that see a secret."""
         share = f"({' + '.join(self.trees)}) / {len(self.trees)}D"
-        judged = f"struct(it.value AS value, it.before AS before, it.after AS after, {share} AS score)"
+        judged = f"struct(it.value value, it.before before, it.after after, {share} AS score)"
         return F.expr(f"transform({candidates}, it -> {judged})")
 
 
@@ -79,8 +81,9 @@ def train_secret_forest(
     """
     finding = F.struct(*(whole_text(name).alias(name) for name in _FINDING))
     features = let(finding, lambda bound: _features(bound, dictionary))
+    findings = findings.where(F.col("is_secret").isNotNull())
     label = F.col("is_secret").cast("double").alias("label")
-    examples = materialize(findings.select(features.alias("features"), label).dropna(subset="label"))
+    examples = materialize(findings.select(features.alias("features"), label))
     if examples.isEmpty():
         raise ValueError("there are no labelled findings to learn from")
     # In a fixed order and number of parts, the same findings give the same forest on any cluster.
@@ -132,7 +135,7 @@ def redact_secrets(
     threshold: float = 0.5,
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """``docs`` with ``mask`` for what ``scan_secrets`` finds; any ``n_chars`` follows the change."""
+    """``docs`` with ``mask`` for what ``scan_secrets`` finds; any ``n_chars`` follows suit."""
     judged = _judged(docs, forest, path).select("row", _redacted(threshold, mask).alias("redacted"))
     changes = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
     kept = {name: F.col("row")[name] for name in docs.columns}
@@ -145,13 +148,15 @@ def redact_secrets(
 
 
 def _judged(docs: DataFrame, forest: SecretForest, path: str) -> DataFrame:
-    """Each ``row`` with its ``candidates``: a ``value``, its ``score``, and the text ``before`` and
-    ``after`` it as far as the neighbouring candidates."""
+    """Each ``row`` with its ``candidates``.
+
+    These have a ``value``, its ``score``, and the text ``before`` and ``after`` it up to the next.
+    """
 
     def with_surroundings(values: Column) -> Column:
         def candidate(gaps: Column, value: Column, number: Column) -> Column:
-            before, after = F.get(gaps, number).alias("before"), F.get(gaps, number + 1).alias("after")
-            return F.struct(value.alias("value"), before, after, whole_text(path).alias("path"))
+            parts = value, F.get(gaps, number), F.get(gaps, number + 1), whole_text(path)
+            return F.struct(*(part.alias(name) for part, name in zip(parts, _FINDING)))
 
         gaps = F.when(F.size(values) > 0, F.split(whole_text(), _CANDIDATE))
         return let(gaps, lambda bound: F.transform(values, lambda v, n: candidate(bound, v, n)))
@@ -160,7 +165,7 @@ def _judged(docs: DataFrame, forest: SecretForest, path: str) -> DataFrame:
         return candidate.withField("features", _features(candidate, forest.dictionary))
 
     candidates = let(F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0), with_surroundings)
-    found = docs.select(F.struct("*").alias("row"), F.transform(candidates, described).alias("found"))
+    found = docs.select(F.struct("*"), F.transform(candidates, described)).toDF("row", "found")
     return found.select("row", forest.judge("found").alias("candidates"))
 
 
@@ -174,7 +179,8 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
     def nearness(words: str) -> Column:
         """How close before the value the last of these words ends; 0 if there is none."""
         line = F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)
-        return F.length(F.regexp_extract(F.lpad(line, _CONTEXT_CHARS, " "), f"(?is)^.*(?:{words})", 0))
+        aligned = F.lpad(line, _CONTEXT_CHARS, " ")
+        return F.length(F.regexp_extract(aligned, f"(?is)^.*(?:{words})", 0))
 
     longest_first = sorted(dictionary, key=len, reverse=True)
     known_words = "(?i)" + "|".join(rf"\Q{word}\E" for word in longest_first)

@@ -36,7 +36,7 @@ _AS_IDENTIFIER = (
 _AS_SETTING = ('name = "@@"', "value: @@\n", "Note: @@ ", '"title": "@@",', "mode=@@ ")
 _IN_PROSE = ("@@ ", "(@@) ", "@@.\n", "\n@@\n")
 
-_SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/client.js", "fixtures/users.json")
+_SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/app.js", "fixtures/users.json")
 _OTHER_PATHS = (".env", "config/prod.yml", "deploy/run.sh", "app/main.py", "forum", "web", "")
 _PLACEHOLDERS = (
     "<your-token-here>",
@@ -104,7 +104,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
     digest = hex_digits(8 * number(3, 8))
     uuid = F.regexp_replace(hex_digits(F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     in_hex = one_of(digest, F.upper(digest), uuid)
-    password = F.concat(letters_and_digits(5, 9), one_of("!", "#", "7", "%"), letters_and_digits(3, 8))
+    password = F.concat(letters_and_digits(5, 9), one_of(*"!#7%"), letters_and_digits(3, 8))
     weak_password = F.concat(F.initcap(several(_SYLLABLES, 3, 4, "")), number(10, 9999))
     word = several(_SYLLABLES, 3, 16, "")
     harmless = one_of(
@@ -144,7 +144,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
         )
         for n, (value, settings, paths, is_secret) in enumerate(kinds)
     )
-    # Inside a function over an array, Spark interprets this large expression instead of compiling it.
+    # Inside a function over an array, Spark does not try to compile this large expression.
     finding = F.transform(F.array("id"), lambda _: F.coalesce(*drawn))[0].alias("finding")
     value, setting, path, is_secret = (F.col("finding")[n] for n in range(4))
     before, after = (F.split_part(setting, F.lit("@@"), F.lit(side)) for side in (1, 2))

@@ -267,6 +267,7 @@ def _fit(
         # A slowly falling ceiling on the steps makes sure that they end.
         longest *= 0.99
         turned = direction * last < 0
-        steps = np.minimum(steps * np.select([turned, direction * last > 0], [0.5, 1.2], 1), longest)
+        growth = np.select([turned, direction * last > 0], [0.5, 1.2], 1)
+        steps = np.minimum(steps * growth, longest)
         last = np.where(turned, 0, direction)
         unknowns = np.maximum(unknowns + steps * last, lowest)

@@ -68,14 +68,15 @@ def test_folding_by_stretches_equals_replaying(spark, stretch_length):
         events += log + rng.sample(log, len(log) // 4)
         expected += [(conv, *turn) for turn in replay(log)]
     rng.shuffle(events)
-    messages = fold_events(frame(spark, events, EVENTS), stretch_length).orderBy("conv_id", "opened")
-    assert rows_of(messages.select("conv_id", "role", "text")) == expected
+    messages = fold_events(frame(spark, events, EVENTS), stretch_length)
+    assert rows_of(messages.sort("conv_id", "opened").select("conv_id", "role", "text")) == expected
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>")])
 def test_no_text_can_forge_a_turn_and_all_come_back(spark, template):
     rng = random.Random(7)
-    bits = "<|im_start|> <|im_sep|> <|im_end|> </s> [INST] [/INST] &#60; &#38; &# & # < [ |im_end|> 🙂"
+    bits = "<|im_start|> <|im_sep|> <|im_end|> </s> [INST] [/INST] &#60; &#38;"
+    bits += " &# & # < [ |im_end|> 🙂"
     drawn = ("".join(rng.choices([*bits.split(), "\n"], k=rng.randint(0, 6))) for _ in range(3000))
     turns = [(rng.choice(["assistant", "user", text]), text) for text in drawn]
     turns.append(("assistant", "long " * 200_000))

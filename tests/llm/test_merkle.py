@@ -46,7 +46,8 @@ def test_likeness_is_the_weight_of_the_shared_nodes(spark):
     found = [value for (value,) in rows_of(trees.select(likeness(F.col("a"), F.col("b"))))]
     for value, pair in zip(found, pairs, strict=True):
         left, right = (plain_tree(side)[1] for side in pair)
-        assert value == sum(left[node] for node in left.keys() & right) / sum((left | right).values())
+        shared = sum(left[node] for node in left.keys() & right)
+        assert value == shared / sum((left | right).values())
     assert found[:3] == [1, 1, 0] and max(found[3:]) < 1 and 0.6 < found[5] < 0.7
 
 
@@ -55,10 +56,11 @@ def test_edits_are_located(spark):
     new = [*old[:20], "inserted", *old[20:100], "changed", *old[101:150], *old[151:], old[0]]
 
     def at(change: str, paragraphs: list[str], n: int) -> tuple:
-        return 1, change, n, sum(len(paragraph) + 1 for paragraph in paragraphs[:n]), len(paragraphs[n])
+        return 1, change, n, len("".join(paragraphs[:n])) + n, len(paragraphs[n])
 
     found = edits(spark, [(1, "\n".join(old)), (2, "same")], [(1, "\n".join(new)), (2, "same")])
-    removed, added = [at("removed", old, n) for n in (100, 150)], [at("added", new, n) for n in (20, 101, 200)]
+    removed = [at("removed", old, n) for n in (100, 150)]
+    added = [at("added", new, n) for n in (20, 101, 200)]
     assert_same_rows(found.drop("section"), removed + added)
 
 

@@ -35,8 +35,8 @@ def plain_pieces(rows, name: str, capacity: int) -> list[tuple]:
 
 def count_sequences(packed, capacity: int) -> int:
     """Also checks that each is filled from 0, without gaps and within the capacity."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    filled, places = defaultdict(int), rows_of(packed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values(), default=0) <= capacity
@@ -60,7 +60,8 @@ def fewest_sequences(counts: Counter, capacity: int) -> int:
 
 def test_the_corpus_is_packed_whole_and_nearly_without_waste(spark, sample_dir):
     packed = queries.best_fit_packing(spark, sample_dir)
-    expected = plain_pieces(read(sample_dir, "documents", "doc_id", "text"), "word_bpe_49k.json", 2048)
+    rows = read(sample_dir, "documents", "doc_id", "text")
+    expected = plain_pieces(rows, "word_bpe_49k.json", 2048)
     assert_same_rows(
         packed.select("doc_id", "piece", "start", "length", "ids_crc32"),
         [(*piece, zlib.crc32(ids)) for *piece, ids in expected],
@@ -68,7 +69,9 @@ def test_the_corpus_is_packed_whole_and_nearly_without_waste(spark, sample_dir):
     assert count_sequences(packed, 2048) <= sum(piece[3] for piece in expected) / 2048 + 2
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_come_back_out_of_their_sequences(spark, name, by_word):
     pieces = tokenize_into_pieces(odd_documents(spark), tokenizer_file(name), 128, 0, by_word)
     packed = pack(with_clashing_columns(pieces), 128)
@@ -106,7 +109,7 @@ def test_the_reduction_never_costs_a_sequence():
     for _ in range(3000):
         capacity = rng.randint(6, 40)
         shortest = rng.choice([1, capacity // 5 + 1, capacity // 4 + 1])
-        counts = Counter(rng.randint(shortest, capacity * 2 // 3) for _ in range(rng.randint(1, 10)))
+        counts = Counter(rng.choices(range(shortest, capacity * 2 // 3 + 1), k=rng.randint(1, 10)))
         fixed, rest = fix_dominant_sets(counts, capacity)
         n_fixed = sum(pattern.n_sequences for pattern in fixed)
         assert n_fixed + fewest_sequences(rest, capacity) == fewest_sequences(counts, capacity)

@@ -33,7 +33,8 @@ def test_every_stage_takes_effect(spark, sample_dir):
     assert sum((n in kept) == bool(toxic) for n, toxic in labels) <= 0.01 * len(labels)
     assert sorted(dict(distinct)) == sorted({first for _, _, first in brute_force(polite)})
     token = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
-    assert dict(masked) == {n: token.sub("[REDACTED]", text) for n, text in distinct} != dict(distinct)
+    assert dict(masked) == {n: token.sub("[REDACTED]", text) for n, text in distinct}
+    assert dict(masked) != dict(distinct)
     assert set(mixed) < set(masked) and 1 < max(Counter(mixed).values()) <= 3
     assert_same_rows(corpus_pipeline.run(spark, sample_dir), packed)
 
@@ -41,7 +42,8 @@ def test_every_stage_takes_effect(spark, sample_dir):
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "no rows"])
 def test_odd_corpora(spark, tmp_path, is_empty):
     docs = documents(spark, []) if is_empty else odd_documents(spark)
-    labels = frame(spark, [] if is_empty else [(1, 0), (4, None), (None, 1)], "doc_id long, toxic int")
+    graded = [] if is_empty else [(1, 0), (4, None), (None, 1)]
+    labels = frame(spark, graded, "doc_id long, toxic int")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     _, packed = run_by_stage(spark, str(tmp_path))

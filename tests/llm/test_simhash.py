@@ -38,7 +38,8 @@ def brute_force_groups(fingerprints, max_distance: int) -> dict[int, frozenset]:
 def brute_force(rows) -> list[tuple]:
     printed = [(n, plain_fingerprint(text)) for n, text, *_ in rows]
     groups = brute_force_groups([fingerprint for _, fingerprint in printed], 2)
-    smallest = {groups[f]: n for n, f in sorted((row for row in printed if row[0] is not None))[::-1]}
+    named = sorted(row for row in printed if row[0] is not None)
+    smallest = {groups[fingerprint]: n for n, fingerprint in reversed(named)}
     return [(n, f"{f:016x}", smallest.get(groups[f])) for n, f in printed]
 
 
@@ -67,11 +68,12 @@ def test_no_documents(spark):
     "max_distance, segment_bits, max_cell_size",
     [(2, 2, 64), (2, 2, 3), (2, 8, 1000), (0, 2, 1), (1, 4, 2), (3, 4, 20)],
 )
-def test_no_link_is_lost_in_sparse_or_crowded_cells(spark, max_distance, segment_bits, max_cell_size):
+def test_no_link_is_lost_in_any_cell(spark, max_distance, segment_bits, max_cell_size):
     rng = random.Random(5)
     values = [0, 2**63, 2**64 - 1, *(rng.getrandbits(64) for _ in range(60))]
     for _ in range(400):
-        values.append(rng.choice(values) ^ sum(1 << n for n in rng.sample(range(64), rng.randint(1, 4))))
+        flips = sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4)))
+        values.append(rng.choice(values) ^ flips)
     values += [values[5] ^ rng.getrandbits(13) for _ in range(200)]
     values = [(value + 2**63) % 2**64 - 2**63 for value in values]
     points = frame(spark, zip(values), "fingerprint bigint")

@@ -55,7 +55,8 @@ def test_a_tie_goes_to_the_longer_last_piece_and_not_to_fewer_pieces(spark):
 def test_vocabularies_full_of_ties_and_unknown_characters(spark, byte_fallback, letters, unknown):
     rng = random.Random(1)
     drawn = ("".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(60))
-    pieces = sorted({"▁", *("▁" * rng.choice([0, 0, 1, 2]) + piece for piece in drawn)} - {*unknown})
+    spaced = ("▁" * rng.choice([0, 0, 1, 2]) + piece for piece in drawn)
+    pieces = sorted({"▁", *spaced}.difference(unknown))
     scores = [-float(rng.randint(1, 3)) for _ in pieces]
     tied = UnigramVocabulary(pieces, scores, byte_fallback)
     rows = [(n, "".join(rng.choices("aaabbbcc  é🙂", k=rng.randint(0, 40)))) for n in range(400)]
