@@ -11,16 +11,18 @@ A log has a row per event: ``conv_id``, ``seq``, ``message_id``, ``kind``, ``rol
 ==============  ==================================================================================
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import in_blocks, let, whole_text
+from tallyhouse.sources.scratch import materialize
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 _ESCAPE = "&#"
+_STRETCH_LENGTH = 4096
 
 
 @dataclass(frozen=True)
@@ -102,13 +104,14 @@ def format_chats(
     """Per ``conv_id``: ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
     A span's ``start`` (from 0) and ``length`` are in code points and cover the text of one turn of
-    the ``loss_roles``. A conversation with no message left has no row. See ``fold_events`` for odd
-    events, and ``format_turns`` for conversations that are too long to be one value.
+    the ``loss_roles``. A conversation with no message left has no row; ``fold_events`` tells how
+    odd events count. A conversation's final text is one value, and so is put together in one task.
+    ``format_turns`` is for those that are too long for that.
     """
+    turns = _render(_fold(events, _STRETCH_LENGTH, None), template, loss_roles, None)
     turn = F.struct("start", "formatted", "loss_span")
     return (
-        format_turns(events, template, loss_roles)
-        .groupBy("conv_id")
+        turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "conv_id",
@@ -123,21 +126,16 @@ def format_turns(
     events: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
+    stretch_length: int = _STRETCH_LENGTH,
 ) -> DataFrame:
-    """``format_chats`` by turn: its ``start``, ``formatted`` text and any ``loss_span``."""
-    header, body, footer = template.turn(F.col("role"), F.col("text"))
-    turns = fold_events(events).withColumns({"header": header, "body": body})
-    turns = turns.withColumn("formatted", F.concat("header", "body", footer))
-    start = F.coalesce(F.sum(F.length("formatted")).over(_earlier_messages()), F.lit(0))
-    span = F.struct(
-        (F.col("start") + F.length("header")).alias("start"),
-        F.length("body").cast("long").alias("length"),
-    )
-    loss_span = F.when(F.col("role").isin(*loss_roles), span).alias("loss_span")
-    return turns.withColumn("start", start).select("conv_id", "start", "formatted", loss_span)
+    """``format_chats`` by turn: its ``start``, ``formatted`` text and any ``loss_span``.
+
+    No task sees more of a conversation than a stretch, a message or one row per stretch.
+    """
+    return _render(fold_events(events, stretch_length), template, loss_roles, stretch_length)
 
 
-def fold_events(events: DataFrame, stretch_length: int = 4096) -> DataFrame:
+def fold_events(events: DataFrame, stretch_length: int = _STRETCH_LENGTH) -> DataFrame:
     """The final messages: ``conv_id``, ``message_id``, ``opened``, ``role`` and ``text``.
 
     Each stretch of a conversation's log is first folded to one change per message, in a task of its
@@ -146,8 +144,34 @@ def fold_events(events: DataFrame, stretch_length: int = 4096) -> DataFrame:
     Messages follow each other by ``opened``, the ``seq`` of their first event, then by id, and have
     the first role that is named. A repeated event counts once. A null ``seq`` comes last, and in a
     tie a replacement goes before a delta, then the smaller text. A null role or text is empty, a
-    null id is an id like any other, and events of other kinds are ignored.
+    long text is kept whole, and a null id is an id like any other. Events of other kinds and other
+    columns are ignored, and an empty log has no messages.
     """
+    return _fold(events, stretch_length, stretch_length)
+
+
+def _render(
+    messages: DataFrame, template: ChatTemplate, loss_roles: Sequence[str], cut_every: int | None
+) -> DataFrame:
+    header, body, footer = template.turn(F.col("role"), F.col("text"))
+    turns = (
+        messages.withColumns({"header": header, "body": body})
+        .withColumn("size", F.length("header") + F.length("body") + F.length(footer))
+        .drop("text")
+    )
+    start = F.coalesce("earlier", F.lit(0))
+    span = F.struct(
+        (start + F.length("header")).alias("start"), F.length("body").cast("long").alias("length")
+    )
+    return _with_earlier(turns, F.sum, "size", cut_every).select(
+        "conv_id",
+        start.alias("start"),
+        F.concat("header", "body", footer).alias("formatted"),
+        F.when(F.col("role").isin(*loss_roles), span).alias("loss_span"),
+    )
+
+
+def _fold(events: DataFrame, stretch_length: int, cut_every: int | None) -> DataFrame:
     kind, seq = F.col("kind"), F.coalesce(F.col("seq").cast("long"), F.lit(2**63 - 1))
     change = F.struct(
         seq.alias("seq"),
@@ -163,10 +187,11 @@ def fold_events(events: DataFrame, stretch_length: int = 4096) -> DataFrame:
         F.when(F.col("role").isNotNull(), F.struct(seq, "role")).alias("named"),
         F.when(kind == "regenerate", seq).alias("regenerated"),
     )
-    for together in (["conv_id", "stretch"], ["conv_id"]):
+    final = ["conv_id", "message_id"] if cut_every else ["conv_id"]
+    for together in (["conv_id", "stretch"], final):
         changes = (
             changes.repartition(*together)
-            .groupBy(*together, "message_id")
+            .groupBy(*dict.fromkeys([*together, "message_id"]))
             .agg(
                 F.sort_array(F.collect_set("change")).alias("changes"),
                 F.min("named").alias("named"),
@@ -174,18 +199,20 @@ def fold_events(events: DataFrame, stretch_length: int = 4096) -> DataFrame:
             )
             .withColumn("change", _net_change(F.col("changes")))
         )
-    abandoned_until = F.max("regenerated").over(_earlier_messages())
+    messages = changes.select(
+        "conv_id",
+        "message_id",
+        F.col("change.seq").alias("opened"),
+        F.coalesce("named.role", F.lit("")).alias("role"),
+        "change.text",
+        "change.deletes",
+        "regenerated",
+    )
+    is_abandoned = F.coalesce(F.col("opened") < F.col("earlier"), F.lit(False))
     return (
-        changes.withColumn("opened", F.col("change.seq"))
-        .withColumn("is_abandoned", F.coalesce(F.col("opened") < abandoned_until, F.lit(False)))
-        .where(~F.col("is_abandoned") & ~F.col("change.deletes"))
-        .select(
-            "conv_id",
-            "message_id",
-            "opened",
-            F.coalesce("named.role", F.lit("")).alias("role"),
-            "change.text",
-        )
+        _with_earlier(messages, F.max, "regenerated", cut_every)
+        .where(~is_abandoned & ~F.col("deletes"))
+        .drop("deletes", "regenerated", "earlier")
     )
 
 
@@ -204,6 +231,18 @@ def _net_change(changes: Column) -> Column:
     )
 
 
-def _earlier_messages() -> WindowSpec:
-    in_order = Window.partitionBy("conv_id").orderBy("opened", "message_id")
-    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+def _with_earlier(
+    messages: DataFrame, aggregate: Callable[..., Column], column: str, cut_every: int | None
+) -> DataFrame:
+    """Add ``earlier``: the aggregate of ``column`` over the conversation's earlier messages."""
+    before, keys, rows = (Window.unboundedPreceding, -1), ["conv_id"], messages
+    if cut_every:
+        keys = ["conv_id", "stretch"]
+        rows = materialize(messages.withColumn("stretch", F.floor(F.col("opened") / cut_every)))
+        stretches = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(*before)
+        # One row stands for all earlier stretches. It was never opened, and so sorts first.
+        carried = rows.groupBy(keys).agg(aggregate(aggregate(column)).over(stretches).alias(column))
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+    in_order = Window.partitionBy(keys).orderBy("opened", "message_id").rowsBetween(*before)
+    rows = rows.select(*messages.columns, aggregate(column).over(in_order).alias("earlier"))
+    return rows.where(F.col("opened").isNotNull())

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import KINDS, ChatTemplate, fold_events, format_chats
+from tallyhouse.llm.chat import KINDS, ChatTemplate, fold_events, format_chats, format_turns
 from tests.llm.support import assert_no_python, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
@@ -89,6 +89,14 @@ def test_no_text_can_forge_a_turn_and_all_come_back(spark, template):
         assert formatted.count(control) == (len(turns) if control in markers else 0)
 
 
+def test_a_long_conversation_is_formatted_alike_in_stretches(spark):
+    roles = ["user", "assistant"]
+    log = [(None, n, n // 2, "delta", roles[n // 2 % 2], "é<s>") for n in range(999)]
+    events = frame(spark, log, EVENTS)
+    _, _, texts, spans = zip(*rows_of(format_turns(events, stretch_length=25).sort("start")))
+    assert rows_of(format_chats(events)) == [(None, 500, "".join(texts), [*filter(None, spans)])]
+
+
 def test_odd_events(spark):
     events = [
         (None, 1, None, "message", None, None),
