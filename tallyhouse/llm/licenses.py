@@ -38,6 +38,7 @@ def scan_licenses(
 
     A null or empty text has no words and no matches, and repeated rows each get their result. Texts
     are read once and whole; only hits are shuffled, by document, so no passage makes a hot key.
+    Other columns are ignored, and no rows give none.
     """
     grams, known, sizes = _index(docs.sparkSession, templates, k)
     probes = materialize(_probe(docs, grams, sizes))

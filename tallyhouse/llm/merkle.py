@@ -14,7 +14,11 @@ from tallyhouse.sources.scratch import materialize
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Per row, without a shuffle: ``doc_id``, the root as ``fingerprint``, and the ``tree``."""
+    """Per row, without a shuffle: ``doc_id``, the root as ``fingerprint``, and the ``tree``.
+
+    Null counts as empty, a long text counts whole, and repeated rows each get their result. Other
+    columns are ignored, and no rows give none.
+    """
     trees = docs.select("doc_id", merkle_tree(whole_text()).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 

@@ -50,7 +50,7 @@ class Mix:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of the measured ``docs``, each as often as the mix takes it, in no order."""
+        """The rows of the measured ``docs``, with all their columns, as often as each is taken."""
         repeats = broadcast_if_few(*materialize_and_measure(self._repeats(), F.count("*")))
         boxed = docs.select("doc_id", "source", text_hash(), F.struct("*").alias("row"))
         taken = lookup(boxed, repeats, _DOCUMENT, null_safe=True)
@@ -61,7 +61,10 @@ class Mix:
 
 
 def measure(docs: DataFrame, size: Callable[[Column], Column] = word_count) -> DataFrame:
-    """The ``size`` of each row's text. All planning is done on this narrow table."""
+    """The ``size`` of each row's whole text; null is empty, and other columns are ignored.
+
+    All planning is done on this narrow table.
+    """
     sized = size(whole_text()).cast("long").alias("size")
     return materialize(docs.select("doc_id", "source", text_hash(), sized))
 
@@ -88,7 +91,8 @@ def plan_mix(
     ``seed`` gives the same mix.
 
     Null is a source like any other. A source without a positive weight and a document of size 0 are
-    never taken. Repeated rows each add their size, and are taken equally often.
+    never taken. Repeated rows each add their size, and are taken equally often. No rows give an
+    empty mix.
     """
     weight = F.coalesce(F.sum(F.col("weight").cast("double")), F.lit(0.0)).alias("weight")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -36,7 +36,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row gets one place, repeated rows too, and each sequence is filled from 0 without gaps.
     Pieces of equal length are dealt in a repeatable random order. Other columns are carried along,
-    but for earlier ones of the two new names. A length outside 1 to ``capacity`` is an error.
+    but for earlier ones of the two new names. A length outside 1 to ``capacity`` is an error,
+    and no pieces make no sequences.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))

@@ -47,7 +47,7 @@ def top_inner_products(
     64 bits, and others get doubles. Ties go to the smaller ``vec_id``. A row takes no part if its
     id, its vector or a component is null or not finite. Short vectors are padded with zeros. A
     repeated item is listed as often as it occurs; a repeated query id is searched once, with its
-    greatest vector.
+    greatest vector. Other columns are ignored, and if either frame is empty so is the result.
 
     A task holds one block of queries and one of items, of ``max_block_values`` numbers at most.
     Every query searches the block of the longest items first, and is then sent only to the blocks

@@ -118,7 +118,8 @@ def scan_secrets(
     A secret has its ``start`` (from 0) and ``length`` in code points, and a ``score``: the share of
     trees that vote for it, which is over ``threshold``. ``path`` names the column that says where a
     text is from. A null path is empty, and a null or empty text has no secrets and stays as it is.
-    All of a long text is read, and repeated rows each get their result.
+    All of a long text is read, and repeated rows each get their result. Other columns are ignored,
+    and no rows give none.
     """
     return _judged(docs, forest, path).select(
         "row.doc_id",

@@ -60,7 +60,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest ``doc_id`` that links lead to. Texts without words, null ones too, are all copies
     of each other. Repeated rows each get their result. A null id is never the smallest, unless the
-    component has no other.
+    component has no other. A long text counts whole, and a tied bit is 0. Other columns are
+    ignored, and no rows give none.
     """
     members = _members(docs, shingle_words, max_distance)
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
