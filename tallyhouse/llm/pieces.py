@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.columns import whole_text
-from tallyhouse.llm.words import number_words, portions, starts_of
+from tallyhouse.llm.words import WordCache, number_words, per_worker, portions, starts_of
 
 # The tokenizer needs some hundred bytes for each byte that it is given at once.
 _ENCODE_BYTES = 2**17
@@ -29,16 +30,12 @@ def tokenize_into_pieces(
     ``by_word`` is for tokenizers that drop white space and never look across it. They give the same
     ids when each distinct word is encoded once, which is several times quicker.
     """
-    # The file's size is fixed by the vocabulary.
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encode = _encode_by_word if by_word else _encode
+    encoder = per_worker(docs.sparkSession, _Encoder(tokenizer_file, by_word))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
             for portion in portions(batch["text"]):
-                encoded = encode(tokenizer, batch["text"][portion])
+                encoded = encoder().encode(batch["text"][portion])
                 yield _cut(batch["doc_id"][portion], encoded, max_tokens, end_id)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -46,20 +43,29 @@ def tokenize_into_pieces(
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    sizes, ids = np.zeros(len(texts), np.int64), [np.empty(0, "<u4")]
-    for portion in portions(texts, _ENCODE_BYTES):
-        found = tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
-        found = [encoding.ids for encoding in found]
-        sizes[portion] = list(map(len, found))
-        ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
-    return pa.LargeListArray.from_arrays(starts_of(sizes), np.concatenate(ids))
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    words = number_words(pc.ascii_split_whitespace(texts))
-    by_word = _encode(tokenizer, words.distinct).take(words.numbers)
-    return pa.LargeListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+class _Encoder:
+    def __init__(self, tokenizer_file: str | Path, by_word: bool):
+        self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
+        self._cache = WordCache(self._encode_each) if by_word else None
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._cache is None:
+            return self._encode_each(texts)
+        words = number_words(pc.ascii_split_whitespace(texts))
+        by_word = self._cache.values_of(words.distinct).take(words.numbers)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        # Spark has given this task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        sizes, ids = np.zeros(len(texts), np.int64), [np.empty(0, "<u4")]
+        for portion in portions(texts, _ENCODE_BYTES):
+            some = texts[portion].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found = [encoding.ids for encoding in encodings]
+            sizes[portion] = list(map(len, found))
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        return pa.ListArray.from_arrays(pa.array(starts_of(sizes), pa.int32()), np.concatenate(ids))
 
 
 def _cut(

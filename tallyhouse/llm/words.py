@@ -6,11 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Larger portions repeat more of their words; a task needs about ten times this much memory.
-PORTION_BYTES = 16 * 2**20
+# A task needs about ten times this much memory.
+PORTION_BYTES = 6 * 2**20
 
 
 class Words(NamedTuple):
@@ -21,6 +22,30 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class WordCache:
+    """Remembers what ``compute`` gives for distinct words, and starts afresh at ``max_bytes``."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
+        self._compute = compute
+        self._max_bytes = max_bytes
+        self._known: pa.RecordBatch | None = None
+
+    def values_of(self, words: pa.Array) -> pa.Array:
+        known = self._known or self._computed(words[:0])
+        # Searching the few words for the many keeps the hash table small.
+        found = pc.index_in(known["word"], words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        is_new = places < 0
+        places[is_new] = len(known) + np.arange(is_new.sum())
+        known = pa.concat_batches([known, self._computed(words.filter(is_new))])
+        self._known = known if known.nbytes <= self._max_bytes else known.take(places)
+        return known["value"].take(places)
+
+    def _computed(self, words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "value": self._compute(words)})
+
+
 def number_words(split_texts: pa.ListArray) -> Words:
     encoded = pc.dictionary_encode(split_texts.flatten())
     bounds = starts_of(pc.list_value_length(split_texts).to_numpy())
@@ -37,7 +62,21 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]
     starts = starts_of(pc.binary_length(texts).to_numpy() + 1)
     n_portions = -(-starts[-1] // max_bytes)
     cuts = np.unique(np.searchsorted(starts, np.linspace(0, starts[-1], n_portions + 1))).tolist()
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    # Arrow keeps what it has freed, which would count against the executor while the worker idles.
+    pa.default_memory_pool().release_unused()
+
+
+def per_worker[T](spark: SparkSession, tool: T) -> Callable[[], T]:
+    """Give each Python worker one copy of a tool of fixed size, which lasts from task to task."""
+    holder = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(tool)})
+
+    def own_copy() -> T:
+        if "tool" not in holder.value:
+            holder.value["tool"] = cloudpickle.loads(holder.value["pickled"])
+        return holder.value["tool"]
+
+    return own_copy
 
 
 def per_text(measure: Callable[[pa.Array], np.ndarray], text: Column, kind: str) -> Column:
