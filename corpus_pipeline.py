@@ -58,9 +58,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents, writing each result as Parquet for the next."""
     docs = corpus.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = advance(docs, partial(stage, spark, sf_dir=sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
