@@ -26,8 +26,9 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _RATE_WORDS = 100
 # A long text is scored by its worst run of this many words, so that length cannot hide abuse.
 _PASSAGE_WORDS = 500
-# A feature must go with higher grades by this many standard deviations.
-_MIN_TREND = 4.0
+# The texts with a feature must be above the mean grade by this many standard errors, and by this
+# many standard deviations: with enough examples even common words can pass the first test.
+_MIN_TREND, _MIN_EFFECT = 4.0, 0.25
 _L1_PENALTY, _L2_PENALTY = 0.02, 0.002
 _PORTION_BYTES = 4 * 2**20
 
@@ -153,11 +154,12 @@ def _telling_features(examples: DataFrame, mean: float, variance: float, limit:
                 yield pa.record_batch({"feature": names, "n_docs": n_docs, "excess": excess})
 
     trend = F.sum("excess") / F.sqrt(F.sum("n_docs") * float(variance))
+    effect = F.sum("excess") / F.sum("n_docs") / float(variance) ** 0.5
     best = (
         examples.mapInArrow(tallies, "feature string, n_docs bigint, excess double")
         .groupBy("feature")
-        .agg(F.round(trend, 6).alias("trend"))
-        .where(F.col("trend") >= _MIN_TREND)
+        .agg(F.round(trend, 6).alias("trend"), effect.alias("effect"))
+        .where((F.col("trend") >= _MIN_TREND) & (F.col("effect") >= _MIN_EFFECT))
         .orderBy(F.desc("trend"), "feature")
         .limit(limit)
     )
