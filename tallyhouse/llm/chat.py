@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import in_blocks, let, whole_text
+from tallyhouse.operators.hot_keys import per_key
 from tallyhouse.sources.scratch import materialize
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -105,21 +106,28 @@ def format_chats(
 
     A span's ``start`` (from 0) and ``length`` are in code points and cover the text of one turn of
     the ``loss_roles``. A conversation with no message left has no row; ``fold_events`` tells how
-    odd events count. A conversation's final text is one value, and so is put together in one task.
-    ``format_turns`` is for those that are too long for that.
+    odd events count.
+
+    An ordinary log is shuffled once, by conversation; a very long one is first folded in stretches.
+    The final text is one value, and so is put together in one task. ``format_turns`` is for
+    conversations that are too long for that.
     """
-    turns = _render(_fold(events, _STRETCH_LENGTH, None), template, loss_roles, None)
-    turn = F.struct("start", "formatted", "loss_span")
-    return (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select(
+
+    def format_whole(changes: DataFrame) -> DataFrame:
+        turns = _render(_messages(changes, cut_every=None), template, loss_roles, cut_every=None)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "formatted", "loss_span")))
+        chats = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+        return chats.select(
             "conv_id",
             F.size("turns").cast("long").alias("n_turns"),
             F.array_join("turns.formatted", "").alias("formatted"),
             F.array_compact("turns.loss_span").alias("loss_spans"),
         )
-    )
+
+    def format_long(changes: DataFrame) -> DataFrame:
+        return format_whole(_fold_stretches(changes, _STRETCH_LENGTH).repartition("conv_id"))
+
+    return per_key(_changes(events), ["conv_id"], together=format_whole, spread_out=format_long)
 
 
 def format_turns(
@@ -147,7 +155,7 @@ def fold_events(events: DataFrame, stretch_length: int = _STRETCH_LENGTH) -> Dat
     long text is kept whole, and a null id is an id like any other. Events of other kinds and other
     columns are ignored, and an empty log has no messages.
     """
-    return _fold(events, stretch_length, stretch_length)
+    return _messages(_fold_stretches(_changes(events), stretch_length), stretch_length)
 
 
 def _render(
@@ -171,7 +179,7 @@ def _render(
     )
 
 
-def _fold(events: DataFrame, stretch_length: int, cut_every: int | None) -> DataFrame:
+def _changes(events: DataFrame) -> DataFrame:
     kind, seq = F.col("kind"), F.coalesce(F.col("seq").cast("long"), F.lit(2**63 - 1))
     change = F.struct(
         seq.alias("seq"),
@@ -179,27 +187,32 @@ def _fold(events: DataFrame, stretch_length: int, cut_every: int | None) -> Data
         (kind == "delete").alias("deletes"),
         whole_text().alias("text"),
     )
-    changes = events.where(kind.isin(*KINDS)).select(
+    return events.where(kind.isin(*KINDS)).select(
         "conv_id",
         "message_id",
-        F.floor(seq / stretch_length).alias("stretch"),
         change.alias("change"),
         F.when(F.col("role").isNotNull(), F.struct(seq, "role")).alias("named"),
         F.when(kind == "regenerate", seq).alias("regenerated"),
     )
-    final = ["conv_id", "message_id"] if cut_every else ["conv_id"]
-    for together in (["conv_id", "stretch"], final):
-        changes = (
-            changes.repartition(*together)
-            .groupBy(*dict.fromkeys([*together, "message_id"]))
-            .agg(
-                F.sort_array(F.collect_set("change")).alias("changes"),
-                F.min("named").alias("named"),
-                F.max("regenerated").alias("regenerated"),
-            )
-            .withColumn("change", _net_change(F.col("changes")))
-        )
-    messages = changes.select(
+
+
+def _fold(changes: DataFrame, *within: str) -> DataFrame:
+    """Changes of the same form, one per message, which can therefore be folded again."""
+    folded = changes.groupBy("conv_id", "message_id", *within).agg(
+        F.sort_array(F.collect_set("change")).alias("changes"),
+        F.min("named").alias("named"),
+        F.max("regenerated").alias("regenerated"),
+    )
+    return folded.withColumn("change", _net_change(F.col("changes"))).drop("changes")
+
+
+def _fold_stretches(changes: DataFrame, stretch_length: int) -> DataFrame:
+    cut = changes.withColumn("stretch", F.floor(F.col("change.seq") / stretch_length))
+    return _fold(cut.repartition("conv_id", "stretch"), "stretch")
+
+
+def _messages(changes: DataFrame, cut_every: int | None) -> DataFrame:
+    messages = _fold(changes).select(
         "conv_id",
         "message_id",
         F.col("change.seq").alias("opened"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import KINDS, ChatTemplate, fold_events, format_chats, format_turns
+from tallyhouse.operators.hot_keys import HOT_KEY_SETTING
 from tests.llm.support import assert_no_python, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
@@ -53,7 +54,7 @@ def test_a_log_with_every_kind_of_event(spark):
     text = "<|im_start|>user<|im_sep|>Hi &#60;/s><|im_end|><|im_start|>assistant<|im_sep|>"
     assert rows_of(chats) == [(1, 2, f"{text}Héllo<|im_end|>", [{"start": len(text), "length": 5}])]
     assert_no_python(chats)
-    assert final_plan(chats).count("Exchange hashpartitioning") == 2
+    assert final_plan(chats).count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("stretch_length", [1, 7, 4096])
@@ -89,12 +90,15 @@ def test_no_text_can_forge_a_turn_and_all_come_back(spark, template):
         assert formatted.count(control) == (len(turns) if control in markers else 0)
 
 
-def test_a_long_conversation_is_formatted_alike_in_stretches(spark):
+def test_a_long_conversation_is_formatted_alike_in_stretches(spark, configure):
     roles = ["user", "assistant"]
     log = [(None, n, n // 2, "delta", roles[n // 2 % 2], "é<s>") for n in range(999)]
     events = frame(spark, log, EVENTS)
     _, _, texts, spans = zip(*rows_of(format_turns(events, stretch_length=25).sort("start")))
-    assert rows_of(format_chats(events)) == [(None, 500, "".join(texts), [*filter(None, spans)])]
+    expected = [(None, 500, "".join(texts), [*filter(None, spans)])]
+    assert rows_of(format_chats(events)) == expected
+    configure({HOT_KEY_SETTING: 100})
+    assert rows_of(format_chats(events.withColumn("seq", 999 * events.seq))) == expected
 
 
 def test_odd_events(spark):
