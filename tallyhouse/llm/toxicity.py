@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import WORD, let, runs_of, whole_text
 from tallyhouse.llm.words import Words, number_words, per_text, portions, starts_of
 from tallyhouse.operators.joins import broadcast_if_few
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 # Besides each whole word, its beginnings of these lengths are features; they cover inflections.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -118,7 +118,10 @@ def _examples(docs: DataFrame, graded: DataFrame, max_examples: int) -> DataFram
     """``text`` and ``grade`` of the sample, in which a text that is much copied speaks once."""
     grade = F.max(F.col("grade").cast("long")).alias("grade")
     graded = graded.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(grade)
-    sample = graded.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    graded, n_graded = materialize_and_measure(graded, F.count("*"))
+    # Most of the thinning comes first, so that the one task which applies the limit sees few rows.
+    draw = F.pmod(F.xxhash64("doc_id"), max(n_graded, 1))
+    sample = graded.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_examples), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max(whole_text()).alias("text"))
     texts = materialize(texts)
