@@ -4,9 +4,9 @@ An Aho-Corasick automaton lists every vocabulary piece in a word. The Viterbi se
 only the best score and its number of pieces at each position: no lattice, back-pointers or ids.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.columns import whole_text
-from tallyhouse.llm.words import number_words, per_text, portions, starts_of
+from tallyhouse.llm.words import WordCache, number_words, per_text, per_worker, portions, starts_of
 
 # How unigram tokenizers write a space, and how far below the worst piece they score the unknown.
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-# Words searched side by side. Each byte has a few matches, and all of them are held at once.
-_SEARCH_BYTES = 2**17
+# Each character has a few matches, and those of this many are held at once.
+_WINDOW = 2**16
+# Valid text has no lone surrogate, so no piece matches across one.
+_SEPARATOR = "\ud800"
 
 
 def mark_spaces(text: str) -> str:
@@ -66,81 +68,83 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 
     Scores are added word by word in double precision, so no rounding builds up along a text.
     """
-    scores = np.array(vocabulary.scores, dtype=np.float64)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, piece in enumerate(vocabulary.pieces):
-        automaton.add_word(piece, number)
-    automaton.make_automaton()
-    lengths = np.array([len(piece) for piece in vocabulary.pieces])
-    split = _before_spaces if _ends_at_spaces(vocabulary) else _whole
-    normalize, byte_fallback = vocabulary.normalize, vocabulary.byte_fallback
-
-    def count(texts: pa.Array) -> np.ndarray:
-        normalized = pa.array((normalize(text.as_py()) for text in texts), pa.large_string())
-        words = number_words(split(normalized))
-        counts = np.empty(len(words.distinct), np.int64)
-        for portion in portions(words.distinct, _SEARCH_BYTES):
-            some = words.distinct[portion].to_pylist()
-            counts[portion] = _count_pieces(some, automaton, lengths, scores, byte_fallback)
+    counter = per_worker(docs.sparkSession, _Counter(vocabulary))
+    n_tokens = per_text(lambda texts: counter().count(texts), whole_text(), "bigint")
+    return docs.select("doc_id", n_tokens.alias("n_tokens"))
+
+
+class _Counter:
+    def __init__(self, vocabulary: UnigramVocabulary):
+        pieces = vocabulary.pieces
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, piece in enumerate(pieces):
+            self._automaton.add_word(piece, number)
+        self._automaton.make_automaton()
+        self._lengths = np.array(list(map(len, pieces)))
+        self._scores = np.array(vocabulary.scores, dtype=np.float64)
+        self._normalize = vocabulary.normalize
+        self._byte_fallback = vocabulary.byte_fallback
+        # Words can be searched alone if no piece or unknown run reaches from one into a space.
+        knows_spaces = SPACE in pieces and " " not in vocabulary.normalize("a b")
+        self._by_word = knows_spaces and not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        self._cache = WordCache(self._count_each)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        normalized = pa.array((self._normalize(text.as_py()) for text in texts), pa.string())
+        if not self._by_word:
+            return self._count_each(normalized).to_numpy()
+        marked = pc.replace_substring(normalized, SPACE, f" {SPACE}")
+        before_runs_of_spaces = pc.replace_substring(marked, f"{SPACE} ", SPACE)
+        words = number_words(pc.split_pattern(before_runs_of_spaces, " "))
+        counts = self._cache.values_of(words.distinct).to_numpy()
         return np.diff(starts_of(counts[words.numbers])[words.bounds])
 
-    return docs.select("doc_id", per_text(count, whole_text(), "bigint").alias("n_tokens"))
-
-
-def _ends_at_spaces(vocabulary: UnigramVocabulary) -> bool:
-    """Whether no piece, and no run of unknown characters, can reach from a word into a space."""
-    is_known = SPACE in vocabulary.pieces and " " not in vocabulary.normalize("a b")
-    return is_known and not any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.pieces)
-
-
-def _whole(texts: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
-
-
-def _before_spaces(texts: pa.Array) -> pa.ListArray:
-    """Cut before every run of spaces."""
-    marked = pc.replace_substring(texts, SPACE, f" {SPACE}")
-    return pc.split_pattern(pc.replace_substring(marked, f"{SPACE} ", SPACE), " ")
-
-
-def _count_pieces(
-    words: list[str],
-    automaton: ahocorasick.Automaton,
-    lengths: np.ndarray,
-    scores: np.ndarray,
-    byte_fallback: bool,
-) -> np.ndarray:
-    """The length of each word's best path. All words advance together, a character at a time."""
-    # Valid text has no lone surrogate, so no piece matches across this separator.
-    joined = "\ud800".join([*words, ""])
-    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-    word_ends = np.flatnonzero(points == 0xD800)
-    sizes = np.diff(word_ends, prepend=-1)
-    depth = np.arange(len(points)) - np.repeat(word_ends + 1 - sizes, sizes)
-
-    last, piece = np.fromiter(chain.from_iterable(automaton.iter(joined)), np.int64).reshape(-1, 2).T
-    is_unknown = points != 0xD800
-    is_unknown[last[lengths[piece] == 1]] = False
-    unknown = np.flatnonzero(is_unknown)
-    starts = np.concatenate([last + 1 - lengths[piece], unknown])
-    ends = np.concatenate([last, unknown]) + 1
-    gains = np.concatenate([scores[piece], np.full(len(unknown), scores.min() - _UNKNOWN_PENALTY)])
-    n_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], points, side="right")
-
-    best = np.where(depth == 0, 0.0, -np.inf)
-    n_pieces = np.zeros(len(points), np.int64)
-    ends_unknown = np.zeros(len(points), bool)
-    step_depth = depth[starts].astype(np.min_scalar_type(sizes.max()))
-    by_depth = np.argsort(step_depth, kind="stable")
-    cuts = starts_of(np.bincount(step_depth)).tolist()
-    for first, after in zip(cuts, cuts[1:]):
-        steps = by_depth[first:after]
-        score = best[starts[steps]] + gains[steps]
-        is_better = score > best[ends[steps]]
-        steps = steps[is_better]
-        start, end, takes_unknown = starts[steps], ends[steps], steps >= len(piece)
-        unknown_cost = n_bytes[start] if byte_fallback else ~ends_unknown[start]
-        best[end] = score[is_better]
-        n_pieces[end] = n_pieces[start] + np.where(takes_unknown, unknown_cost, 1)
-        ends_unknown[end] = takes_unknown
-    return n_pieces[word_ends]
+    def _count_each(self, words: pa.Array) -> pa.Array:
+        counts = np.empty(len(words), np.int32)
+        for portion in portions(words, _WINDOW):
+            counts[portion] = self._search(words[portion].to_pylist())
+        return pa.array(counts)
+
+    def _search(self, words: list[str]) -> np.ndarray:
+        """The length of each word's best path. All words advance together, letter by letter."""
+        joined = _SEPARATOR.join([*words, ""])
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+        is_letter = points != ord(_SEPARATOR)
+        n_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], points, side="right")
+
+        best = np.where(np.roll(is_letter, 1), -np.inf, 0.0)
+        n_pieces = np.zeros(len(points), np.int32)
+        ends_unknown = np.zeros(len(points), bool)
+        for first in range(0, len(points), _WINDOW):
+            for start, end, gain, is_unknown in self._steps(joined, is_letter, first):
+                score = best[start] + gain
+                wins = score > best[end]
+                start, end, is_unknown = start[wins], end[wins], is_unknown[wins]
+                unknown_cost = n_bytes[start] if self._byte_fallback else ~ends_unknown[start]
+                best[end] = score[wins]
+                n_pieces[end] = n_pieces[start] + np.where(is_unknown, unknown_cost, 1)
+                ends_unknown[end] = is_unknown
+        return n_pieces[~is_letter]
+
+    def _steps(self, joined: str, is_letter: np.ndarray, first: int) -> Iterator[list[np.ndarray]]:
+        """The pieces and unknown letters that start in a window, by their place in their word."""
+        is_letter = is_letter[first : first + _WINDOW]
+        found = self._automaton.iter(joined[first : first + _WINDOW + self._lengths.max()])
+        last, piece = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        start = last + 1 - self._lengths[piece]
+        start, last, piece = (values[start < _WINDOW] for values in (start, last, piece))
+        unknown = np.setdiff1d(np.flatnonzero(is_letter), start[start == last], assume_unique=True)
+        unknown_scores = np.full(len(unknown), self._scores.min() - _UNKNOWN_PENALTY)
+        steps = [
+            np.concatenate([start, unknown]) + first,
+            np.concatenate([last, unknown]) + first + 1,
+            np.concatenate([self._scores[piece], unknown_scores]),
+            np.repeat([False, True], [len(piece), len(unknown)]),
+        ]
+        places = np.arange(len(is_letter))
+        in_word = places - np.maximum.accumulate(np.where(is_letter, 0, places + 1))
+        depth = in_word[steps[0] - first].astype(np.uint16)
+        order = np.argsort(depth, kind="stable")
+        steps = [values[order] for values in steps]
+        for begin, after in pairwise(starts_of(np.bincount(depth)).tolist()):
+            yield [values[begin:after] for values in steps]

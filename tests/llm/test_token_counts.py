@@ -7,7 +7,7 @@ from tokenizers.models import Unigram
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import tokenizer_file
 from tallyhouse.llm.token_counts import UnigramVocabulary, count_tokens
-from tests.llm.support import ODD_ROWS, documents, odd_documents, read
+from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, read
 from tests.support import assert_same_rows, rows_of
 
 
@@ -35,6 +35,12 @@ def test_odd_rows(spark, vocabulary):
     assert rows_of(count_tokens(documents(spark, []), vocabulary)) == []
 
 
+def test_a_text_without_spaces_is_searched_across_windows(spark, vocabulary):
+    rows = [(1, "".join(prose(30_000, seed=1).split()))]
+    counted = count_tokens(documents(spark, rows), vocabulary)
+    assert_same_rows(counted, counted_by_tokenizers(vocabulary, rows))
+
+
 def test_sentencepiece_agrees_when_it_searches_the_same_vocabulary(spark, vocabulary):
     # These four bytes set the model's type to unigram.
     proto = tokenizer_file("piece_bpe_32k.model").read_bytes() + b"\x12\x02\x18\x01"
