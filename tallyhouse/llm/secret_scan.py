@@ -26,6 +26,9 @@ _CANDIDATE = "|".join(
     ]
 )
 
+# How the keys of well-known services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk_live_", "xoxb-", "hf_", "eyJ")
+
 # Words near a value that say it is a credential, and words that say it is something else.
 _CREDENTIAL_WORDS = r"secret|token|passw|pwd|passphrase|credential|bearer|auth(?!or\b)|key|://\w+:$"
 _OTHER_WORDS = (
@@ -192,10 +195,13 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         share("[A-Z]"),
         share("[0-9a-fA-F]"),
         share("[^0-9a-zA-Z]"),
-        # Transitions: letter and digit, small to capital, consonant to consonant, and none at all.
+        value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
+        # Transitions: letter and digit, small to capital, between consonants, to a rare letter, and
+        # none at all.
         share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
         share("[a-z](?=[A-Z])"),
         share("(?i)[a-z&&[^aeiouy]](?=[a-z&&[^aeiouy]])"),
+        share("(?i)[a-z](?=[jkqvwxz])"),
         share(r"(.)(?=\1)"),
         1 - F.length(F.regexp_replace(value, known_words, "")) / length,
         path.rlike(f"(?i){_SAMPLE_PATHS}"),

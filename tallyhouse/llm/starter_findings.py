@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.secret_scan import DICTIONARY
+from tallyhouse.llm.secret_scan import DICTIONARY, KEY_PREFIXES
 
 # What stands around a value, which is marked by @@: a credential, an identifier, or anything.
 _AS_CREDENTIAL = (
@@ -53,15 +53,15 @@ _SYLLABLES = (
     "an ber ble ch con de en er es ge ha in keit la le li ly mo nd nt on ou pf que ra re sch sh st "
     "ta th ti tion tz un ver wh zu"
 ).split()
-_KEY_PREFIXES = ("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-", "hf_")
 
 
 def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0) -> DataFrame:
     """``value``, ``before``, ``after``, ``path`` and ``is_secret``, of many kinds in turn.
 
-    Random keys are secrets unless they are called something else. Hex strings, UUIDs and passwords
-    are secrets only where they are called so, and weak passwords not even then in tests and
-    documentation. Words, names, paths, numbers and placeholders never are.
+    Key files and the keys of known services are always secrets, and other random keys unless they
+    are called something else. Hex strings, UUIDs and passwords are secrets only where they are
+    called so, and weak passwords not even then in tests and documentation. Words, names, paths,
+    numbers and placeholders never are.
     """
     draws = count()
 
@@ -91,17 +91,17 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
     key = one_of(
         letters_and_digits(20, 64),
         base64(32, 80),
-        F.concat(one_of(*_KEY_PREFIXES), letters_and_digits(24, 40)),
-        F.concat(F.lit("AKIA"), F.upper(letters_and_digits(16, 16))),
-        F.concat_ws(".", F.concat(F.lit("eyJ"), letters_and_digits(24, 40)), *[base64(40, 80)] * 2),
+        F.concat_ws(".", letters_and_digits(24, 40), base64(40, 80), base64(40, 80)),
     )
+    random_part = one_of(letters_and_digits(16, 40), F.upper(letters_and_digits(16, 20)))
+    service_key = F.concat(one_of(*KEY_PREFIXES), random_part)
     key_file = F.concat_ws(
         "\n",
         F.lit("-----BEGIN PRIVATE KEY-----"),
         F.array_repeat(base64(64, 64), number(2, 25)),
         F.lit("-----END PRIVATE KEY-----"),
     )
-    digest = hex_digits(8 * number(3, 8))
+    digest = hex_digits(number(12, 64))
     uuid = F.regexp_replace(hex_digits(F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     in_hex = one_of(digest, F.upper(digest), uuid)
     password = F.concat(letters_and_digits(5, 9), one_of(*"!#7%"), letters_and_digits(3, 8))
@@ -126,6 +126,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
         (key, named, anywhere, True),
         (key, unnamed, anywhere, True),
         (key, _AS_IDENTIFIER, anywhere, False),
+        (service_key, named + unnamed + _AS_IDENTIFIER, anywhere, True),
         (key_file, named + unnamed, anywhere, True),
         (in_hex, named, anywhere, True),
         (in_hex, _AS_IDENTIFIER + unnamed, anywhere, False),
