@@ -31,6 +31,9 @@ class Files:
     def lines(self, *states: str, prepare: Preparation = lambda lines: lines) -> DataFrame:
         return self.landing.lines([self.paths[name] for name in self.names(*states)], prepare)
 
+    def count_lines(self, *states: str) -> DataFrame:
+        return self.landing.count_lines([self.paths[name] for name in self.names(*states)])
+
 
 @dataclass(frozen=True)
 class Load:
@@ -49,9 +52,8 @@ class Load:
         """
         one_line, is_new = F.lit(1).alias("data_lines"), F.col("is_new")
         is_rejected = F.col("reason").isNotNull().cast("int").alias("n_rejected")
-        not_loaded = self.files.lines(HELD_BACK, IGNORED, prepare=_without_text)
         entries = [
-            not_loaded.select("source_file", one_line),
+            self.files.count_lines(HELD_BACK, IGNORED),
             self.parsed.select("source_file", one_line, is_rejected),
             self.merged.select(
                 "source_file",
@@ -82,7 +84,3 @@ def account_for(loads: Iterable[Load]) -> DataFrame:
 
 def _stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def _without_text(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("raw_line", F.lit(""))

@@ -6,7 +6,7 @@ how a producer hands over more than one machine can write. A folder that Spark n
 holds one record. Names that start with '_' or '.' are uploads in progress and are not seen.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -26,6 +26,7 @@ BATCH_FILE = r"transactions_batch_([1-9][0-9]*)\.csv"
 
 _PARTITION_PREFIX = "source_file="
 _LINES = "source_file string, raw_line string"
+_LINE_COUNTS = "source_file string, data_lines bigint"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A file that cannot be read fails the job, whatever the session's defaults say.
@@ -108,18 +109,7 @@ class Landing:
         have to be accounted for. So lines are numbered, and since two scans need not number them
         alike, the headers are looked for among the stored lines.
         """
-        text = self.spark.read.options(**_READ_OPTIONS).text(list(map(literal_path, paths)))
-        line = F.col("value")
-        raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        order = F.struct(
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        is_empty = line.isin("", "\r").alias("is_empty")
-        numbered = text.select(raw_line.alias("raw_line"), order.alias("order"), is_empty)
-        stored = materialize(prepare(numbered)).withColumn("part", F.col("order.part"))
-
+        stored = materialize(prepare(self._numbered(paths))).withColumn("part", F.col("order.part"))
         position = F.col("order.position")
         headers = materialize(
             stored.where(F.col("order.split") == 0)
@@ -134,6 +124,16 @@ class Landing:
             named.where(is_header).select("source_file", "part", "raw_line"),
         )
 
+    def count_lines(self, paths: Collection[str]) -> DataFrame:
+        """``source_file`` and the number of ``data_lines`` of each physical file."""
+        if not paths:
+            return empty_frame(self.spark, StructType.fromDDL(_LINE_COUNTS))
+        has_text = (~F.col("is_empty")).cast("long")
+        in_first_split = F.when(F.col("order.split") == 0, F.col("order.position"))
+        n_lines = (F.sum(has_text) - F.min_by(has_text, in_first_split)).alias("data_lines")
+        counts = self._numbered(paths).groupBy("order.part").agg(n_lines)
+        return counts.select(self._delivery_name(F.col("part")).alias("source_file"), "data_lines")
+
     def watch(self) -> DataFrame:
         """A stream of each newly landed batch file's ``batch_no`` and ``length``; none is read."""
         self._require_folder()
@@ -144,6 +144,18 @@ class Landing:
         batch_no = batch_number(self._delivery_name(F.col("_metadata.file_path")))
         return files.select(batch_no.alias("batch_no"), "length").dropna()
 
+    def _numbered(self, paths: Iterable[str]) -> DataFrame:
+        text = self.spark.read.options(**_READ_OPTIONS).text(list(map(literal_path, paths)))
+        line = F.col("value")
+        raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        order = F.struct(
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        is_empty = line.isin("", "\r").alias("is_empty")
+        return text.select(raw_line.alias("raw_line"), order.alias("order"), is_empty)
+
     def _delivery_name(self, file_uri: Column) -> Column:
         return delivery_name(file_uri, self._files.depth(self.folder))
 

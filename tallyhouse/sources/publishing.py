@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -90,12 +91,16 @@ class PublishedFolder:
             if not files.exists(f"{replaced}/{name}"):
                 files.move(f"{self.path}/{name}", f"{replaced}/{name}")
 
+        def parts_of(name: str) -> list[str]:
+            if name not in present:
+                return [name]
+            return [f"{name}/{part}" for part in files.names(f"{draft}/{name}")]
+
         parents = {f"{replaced}/{name}".rpartition("/")[0] for name in replacing}
         side_by_side(files.make_folder, parents)
         side_by_side(retire, replacing)
-        new_entries = set(files.names(draft)).difference(files.names(self.path))
-        merged = [name for name in files.leaves(draft) if name.partition("/")[0] not in new_entries]
-        arrivals = sorted([*new_entries, *merged])
+        present = set(files.names(self.path))
+        arrivals = list(chain.from_iterable(side_by_side(parts_of, files.names(draft))))
         side_by_side(lambda name: files.move(f"{draft}/{name}", f"{self.path}/{name}"), arrivals)
         files.move(self._pending, self._receipt(write_id))
 

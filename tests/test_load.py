@@ -142,6 +142,8 @@ def test_only_the_first_line_of_a_split_file_is_a_header(folder, landing, config
     expected = [(name, text) for name, lines in files.items() for text in lines]
     assert landing.lines().rdd.getNumPartitions() > 4
     assert_same_rows(landing.lines(), [*expected, ("blank first", "kept")])
+    sizes = [(name, len(lines)) for name, lines in files.items()]
+    assert_same_rows(landing.count_lines([landing.folder]), [*sizes, ("blank first", 1)])
 
 
 def test_files_are_read_once_so_that_other_splits_cannot_move_a_header(folder, landing, configure):
