@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import text_hash, whole_text, word_count
-from tallyhouse.llm.queues import n_stretches, with_total_ahead
+from tallyhouse.llm.queues import n_partitions, with_total_ahead
 from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.operators.ordering import ranked
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
@@ -137,7 +137,7 @@ def _earliest(timed: DataFrame, budget: float) -> DataFrame:
     """Sort by ``finish`` in ranges and stop at the budget. Ranges beyond it are never sorted."""
     # The budget is spent at about time 1, and evenly until then. Later times share half the ranges.
     squeezed = 1 - 1 / (1 + F.col("finish"))
-    timed = timed.withColumn("range", F.floor(squeezed * n_stretches(timed.sparkSession)))
+    timed = timed.withColumn("range", F.floor(squeezed * 8 * n_partitions(timed)))
     size = F.sum("size")
     before = F.sum(size).over(Window.orderBy("range")) - size
     # A few rows per shuffle partition, whatever the size of the data.

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def n_stretches(spark: SparkSession) -> int:
-    """Into how many stretches to cut a queue so that they spread evenly over a shuffle."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_total_ahead(
@@ -22,7 +21,7 @@ def with_total_ahead(
     """
     draw = F.xxhash64(F.lit(seed), *identity)
     # The leading bits follow the order, which is therefore the same for any number of stretches.
-    n_bits = n_stretches(rows.sparkSession).bit_length()
+    n_bits = n_partitions(rows).bit_length()
     cut = rows.withColumn("stretch", F.shiftright(draw, 64 - n_bits))
     stretches = Window.partitionBy(queue).orderBy("stretch")
     total = F.sum(value)
