@@ -157,19 +157,21 @@ def _judged(docs: DataFrame, forest: SecretForest, path: str) -> DataFrame:
     These have a ``value``, its ``score``, and the text ``before`` and ``after`` it up to the next.
     """
 
-    def with_surroundings(values: Column) -> Column:
-        def candidate(gaps: Column, value: Column, number: Column) -> Column:
-            parts = value, F.get(gaps, number), F.get(gaps, number + 1), whole_text(path)
-            return F.struct(*(part.alias(name) for part, name in zip(parts, _FINDING)))
-
+    def described(values: Column, gaps: Column, number: Column) -> Column:
+        value, gap, after = F.get(values, number), F.get(gaps, number), F.get(gaps, number + 1)
+        # A long name is a candidate itself, and yet a neighbour of the value that it is given.
+        before = F.concat_ws("", F.get(values, number - 1), gap)
+        parts = zip((value, before, after, whole_text(path)), _FINDING)
+        finding = F.struct(*(part.alias(name) for part, name in parts))
+        features = let(finding, lambda bound: _features(bound, forest.dictionary)).alias("features")
+        return F.struct(value.alias("value"), gap.alias("before"), after.alias("after"), features)
+
+    def describe_all(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(whole_text(), _CANDIDATE))
-        return let(gaps, lambda bound: F.transform(values, lambda v, n: candidate(bound, v, n)))
-
-    def described(candidate: Column) -> Column:
-        return candidate.withField("features", _features(candidate, forest.dictionary))
+        return let(gaps, lambda each: F.transform(values, lambda _, n: described(values, each, n)))
 
-    candidates = let(F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0), with_surroundings)
-    found = docs.select(F.struct("*"), F.transform(candidates, described)).toDF("row", "found")
+    candidates = let(F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0), describe_all)
+    found = docs.select(F.struct("*").alias("row"), candidates.alias("found"))
     return found.select("row", forest.judge("found").alias("candidates"))
 
 
