@@ -25,7 +25,7 @@ def tokenize_into_pieces(
 
     A document is its ids followed by ``end_id``, so a null or empty text is that one id. Only a
     document of more than ``max_tokens`` is cut, into full pieces and a rest. A repeated row gives
-    its pieces again.
+    its pieces again. Other columns are ignored, and no rows give none.
 
     ``by_word`` is for tokenizers that drop white space and never look across it. They give the same
     ids when each distinct word is encoded once, which is several times quicker.
@@ -68,9 +68,7 @@ class _Encoder:
         return pa.ListArray.from_arrays(pa.array(starts_of(sizes), pa.int32()), np.concatenate(ids))
 
 
-def _cut(
-    doc_ids: pa.Array, encoded: pa.LargeListArray, max_tokens: int, end_id: int
-) -> pa.RecordBatch:
+def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
     bounds = encoded.offsets.to_numpy()
     ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
     sizes = np.diff(bounds) + 1

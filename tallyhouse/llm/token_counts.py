@@ -64,7 +64,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     The count is that of the split with the highest total score. As in the tokenizers, a path gives
     way only to a strictly better one, so a tie goes to the longer last piece. A character that is
     no piece counts as its bytes, or without byte fallback as one token together with its unknown
-    neighbours. A null or empty text has no tokens; a long one is searched whole.
+    neighbours. A null or empty text has no tokens; a long one is searched whole. Other columns are
+    ignored, and no rows give none.
 
     Scores are added word by word in double precision, so no rounding builds up along a text.
     """
