@@ -30,7 +30,6 @@ _PASSAGE_WORDS = 500
 # many standard deviations: with enough examples even common words can pass the first test.
 _MIN_TREND, _MIN_EFFECT = 4.0, 0.25
 _L1_PENALTY, _L2_PENALTY = 0.02, 0.002
-_PORTION_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -171,7 +170,7 @@ def _telling_features(examples: DataFrame, mean: float, variance: float, limit:
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES))
+    return (batch[part] for batch in batches for part in portions(batch["text"]))
 
 
 def _words(texts: pa.Array) -> Words:

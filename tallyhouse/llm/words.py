@@ -11,7 +11,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task needs about ten times this much memory.
-PORTION_BYTES = 6 * 2**20
+PORTION_BYTES = 4 * 2**20
+# What even an empty addition to a cache counts as, so that such additions cannot pile up.
+_BATCH_OVERHEAD = 2**15
 
 
 class Words(NamedTuple):
@@ -28,22 +30,24 @@ class WordCache:
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: pa.RecordBatch | None = None
+        self._known: list[pa.RecordBatch] = []
 
     def values_of(self, words: pa.Array) -> pa.Array:
-        known = self._known or self._computed(words[:0])
-        # Searching the few words for the many keeps the hash table small.
-        found = pc.index_in(known["word"], words)
-        places = np.full(len(words), -1)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        is_new = places < 0
-        places[is_new] = len(known) + np.arange(is_new.sum())
-        known = pa.concat_batches([known, self._computed(words.filter(is_new))])
-        self._known = known if known.nbytes <= self._max_bytes else known.take(places)
-        return known["value"].take(places)
-
-    def _computed(self, words: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"word": words, "value": self._compute(words)})
+        # Searching the few words for the many keeps the hash table small, and copies only hits.
+        known_words = pa.chunked_array([part["word"] for part in self._known], words.type)
+        found = pc.index_in(known_words, words)
+        old_places = found.drop_null().to_numpy()
+        new_places = np.setdiff1d(np.arange(len(words)), old_places, assume_unique=True)
+        new_words = words.take(new_places)
+        new_values = self._compute(new_words)
+        values = pa.chunked_array([part["value"] for part in self._known], new_values.type)
+        values = pa.concat_arrays([*values.filter(found.is_valid()).chunks, new_values])
+        values = values.take(np.argsort(np.concatenate([old_places, new_places])))
+
+        self._known.append(pa.record_batch({"word": new_words, "value": new_values}))
+        if sum(part.nbytes + _BATCH_OVERHEAD for part in self._known) > self._max_bytes:
+            self._known = [pa.record_batch({"word": words, "value": values})]
+        return values
 
 
 def number_words(split_texts: pa.ListArray) -> Words:

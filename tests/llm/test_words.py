@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.llm.words import WordCache, portions
 
 
-@pytest.mark.parametrize("max_bytes, n_computed", [(1000, 4), (1, 5)])
+@pytest.mark.parametrize("max_bytes, n_computed", [(2**20, 4), (1, 5)])
 def test_a_word_is_computed_again_only_after_the_cache_has_overflowed(max_bytes, n_computed):
     asked = []
 
