@@ -28,9 +28,12 @@ def run_by_stage(spark, data_dir: str):
 
 def test_every_stage_takes_effect(spark, sample_dir):
     (raw, polite, distinct, masked, mixed), packed = run_by_stage(spark, sample_dir)
-    labels, kept = read(sample_dir, "labels", "doc_id", "toxic"), dict(polite)
+    labels, kept = read(sample_dir, "labels", "doc_id", "toxic", "quality"), dict(polite)
     assert set(polite) < set(raw)
-    assert sum((n in kept) == bool(toxic) for n, toxic in labels) <= 0.01 * len(labels)
+    assert all(n in kept for n, toxic, _ in labels if not toxic)
+    # Junk can be labelled toxic without having an abusive word left.
+    went = [n not in kept for n, toxic, is_readable in labels if toxic and is_readable]
+    assert sum(went) >= 0.97 * len(went)
     assert sorted(dict(distinct)) == sorted({first for _, _, first in brute_force(polite)})
     token = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
     assert dict(masked) == {n: token.sub("[REDACTED]", text) for n, text in distinct}
