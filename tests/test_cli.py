@@ -1,4 +1,4 @@
-"""The commands, from a landing folder to the metrics."""
+"""The commands, from a landing folder to the metrics. Damaged lines are made up for the tests."""
 
 from datetime import date
 
