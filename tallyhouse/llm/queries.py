@@ -17,7 +17,7 @@ from tallyhouse.llm.toxicity import grade_toxicity
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces under a unigram search of a 32,000-piece vocabulary."""
     vocabulary = UnigramVocabulary.from_sentencepiece(corpus.tokenizer_file("piece_bpe_32k.model"))
-    return count_tokens(corpus.documents(spark, data_dir), vocabulary)
+    return count_tokens(corpus.documents(spark, data_dir), vocabulary.scored_by_rank())
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

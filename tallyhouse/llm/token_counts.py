@@ -5,7 +5,7 @@ only the best score and its number of pieces at each position: no lattice, back-
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -22,6 +22,8 @@ from tallyhouse.llm.words import WordCache, number_words, per_text, per_worker,
 # How unigram tokenizers write a space, and how far below the worst piece they score the unknown.
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
+# Multiples of this add up without rounding, so that paths which tie do so wherever they stand.
+_SCORE_STEP = 2**-8
 
 # Each character has a few matches, and those of this many are held at once.
 _WINDOW = 2**16
@@ -47,8 +49,8 @@ class UnigramVocabulary:
     def from_sentencepiece(cls, model_file: str | Path) -> "UnigramVocabulary":
         """The pieces, scores and normalizer of a SentencePiece model.
 
-        A model that was trained for merging (BPE) can be read too. It is then searched like any
-        unigram vocabulary, which is not how its own encoder would cut a text.
+        A model that was trained for merging (BPE) can be read too, but its scores are only ranks;
+        see ``scored_by_rank``.
         """
         model = SentencePieceProcessor(model_file=str(model_file))
         special = model.is_unknown, model.is_control, model.is_unused, model.is_byte
@@ -57,6 +59,16 @@ class UnigramVocabulary:
         has_bytes = any(model.is_byte(every))
         return cls(model.id_to_piece(ids), model.get_score(ids), has_bytes, model.normalize)
 
+    def scored_by_rank(self) -> "UnigramVocabulary":
+        """The same pieces, with the log-probabilities that Zipf's law gives to their order.
+
+        A sum of merge ranks prefers many early pieces to one late piece, and so counts far more
+        tokens than a merging encoder makes. A sum of these scores comes close to that encoder.
+        """
+        ranks = 1 + np.argsort(np.argsort(np.negative(self.scores), kind="stable"))
+        scores = -np.log(ranks * np.sum(1 / ranks))
+        return replace(self, scores=(np.round(scores / _SCORE_STEP) * _SCORE_STEP).tolist())
+
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """``doc_id`` and ``n_tokens`` for every row, repeated ones included, without a shuffle.

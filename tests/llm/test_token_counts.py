@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -25,11 +26,27 @@ def counted_by_tokenizers(vocabulary: UnigramVocabulary, rows) -> list[tuple]:
 
 
 def test_the_corpus_is_counted_as_by_a_unigram_tokenizer(spark, sample_dir, vocabulary):
-    expected = counted_by_tokenizers(vocabulary, read(sample_dir, "documents", "doc_id", "text"))
+    rows = read(sample_dir, "documents", "doc_id", "text")
+    expected = counted_by_tokenizers(vocabulary.scored_by_rank(), rows)
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
 
 
-def test_odd_rows(spark, vocabulary):
+def test_scores_from_ranks_come_close_to_the_merging_encoder(spark, sample_dir):
+    encoder = SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
+    made = sum(len(encoder.encode(text)) for (text,) in read(sample_dir, "documents", "text"))
+    counted = sum(n_tokens for _, n_tokens in rows_of(queries.token_counts(spark, sample_dir)))
+    assert counted == pytest.approx(made, rel=0.02)
+
+
+def test_ranks_become_a_distribution_in_the_same_order():
+    merges = UnigramVocabulary(["a", "b", "ab", "ba"], [-7.0, -1e9, -1.0, -7.0])
+    chances = [math.exp(score) for score in merges.scored_by_rank().scores]
+    assert chances == pytest.approx([6 / 25, 3 / 25, 12 / 25, 4 / 25], rel=0.002)
+
+
+@pytest.mark.parametrize("by_rank", [False, True])
+def test_odd_rows(spark, vocabulary, by_rank):
+    vocabulary = vocabulary.scored_by_rank() if by_rank else vocabulary
     counted = count_tokens(odd_documents(spark), vocabulary)
     assert_same_rows(counted, counted_by_tokenizers(vocabulary, ODD_ROWS))
     assert rows_of(count_tokens(documents(spark, []), vocabulary)) == []
