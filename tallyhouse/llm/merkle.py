@@ -4,6 +4,9 @@ The leaves are the SHA-256 hashes of the paragraphs, which are what lies between
 section hashes its paragraphs and the root its sections, so equal roots mean equal texts, and only
 sections that differ need a closer look. A section ends at a blank line, and also after one in eight
 paragraphs, chosen by their hash: prose without blank lines gets sections that an edit cannot shift.
+
+Each leaf also lists short hashes of its phrases. They have no part in the root; they tell how much
+of a changed paragraph is left, which is all there is to compare in a text of one paragraph.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +15,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import let, whole_text
 from tallyhouse.sources.scratch import materialize
 
+# A phrase ends with a punctuation mark. A longer run without one is cut every 24 characters, as
+# long as 12 are left.
+_PHRASE = r"\P{P}{24}(?=\P{P}{12})|\P{P}++\p{P}?|\p{P}"
+# The bits of a short hash that hold its node's weight, which is at most 36.
+_WEIGHT_BITS = 0b111111
+
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Per row, without a shuffle: ``doc_id``, the root as ``fingerprint``, and the ``tree``.
@@ -24,9 +33,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """``root`` and ``sections``, each a ``hash`` and ``paragraphs`` of ``hash`` and ``length``.
+    """``root`` and ``sections``, each of which has a ``hash`` and ``paragraphs``.
 
-    A null or empty text is one empty paragraph. The work is linear in the length of the text.
+    A paragraph has a ``hash``, a ``length`` and ``phrases``. A null or empty text is one empty
+    paragraph. The work is linear in the length of the text.
     """
 
     # The tag keeps a node from being mistaken for one of another level.
@@ -34,7 +44,12 @@ def merkle_tree(text: Column) -> Column:
         return F.sha2(F.concat_ws("", F.lit(tag), content), 256)
 
     def leaf(paragraph: Column) -> Column:
-        return F.struct(digest("P", paragraph).alias("hash"), F.length(paragraph).alias("length"))
+        phrases = F.regexp_extract_all(paragraph, F.lit(_PHRASE), 0)
+        return F.struct(
+            digest("P", paragraph).alias("hash"),
+            F.length(paragraph).alias("length"),
+            F.transform(phrases, lambda each: _weighed(each, F.length(each))).alias("phrases"),
+        )
 
     def section(leaves: Column) -> Column:
         return F.struct(digest("S", leaves["hash"]).alias("hash"), leaves.alias("paragraphs"))
@@ -61,22 +76,19 @@ def merkle_tree(text: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """The weight of the nodes that two trees share, over that of the nodes in either: 0 to 1.
 
-    A paragraph weighs its length plus one, and a section or root one. Only equal texts reach 1.
+    A phrase weighs its length, and a paragraph, section or root one. Only equal texts reach 1.
     Both trees should be columns, since they are mentioned several times.
     """
 
-    # Nodes are written as text, because Spark's set functions are linear only for simple types.
     def nodes(tree: Column) -> Column:
         leaves = F.flatten(tree["sections"]["paragraphs"])
-        inner = F.array_append(tree["sections"]["hash"], tree["root"])
-        return F.concat(
-            F.transform(leaves, lambda leaf: F.concat_ws(":", leaf["length"] + 1, leaf["hash"])),
-            F.transform(inner, lambda node: F.concat(F.lit("1:"), node)),
-        )
+        hashes = F.concat(leaves["hash"], tree["sections"]["hash"], F.array(tree["root"]))
+        larger = F.transform(hashes, lambda node: _weighed(node, F.lit(1)))
+        return F.concat(F.flatten(leaves["phrases"]), larger)
 
     def weight(some: Column) -> Column:
-        weights = F.transform(some, lambda node: F.substring_index(node, ":", 1).cast("long"))
-        return F.aggregate(weights, F.lit(0).cast("long"), lambda total, one: total + one)
+        none = F.lit(0).cast("long")
+        return F.aggregate(some, none, lambda total, node: total + node.bitwiseAND(_WEIGHT_BITS))
 
     def shared_part(both: Column) -> Column:
         return weight(F.array_intersect(both[0], both[1])) / weight(F.array_union(both[0], both[1]))
@@ -127,6 +139,11 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     return found.drop("edited_id").fillna("reordered", ["change"])
 
 
+def _weighed(content: Column, weight: Column) -> Column:
+    """A hash and a weight in one number: Spark's set functions are linear only for simple types."""
+    return F.xxhash64(content).bitwiseAND(~_WEIGHT_BITS) + weight
+
+
 def _sum_before(value: Column, order: str, *within: str) -> Column:
     return F.sum(value).over(Window.partitionBy("doc_id", "change", *within).orderBy(order)) - value
 

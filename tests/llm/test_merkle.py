@@ -1,4 +1,6 @@
+from collections.abc import Iterator
 from hashlib import sha256
+from unicodedata import category
 
 from pyspark.sql import functions as F
 
@@ -7,6 +9,20 @@ from tests.llm.support import ODD_ROWS, assert_no_python, documents, odd_documen
 from tests.support import assert_same_rows, frame, rows_of
 
 
+def plain_phrases(paragraph: str) -> Iterator[str]:
+    run = ""
+    for character in paragraph:
+        run += character
+        if category(character).startswith("P"):
+            yield run
+            run = ""
+        elif len(run) == 36:
+            yield run[:24]
+            run = run[24:]
+    if run:
+        yield run
+
+
 def plain_tree(text: str | None) -> tuple[str, dict[str, int]]:
     """The root, and the weight of every node."""
 
@@ -17,12 +33,26 @@ def plain_tree(text: str | None) -> tuple[str, dict[str, int]]:
     weights, sections, leaves = {}, "", ""
     paragraphs = (text or "").split("\n")
     for number, paragraph in enumerate(paragraphs, 1):
-        leaves += (leaf := node("P" + paragraph, len(paragraph) + 1))
+        weights |= {phrase: len(phrase) for phrase in plain_phrases(paragraph)}
+        leaves += (leaf := node("P" + paragraph, 1))
         if not paragraph or leaf[0] in "01" or number == len(paragraphs):
             sections, leaves = sections + node("S" + leaves, 1), ""
     return node("D" + sections, 1), weights
 
 
+def likenesses(spark, pairs: list[tuple]) -> list[float]:
+    """The likeness of each pair of texts, which must be that of their plain trees."""
+    trees = frame(spark, pairs, "a string, b string").select(
+        *(merkle_tree(F.col(name)).alias(name) for name in "ab")
+    )
+    found = [value for (value,) in rows_of(trees.select(likeness(F.col("a"), F.col("b"))))]
+    for value, pair in zip(found, pairs, strict=True):
+        left, right = (plain_tree(side)[1] for side in pair)
+        shared = sum(left[node] for node in left.keys() & right)
+        assert value == shared / sum((left | right).values())
+    return found
+
+
 def edits(spark, old: list[tuple], new: list[tuple]):
     return locate_edits(*(fingerprint_documents(documents(spark, rows)) for rows in (old, new)))
 
@@ -40,17 +70,19 @@ def test_likeness_is_the_weight_of_the_shared_nodes(spark):
     text, long = prose(600, 1), prose(100_000, 2, line_words=2)
     pairs = [(text, text), (None, ""), (text, prose(600, 3)), ("a\nb", "b\na"), ("a\na", "a")]
     pairs += [(text, text[: len(text) * 2 // 3]), (long, "new\n" + long), (text, None)]
-    trees = frame(spark, pairs, "a string, b string").select(
-        *(merkle_tree(F.col(name)).alias(name) for name in "ab")
-    )
-    found = [value for (value,) in rows_of(trees.select(likeness(F.col("a"), F.col("b"))))]
-    for value, pair in zip(found, pairs, strict=True):
-        left, right = (plain_tree(side)[1] for side in pair)
-        shared = sum(left[node] for node in left.keys() & right)
-        assert value == shared / sum((left | right).values())
+    found = likenesses(spark, pairs)
     assert found[:3] == [1, 1, 0] and max(found[3:]) < 1 and 0.6 < found[5] < 0.7
 
 
+def test_a_single_paragraph_stays_like_its_edits(spark):
+    sentences, unrelated = (prose(300, seed).replace("\n", ". ") for seed in (5, 6))
+    unbroken = "".join(chr(0x20000 + n) for n in range(600))
+    pairs = [(sentences, "One more word " + sentences), (sentences, sentences[:-1] + "\r🙂?!")]
+    pairs += [(unbroken, unbroken[:400] + "x" * 200), (sentences, unrelated)]
+    inserted, appended, cut, different = likenesses(spark, pairs)
+    assert min(inserted, appended) > 0.85 and cut > 0.5 and different < 0.02
+
+
 def test_edits_are_located(spark):
     old = prose(2400, 4).split("\n")
     new = [*old[:20], "inserted", *old[20:100], "changed", *old[101:150], *old[151:], old[0]]
