@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -79,13 +80,23 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     neighbours. A null or empty text has no tokens; a long one is searched whole. Other columns are
     ignored, and no rows give none.
 
-    Scores are added word by word in double precision, so no rounding builds up along a text.
+    Scores are added in double precision and start afresh wherever all paths meet, so no rounding
+    builds up along a text.
     """
     counter = per_worker(docs.sparkSession, _Counter(vocabulary))
     n_tokens = per_text(lambda texts: counter().count(texts), whole_text(), "bigint")
     return docs.select("doc_id", n_tokens.alias("n_tokens"))
 
 
+class _Steps(NamedTuple):
+    """Ways to get from one place in a text to a later one: by a piece, or an unknown letter."""
+
+    start: np.ndarray
+    end: np.ndarray
+    gain: np.ndarray
+    is_unknown: np.ndarray
+
+
 class _Counter:
     def __init__(self, vocabulary: UnigramVocabulary):
         pieces = vocabulary.pieces
@@ -119,7 +130,11 @@ class _Counter:
         return pa.array(counts)
 
     def _search(self, words: list[str]) -> np.ndarray:
-        """The length of each word's best path. All words advance together, letter by letter."""
+        """The length of each word's best path.
+
+        Every path passes the places that no piece reaches across, so the stretches between those
+        are independent. All of them advance together, letter by letter, even in one long word.
+        """
         joined = _SEPARATOR.join([*words, ""])
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
         is_letter = points != ord(_SEPARATOR)
@@ -127,20 +142,23 @@ class _Counter:
 
         best = np.where(np.roll(is_letter, 1), -np.inf, 0.0)
         n_pieces = np.zeros(len(points), np.int32)
-        ends_unknown = np.zeros(len(points), bool)
+        ends_unknown, is_inner = np.zeros((2, len(points)), bool)
         for first in range(0, len(points), _WINDOW):
-            for start, end, gain, is_unknown in self._steps(joined, is_letter, first):
-                score = best[start] + gain
+            steps = self._steps(joined, is_letter, first)
+            is_inner[self._inner_places(steps, first)] = True
+            for start, end, gain, is_unknown in _by_depth(steps, is_inner, first):
+                score = np.where(is_inner[start], best[start], 0) + gain
                 wins = score > best[end]
                 start, end, is_unknown = start[wins], end[wins], is_unknown[wins]
                 unknown_cost = n_bytes[start] if self._byte_fallback else ~ends_unknown[start]
+                n_before = np.where(is_inner[start], n_pieces[start], 0)
                 best[end] = score[wins]
-                n_pieces[end] = n_pieces[start] + np.where(is_unknown, unknown_cost, 1)
+                n_pieces[end] = n_before + np.where(is_unknown, unknown_cost, 1)
                 ends_unknown[end] = is_unknown
-        return n_pieces[~is_letter]
+        return np.diff(np.cumsum(np.where(is_inner, 0, n_pieces))[~is_letter], prepend=0)
 
-    def _steps(self, joined: str, is_letter: np.ndarray, first: int) -> Iterator[list[np.ndarray]]:
-        """The pieces and unknown letters that start in a window, by their place in their word."""
+    def _steps(self, joined: str, is_letter: np.ndarray, first: int) -> _Steps:
+        """The pieces and unknown letters that start in the window from ``first``."""
         is_letter = is_letter[first : first + _WINDOW]
         found = self._automaton.iter(joined[first : first + _WINDOW + self._lengths.max()])
         last, piece = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
@@ -148,16 +166,30 @@ class _Counter:
         start, last, piece = (values[start < _WINDOW] for values in (start, last, piece))
         unknown = np.setdiff1d(np.flatnonzero(is_letter), start[start == last], assume_unique=True)
         unknown_scores = np.full(len(unknown), self._scores.min() - _UNKNOWN_PENALTY)
-        steps = [
+        return _Steps(
             np.concatenate([start, unknown]) + first,
             np.concatenate([last, unknown]) + first + 1,
             np.concatenate([self._scores[piece], unknown_scores]),
             np.repeat([False, True], [len(piece), len(unknown)]),
-        ]
-        places = np.arange(len(is_letter))
-        in_word = places - np.maximum.accumulate(np.where(is_letter, 0, places + 1))
-        depth = in_word[steps[0] - first].astype(np.uint16)
-        order = np.argsort(depth, kind="stable")
-        steps = [values[order] for values in steps]
-        for begin, after in pairwise(starts_of(np.bincount(depth)).tolist()):
-            yield [values[begin:after] for values in steps]
+        )
+
+    def _inner_places(self, steps: _Steps, first: int) -> np.ndarray:
+        """Where these steps make the search depend on what lies before."""
+        size = _WINDOW + self._lengths.max() + 1
+        edges = steps.start + 1 - first, steps.end - first
+        entered, left = (np.bincount(places, minlength=size) for places in edges)
+        crossed = np.flatnonzero(np.cumsum(entered - left)) + first
+        # Without byte fallback, an unknown letter joins an unknown one before it.
+        return crossed if self._byte_fallback else np.append(crossed, steps.start[steps.is_unknown])
+
+
+def _by_depth(steps: _Steps, is_inner: np.ndarray, first: int) -> Iterator[_Steps]:
+    """The steps from the first letter of each stretch of a window, then from the second, and on."""
+    is_inner = is_inner[first : first + _WINDOW]
+    places = np.arange(len(is_inner))
+    in_stretch = places - np.maximum.accumulate(np.where(is_inner, 0, places))
+    depth = in_stretch[steps.start - first].astype(np.uint16)
+    order = np.argsort(depth, kind="stable")
+    in_order = [values[order] for values in steps]
+    for begin, after in pairwise(starts_of(np.bincount(depth)).tolist()):
+        yield _Steps(*(values[begin:after] for values in in_order))

@@ -53,7 +53,8 @@ def test_odd_rows(spark, vocabulary, by_rank):
 
 
 def test_a_text_without_spaces_is_searched_across_windows(spark, vocabulary):
-    rows = [(1, "".join(prose(30_000, seed=1).split()))]
+    rows = [(1, "".join(prose(30_000, seed=1).split())), (2, "a" + "=" * 70_000)]
+    rows.append((3, "漢字🙂information" * 6000))
     counted = count_tokens(documents(spark, rows), vocabulary)
     assert_same_rows(counted, counted_by_tokenizers(vocabulary, rows))
 
