@@ -1,8 +1,8 @@
 """Finding and redacting credentials, in SQL functions alone.
 
 A generous pattern proposes candidates, and a random forest removes the false alarms: digests, ids,
-long words and placeholders. Spark ML trains the forest from labelled findings. Its trees are then
-written out as one SQL expression, so each text is scanned and redacted within its own row.
+long words, code and placeholders. Spark ML trains the forest from labelled findings. Its trees are
+then written out as one SQL expression, so each text is scanned and redacted within its own row.
 """
 
 import re
@@ -34,6 +34,8 @@ _CREDENTIAL_WORDS = r"secret|token|passw|pwd|passphrase|credential|bearer|auth(?
 _OTHER_WORDS = (
     r"sha-?\d|md5|hash|digest|checksum|commit|revision|etag|integrity|(?<![a-z])id\b|uuid"
 )
+# Unlike "key" and "token", these hardly ever mean anything but a credential.
+_SURE_WORDS = "secret|passw|pwd|passphrase|credential"
 # Parts of paths that hold made-up values, and of paths that hold real ones.
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme|lock"
 _CONFIG_PATHS = "\\.env|config|setting|credential|secret|deploy|prod"
@@ -182,6 +184,9 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
 
+    def coverage(pattern: str) -> Column:
+        return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
+
     def nearness(words: str) -> Column:
         """How close before the value the last of these words ends; 0 if there is none."""
         line = F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)
@@ -198,17 +203,25 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         share("[0-9a-fA-F]"),
         share("[^0-9a-zA-Z]"),
         value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
-        # Transitions: letter and digit, small to capital, between consonants, to a rare letter, and
-        # none at all.
+        # Transitions: letter and digit, small to capital, from a capital that begins no word,
+        # between consonants, to a rare letter, and none at all.
         share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
         share("[a-z](?=[A-Z])"),
+        share("[A-Z](?=[a-z][^a-z]|[A-Z][a-z])"),
         share("(?i)[a-z&&[^aeiouy]](?=[a-z&&[^aeiouy]])"),
         share("(?i)[a-z](?=[jkqvwxz])"),
         share(r"(.)(?=\1)"),
-        1 - F.length(F.regexp_replace(value, known_words, "")) / length,
+        coverage(known_words),
+        coverage("[A-Z]?[a-z]{3,}"),
+        # Marks of source code: joined names, brackets, escapes, and no quote before the value.
+        share("[._]"),
+        share(r"[()\[\]]"),
+        value.contains("\\") | before.endswith("\\"),
+        F.right(before, F.lit(1)).isin('"', "'"),
         path.rlike(f"(?i){_SAMPLE_PATHS}"),
         path.rlike(f"(?i){_CONFIG_PATHS}"),
         nearness(_CREDENTIAL_WORDS),
+        nearness(_SURE_WORDS),
         nearness(_OTHER_WORDS),
         F.right(before, F.lit(3)).rlike("""[=:] ?["']?$"""),
         following.rlike(f"(?i){_CREDENTIAL_WORDS}"),

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.columns import let
 from tallyhouse.llm.secret_scan import DICTIONARY, KEY_PREFIXES
 
 # What stands around a value, which is marked by @@: a credential, an identifier, or anything.
@@ -18,6 +19,8 @@ _AS_CREDENTIAL = (
     "export ACCESS_TOKEN=@@\n",
     "SECRET_KEY = '@@'",
     "password=@@;",
+    'login(name, password="@@")',
+    "<database pwd='@@'/>",
     "db.passwd: @@\n",
     "Authorization: Bearer @@\n",
     "postgres://admin:@@@host/main",
@@ -35,6 +38,16 @@ _AS_IDENTIFIER = (
 )
 _AS_SETTING = ('name = "@@"', "value: @@\n", "Note: @@ ", '"title": "@@",', "mode=@@ ")
 _IN_PROSE = ("@@ ", "(@@) ", "@@.\n", "\n@@\n")
+_IN_CODE = (
+    "result = @@\n",
+    "(size, type=@@, ",
+    "assert found == @@\n",
+    "def run(item: @@:\n",
+    "sort(rows, key=@@\n",
+    "keys = @@\n",
+)
+_IN_CODE_AS_CREDENTIAL = ("self.token = @@\n", "password = @@\n", "login(secret=@@, ")
+_AMONG_ESCAPES = ("\\x08\\n\\@@\\x18", 'data = b"\\@@"', "\\x03key\\x12\\@@\\x01")
 
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/app.js", "fixtures/users.json")
 _OTHER_PATHS = (".env", "config/prod.yml", "deploy/run.sh", "app/main.py", "forum", "web", "")
@@ -55,13 +68,13 @@ _SYLLABLES = (
 ).split()
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 8_000, seed: int = 0) -> DataFrame:
     """``value``, ``before``, ``after``, ``path`` and ``is_secret``, of many kinds in turn.
 
     Key files and the keys of known services are always secrets, and other random keys unless they
-    are called something else. Hex strings, UUIDs and passwords are secrets only where they are
-    called so, and weak passwords not even then in tests and documentation. Words, names, paths,
-    numbers and placeholders never are.
+    are called something else. Hex strings, UUIDs, digits and passwords are secrets only where they
+    are called so, and weak passwords not even then in tests and documentation. Words, names, paths,
+    placeholders, expressions and escaped bytes never are.
     """
     draws = count()
 
@@ -88,6 +101,12 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
     def letters_and_digits(low: int, high: int) -> Column:
         return base64(low, high, "+/=\r\n")
 
+    def name() -> Column:
+        words = several(DICTIONARY + tuple(_SYLLABLES) * 3, 1, 4, " ")
+        styled = let(words, lambda plain: one_of(F.initcap(plain), plain, plain, F.upper(plain)))
+        joined = F.replace(styled, F.lit(" "), one_of("", "_"))
+        return F.concat(joined, one_of("", "", "", "", "1", "2", "8", "32", "64"))
+
     key = one_of(
         letters_and_digits(20, 64),
         base64(32, 80),
@@ -104,7 +123,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
     digest = hex_digits(number(12, 64))
     uuid = F.regexp_replace(hex_digits(F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     in_hex = one_of(digest, F.upper(digest), uuid)
-    password = F.concat(letters_and_digits(5, 9), one_of(*"!#7%"), letters_and_digits(3, 8))
+    password = F.concat(letters_and_digits(5, 9), one_of(*"!#7%$*._"), letters_and_digits(3, 8))
+    with_symbols = F.translate(base64(10, 44), "+/01IOlqZ", "-_.()!$*?")
     weak_password = F.concat(F.initcap(several(_SYLLABLES, 3, 4, "")), number(10, 9999))
     word = several(_SYLLABLES, 3, 16, "")
     harmless = one_of(
@@ -119,6 +139,13 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
         one_of(*_PLACEHOLDERS),
     )
     digits = F.translate(hex_digits(number(6, 40)), "abcdef", "012345")
+    call = F.concat(name(), one_of(*"...(["), name(), one_of("", "()", "(", ")", "())", "[0]"))
+    argument = F.concat(one_of(*".(([_*"), one_of(name(), number(0, 9999).cast("string")))
+    expression = F.concat(call, one_of("", argument), one_of("", "", ")"))
+    unit = one_of("", "e-10", "e+05", "j", ")", "]", ".0rc1", "-01T12")
+    figure = F.concat(one_of("", "-", "[", "("), number(0, 2030), one_of(*"..-"), number(0, 10**6))
+    escaped = F.concat(F.lit("x"), hex_digits(F.lit(2)), name(), one_of("", "_"), name())
+    in_bytes = F.regexp_replace(digest, "(..)", r"\\x$1")
 
     named, unnamed = _AS_CREDENTIAL + _IN_PROSE_AS_CREDENTIAL, _AS_SETTING + _IN_PROSE
     anywhere = _SAMPLE_PATHS + _OTHER_PATHS
@@ -130,13 +157,19 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000, seed: int = 0
         (key_file, named + unnamed, anywhere, True),
         (in_hex, named, anywhere, True),
         (in_hex, _AS_IDENTIFIER + unnamed, anywhere, False),
-        (password, _AS_CREDENTIAL, anywhere, True),
+        (one_of(password, hex_digits(number(12, 24)), digits), _AS_CREDENTIAL, anywhere, True),
+        (F.translate(base64(10, 32), "+/", "-_"), _AS_CREDENTIAL, anywhere, True),
+        (with_symbols, _AS_CREDENTIAL, anywhere, True),
         (weak_password, _AS_CREDENTIAL, _OTHER_PATHS, True),
         (weak_password, _AS_CREDENTIAL, _SAMPLE_PATHS, False),
         (one_of(password, weak_password, digits), _AS_IDENTIFIER + unnamed, anywhere, False),
         (harmless, named, anywhere, False),
         (harmless, _AS_IDENTIFIER + _AS_SETTING, anywhere, False),
         (harmless, _IN_PROSE, anywhere, False),
+        (expression, _IN_CODE + _IN_CODE_AS_CREDENTIAL, anywhere, False),
+        (call, _IN_CODE + unnamed, anywhere, False),
+        (one_of(name(), F.concat(figure, unit)), _IN_CODE + unnamed, anywhere, False),
+        (one_of(escaped, in_bytes), _AMONG_ESCAPES, anywhere, False),
     ]
     drawn = (
         F.when(
