@@ -1,15 +1,22 @@
 """Communities of high modularity."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.edges import both_ways, name_groups, relabel
-from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.operators.graph.edges import both_ways, name_groups, partitioned, relabel
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.sources.scratch import advance, materialize, materialize_and_measure, release
 
+# The links of a hub are dealt into pieces of about this weight, which go to different tasks.
+_PIECE_WEIGHT = 50_000
+
 
 def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
     """Per ``node``: ``group_id``, the lowest node of its community, and ``group_size``.
@@ -44,31 +51,61 @@ def _move_until_settled(
     yielded less: moves that are made at once can undo each other. Modularity is bounded, so one of
     the two must happen.
     """
-    degrees, (n_nodes, total_degree) = materialize_and_measure(
-        ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")),
-        F.array(F.count("*"), F.coalesce(F.sum("degree"), F.lit(1))),
+    degrees, (n_ties, total_degree) = materialize_and_measure(
+        ties.groupBy(F.col("source").alias("node")).agg(
+            F.sum("weight").alias("degree"), F.count("*").alias("n_ties")
+        ),
+        F.array(F.zeroifnull(F.sum("n_ties")), F.coalesce(F.sum("degree"), F.lit(1))),
     )
-    links = ties.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
-    # Storing a node's links together lets every pass add them up before it shuffles.
-    links = materialize(lookup(links, degrees, ["node"]).hint("rebalance", "node"))
-    state = degrees.withColumn("label", F.col("node"))
+    n_tasks = tasks_for(ties.sparkSession, n_ties)
+    state = degrees.select("node", "degree", F.col("node").alias("label"))
     measures = F.array(F.zeroifnull(F.sum("fit")), 2 * F.zeroifnull(F.sum("gain")))
     # The modularity before each turn, but for a constant.
     history = []
-    for turn in count():
-        moved = _move_half(state, n_nodes, links, resolution / total_degree, turn)
-        moved, (fit, open_gain) = materialize_and_measure(moved, measures)
-        release(state)
-        state = moved
-        history.append(fit / total_degree)
-        recent_gain = history[-1] - history[-3] if turn > 1 and turn % 2 == 0 else math.inf
-        if turn > 0 and min(open_gain / total_degree, recent_gain) < min_gain:
-            release(links, degrees)
-            return state.select("node", "label"), history[-1] - history[0]
+    with _links_in_place(ties, degrees, n_tasks) as links:
+        for turn in count():
+            moved = _move_half(state, n_tasks, links, resolution / total_degree, turn)
+            moved, (fit, open_gain) = materialize_and_measure(moved, measures)
+            release(state)
+            state = moved
+            history.append(fit / total_degree)
+            recent_gain = history[-1] - history[-3] if turn > 1 and turn % 2 == 0 else math.inf
+            if turn > 0 and min(open_gain / total_degree, recent_gain) < min_gain:
+                break
+    release(degrees)
+    return state.select("node", "label"), history[-1] - history[0]
+
+
+def _n_pieces() -> Column:
+    return F.greatest(F.ceil(F.col("degree") / _PIECE_WEIGHT).cast("long"), F.lit(1))
+
+
+def _piece(dealt_by: str) -> Column:
+    return F.pmod(F.xxhash64(dealt_by), _n_pieces())
+
+
+@contextmanager
+def _links_in_place(ties: DataFrame, degrees: DataFrame, n_tasks: int) -> Iterator[DataFrame]:
+    """The ties of each ``node`` to others, with its ``degree``, by ``target`` and its ``piece``.
+
+    They are cached because Spark then remembers how they are partitioned, so no turn shuffles them
+    again. A lost partition is computed anew from ``ties`` and ``degrees``.
+    """
+    degrees = partitioned(degrees.select("node", "degree"))
+    links = ties.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
+    links = lookup(links, degrees.withColumnRenamed("node", "target"), ["target"])
+    links = lookup(links.withColumn("piece", _piece("node")).drop("degree"), degrees, ["node"])
+    links = links.repartition(n_tasks, "target", "piece").persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner sees the partitioning of a cache only once it is filled.
+        links.count()
+        yield links
+    finally:
+        links.unpersist()
 
 
 def _move_half(
-    state: DataFrame, n_nodes: int, links: DataFrame, penalty: float, turn: int
+    state: DataFrame, n_tasks: int, links: DataFrame, penalty: float, turn: int
 ) -> DataFrame:
     """Let half of the nodes take their best label; give each node's ``fit`` and possible ``gain``.
 
@@ -76,13 +113,18 @@ def _move_half(
     by hash, after both have had one.
     """
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    members = lookup(state.select("node", "degree", "label"), volumes, ["label"])
-    neighbours = members.select(F.col("node").alias("target"), "label", "volume")
+    members = lookup(state.select("node", "degree", "label"), partitioned(volumes), ["label"])
+    pieces = F.explode(F.sequence(F.lit(0), _n_pieces() - 1)).alias("piece")
+    neighbours = members.select(F.col("node").alias("target"), pieces, "label", "volume")
+    neighbours = partitioned(neighbours.repartition(n_tasks, "target", "piece"))
     options = (
-        lookup(links, broadcast_if_few(neighbours, n_nodes), ["target"])
+        links.join(neighbours, ["target", "piece"])
         .select("node", "degree", "label", "volume", "weight", F.lit(False).alias("stays"))
         .unionByName(members.withColumns({"weight": F.lit(0), "stays": F.lit(True)}))
-        .groupBy("node", "degree", "label", "volume")
+        # With a node's options in one task, only the best of them is shuffled any further.
+        .withColumn("piece", _piece("label"))
+        .repartition(n_tasks, "node", "piece")
+        .groupBy("node", "piece", "degree", "label", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
 

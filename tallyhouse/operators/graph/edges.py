@@ -13,6 +13,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends, *edges.drop("source", "target").columns)
 
 
+def partitioned(per_node: DataFrame) -> DataFrame:
+    """Mark a frame with a row per node to be joined partition by partition, however small it is.
+
+    A broadcast passes through the driver, and an iteration would make a new one in every step.
+    """
+    return per_node.hint("shuffle_hash")
+
+
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by the ``label`` that ``labels`` gives their ``node``."""
     for end in ("source", "target"):

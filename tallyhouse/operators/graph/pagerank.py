@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.operators.graph.edges import partitioned
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_PASS = 5
@@ -27,11 +28,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     edges = materialize(edges.select("source", "target", "weight"))
     none = F.col("weight") * 0
     ends = F.stack(F.lit(2), "source", "weight", none, "target", none, "weight")
-    nodes, n_nodes = materialize_and_measure(
+    nodes = materialize(
         edges.select(ends.alias("node", "weight_out", "weight_in"))
         .groupBy("node")
-        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in")),
-        F.count("*"),
+        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
     )
     links = materialize(_links(edges, nodes))
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
@@ -39,13 +39,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     state = superseded = nodes.select("node", F.lit(1.0).alias("x0"))
     for n_passes in count(1):
         for _ in range(_STEPS_PER_PASS):
-            state = _step(broadcast_if_few(state, n_nodes), links, damping)
+            state = _step(state, links, damping)
         iterates = [F.col(name) for name in state.columns[1:]]
         state, progress = materialize_and_measure(state, _progress(iterates))
         release(superseded)
         if (progress["last_change"] or 0.0) <= allowed_change:
             score = (iterates[-1] / progress["total"]).alias("score")
-            return nodes.join(state.select("node", score), "node")
+            return nodes.join(partitioned(state.select("node", score)), "node")
         restart = iterates[-1]
         if n_passes <= _EXTRAPOLATED_PASSES:
             restart = _extrapolate(iterates, progress["products"])
@@ -56,13 +56,12 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``share`` that each ``node`` passes to a ``target``, and a loop without one on each node.
 
     The loops keep nodes that receive nothing, and carry earlier values along without another join.
-    Links to one target are stored together, so that a step can add them up before it shuffles.
     """
-    shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
+    shares = lookup(edges.withColumnRenamed("source", "node"), partitioned(nodes), ["node"]).select(
         "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
     )
     loops = nodes.select("node", F.col("node").alias("target"))
-    return shares.unionByName(loops, allowMissingColumns=True).hint("rebalance", "target")
+    return shares.unionByName(loops, allowMissingColumns=True)
 
 
 def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
@@ -70,7 +69,7 @@ def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     earlier = state.columns[1:]
     inflow = F.coalesce(F.sum(F.col(earlier[-1]) * F.col("share")), F.lit(0.0))
     return (
-        lookup(links, state, ["node"])
+        lookup(links, partitioned(state), ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(
             *(F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in earlier),

@@ -1,12 +1,14 @@
 """Giving the few keys that are too large for a task a plan of their own."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import sift
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.sizing import tasks_for
+from tallyhouse.sources.scratch import materialize_and_measure
 
 # A key with about this many rows is hot, unless the session sets another number.
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
@@ -19,19 +21,38 @@ _SIGHTINGS = 25
 Plan = Callable[[DataFrame], DataFrame]
 
 
+class Split(NamedTuple):
+    """The rows of the ordinary keys, about how many they are, and the rows of any hot keys."""
+
+    ordinary: DataFrame
+    n_ordinary: float
+    hot: DataFrame | None
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], together: Plan, spread_out: Plan) -> DataFrame:
     """Compute something for every key, in the cheaper of two ways that its size allows.
 
     ``together`` gets the ordinary keys, already partitioned by key, so that all its steps share
     that one shuffle. ``spread_out`` gets the hot keys and must never bring one into a single task.
     The two must give the same result: every row goes to exactly one of them, and the sample that
-    finds the hot keys only decides which.
+    finds the hot keys only decides which. It also tells how many tasks the ordinary keys need, so
+    that more rows make more tasks and not larger ones.
     """
+    ordinary, n_ordinary, hot = split_by_heat(rows, keys)
+    result = together(ordinary.repartition(tasks_for(rows.sparkSession, n_ordinary), *keys))
+    return result if hot is None else result.unionByName(spread_out(hot))
+
+
+def split_by_heat(rows: DataFrame, keys: Sequence[str]) -> Split:
+    """Set the rows of the hot keys apart, going by a sample. No key ends on both sides."""
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / limit)
-    sightings = rows.sample(fraction, seed=0).groupBy(*keys).count()
-    hot_keys = materialize(sightings.where(F.col("count") >= limit * fraction))
-    if hot_keys.isEmpty():
-        return together(rows.repartition(*keys))
-    hot, ordinary = sift(rows, hot_keys, hot_keys.count(), keys)
-    return together(ordinary.repartition(*keys)).unionByName(spread_out(hot))
+    is_hot = F.col("count") >= limit * fraction
+    sightings, (n_hot_keys, n_sampled) = materialize_and_measure(
+        rows.sample(fraction, seed=0).groupBy(*keys).count(),
+        F.array(F.count_if(is_hot), F.zeroifnull(F.sum(F.when(~is_hot, F.col("count"))))),
+    )
+    if n_hot_keys == 0:
+        return Split(rows, n_sampled / fraction, None)
+    hot, ordinary = sift(rows, sightings.where(is_hot), n_hot_keys, keys)
+    return Split(ordinary, n_sampled / fraction, hot)

@@ -1,6 +1,6 @@
 """A first look at landing files of any kind, each read by its own header."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -18,13 +18,15 @@ def inspect_files(landing: Landing, name: str | None = None) -> DataFrame:
     ``usual_type`` is that of most of its values, so a few bad lines do not turn it into text. A
     file without a readable header gives no rows.
     """
-    headers, lines = _distinct_lines(landing, name)
+    headers, lines = _ordered_lines(landing, name)
     text = F.col("text")
     tests = {**type_tests(text), "date": strict_cast(text, DateType()).isNotNull()}
     tests["string"] = text.isNotNull()
     kind = F.coalesce(*(F.when(fits, type_name) for type_name, fits in tests.items()))
+    # Only numbers are aggregated: to keep a text, Spark would sort all values of a task.
     columns = materialize(
-        lines.select("*", F.posexplode_outer("fields").alias("position", "text"))
+        _distinct_records(lines)
+        .select("*", F.posexplode_outer("fields").alias("position", "text"))
         .withColumn("kind", kind)
         .groupBy("source_file", "position")
         .agg(
@@ -32,15 +34,20 @@ def inspect_files(landing: Landing, name: str | None = None) -> DataFrame:
             F.sum("n_lines").alias("n_lines"),
             F.count(text).alias("n_values"),
             F.array(*(F.count_if(F.col("kind") == kind) for kind in tests)).alias("by_type"),
-            F.min_by(text, F.when(text.isNotNull(), F.col("order"))).alias("first_value"),
+            F.min(F.when(text.isNotNull(), F.col("order"))).alias("first_order"),
         )
     )
+    firsts = columns.selectExpr("source_file", "position", "first_order AS order")
+    first_value = F.get(_fields(F.col("raw_line")), "position").alias("first_value")
+    first_lines = lookup(lines, firsts, ["source_file", "order"])
+    first_values = materialize(first_lines.select("source_file", "position", first_value))
     ragged = columns.where("position IS NULL").selectExpr("source_file", "n_lines AS n_ragged")
     n_usual = F.array_max("by_type")
     usual_type = F.element_at(F.lit(list(tests)), F.array_position("by_type", n_usual).cast("int"))
     return (
         headers.select("source_file", F.posexplode("names").alias("position", "column_name"))
         .join(columns, ["source_file", "position"], "left")
+        .join(first_values, ["source_file", "position"], "left")
         .join(ragged, "source_file", "left")
         .select(
             "source_file",
@@ -62,17 +69,17 @@ def read_records(landing: Landing, name: str) -> DataFrame:
 
     Columns are named by the header. A name that is empty or taken gets the column's number added.
     """
-    headers, lines = _distinct_lines(landing, name)
+    headers, lines = _ordered_lines(landing, name)
     header, columns = headers.first(), {"source_file": F.col("source_file")}
     for number, label in enumerate(header.names if header else [], 1):
         while not label or label.lower() in columns:
             label = f"{label}_{number}"
         columns[label.lower()] = F.element_at("fields", number).alias(label)
-    return lines.where(F.col("fields").isNotNull()).select(*columns.values())
+    return _distinct_records(lines).where(F.col("fields").isNotNull()).select(*columns.values())
 
 
-def _distinct_lines(landing: Landing, name: str | None) -> tuple[DataFrame, DataFrame]:
-    """The files' column ``names``, and their records' ``fields``: null for all ragged lines."""
+def _ordered_lines(landing: Landing, name: str | None) -> tuple[DataFrame, DataFrame]:
+    """The files' column ``names``, and their lines with a number that gives their ``order``."""
     deliveries = landing.deliveries()
     if name is not None and name not in deliveries:
         raise FileNotFoundError(f"{landing.folder} has no {name}")
@@ -84,10 +91,26 @@ def _distinct_lines(landing: Landing, name: str | None) -> tuple[DataFrame, Data
         .select("source_file", names.alias("names"))
         .dropna()
     )
-    fields = F.when(F.size("fields") == F.size("names"), F.col("fields")).alias("fields")
-    return headers, (
-        lookup(scan.lines, headers, ["source_file"])
-        .withColumn("fields", _fields(F.col("raw_line")))
+    lines = scan.lines.select("source_file", "raw_line", "order.*")
+    split, first = ["source_file", "part", "split"], F.min("position")
+    span = F.max("position") - first + 1
+    # The window has one row for each split of a file.
+    before = F.sum(span).over(Window.partitionBy("source_file").orderBy("part", "split")) - span
+    splits = materialize(
+        lines.groupBy(split)
+        .agg((before - first).alias("shift"))
+        .join(headers.select("source_file", F.size("names").alias("n_columns")), "source_file")
+    )
+    order = (F.col("position") + F.col("shift")).alias("order")
+    placed = lookup(lines, splits, split)
+    return headers, placed.select("source_file", "raw_line", "n_columns", order)
+
+
+def _distinct_records(lines: DataFrame) -> DataFrame:
+    """Each record's ``fields``, null for all ragged lines, its first ``order`` and ``n_lines``."""
+    fields = F.when(F.size("fields") == F.col("n_columns"), F.col("fields")).alias("fields")
+    return (
+        lines.withColumn("fields", _fields(F.col("raw_line")))
         .groupBy("source_file", fields)
         .agg(F.min("order").alias("order"), F.count("*").alias("n_lines"))
     )

@@ -103,33 +103,40 @@ class CorrectedTransactions:
 
     def start_from(self, staged: DataFrame) -> None:
         """Begin anew from the rows of staging, which count as older than every batch."""
-        per_key = staged.groupBy(*KEY).agg(F.max("amount").alias("amount"))
-        self.table.replace(
-            per_key.withColumns(
-                {
-                    "batch_no": F.lit(None).cast("long"),
-                    "was_staged": F.lit(True),
-                    "staged_amount": F.col("amount"),
-                }
-            )
+        self.table.replace_reduced(
+            staged.select(TRANSACTIONS.columns),
+            KEY,
+            [F.max("amount").alias("amount")],
+            batch_no=F.lit(None).cast("long"),
+            was_staged=F.lit(True),
+            staged_amount=F.col("amount"),
         )
 
     def upsert(self, batches: DataFrame) -> None:
-        """Take in numbered batches, rewriting only the files in which a row changes."""
-        stored = self.table.locate(batches, KEY)
-        merged = (
+        """Take in numbered batches, rewriting only the files in which a row changes.
+
+        One aggregation finds each key's stored row, merges it and tells whether it changes.
+        """
+        self.table.recover()
+        stored = self.table.read_matching(batches, KEY, with_file=True)
+        # Null sorts first: staging loses to any batch, and no amount to any amount.
+        offer, is_stored = F.struct("batch_no", "amount"), F.col("file").isNotNull()
+        changes = materialize(
             batches.select(*BATCH_COLUMNS, F.lit(False).alias("was_staged"))
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*KEY)
             .agg(
-                # Null sorts first: staging loses to any batch, and no amount to any amount.
-                F.max(F.struct("batch_no", "amount")).alias("latest"),
+                F.max(offer).alias("latest"),
+                F.max(F.when(is_stored, offer)).alias("stored"),
+                F.max("file").alias("file"),
                 F.bool_or("was_staged").alias("was_staged"),
                 F.max("staged_amount").alias("staged_amount"),
             )
-            .select(*KEY, "latest.*", "was_staged", "staged_amount")
+            .where(~F.col("latest").eqNullSafe(F.col("stored")))
         )
-        self.table.revise(stored, merged)
+        outdated = changes.where(is_stored).select("*", "stored.*")
+        losses = dict(outdated.groupBy("file").count().collect())
+        self.table.swap_rows(outdated, losses, changes.select("*", "latest.*"))
 
     def read(self) -> DataFrame:
         """The corrected rows, each 'inserted', 'updated' or 'kept' in comparison with staging."""

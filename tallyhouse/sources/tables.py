@@ -1,20 +1,22 @@
 """Stored Parquet tables, whole or with one folder per day."""
 
 import fnmatch
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tallyhouse.operators import joins
+from tallyhouse.operators.hot_keys import split_by_heat
 from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.merge import new_rows
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.publishing import PublishedFolder
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 # Days are dates or their ISO text; None stands for the rows that have no time.
 Days = Collection[date | str | None]
@@ -184,16 +186,59 @@ class DailyTable(Table):
         )
         leaving = changes.where(~F.col("stays")).select(columns)
         losses = lookup(old, leaving, columns, "left_semi", null_safe=True).groupBy(file).count()
-        losses = dict(losses.collect())
+        self.swap_rows(leaving, dict(losses.collect()), changes.where("stays"), write_id)
+
+    def swap_rows(
+        self,
+        leaving: DataFrame,
+        losses: Mapping[str, int],
+        arriving: DataFrame,
+        write_id: str | None = None,
+    ) -> None:
+        """Remove and add rows in one write. ``losses`` has the number that leave each file."""
+        columns, leaving = self.schema.names, self._dated(leaving)
         touched = sift(self.read_files(losses), leaving, sum(losses.values()), columns)
         spared = new_rows(touched.candidates, leaving, columns, null_safe=True)
-        arranged = self._arranged(spared.unionByName(changes.where("stays").select(columns)))
+        arranged = self._arranged(spared.unionByName(self._dated(arriving)))
         self.replace_files(arranged.unionByName(touched.others), losses, write_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """As for any table, but rewriting only the files that change. The key must fix the day."""
         self.revise(self.locate(rows, key), rows)
 
+    def replace_reduced(
+        self, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column], **derived: Column
+    ) -> None:
+        """Make the table one row per key: its ``aggregates``, and columns ``derived`` from those.
+
+        One shuffle both brings each key together and lays the days out over tasks of equal size.
+        The key must fix the day. Hot keys are reduced beforehand, so an aggregate must be named
+        after the column that it reads and accept its own results, as a maximum does.
+        """
+        self.recover()
+        split, day, size = split_by_heat(rows, key), self.day_column, F.count("*")
+        rows = split.ordinary
+        if split.hot is not None:
+            reduced = split.hot.groupBy(*key).agg(*aggregates)
+            rows = rows.select(reduced.columns).union(reduced)
+        rows = rows.withColumn(day, self._day())
+        # The window has one row per day.
+        before = F.sum(size).over(Window.orderBy(day)) - size
+        days, n_rows = materialize_and_measure(
+            rows.groupBy(day).agg(size.alias("_size"), before.alias("_before")),
+            F.zeroifnull(F.sum("_size")),
+        )
+        n_tasks = tasks_for(self.spark, n_rows)
+        place = F.col("_before") + F.pmod(F.xxhash64(*key), "_size")
+        per_key = (
+            lookup(rows, days, [day], null_safe=True)
+            .select(*rows.columns, (place * n_tasks / max(n_rows, 1)).cast("int").alias("_task"))
+            .repartitionById(n_tasks, "_task")
+            .groupBy("_task", *key)
+            .agg(*aggregates)
+        )
+        self._write(self._dated(per_key.withColumns(derived)), self._own_entries(), None)
+
     def replace_files(
         self, rows: DataFrame, names: Collection[str], write_id: str | None = None
     ) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.declarations import RATES, TRANSACTIONS
+from tallyhouse.sources import scratch
 from tallyhouse.sources.filesystem import FileSystem
 
 _USUAL_PAYMENT = {
@@ -118,6 +119,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Gather the final plan of every frame that is materialized inside the block."""
+    real_store, plans = scratch._store, []
+
+    def store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+        plans.append(final_plan(rows))
+        return real_store(rows, spark, folder)
+
+    with mock.patch.object(scratch, "_store", store):
+        yield plans
+
+
 def land(folder: Path, name: str, lines: Iterable[str], ending: str = "\n") -> None:
     """Deliver a file with a header and these lines."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,11 +1,25 @@
 """Merges in one pass against the same merges done batch by batch."""
 
+from unittest import mock
+
 import pytest
 
+from tallyhouse.operators.hot_keys import HOT_KEY_SETTING
+from tallyhouse.operators.sizing import TASK_ROWS_SETTING
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS, CorrectedTransactions, merge_batches
 from tallyhouse.sources.warehouse import Staging
 from tests.rough_data import BATCHES, rough_batches
-from tests.support import Stop, assert_same_rows, frame, payment, stopping, transactions
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    data_files,
+    final_plan,
+    frame,
+    payment,
+    stopping,
+    stored_plans,
+    transactions,
+)
 
 
 def key_of(row: tuple) -> tuple:
@@ -45,3 +59,37 @@ def test_corrections_do_not_depend_on_order_repeats_or_stops(spark, tmp_path):
     assert_same_rows(
         corrected.read(), [(*tenth[0], "kept"), (*tenth[1], "updated"), (*second[1], "inserted")]
     )
+
+
+def test_corrections_shuffle_staging_once_and_find_their_changes_in_one_shuffle(spark, tmp_path):
+    staged = [payment(id="a", amount=1), payment(id="a", amount=2), payment(id="b", at=None)]
+    batch = [(1, *payment(id="a", amount=1)), (1, *payment(id="c", amount=None))]
+    corrected = CorrectedTransactions(spark, str(tmp_path))
+
+    with mock.patch.object(corrected.table, "_save", wraps=corrected.table._save) as save:
+        corrected.start_from(transactions(spark, staged))
+    with stored_plans() as plans:
+        corrected.upsert(frame(spark, batch, BATCHES))
+
+    assert final_plan(save.call_args.args[0]).count("- Exchange ") == 1
+    assert sum(plan.count("- Exchange ") for plan in plans) == 1
+    expected = [(*batch[0], "updated"), (*batch[1], "inserted"), (None, *staged[2], "kept")]
+    assert_same_rows(corrected.read(), expected)
+
+
+def test_a_large_day_with_a_hot_key_is_corrected_file_by_file(spark, tmp_path, configure):
+    configure({HOT_KEY_SETTING: 25, TASK_ROWS_SETTING: 10})
+    ordinary = [payment(id=str(n)) for n in range(99)]
+    hot = [payment(id=None, amount=n) for n in range(200)]
+    correction = (1, *payment(id=None, amount=199))
+    corrected = CorrectedTransactions(spark, str(tmp_path))
+    corrected.start_from(transactions(spark, ordinary + hot))
+
+    files = [data_files(tmp_path)]
+    for _ in range(2):
+        corrected.upsert(frame(spark, [correction], BATCHES))
+        files.append(data_files(tmp_path))
+
+    assert (len(files[0]), len(files[0] - files[1]), files[2]) == (10, 1, files[1])
+    expected = [(*correction, "kept"), *((None, *row, "kept") for row in ordinary)]
+    assert_same_rows(corrected.read(), expected)

@@ -11,10 +11,20 @@ import pytest
 
 from tallyhouse.operators.graph import communities
 from tallyhouse.operators.graph.components import connected_components
+from tallyhouse.operators.graph.pagerank import pagerank
 from tallyhouse.operators.graph.reachability import earliest_arrivals
 from tallyhouse.plans.network import analysis, queries
 from tallyhouse.plans.network.sql import WEIGHTED_LINKS
-from tests.support import assert_same_rows, frame, payment, rows_of, run_sql, transactions
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    payment,
+    rows_of,
+    run_sql,
+    stored_plans,
+    transactions,
+)
 
 
 def test_components_of_long_chains_that_no_task_sees_whole(spark, configure):
@@ -49,6 +59,15 @@ def test_rank_is_within_a_thousandth_of_the_exact_solution(spark, request, data)
     assert sum(scores) == pytest.approx(1)
 
 
+def test_ranks_never_pass_through_the_driver(spark):
+    ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1L AS weight")
+    with stored_plans() as plans:
+        ranks = pagerank(ring)
+
+    assert not any("Broadcast" in plan for plan in [*plans, final_plan(ranks)])
+    assert_same_rows(ranks, [(node, 1, 1, 0.25) for node in range(4)])
+
+
 def test_tainted_money_only_moves_forward_in_time(spark):
     rows = [
         payment(id="disputed", sender=1, receiver=2, at="2022-10-02"),
@@ -114,6 +133,18 @@ def test_a_community_that_grows_a_step_at_a_time_is_followed_to_its_end(spark):
     assert moves.call_count > 8
 
 
+@pytest.mark.parametrize("piece_weight", [2, 50_000])
+def test_labels_reach_the_links_without_passing_through_the_driver(spark, piece_weight):
+    stars = [(hub, hub + leaf, 1) for hub in (0, 10) for leaf in range(1, 7)]
+    edges = frame(spark, stars, "source bigint, target bigint, weight bigint")
+    with mock.patch.object(communities, "_PIECE_WEIGHT", piece_weight), stored_plans() as plans:
+        found = communities.louvain(edges)
+
+    turns = [plan for plan in plans if "max_by" in plan]
+    assert turns and not any("Broadcast" in plan for plan in turns)
+    assert_same_rows(found, [(hub + n, hub, 7) for hub in (0, 10) for n in range(7)])
+
+
 def test_communities_of_the_sample_keep_most_payments_inside(spark, sample_dir):
     found = {row[0]: row for row in rows_of(queries.account_communities(spark, sample_dir))}
     community = {account: row[1] for account, row in found.items()}

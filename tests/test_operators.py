@@ -19,6 +19,7 @@ from tallyhouse.operators.ordering import (
     with_previous_by_range,
 )
 from tallyhouse.operators.quantiles import medians, percentile_position, values_at
+from tallyhouse.operators.sizing import TASK_ROWS_SETTING
 from tallyhouse.operators.time_windows import trailing_counts
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
@@ -108,6 +109,19 @@ def test_every_row_goes_to_exactly_one_plan(spark, configure):
     assert_same_rows(routed.groupBy("plan").count(), [("together", 10_000), ("spread out", 20_000)])
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, configure, n_rows):
+    configure({HOT_KEY_SETTING: 250, TASK_ROWS_SETTING: 1000})
+
+    def with_task(rows):
+        return rows.withColumn("task", F.spark_partition_id())
+
+    rows = spark.range(n_rows).selectExpr("id DIV 2 AS key")
+    per_task = per_key(rows, ["key"], with_task, with_task).groupBy("task").count()
+    sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == n_rows and max(sizes) < 1300
+
+
 def test_previous_rows_are_found_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(3000).selectExpr("if(id % 4 > 0, NULL, id % 40) AS key", "0 AS at", "id")

@@ -29,6 +29,7 @@ from tests.support import (
     payment,
     rows_of,
     stopping,
+    stored_plans,
     transactions,
 )
 from tests.test_load import batch, line
@@ -172,6 +173,27 @@ def test_files_are_inspected_by_their_own_headers(folder, landing):
         read_records(landing, "missing.csv")
 
 
+def test_first_values_are_found_across_parts_and_splits_without_sorting(folder, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 8000})
+    (folder / "any.csv").mkdir()
+    for part, numbers in enumerate([range(30), range(30, 150)]):
+        records = [f"{999 - n:x<200},{999 - n if n >= 100 else ''}" for n in [*numbers, 0]]
+        (folder / "any.csv" / f"part-{part}").write_text("\n".join(["a,b", *records]))
+
+    with stored_plans() as plans:
+        found = inspect_files(landing)
+
+    over_records = [plan for plan in plans if "posexplode" in plan]
+    assert over_records and not any("Sort" in plan for plan in over_records)
+    assert_same_rows(
+        found,
+        [
+            ("any.csv", 1, "a", 150, 0, 0, "string", 0, f"{999:x<200}"),
+            ("any.csv", 2, "b", 150, 0, 100, "bigint", 0, "899"),
+        ],
+    )
+
+
 def test_the_metrics_follow_late_payments_and_quotes(folder, landing, staging, mart, tmp_path):
     run = partial(keep_current, landing, staging, mart)
     land(folder, batch(1), [line(), line(id=None, sender=2), line(id="waits", currency="410")])
