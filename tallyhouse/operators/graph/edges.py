@@ -1,5 +1,9 @@
 """Reshaping edge lists."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,22 @@ def partitioned(per_node: DataFrame) -> DataFrame:
     return per_node.hint("shuffle_hash")
 
 
+@contextmanager
+def in_place(links: DataFrame, n_tasks: int, *keys: str) -> Iterator[DataFrame]:
+    """``links`` dealt to ``n_tasks`` by ``keys``, for the length of the block.
+
+    They are cached because Spark then remembers how they are partitioned, so no join on ``keys``
+    shuffles them again. A lost partition is computed anew, so their sources must outlast the block.
+    """
+    links = links.repartition(n_tasks, *keys).persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner sees the partitioning of a cache only once it is filled.
+        links.count()
+        yield links
+    finally:
+        links.unpersist()
+
+
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by the ``label`` that ``labels`` gives their ``node``."""
     for end in ("source", "target"):

@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.edges import partitioned
+from tallyhouse.operators.graph.edges import in_place, partitioned
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_PASS = 5
@@ -15,6 +16,9 @@ _STEPS_PER_PASS = 5
 # Extrapolation nearly halves the steps, but only plain steps are certain to converge.
 _EXTRAPOLATED_PASSES = 20
 
+# The links of a hub are dealt into pieces of about this many, which go to different tasks.
+_PIECE_LINKS = 50_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Per ``node``: ``weight_out``, ``weight_in`` and a ``score``; the scores add up to 1.
@@ -28,28 +32,44 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     edges = materialize(edges.select("source", "target", "weight"))
     none = F.col("weight") * 0
     ends = F.stack(F.lit(2), "source", "weight", none, "target", none, "weight")
-    nodes = materialize(
+    n_links = F.count_if(F.col("weight_out") > 0) + 1
+    nodes, n_all_links = materialize_and_measure(
         edges.select(ends.alias("node", "weight_out", "weight_in"))
         .groupBy("node")
-        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
+        .agg(
+            F.sum("weight_out").alias("weight_out"),
+            F.sum("weight_in").alias("weight_in"),
+            n_links.alias("n_links"),
+        ),
+        F.zeroifnull(F.sum("n_links")),
     )
-    links = materialize(_links(edges, nodes))
+    n_tasks = tasks_for(edges.sparkSession, n_all_links)
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
 
-    state = superseded = nodes.select("node", F.lit(1.0).alias("x0"))
-    for n_passes in count(1):
-        for _ in range(_STEPS_PER_PASS):
-            state = _step(state, links, damping)
-        iterates = [F.col(name) for name in state.columns[1:]]
-        state, progress = materialize_and_measure(state, _progress(iterates))
-        release(superseded)
-        if (progress["last_change"] or 0.0) <= allowed_change:
-            score = (iterates[-1] / progress["total"]).alias("score")
-            return nodes.join(partitioned(state.select("node", score)), "node")
-        restart = iterates[-1]
-        if n_passes <= _EXTRAPOLATED_PASSES:
-            restart = _extrapolate(iterates, progress["products"])
-        state, superseded = state.select("node", restart.alias("x0")), state
+    state = stored = nodes.select("node", "n_links", F.lit(1.0).alias("x0"))
+    with in_place(_links(edges, nodes), n_tasks, "node", "piece") as links:
+        for n_passes in count(1):
+            # Every task reports the metrics of its whole plan to the driver, so each step is stored
+            # rather than chained to the next.
+            for _ in range(_STEPS_PER_PASS):
+                state = materialize(_step(state, n_tasks, links, damping))
+                release(stored)
+                stored = state
+            iterates = [F.col(name) for name in state.columns[2:]]
+            [(progress,)] = state.agg(_progress(iterates)).collect()
+            if (progress["last_change"] or 0.0) <= allowed_change:
+                break
+            restart = iterates[-1]
+            if n_passes <= _EXTRAPOLATED_PASSES:
+                restart = _extrapolate(iterates, progress["products"])
+            state = state.select("node", "n_links", restart.alias("x0"))
+    release(edges)
+    score = (iterates[-1] / progress["total"]).alias("score")
+    return nodes.drop("n_links").join(partitioned(state.select("node", score)), "node")
+
+
+def _n_pieces() -> Column:
+    return F.ceil(F.col("n_links") / _PIECE_LINKS)
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -58,21 +78,25 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     The loops keep nodes that receive nothing, and carry earlier values along without another join.
     """
     shares = lookup(edges.withColumnRenamed("source", "node"), partitioned(nodes), ["node"]).select(
-        "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
+        "node",
+        F.pmod(F.xxhash64("target"), _n_pieces()).alias("piece"),
+        "target",
+        (F.col("weight") / F.col("weight_out")).alias("share"),
     )
-    loops = nodes.select("node", F.col("node").alias("target"))
+    loops = nodes.select("node", F.lit(0).alias("piece"), F.col("node").alias("target"))
     return shares.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def _step(state: DataFrame, n_tasks: int, links: DataFrame, damping: float) -> DataFrame:
     """Add the next iterate as a column after the earlier ones."""
-    earlier = state.columns[1:]
+    carried, earlier = state.columns[1:], state.columns[2:]
+    pieces = state.withColumn("piece", F.explode(F.sequence(F.lit(0), _n_pieces() - 1)))
     inflow = F.coalesce(F.sum(F.col(earlier[-1]) * F.col("share")), F.lit(0.0))
     return (
-        lookup(links, partitioned(state), ["node"])
+        links.join(partitioned(pieces.repartition(n_tasks, "node", "piece")), ["node", "piece"])
         .groupBy(F.col("target").alias("node"))
         .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in earlier),
+            *(F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in carried),
             (1 - damping + damping * inflow).alias(f"x{len(earlier)}"),
         )
     )

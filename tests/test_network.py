@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from unittest import mock
@@ -68,6 +69,26 @@ def test_ranks_never_pass_through_the_driver(spark):
     assert_same_rows(ranks, [(node, 1, 1, 0.25) for node in range(4)])
 
 
+def test_each_rank_step_is_a_plan_of_its_own_over_links_that_stay_in_place(spark):
+    ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1L AS weight")
+    with stored_plans() as plans:
+        pagerank(ring)
+
+    inflow = re.compile(r"partial_sum\(\S*(?: \* )?share")
+    steps = [plan for plan in plans if inflow.search(plan)]
+    assert [len(inflow.findall(plan)) for plan in steps] == [1] * 5
+    assert all("InMemoryTableScan" in plan for plan in steps)
+
+
+def test_a_sender_whose_links_are_dealt_into_pieces_passes_on_its_whole_rank(spark):
+    star = [(0, leaf, 1) for leaf in range(1, 10)]
+    with mock.patch("tallyhouse.operators.graph.pagerank._PIECE_LINKS", 2):
+        ranks = pagerank(frame(spark, star, "source bigint, target bigint, weight bigint"))
+
+    leaves = [(leaf, 0, 1, (1 + 0.85 / 9) / 10.85) for leaf in range(1, 10)]
+    assert_same_rows(ranks, [(0, 9, 0, 1 / 10.85), *leaves])
+
+
 def test_tainted_money_only_moves_forward_in_time(spark):
     rows = [
         payment(id="disputed", sender=1, receiver=2, at="2022-10-02"),
