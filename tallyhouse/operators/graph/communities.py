@@ -1,15 +1,13 @@
 """Communities of high modularity."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph.edges import both_ways, name_groups, partitioned, relabel
+from tallyhouse.operators.graph.edges import both_ways, in_place, name_groups, partitioned, relabel
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.sources.scratch import advance, materialize, materialize_and_measure, release
@@ -62,12 +60,11 @@ def _move_until_settled(
     measures = F.array(F.zeroifnull(F.sum("fit")), 2 * F.zeroifnull(F.sum("gain")))
     # The modularity before each turn, but for a constant.
     history = []
-    with _links_in_place(ties, degrees, n_tasks) as links:
+    with in_place(_links(ties, degrees), n_tasks, "target", "piece") as links:
+        move = partial(_move_half, n_tasks=n_tasks, links=links, penalty=resolution / total_degree)
         for turn in count():
-            moved = _move_half(state, n_tasks, links, resolution / total_degree, turn)
-            moved, (fit, open_gain) = materialize_and_measure(moved, measures)
-            release(state)
-            state = moved
+            state = advance(state, partial(move, turn=turn))
+            [((fit, open_gain),)] = state.agg(measures).collect()
             history.append(fit / total_degree)
             recent_gain = history[-1] - history[-3] if turn > 1 and turn % 2 == 0 else math.inf
             if turn > 0 and min(open_gain / total_degree, recent_gain) < min_gain:
@@ -84,24 +81,12 @@ def _piece(dealt_by: str) -> Column:
     return F.pmod(F.xxhash64(dealt_by), _n_pieces())
 
 
-@contextmanager
-def _links_in_place(ties: DataFrame, degrees: DataFrame, n_tasks: int) -> Iterator[DataFrame]:
-    """The ties of each ``node`` to others, with its ``degree``, by ``target`` and its ``piece``.
-
-    They are cached because Spark then remembers how they are partitioned, so no turn shuffles them
-    again. A lost partition is computed anew from ``ties`` and ``degrees``.
-    """
+def _links(ties: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The ties of each ``node`` to others, with its ``degree`` and the ``piece`` of the target."""
     degrees = partitioned(degrees.select("node", "degree"))
     links = ties.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
     links = lookup(links, degrees.withColumnRenamed("node", "target"), ["target"])
-    links = lookup(links.withColumn("piece", _piece("node")).drop("degree"), degrees, ["node"])
-    links = links.repartition(n_tasks, "target", "piece").persist(StorageLevel.DISK_ONLY)
-    try:
-        # The planner sees the partitioning of a cache only once it is filled.
-        links.count()
-        yield links
-    finally:
-        links.unpersist()
+    return lookup(links.withColumn("piece", _piece("node")).drop("degree"), degrees, ["node"])
 
 
 def _move_half(
@@ -114,6 +99,8 @@ def _move_half(
     """
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     members = lookup(state.select("node", "degree", "label"), partitioned(volumes), ["label"])
+    # Stored, or each of the many tasks over the links would report this join's metrics as well.
+    members = materialize(members)
     pieces = F.explode(F.sequence(F.lit(0), _n_pieces() - 1)).alias("piece")
     neighbours = members.select(F.col("node").alias("target"), pieces, "label", "volume")
     neighbours = partitioned(neighbours.repartition(n_tasks, "target", "piece"))

@@ -44,7 +44,8 @@ def in_place(links: DataFrame, n_tasks: int, *keys: str) -> Iterator[DataFrame]:
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by the ``label`` that ``labels`` gives their ``node``."""
     for end in ("source", "target"):
-        labelled = lookup(edges, labels.select(F.col("node").alias(end), "label"), [end])
+        of_end = labels.select(F.col("node").alias(end), "label")
+        labelled = lookup(edges, partitioned(of_end), [end])
         edges = labelled.withColumn(end, F.col("label")).drop("label")
     return edges
 
@@ -58,7 +59,7 @@ def compose(levels: list[DataFrame]) -> DataFrame:
     """
     resolved = levels[-1].select("node", "label", F.lit(len(levels) - 1).alias("level"))
     for level in reversed(range(len(levels) - 1)):
-        above = resolved.toDF("label", "above", "level")
+        above = partitioned(resolved.toDF("label", "above", "level"))
         resolved = lookup(levels[level], above, ["label"], "left").select(
             "node",
             F.coalesce("above", "label").alias("label"),
@@ -73,4 +74,5 @@ def name_groups(levels: list[DataFrame]) -> DataFrame:
     groups = labelled.groupBy("level", "label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(labelled, groups, ["level", "label"]).select("node", "group_id", "group_size")
+    named = lookup(labelled, partitioned(groups), ["level", "label"])
+    return named.select("node", "group_id", "group_size")

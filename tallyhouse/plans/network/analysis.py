@@ -10,7 +10,7 @@ from tallyhouse.functions.payments import DONE, REVERSED, all_present, has_statu
 from tallyhouse.operators.graph.communities import louvain
 from tallyhouse.operators.graph.components import connected_components
 from tallyhouse.operators.graph.cycles import short_cycles
-from tallyhouse.operators.graph.edges import both_ways
+from tallyhouse.operators.graph.edges import both_ways, partitioned
 from tallyhouse.operators.graph.pagerank import pagerank
 from tallyhouse.operators.graph.reachability import earliest_arrivals
 from tallyhouse.operators.joins import lookup
@@ -59,7 +59,8 @@ def account_communities(transactions: DataFrame, resolution: float = 1.0) -> Dat
     members = materialize(louvain(links, resolution))
     own = members.toDF("source", "community_id", "community_size")
     partners = members.select(F.col("node").alias("target"), F.col("group_id").alias("partner_id"))
-    ties = lookup(lookup(both_ways(links), partners, ["target"]), own, ["source"])
+    ties = lookup(both_ways(links), partitioned(partners), ["target"])
+    ties = lookup(ties, partitioned(own), ["source"])
     inside = F.when(F.col("partner_id") == F.col("community_id"), F.col("weight")).otherwise(0)
     return ties.groupBy(
         F.col("source").alias("account_number"), "community_id", "community_size"

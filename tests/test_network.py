@@ -166,6 +166,18 @@ def test_labels_reach_the_links_without_passing_through_the_driver(spark, piece_
     assert_same_rows(found, [(hub + n, hub, 7) for hub in (0, 10) for n in range(7)])
 
 
+@pytest.mark.parametrize("group", [analysis.account_communities, analysis.account_components])
+def test_groups_are_merged_and_named_without_passing_through_the_driver(spark, group):
+    stars = [payment(sender=hub + leaf, receiver=hub) for hub in (10, 20) for leaf in range(1, 7)]
+    with stored_plans() as plans:
+        found = group(transactions(spark, stars))
+
+    assert not any("Broadcast" in plan for plan in [*plans, final_plan(found)])
+    assert not any("max_by" in plan and "sum(degree" in plan for plan in plans)
+    expected = [(hub + n, hub, 7) for hub in (10, 20) for n in range(7)]
+    assert_same_rows(found.select(found.columns[:3]), expected)
+
+
 def test_communities_of_the_sample_keep_most_payments_inside(spark, sample_dir):
     found = {row[0]: row for row in rows_of(queries.account_communities(spark, sample_dir))}
     community = {account: row[1] for account, row in found.items()}
