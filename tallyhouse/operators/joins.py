@@ -54,15 +54,15 @@ def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return types
 
 
-def _may_broadcast(rows: DataFrame, n_rows: int, limit: int) -> bool:
+def _may_broadcast(rows: DataFrame, n_rows: int) -> bool:
     """Within the limit, and in a session that has not turned broadcast joins off."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return n_rows <= limit and not threshold.startswith("-")
+    return n_rows <= _BROADCAST_ROWS and not threshold.startswith("-")
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcasting if their counted number allows; else they are shuffled."""
-    return F.broadcast(rows) if _may_broadcast(rows, n_rows, _BROADCAST_ROWS) else rows
+    return F.broadcast(rows) if _may_broadcast(rows, n_rows) else rows
 
 
 class Sifted(NamedTuple):
@@ -77,10 +77,11 @@ def sift(rows: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str])
 
     This is done with a broadcast Bloom filter of fixed size. If ``wanted`` has too many rows for
     it, all rows are candidates, and the exact step that follows in either case does the whole work.
-    Rows with equal keys always end on the same side.
+    Rows with equal keys always end on the same side. The filter's size rests on no estimate, so it
+    is also used in a session that has turned automatic broadcasts off.
     """
     _check_key_types(rows, wanted, keys)
-    if not _may_broadcast(wanted, n_wanted, MAX_SIFTED_KEYS):
+    if n_wanted > MAX_SIFTED_KEYS:
         return Sifted(rows, rows.limit(0))
     word = F.col("_hash").bitwiseAND(_FILTER_WORDS - 1)
     # A shift uses only the lowest six bits of its count, so this sets three bits from the hash.

@@ -109,6 +109,17 @@ def test_every_row_goes_to_exactly_one_plan(spark, configure):
     assert_same_rows(routed.groupBy("plan").count(), [("together", 10_000), ("spread out", 20_000)])
 
 
+def test_one_hot_key_takes_no_others_along_when_automatic_broadcasts_are_off(spark, configure):
+    configure({HOT_KEY_SETTING: 25, "spark.sql.autoBroadcastJoinThreshold": -1})
+    routed = per_key(
+        spark.range(1000).selectExpr("greatest(id, 99) AS key"),
+        ["key"],
+        together=lambda rows: rows.withColumn("plan", F.lit("together")),
+        spread_out=lambda rows: rows.withColumn("plan", F.lit("spread out")),
+    )
+    assert_same_rows(routed.groupBy("plan").count(), [("together", 900), ("spread out", 100)])
+
+
 @pytest.mark.parametrize("n_rows", [10_000, 40_000])
 def test_more_rows_make_more_tasks_and_not_larger_ones(spark, configure, n_rows):
     configure({HOT_KEY_SETTING: 250, TASK_ROWS_SETTING: 1000})

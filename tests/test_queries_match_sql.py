@@ -70,6 +70,13 @@ def test_with_the_plans_that_large_data_gets(spark, configure, names, rough_dir)
     concurrently(spark, *(partial(check, spark, name, rough_dir) for name in names))
 
 
+def test_with_more_keys_than_a_filter_holds(spark, configure, monkeypatch, rough_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 3})
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_SIFTED_KEYS", 0)
+    names = ["classify_incoming_rows", "operation_status_history", "upsert_corrections"]
+    concurrently(spark, *(partial(check, spark, name, rough_dir) for name in names))
+
+
 def test_with_hot_and_ordinary_keys_side_by_side(spark, configure, rough_dir):
     configure({HOT_KEY_SETTING: 4})
     names = [
