@@ -5,6 +5,9 @@ grouping the rows will take, and it never makes more partitions than the session
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +15,57 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
 _TASK_ROWS = 250_000
 
+# About what that many wide rows take in a file or a shuffle.
+_TASK_BYTES = 16 * 2**20
+_BYTE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Per session: how many ``bounded_tasks`` blocks are open, and its settings from before the first.
+_open_blocks: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_lock = Lock()
+
 
 def tasks_for(spark: SparkSession, n_rows: float) -> int:
     """How many tasks to give these rows. While cores are idle, a tenth of a load earns a task."""
     loads = n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
     return math.ceil(max(2, loads, min(10 * loads, spark.sparkContext.defaultParallelism)))
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: float = 0) -> Iterator[None]:
+    """Let scans, and shuffles of ``n_rows``, that run inside the block take more but smaller tasks.
+
+    By default a task reads up to 128 MB of Parquet, which is gigabytes once sorted or grouped.
+    Finer settings of the session are kept. Blocks may overlap, also across threads; the session has
+    its own settings back when the last one ends.
+    """
+    conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    with _lock:
+        current = {name: conf.get(name, None) for name in (*_BYTE_SETTINGS, _PARTITIONS_SETTING)}
+        n_open, own = _open_blocks.get(spark, (0, current))
+        n_partitions = current[_PARTITIONS_SETTING] or conf.get("spark.sql.shuffle.partitions")
+        conf.set(_PARTITIONS_SETTING, max(int(n_partitions), tasks_for(spark, n_rows)))
+        for name in _BYTE_SETTINGS:
+            if current[name] is None or as_bytes(current[name]) > _TASK_BYTES:
+                conf.set(name, _TASK_BYTES)
+        _open_blocks[spark] = n_open + 1, own
+    try:
+        yield
+    finally:
+        with _lock:
+            n_open, own = _open_blocks.pop(spark)
+            if n_open > 1:
+                _open_blocks[spark] = n_open - 1, own
+            else:
+                _restore(spark, own)
+
+
+def _restore(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyhouse.functions.csv_fields import field_text, split_fields, strict_cast
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans.staging.inference import type_tests
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.scratch import materialize
@@ -18,7 +19,15 @@ def inspect_files(landing: Landing, name: str | None = None) -> DataFrame:
     ``usual_type`` is that of most of its values, so a few bad lines do not turn it into text. A
     file without a readable header gives no rows.
     """
-    headers, lines = _ordered_lines(landing, name)
+    # A task holds all distinct records that it reads, so it must not read more as the files grow.
+    with bounded_tasks(landing.spark):
+        headers, lines = _ordered_lines(landing, name)
+        with bounded_tasks(landing.spark, lines.count()):
+            return _describe_columns(headers, lines)
+
+
+def _describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``inspect_files``. All work on ``lines`` is done before this returns."""
     text = F.col("text")
     tests = {**type_tests(text), "date": strict_cast(text, DateType()).isNotNull()}
     tests["string"] = text.isNotNull()
@@ -39,7 +48,8 @@ def inspect_files(landing: Landing, name: str | None = None) -> DataFrame:
     )
     firsts = columns.selectExpr("source_file", "position", "first_order AS order")
     first_value = F.get(_fields(F.col("raw_line")), "position").alias("first_value")
-    first_lines = lookup(lines, firsts, ["source_file", "order"])
+    line = ["source_file", "order"]
+    first_lines = lookup(sift(lines, firsts, firsts.count(), line).candidates, firsts, line)
     first_values = materialize(first_lines.select("source_file", "position", first_value))
     ragged = columns.where("position IS NULL").selectExpr("source_file", "n_lines AS n_ragged")
     n_usual = F.array_max("by_type")
@@ -94,7 +104,7 @@ def _ordered_lines(landing: Landing, name: str | None) -> tuple[DataFrame, DataF
     lines = scan.lines.select("source_file", "raw_line", "order.*")
     split, first = ["source_file", "part", "split"], F.min("position")
     span = F.max("position") - first + 1
-    # The window has one row for each split of a file.
+    # The window and the broadcast have one row for each split of a file.
     before = F.sum(span).over(Window.partitionBy("source_file").orderBy("part", "split")) - span
     splits = materialize(
         lines.groupBy(split)
@@ -102,7 +112,7 @@ def _ordered_lines(landing: Landing, name: str | None) -> tuple[DataFrame, DataF
         .join(headers.select("source_file", F.size("names").alias("n_columns")), "source_file")
     )
     order = (F.col("position") + F.col("shift")).alias("order")
-    placed = lookup(lines, splits, split)
+    placed = lookup(lines, F.broadcast(splits), split)
     return headers, placed.select("source_file", "raw_line", "n_columns", order)
 
 

@@ -117,7 +117,9 @@ class Landing:
             .agg(F.min(position).alias("header_position"))
             .withColumn("source_file", self._delivery_name(F.col("part")))
         )
-        named, is_header = lookup(stored, headers, ["part"]), position == F.col("header_position")
+        # ``headers`` has one row per file. A shuffle would bring all lines of a file to one task.
+        named = lookup(stored, F.broadcast(headers), ["part"])
+        is_header = position == F.col("header_position")
         columns = ["source_file", *stored.drop("part", "is_empty").columns]
         return Scan(
             named.where(~is_header & ~F.col("is_empty")).select(columns),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.session import concurrently
 from tallyhouse.sources import dataset
 from tallyhouse.sources.landing import Landing
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize_and_measure, scratch_folder
 from tallyhouse.sources.warehouse import Mart, Staging
 
 
@@ -17,25 +18,38 @@ def unpack_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000)
     A long file comes back as several parts of up to twice ``lines_per_part``, so that no task
     writes all of it. Each part opens with the file's header, or with an empty line if it has none.
     """
-    is_header, size = F.col("line_no") == 1, F.count("*")
+    is_header, size = F.col("line_no") == 1, F.sum("count")
     blocked = lines.withColumn("block", F.floor(F.col("line_no") / lines_per_part))
     own_file = Window.partitionBy("source_file")
     part = F.floor((F.sum(size).over(own_file.orderBy("block")) - size) / lines_per_part)
-    header = F.max(F.max(F.when(is_header, F.col("raw_line")))).over(own_file)
-    blocks = materialize(
-        blocked.groupBy("source_file", "block").agg(
+    header = F.max(F.max("header")).over(own_file)
+    # To keep a text as an aggregate, Spark would sort all lines of a task; as a key it does not.
+    counted = blocked.groupBy(
+        "source_file", "block", F.when(is_header, F.col("raw_line")).alias("header")
+    ).count()
+    # The windows and the broadcast have one row for each block.
+    part_end = F.sum("size").over(Window.orderBy("source_file", "part"))
+    blocks, n_lines = materialize_and_measure(
+        counted.groupBy("source_file", "block")
+        .agg(
             F.format_string("%08d", part).alias("part"),
             F.coalesce(header, F.lit("")).alias("header"),
+            size.alias("size"),
         )
+        .withColumn("part_end", part_end),
+        F.coalesce(F.sum("size"), F.lit(1)),
     )
-    parted = lookup(blocked.where(~is_header), blocks, ["source_file", "block"])
-    headers = blocks.selectExpr("source_file", "part", "1 AS line_no", "header AS raw_line")
+    n_tasks = tasks_for(lines.sparkSession, n_lines)
+    blocks = blocks.withColumn("task", ((F.col("part_end") - 1) * n_tasks / n_lines).cast("int"))
+    places = F.broadcast(blocks.select("source_file", "block", "part", "task"))
+    parted = lookup(blocked.where(~is_header), places, ["source_file", "block"])
+    headers = blocks.selectExpr("source_file", "part", "task", "1 AS line_no", "header AS raw_line")
     (
         parted.select(headers.columns)
         .unionByName(headers.distinct())
-        .repartition("source_file", "part")
+        .repartitionById(n_tasks, "task")
         .sortWithinPartitions("source_file", "part", ~is_header, "line_no")
-        .drop("line_no")
+        .drop("task", "line_no")
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("source_file", "part")

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallyhouse.declarations import TRANSACTIONS
+from tallyhouse.operators.sizing import TASK_ROWS_SETTING
 from tallyhouse.plans.staging import load
 from tallyhouse.plans.staging.accounting import account_for
 from tallyhouse.sources.landing import Landing, delivery_name
@@ -194,6 +195,15 @@ def test_widely_numbered_lines_stay_in_one_file(spark, tmp_path):
     assert file.read_text().splitlines() == [text for *_, text in archived]
 
 
+def test_archived_files_are_restored_by_as_many_tasks_as_they_need(spark, tmp_path, configure):
+    configure({TASK_ROWS_SETTING: 10})
+    archived = [(f"file {n}", no, f"line {no}") for n in range(20) for no in range(1, 11)]
+    lines = frame(spark, archived, "source_file string, line_no bigint, raw_line string")
+    unpack_files(lines, str(tmp_path))
+    tasks = [file.name.split("-")[1] for file in tmp_path.rglob("part-*.txt")]
+    assert len(tasks) == len(set(tasks)) == 20
+
+
 def test_archived_files_come_back_line_for_line_in_any_number_of_parts(spark, tmp_path):
     texts = ["#x", " ", 'a"b', "a\rb", "\ufeffx", "a\\", "x", "x"]
     archived = [("_odd/name:%", no, text) for no, text in enumerate(["header", *texts], start=1)]

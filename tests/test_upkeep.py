@@ -232,3 +232,17 @@ def test_the_whole_flow_survives_a_stop_at_any_stage(folder, landing, staging, m
 
     assert rows_of(mart.metrics.read().select(METRICS.columns)) == [(DAY, "410", 100.0, 1, 0.5, 2)]
     assert staging.transaction_rejects.read().count() == 1
+
+
+def test_no_task_gathers_a_file_when_automatic_broadcasts_are_off(folder, landing, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    (folder / "any.csv").write_text("a\n2\n1\n2\n")
+
+    with stored_plans() as plans:
+        found = inspect_files(landing)
+
+    over_lines = [plan for plan in plans if "raw_line" in plan]
+    assert over_lines
+    assert not any("SortMergeJoin" in plan for plan in over_lines if "posexplode" in plan)
+    assert not any("hashpartitioning(xxhash64(part" in plan for plan in over_lines)
+    assert_same_rows(found, [("any.csv", 1, "a", 2, 0, 0, "bigint", 0, "2")])
