@@ -7,6 +7,7 @@ from tallyhouse.declarations import RATES, TRANSACTIONS
 from tallyhouse.functions.payments import all_present
 from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.operators.merge import count_copies, mark_first_deliveries
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import DailyTable, Table
 
@@ -103,21 +104,28 @@ class CorrectedTransactions:
 
     def start_from(self, staged: DataFrame) -> None:
         """Begin anew from the rows of staging, which count as older than every batch."""
-        self.table.replace_reduced(
-            staged.select(TRANSACTIONS.columns),
-            KEY,
-            [F.max("amount").alias("amount")],
-            batch_no=F.lit(None).cast("long"),
-            was_staged=F.lit(True),
-            staged_amount=F.col("amount"),
-        )
+        with bounded_tasks(self.table.spark):
+            self.table.replace_reduced(
+                staged.select(TRANSACTIONS.columns),
+                KEY,
+                [F.max("amount").alias("amount")],
+                batch_no=F.lit(None).cast("long"),
+                was_staged=F.lit(True),
+                staged_amount=F.col("amount"),
+            )
 
     def upsert(self, batches: DataFrame) -> None:
         """Take in numbered batches, rewriting only the files in which a row changes.
 
-        One aggregation finds each key's stored row, merges it and tells whether it changes.
+        One aggregation finds each key's stored row, merges it and tells whether it changes. Both
+        that and the rewrite sort all that a task reads, so tasks are kept too small to spill.
         """
         self.table.recover()
+        # A delivered row is shuffled along with the stored row that it meets.
+        with bounded_tasks(self.table.spark, 2 * batches.count()):
+            self._apply(batches)
+
+    def _apply(self, batches: DataFrame) -> None:
         stored = self.table.read_matching(batches, KEY, with_file=True)
         # Null sorts first: staging loses to any batch, and no amount to any amount.
         offer, is_stored = F.struct("batch_no", "amount"), F.col("file").isNotNull()

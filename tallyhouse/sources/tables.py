@@ -214,24 +214,27 @@ class DailyTable(Table):
         One shuffle both brings each key together and lays the days out over tasks of equal size.
         The key must fix the day. Hot keys are reduced beforehand, so an aggregate must be named
         after the column that it reads and accept its own results, as a maximum does.
+
+        Rows of a day that agree in the key's first column stay in one file, unless its value is
+        hot. They are much alike, so a day compresses no worse as it comes to need more files.
         """
         self.recover()
-        split, day, size = split_by_heat(rows, key), self.day_column, F.count("*")
-        rows = split.ordinary
+        split, day, size = split_by_heat(rows, key[:1]), self.day_column, F.count("*")
+        rows = split.ordinary.withColumn("_lot", F.xxhash64(key[0]))
         if split.hot is not None:
-            reduced = split.hot.groupBy(*key).agg(*aggregates)
+            reduced = split.hot.groupBy(*key).agg(*aggregates).withColumn("_lot", F.xxhash64(*key))
             rows = rows.select(reduced.columns).union(reduced)
         rows = rows.withColumn(day, self._day())
-        # The window has one row per day.
+        # The window and the broadcast have one row per day.
         before = F.sum(size).over(Window.orderBy(day)) - size
         days, n_rows = materialize_and_measure(
             rows.groupBy(day).agg(size.alias("_size"), before.alias("_before")),
             F.zeroifnull(F.sum("_size")),
         )
         n_tasks = tasks_for(self.spark, n_rows)
-        place = F.col("_before") + F.pmod(F.xxhash64(*key), "_size")
+        place = F.col("_before") + F.pmod("_lot", "_size")
         per_key = (
-            lookup(rows, days, [day], null_safe=True)
+            lookup(rows, F.broadcast(days), [day], null_safe=True)
             .select(*rows.columns, (place * n_tasks / max(n_rows, 1)).cast("int").alias("_task"))
             .repartitionById(n_tasks, "_task")
             .groupBy("_task", *key)

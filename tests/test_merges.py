@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from tallyhouse.operators.hot_keys import HOT_KEY_SETTING
-from tallyhouse.operators.sizing import TASK_ROWS_SETTING
+from tallyhouse.operators.sizing import TASK_ROWS_SETTING, bounded_tasks
 from tallyhouse.plans.staging.merges import BATCH_COLUMNS, CorrectedTransactions, merge_batches
 from tallyhouse.sources.warehouse import Staging
 from tests.rough_data import BATCHES, rough_batches
@@ -93,3 +93,46 @@ def test_a_large_day_with_a_hot_key_is_corrected_file_by_file(spark, tmp_path, c
     assert (len(files[0]), len(files[0] - files[1]), files[2]) == (10, 1, files[1])
     expected = [(*correction, "kept"), *((None, *row, "kept") for row in ordinary)]
     assert_same_rows(corrected.read(), expected)
+
+
+def test_corrections_shuffle_no_more_when_automatic_broadcasts_are_off(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    staged = [payment(id=str(n)) for n in range(50)]
+    correction = (1, *payment(id="0", amount=7))
+    corrected = CorrectedTransactions(spark, str(tmp_path))
+    table = corrected.table
+
+    with mock.patch.object(table, "_save", wraps=table._save) as save:
+        corrected.start_from(transactions(spark, staged))
+    with stored_plans() as plans:
+        corrected.upsert(frame(spark, [correction], BATCHES))
+
+    assert final_plan(save.call_args.args[0]).count("- Exchange ") == 1
+    assert all("LeftSemi" in plan for plan in plans)
+    expected = [(*correction, "updated"), *((None, *row, "kept") for row in staged[1:])]
+    assert_same_rows(corrected.read(), expected)
+
+
+def test_the_rows_of_an_operation_are_stored_in_one_file(spark, tmp_path, configure):
+    configure({TASK_ROWS_SETTING: 10})
+    staged = [payment(id=str(n), status=status) for n in range(25) for status in ("queued", "done")]
+    corrected = CorrectedTransactions(spark, str(tmp_path))
+    corrected.start_from(transactions(spark, staged))
+
+    stored = corrected.table.read_days(corrected.table.days(), with_file=True)
+    assert len(data_files(tmp_path)) > 1
+    assert (stored.count(), stored.select("operation_id", "file").distinct().count()) == (50, 25)
+
+
+def test_tasks_stay_bounded_until_the_last_block_ends_even_by_a_stop(spark, configure):
+    configure({TASK_ROWS_SETTING: 10, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    before = spark.conf.getAll
+
+    with pytest.raises(Stop), bounded_tasks(spark):
+        with bounded_tasks(spark, 500):
+            assert ", 50), ENSURE_REQ" in final_plan(spark.range(9).selectExpr("id % 2").distinct())
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(16 * 2**20)
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
+        raise Stop
+
+    assert spark.conf.getAll == before
